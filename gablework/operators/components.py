@@ -22,11 +22,11 @@ def connected_components(edges: DataFrame, finish_edges: int = FINISH_EDGES) ->
     """
     edges = materialize(edges.toDF("a", "b"))
     passes = []
-    while (remaining := edges.count()) > finish_edges:
+    while edges.count() > finish_edges:
         passes.append(materialize(_choose_leaders(edges, len(passes))))
         edges = materialize(_contract(edges, passes[-1]))
 
-    roots = _unite(edges.limit(remaining))
+    roots = _unite(edges)
     for leaders in reversed(passes):
         roots = materialize(roots.withColumnRenamed("node", "leader"))
         roots = lookup(leaders, roots, ["leader"], "left")

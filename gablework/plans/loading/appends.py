@@ -1,6 +1,6 @@
-"""Loading the deliveries in ``data_dir`` into a copy of its tables, the store at ``output``.
+"""Loading the deliveries in ``data_dir`` into the store at ``output``.
 
-To load into a store in place, use ``load_store`` or ``Load``.
+A new store starts as a copy of the tables in ``data_dir``, which are never changed.
 """
 
 from __future__ import annotations
@@ -10,7 +10,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from gablework.functions.clock import EXPORT_TIME
-from gablework.operators.frames import records_frame
+from gablework.functions.text import literal
+from gablework.operators.frames import union_all
 from gablework.operators.numbering import number_rows
 from gablework.plans.loading.ledger import OnError, per_batch
 from gablework.plans.loading.load import Load, load_store
@@ -32,19 +33,19 @@ def load_all_tables(
     The deliveries lie in ``incoming``, by default beside the tables.
     """
     store = working_copy(spark, data_dir, output)
-    loads = load_store(store, incoming or data_dir, now)
-    counts = records_frame(
-        spark,
-        [(s.name, c.offered_rows, c.bad_rows, c.skipped_rows, c.loaded_rows) for s, c in loads.items()],
-        table_name="string",
-        offered_rows="bigint",
-        bad_rows="bigint",
-        skipped_rows="bigint",
-        loaded_rows="bigint",
+    return union_all(
+        store.read(spec).selectExpr(
+            f"'{spec.name}' AS table_name",
+            f"count(*) - count_if({spec.key} >= {literal(counts.first_id)}) AS rows_before",
+            f"{literal(counts.offered_rows)} AS offered_rows",
+            f"{literal(counts.bad_rows)} AS bad_rows",
+            f"{literal(counts.skipped_rows)} AS skipped_rows",
+            f"{literal(counts.loaded_rows)} AS loaded_rows",
+            "count(*) AS rows_after",
+            f"max({spec.key}) AS max_id",
+        )
+        for spec, counts in load_store(store, incoming or data_dir, now).items()
     )
-    before = Store(spark, data_dir).id_ranges().selectExpr("table_name", "row_count AS rows_before")
-    after = store.id_ranges().selectExpr("table_name", "row_count AS rows_after", "max_id")
-    return before.join(counts, "table_name").join(after, "table_name")
 
 
 def load_users_skip_duplicates(

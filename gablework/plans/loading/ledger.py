@@ -17,7 +17,7 @@ from pyspark.sql.types import LongType, StringType, StructType
 from gablework.functions.rules import comparison_keys
 from gablework.operators.frames import aliased, summarize
 from gablework.operators.numbering import number_rows
-from gablework.operators.skew import lookup, measured
+from gablework.operators.skew import fits_broadcast, lookup, measured
 from gablework.operators.unique_keys import keep_first
 from gablework.operators.validation import IS_CLEAN, validate
 from gablework.schema import TableSpec
@@ -98,15 +98,15 @@ def _mark_stored_keys(
 ) -> DataFrame:
     """Add ``stored_<key>`` per unique key: true if a stored row holds the value, otherwise null.
 
-    The stored values are first cut down to the offered ones, so that a small delivery costs one
-    scan of a large table and no shuffle of it.
+    For a small delivery into a large table, the stored values are first cut down to the offered
+    ones, which costs one scan of the table and no shuffle of it.
     """
     for key in spec.unique_keys:
         columns = aliased(comparison_keys(spec, [key]))
-        wanted = offered.selectExpr(*columns)
-        held = stored.selectExpr(*columns).distinct()
-        taken = held.join(wanted.distinct(), list(key.columns), "left_semi")
-        taken = measured(taken.selectExpr("*", f"true AS stored_{key.name}"))
+        wanted, held = offered.selectExpr(*columns), stored.selectExpr(*columns)
+        if not fits_broadcast(held) and fits_broadcast(wanted):
+            held = materialize(held.join(wanted, list(key.columns), "left_semi").distinct())
+        taken = held.distinct().selectExpr("*", f"true AS stored_{key.name}")
         rows = lookup(rows, taken, key.columns, "left", skewed_like=wanted)
     return rows
 

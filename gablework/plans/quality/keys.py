@@ -5,6 +5,8 @@ All of them count per key before anything is shuffled or joined, so a hot key is
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gablework.functions.rules import comparison_keys
@@ -14,8 +16,8 @@ from gablework.sources.deliveries import read_delivery
 from gablework.sources.store import Store, read_table
 from gablework.sources.table import output_folder, publish
 
-# Ids are summarised in blocks of 2 ** 16, then 2 ** 32 and 2 ** 48 consecutive integers.
-_BLOCK_BITS = (16, 32, 48)
+# Spans of ids are merged in blocks of 2 ** 26, then 2 ** 45 consecutive integers, then per table.
+_BLOCKS = ("shiftright(min_id, 26)", "shiftright(min_id, 45)", "table_name")
 
 
 def check_primary_keys(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -95,27 +97,27 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def id_bounds_and_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each table's id bounds and gaps: where a number between the bounds would be an orphan.
 
-    Each id starts as a span of its own. Neighbouring spans are merged block by block, then into one
-    per table, so no window ever holds more than 65,536 spans however the ids are spread.
+    The scan packs ids into bitmaps of 64, which is all that is shuffled. Neighbouring spans are
+    then merged block by block, so no window holds over a million of them however the ids are spread.
     """
-    spans = union_all(
+    ids = union_all(
         read_table(spark, data_dir, spec).selectExpr(
-            f"'{spec.name}' AS table_name",
-            "1L AS row_count",
-            f"{spec.key} AS min_id",
-            f"{spec.key} AS max_id",
-            "0L AS missing_ids",
-            "0L AS gap_count",
-            "0L AS longest_gap",
-            "bigint(NULL) AS longest_gap_start",
+            f"'{spec.name}' AS table_name", f"{spec.key} AS id"
         )
         for spec in TABLES
     )
-    for bits in _BLOCK_BITS:
-        spans = _merge_spans(spans, ["table_name", f"shiftright(min_id, {bits})"])
+    spans = reduce(_merge_spans, _BLOCKS, _bitmap_spans(ids))
     names = records_frame(spark, [(spec.name,) for spec in TABLES], table_name="string")
-    tables = names.join(_merge_spans(spans, ["table_name"]), "table_name", "left")
-    return tables.fillna(0, ["row_count", "missing_ids", "gap_count", "longest_gap"])
+    return names.join(spans, "table_name", "left").selectExpr(
+        "table_name",
+        "coalesce(row_count, 0) AS row_count",
+        "min_id",
+        "max_id",
+        "coalesce(max_id - min_id - (id_count - 1), 0) AS missing_ids",
+        "coalesce(gap_count, 0) AS gap_count",
+        "coalesce(-widest.negated_length, 0) AS longest_gap",
+        "IF(gap_count > 0, widest.start, NULL) AS longest_gap_start",
+    )
 
 
 def shared_values(rows: DataFrame, spec: TableSpec, key: UniqueKey) -> DataFrame:
@@ -130,23 +132,44 @@ def shared_values(rows: DataFrame, spec: TableSpec, key: UniqueKey) -> DataFrame
     return values.where("row_count > 1")
 
 
-def _merge_spans(spans: DataFrame, block: list[str]) -> DataFrame:
-    previous = f"lag(max_id) OVER (PARTITION BY {', '.join(block)} ORDER BY min_id)"
-    gaps = spans.selectExpr("*", f"greatest(min_id - {previous} - 1, 0) AS gap").selectExpr(
-        "*",
-        "greatest(gap, longest_gap) AS widest",
-        "IF(gap > 0 AND gap >= longest_gap, min_id - gap, longest_gap_start) AS widest_start",
-        f"max(greatest(gap, longest_gap)) OVER (PARTITION BY {', '.join(block)}) AS record",
+def _gap(length: str, start: str) -> str:
+    """A gap as a value that sorts the longest first, and the lowest among equals."""
+    return f"struct(-bigint({length}) AS negated_length, {start} AS start)"
+
+
+def _bitmap_spans(ids: DataFrame) -> DataFrame:
+    bitmaps = summarize(
+        ids,
+        ["table_name", "id & -64 AS base"],
+        "count(*) AS row_count",
+        "bit_or(shiftleft(1L, int(id & 63))) AS bits",
+    )
+    # One digit per integer from the bitmap's first id to its last, so gaps are runs of zeros.
+    digits = "trim(LEADING '0' FROM reverse(bin(bits)))"
+    zeros = f"array_max(split({digits}, '1'))"
+    first = f"base + (length(bin(bits)) - length({digits}))"
+    return bitmaps.selectExpr(
+        "table_name",
+        "row_count",
+        "bit_count(bits) AS id_count",
+        f"{first} AS min_id",
+        "base + (length(bin(bits)) - 1) AS max_id",
+        "bit_count(bits & ~shiftleft(bits, 1)) - 1 AS gap_count",
+        f"{_gap(f'length({zeros})', f'{first} + (instr({digits}, {zeros}) - 1)')} AS widest",
     )
+
+
+def _merge_spans(spans: DataFrame, block: str) -> DataFrame:
+    previous = "lag(max_id) OVER (PARTITION BY table_name, block ORDER BY min_id)"
+    blocks = spans.selectExpr("*", f"{block} AS block")
     merged = summarize(
-        gaps,
-        block,
+        blocks.selectExpr("*", f"coalesce(min_id - {previous} - 1, 0) AS gap"),
+        ["table_name", "block"],
         "sum(row_count) AS row_count",
+        "sum(id_count) AS id_count",
         "min(min_id) AS min_id",
         "max(max_id) AS max_id",
-        "sum(missing_ids + gap) AS missing_ids",
         "sum(gap_count) + count_if(gap > 0) AS gap_count",
-        "max(widest) AS longest_gap",
-        "min(widest_start) FILTER (WHERE widest = record) AS longest_gap_start",
+        f"min(least(widest, {_gap('gap', 'min_id - gap')})) AS widest",
     )
-    return merged.select(*spans.columns)
+    return merged.drop("block")

@@ -127,7 +127,7 @@ def fill(store: Store, spec: TableSpec, rows: Callable[[], DataFrame], recipe: t
     label = f"seed-{hashlib.sha256(repr(recipe).encode()).hexdigest()[:16]}"
     if table.has_commit(label):
         return
-    if table.exists() and not table.read().isEmpty():
+    if not table.is_empty():
         raise ValueError(f"Table {spec.name} in {store.root} isn't empty; clear the store first.")
     with scratch_scope(store.spark):
         table.append(rows(), label)

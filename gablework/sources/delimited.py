@@ -22,7 +22,7 @@ _TIME = r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d+)?$"
 
 def export_text(rows: DataFrame, spec: TableSpec, folder: str) -> None:
     """Write a table's rows to a folder that doesn't exist yet."""
-    fields = [f"coalesce({_escaped(column)}, {literal(NULL_MARK)})" for column in spec.columns]
+    fields = [f"coalesce({escaped_text(column)}, {literal(NULL_MARK)})" for column in spec.columns]
     rows.selectExpr(f"concat_ws('\\t', {', '.join(fields)}) AS value").write.text(folder)
 
 
@@ -56,18 +56,19 @@ def import_text(
     return readable.selectExpr(*[f"{_parsed(c, cell)} AS {c.name}" for c, cell in cells])
 
 
+def escaped_text(column: ColumnSpec) -> str:
+    """A column's value as text that fits on one line, or null."""
+    if not column.is_text:
+        return f"string({column.name})"
+    return _replace_all(column.name, [(raw, "\\" + code) for raw, code in ESCAPES.items()])
+
+
 def _replace_all(text: str, pairs: list[tuple[str, str]]) -> str:
     for old, new in pairs:
         text = f"replace({text}, {literal(old)}, {literal(new)})"
     return text
 
 
-def _escaped(column: ColumnSpec) -> str:
-    if not column.is_text:
-        return f"string({column.name})"
-    return _replace_all(column.name, [(raw, "\\" + code) for raw, code in ESCAPES.items()])
-
-
 def _parsed(column: ColumnSpec, cell: str) -> str:
     if not column.is_text:
         return f"try_cast({cell} AS {column.sql_type})"

@@ -64,13 +64,15 @@ class Store:
                 raise RuntimeError(f"Could not empty table {spec.name} in {self.root}.") from error
 
     def import_tables(self, source: Store, specs: Iterable[TableSpec] = TABLES) -> None:
-        """Copy tables from ``source``, unchanged and unchecked. Each is imported only once."""
+        """Copy tables from ``source``, unchanged and unchecked. One that has rows stays as it is."""
 
         def copy(spec: TableSpec) -> None:
+            if not self.table(spec).is_empty():
+                return
             found = source.columns_on_file(spec)
             if missing := [name for name in spec.names if name not in found]:
                 raise ValueError(f"Table {spec.name} in {source.root} lacks the columns {missing}.")
-            self.table(spec).append(source.read(spec), label="import")
+            self.table(spec).append(source.read(spec))
 
         for_each(self.spark, copy, specs)
 
@@ -95,7 +97,7 @@ def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame
 def working_copy(
     spark: SparkSession, data_dir: str, output: str | None, specs: Iterable[TableSpec] = TABLES
 ) -> Store:
-    """A store with a copy of some tables, for a job that must leave ``data_dir`` untouched."""
+    """The store at ``output``, with tables that it lacks or has empty copied from ``data_dir``."""
     store = Store.for_output(spark, output)
     store.import_tables(Store(spark, data_dir), specs)
     return store

@@ -48,6 +48,11 @@ class Table:
     def exists(self) -> bool:
         return bool(self._history())
 
+    def is_empty(self) -> bool:
+        """Whether there are no rows, which includes that nothing was ever written."""
+        history = self._history()
+        return not history or history[-1].kind == RESET or self.read().isEmpty()
+
     def version(self) -> int:
         """The number of the latest commit, or 0 if there is none."""
         return max((commit.number for commit in self._history()), default=0)

@@ -79,7 +79,7 @@ def replay(table: DataFrame, landing: str, portions: int = PORTIONS) -> DataFram
     the folder ``landing``.
     """
     spark, files = table.sparkSession, table.inputFiles()
-    if len(files) < portions or len({posixpath.dirname(file) for file in files}) > 1:
+    if len(files) < max(portions, 2) or len({posixpath.dirname(file) for file in files}) > 1:
         cut = Table(spark, landing, table.schema)
         pieces = portions * max(1, len(files))
         cut.append(table.repartitionByRange(pieces, table.columns[0]), label="replay")
