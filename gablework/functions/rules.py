@@ -1,4 +1,4 @@
-"""A table's declarations as expressions: which rules a row breaks, and how its values are stored."""
+"""A table's declarations as expressions: which rules a row breaks, and how it is stored."""
 
 from __future__ import annotations
 

@@ -7,5 +7,5 @@ _REGISTER_BITS = 14
 
 
 def distinct_sketch(value: str) -> str:
-    """An aggregate: the HyperLogLog sketch of a non-null value of any type."""
-    return f"hll_sketch_agg(xxhash64({value}), {_REGISTER_BITS})"
+    """An aggregate: the HyperLogLog sketch of a column of any type, without its nulls."""
+    return f"hll_sketch_agg(IF({value} IS NULL, NULL, xxhash64({value})), {_REGISTER_BITS})"

@@ -23,11 +23,12 @@ def fold(text: str) -> str:
 
 
 def literal(value: str | int | None) -> str:
-    """A Python value as a SQL literal."""
+    """A Python value as a SQL literal. ``$`` is escaped so that Spark substitutes no variable."""
     if value is None:
         return "NULL"
     if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        escaped = value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024")
+        return f"'{escaped}'"
     return f"{int(value)}L"
 
 

@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from gablework.operators.frames import shuffle_partitions, summarize, union_all
+from gablework.operators.frames import summarize, union_all
 from gablework.operators.ranking import top_k, top_k_per_group
+from gablework.operators.sizing import MEGABYTE, tasks_for
 from gablework.operators.skew import lookup
 from gablework.sources.scratch import materialize
 
@@ -55,7 +56,7 @@ def _shared_counts(memberships: DataFrame) -> DataFrame:
     sizes = memberships.groupBy("basket").count().where("count > 1")
     tiles = sizes.selectExpr("basket", f"ceil(count / {_TILE_ITEMS}) AS tiles")
     tiled = lookup(memberships, tiles, ["basket"])
-    place, tasks = ["basket", "tile"], shuffle_partitions(memberships)
+    place, tasks = ["basket", "tile"], tasks_for(memberships, MEGABYTE // 16)
     in_one = tiled.selectExpr("basket", "pmod(xxhash64(item), tiles) AS tile", "item")
     in_all = tiled.selectExpr("basket", "explode(sequence(0L, tiles - 1)) AS tile", "item AS other")
     pairs = in_one.repartition(tasks, *place).join(in_all, place).where("item < other")
@@ -80,8 +81,9 @@ def _by_giants_alone(signatures: DataFrame, k: int) -> DataFrame:
 
     # Signatures that share two giants share one that is the largest of neither.
     lesser = classes.selectExpr("item", "explode(slice(giants, 2, size(giants))) AS basket")
-    related = union_all([_both_ways(_shared_counts(lesser)), classes.selectExpr("item", "item AS other")])
-    overlaps = _plus_giants(materialize(related.selectExpr("item", "other", "0L AS shared")), classes)
+    itself = classes.selectExpr("item", "item AS other")
+    related = _both_ways(_shared_counts(lesser)).drop("shared").unionByName(itself)
+    overlaps = _plus_giants(materialize(related.selectExpr("*", "0L AS shared")), classes)
     partners = lookup(overlaps, classes.selectExpr("item AS other", "lowest"), ["other"])
     partners = partners.selectExpr("item", "explode(lowest) AS partner", "shared")
     best = top_k_per_group(partners, ["item"], ["shared DESC", "partner"], k + 1)

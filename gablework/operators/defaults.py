@@ -17,12 +17,12 @@ def with_defaults(rows: DataFrame, spec: TableSpec, now: datetime) -> DataFrame:
     Columns foreign to the table, such as ``seq``, come first, then the table's in declared order.
     Leaving out a required column that has no default is an error; the id needs none.
     """
-    supplied = rows.columns
-    missing = [c.name for c in spec.value_columns if c.name not in supplied and not c.may_be_omitted]
-    if missing:
+    omitted = [column for column in spec.value_columns if column.name not in rows.columns]
+    if missing := [column.name for column in omitted if not column.may_be_omitted]:
         raise ValueError(f"An insert into {spec.name} must supply the columns {missing}.")
-    values = {c.name: c.name if c.name in supplied else _default(c, now) for c in spec.value_columns}
-    return rows.selectExpr(*[name for name in supplied if name not in values], *values.values())
+    values = [column.name for column in spec.value_columns]
+    completed = rows.selectExpr("*", *[_default(column, now) for column in omitted])
+    return completed.select(*[name for name in rows.columns if name not in values], *values)
 
 
 def _default(column: ColumnSpec, now: datetime) -> str:

@@ -35,22 +35,6 @@ def sort_keys(order: Sequence[str]) -> list[Column]:
     ]
 
 
-def repeat_rows(rows: DataFrame, times: str, name: str, chunk: int = 10_000) -> DataFrame:
-    """Each row ``times`` times, at least once, with the copies numbered from 1 as ``name``.
-
-    Copies are handed out in chunks, so a row that is repeated very often occupies many tasks.
-    """
-    chunks = rows.selectExpr("*", f"explode(sequence(1L, {times}, {chunk})) AS _from")
-    spread = chunks.repartition(shuffle_partitions(rows), *chunks.columns)
-    copies = f"explode(sequence(_from, least(_from + {chunk - 1}, {times}))) AS {name}"
-    return spread.selectExpr("* EXCEPT (_from)", copies)
-
-
-def shuffle_partitions(rows: DataFrame) -> int:
-    """How many tasks the session spreads a shuffle over."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, with the given columns."""
     columns = [f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in schema]

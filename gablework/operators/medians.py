@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 
 from gablework.operators.frames import summarize
 from gablework.operators.numbering import number_within
-from gablework.operators.skew import lookup, measured
+from gablework.operators.sizing import measured
+from gablework.operators.skew import lookup
 from gablework.sources.scratch import materialize
 
 # A bin spans 1% of its value, so even all positive doubles fall into under 150,000 bins.
@@ -30,5 +31,6 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     )
     bins = histogram.where("below < middle AND middle <= below + size")
     bins = measured(bins.selectExpr(*keys, "bin", "middle - below AS wanted"))
-    placed = number_within(materialize(lookup(binned, bins, [*keys, "bin"])), keys, [value], "place")
+    near_median = materialize(lookup(binned, bins, [*keys, "bin"]))
+    placed = number_within(near_median, keys, [value], "place")
     return placed.where("place = wanted").selectExpr(*keys, f"{value} AS median")

@@ -26,9 +26,12 @@ def nearest(
     point = [*keys, axis]
     details = [name for name in candidates.columns if name not in point]
     best = top_k_per_group(candidates, point, [tie], k)
-    members = [best.selectExpr(*point, f"struct({', '.join(details)}) AS one"), targets.select(*point)]
+    best = best.selectExpr(*point, f"struct({', '.join(details)}) AS offer")
     points = summarize(
-        union_all(members), point, "collect_list(one) AS offers", "bool_or(one IS NULL) AS is_target"
+        union_all([best, targets.select(*point)]),
+        point,
+        "collect_list(offer) AS offers",
+        "bool_or(offer IS NULL) AS is_target",
     )
     points = running_total(points, point, "int(size(offers) > 0)", "level")
 

@@ -46,7 +46,7 @@ def running_total(rows: DataFrame, order: Sequence[str], weight: str, name: str)
     """Add the column ``name``: the sum of the integer ``weight`` up to and including each row."""
     slices = materialize(_in_slices(rows, order))
     before = _total_before_slice(slices, weight) if len(slices.inputFiles()) > 1 else "0"
-    within = f"sum({weight}) OVER (PARTITION BY {_SLICE} ORDER BY _address ROWS UNBOUNDED PRECEDING)"
+    within = f"sum({weight}) OVER (PARTITION BY {_SLICE} ORDER BY _address)"
     return slices.selectExpr("* EXCEPT (_address)", f"{before} + {within} AS {name}")
 
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from gablework.operators.frames import shuffle_partitions, summarize
+from gablework.operators.frames import summarize
+from gablework.operators.sizing import MEGABYTE, tasks_for
 from gablework.operators.skew import HotKeys
 from gablework.session import for_each
 from gablework.sources.scratch import materialize
@@ -47,5 +48,5 @@ def bipartite_page_rank(
 
 
 def _partitioned(edges: DataFrame, hot: HotKeys) -> DataFrame:
-    spread = hot.deal(edges).repartition(shuffle_partitions(edges), *hot.join_keys)
+    spread = hot.deal(edges).repartition(tasks_for(edges, MEGABYTE), *hot.join_keys)
     return spread.sortWithinPartitions(*hot.join_keys).persist()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gablework.operators.frames import sort_keys
 from gablework.operators.numbering import number_rows
-from gablework.operators.skew import fits_broadcast
+from gablework.operators.sizing import fits_broadcast
 from gablework.sources.scratch import materialize
 
 SHORTLIST_ROWS = 200
@@ -27,7 +27,7 @@ def top_k(rows: DataFrame, order: Sequence[str], k: int | None) -> DataFrame:
 
 
 def shortlist(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Under ``SHORTLIST_ROWS`` rows that all sort strictly before the rest, marked for broadcast."""
+    """Under ``SHORTLIST_ROWS`` rows that sort strictly before the rest, marked for broadcast."""
     head = rows.orderBy(*sort_keys(order)).limit(SHORTLIST_ROWS)
     head = head.selectExpr("*", f"count(*) OVER (ORDER BY {', '.join(order)}) AS _with_ties")
     return F.broadcast(head.where(f"_with_ties < {SHORTLIST_ROWS}").drop("_with_ties"))

@@ -20,16 +20,24 @@ def sessions(
     """
     slotted = events.selectExpr(key, time, item, f"{time_slot(time, gap_seconds)} AS slot")
     slots = summarize(
-        slotted, [key, "slot"], f"min({time}) AS opens", f"max({time}) AS closes", "count(*) AS size"
+        slotted,
+        [key, "slot"],
+        f"min({time}) AS opens",
+        f"max({time}) AS closes",
+        "count(*) AS size",
     )
     in_order = f"OVER (PARTITION BY {key} ORDER BY slot)"
     pause = seconds_between(f"lag(closes) {in_order}", "opens")
     starts = slots.selectExpr("*", f"IF({pause} <= {gap_seconds}, NULL, opens) AS start")
     whole = f"OVER (PARTITION BY {key}, first_at)"
     runs = starts.selectExpr("*", f"max(start) {in_order} AS first_at").selectExpr(
-        key, "slot", "first_at", f"max(closes) {whole} AS last_at", f"sum(size) {whole} AS event_count"
-    )
-    members = lookup(slotted, runs.where(f"event_count >= {min_events}"), [key, "slot"])
-    return summarize(
-        members, [key, "first_at", "last_at", "event_count"], f"count(DISTINCT {item}) AS item_count"
+        key,
+        "slot",
+        "first_at",
+        f"max(closes) {whole} AS last_at",
+        f"sum(size) {whole} AS event_count",
     )
+    items = slotted.select(key, "slot", item).distinct()
+    members = lookup(items, runs.where(f"event_count >= {min_events}"), [key, "slot"])
+    session = [key, "first_at", "last_at", "event_count"]
+    return summarize(members, session, f"count(DISTINCT {item}) AS item_count")

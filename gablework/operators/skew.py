@@ -1,4 +1,4 @@
-"""Joins from child rows to parent rows that stay balanced when a few keys hold most children."""
+"""Joining and expanding rows in balanced tasks, when a few keys hold most of them."""
 
 from __future__ import annotations
 
@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gablework.functions.text import literals
-from gablework.operators.frames import shuffle_partitions
-from gablework.sources.scratch import materialize
+from gablework.operators.sizing import MEGABYTE, fits_broadcast, shuffle_partitions, tasks_for
 
 # A key with more rows than this is hot, and is split into pieces of about this size.
 ROWS_PER_PIECE = 20_000
@@ -77,21 +76,6 @@ class HotKeys:
         return f"map({entries})[{key_hash(self.keys)}]"
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate for ``rows`` is within the session's broadcast threshold."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
-def measured(rows: DataFrame) -> DataFrame:
-    """``rows`` with a size that Spark can trust, for a join side that is usually small.
-
-    Spark overestimates what a selective filter or aggregate leaves, and would start to shuffle the
-    other side. Once written down the rows are broadcast if they really are few, else shuffled.
-    """
-    return rows if fits_broadcast(rows) else materialize(rows)
-
-
 def lookup(
     rows: DataFrame,
     parents: DataFrame,
@@ -110,3 +94,14 @@ def lookup(
         return rows.join(parents, list(keys), how)
     hot = HotKeys.of(rows if skewed_like is None else skewed_like, keys)
     return hot.deal(rows).join(hot.copy(parents), hot.join_keys, how).drop("_piece")
+
+
+def repeat_rows(rows: DataFrame, times: str, name: str) -> DataFrame:
+    """Each row ``times`` times, at least once, with the copies numbered from 1 as ``name``.
+
+    Copies are handed out in pieces, so a row that is repeated very often occupies many tasks.
+    """
+    pieces = rows.selectExpr("*", f"explode(sequence(1L, {times}, {ROWS_PER_PIECE})) AS _from")
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, tasks_for(rows, MEGABYTE))
+    copies = f"explode(sequence(_from, least(_from + {ROWS_PER_PIECE - 1}, {times}))) AS {name}"
+    return pieces.repartition(tasks, *pieces.columns).selectExpr("* EXCEPT (_from)", copies)

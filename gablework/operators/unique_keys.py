@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from gablework.operators.frames import aliased, summarize, union_all
-from gablework.operators.skew import key_hash, lookup, measured
+from gablework.operators.sizing import measured
+from gablework.operators.skew import key_hash, lookup
 from gablework.sources.scratch import materialize
 
 Keys = Sequence[Sequence[str]]
@@ -30,7 +31,7 @@ def keep_first(
         return summarize(rows, keys[0], f"min({order}) AS {order}")
 
     rows = rows.select(order, *dict.fromkeys(column for key in keys for column in key))
-    contested = materialize(_sharing_a_key(rows, keys))
+    contested = materialize(possible_repeats(rows, keys))
     winners = _greedy_matching(contested, keys, order, settle_rows)
     if not winners:
         return rows
@@ -38,8 +39,11 @@ def keep_first(
     return rows.join(materialize(dropped), order, "left_anti")
 
 
-def _sharing_a_key(rows: DataFrame, keys: Keys) -> DataFrame:
-    """The contested rows. Only hashes are shuffled; a chance collision merely adds a row."""
+def possible_repeats(rows: DataFrame, keys: Keys) -> DataFrame:
+    """Every row that shares one of ``keys`` with another, and by chance a few that don't.
+
+    Only a hash per row and key is shuffled, so the exact work on wide keys is left to few rows.
+    """
     hashes = {f"_hash_{at}": key_hash([str(at), *key]) for at, key in enumerate(keys)}
     occurrences = rows.selectExpr(f"explode(array({', '.join(hashes.values())})) AS hash")
     shared = measured(occurrences.groupBy("hash").count().where("count > 1").select("hash"))

@@ -5,40 +5,43 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from gablework.functions.rules import RowRule, broken_rule_names, row_rules
 from gablework.operators.frames import aliased
-from gablework.operators.skew import lookup
+from gablework.operators.id_set import IdSet
+from gablework.operators.sizing import fits_broadcast
 from gablework.schema import TableSpec
-from gablework.sources.store import Store
 
 IS_CLEAN = "broken_rules = ''"
 
 
 def validate(
-    offered: DataFrame, spec: TableSpec, parents: Store, carry: Mapping[str, str] | None = None
+    offered: DataFrame,
+    spec: TableSpec,
+    parent_ids: Mapping[TableSpec, IdSet],
+    carry: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """One row per offered ``seq`` with ``broken_rules``, such as ``length:city,reference:owner_id``.
+    """One row per ``seq`` with ``broken_rules``, such as ``length:city,reference:owner_id``.
 
     The names follow the declarations, row rules first, and a clean row has none. Besides ``seq``,
     ``batch_id`` and the foreign keys, only the expressions named in ``carry`` are kept, so long
     texts are checked during the scan and never shuffled.
     """
-    kept = {name: name for name in ("seq", "batch_id", *(f.column for f in spec.enforced_keys))}
-    kept |= {**(carry or {}), "broken_rules": broken_rule_names(row_rules(spec))}
-    rows = offered.selectExpr(*aliased(kept)).distinct()
+    kept = {name: name for name in ("seq", "batch_id", *(k.column for k in spec.enforced_keys))}
+    kept |= carry or {}
+    broken = f"nullif({broken_rule_names(row_rules(spec))}, '') AS broken"
+    rows = offered.selectExpr(*aliased(kept), broken).distinct()
 
     orphan_rules = []
-    for foreign in spec.enforced_keys:
-        column, found = foreign.column, f"_found_{foreign.column}"
-        ids = parents.read(foreign.parent).selectExpr(
-            f"{foreign.parent.key} AS {column}", f"true AS {found}"
-        )
-        rows = lookup(rows, ids, [column], "left", skewed_like=offered)
-        is_orphan = f"{column} IS NOT NULL AND {found} IS NULL"
-        orphan_rules.append(RowRule("reference", column, is_orphan))
-
-    orphans = broken_rule_names(orphan_rules)
-    all_broken = f"concat_ws(',', nullif(broken_rules, ''), nullif({orphans}, ''))"
-    return rows.withColumn("broken_rules", F.expr(all_broken)).select(*kept)
+    for key in spec.enforced_keys:
+        rows = parent_ids[key.parent].mark(rows, key.column, f"has_{key.column}", offered)
+        orphan_rules.append(RowRule("reference", key.column, f"NOT has_{key.column}"))
+    orphans = f"nullif({broken_rule_names(orphan_rules)}, '')"
+    return rows.selectExpr(*kept, f"concat_ws(',', broken, {orphans}) AS broken_rules")
+
+
+def with_verdicts(offered: DataFrame, verdicts: DataFrame, how: str = "inner") -> DataFrame:
+    """Each offered row once, joined on ``seq`` to what was decided about it, in one shuffle."""
+    if fits_broadcast(verdicts):
+        return offered.join(verdicts, "seq", how).distinct()
+    return offered.dropDuplicates(["seq"]).join(verdicts, "seq", how)

@@ -23,11 +23,14 @@ def user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     saves = summarize(store.read(FAVORITES), ["user_id", "property_id"], "max(created_at) AS at")
     acts = [
         store.read(LISTINGS).selectExpr(
-            "owner_id AS user_id", "listing_at AS at", "true AS listed", "status = 'active' AS active"
+            "owner_id AS user_id",
+            "listing_at AS at",
+            "true AS listed",
+            "status = 'active' AS active",
         ),
         saves.selectExpr("user_id", "at", "true AS saved"),
         inquiries.selectExpr("user_id", "inquiry_at AS at", "true AS asked"),
-        inquiries.where("agent_id IS NOT NULL").selectExpr("agent_id AS user_id", "true AS handled"),
+        inquiries.selectExpr("agent_id AS user_id", "true AS handled").where("user_id IS NOT NULL"),
     ]
     counts = {
         "listing_count": "listed",

@@ -10,7 +10,7 @@ from gablework.operators.frames import summarize, union_all
 from gablework.operators.propagation import bipartite_page_rank
 from gablework.operators.skew import lookup
 from gablework.plans.analytics.market import MARKET, listings_with_city_key
-from gablework.schema import FAVORITES, INQUIRIES, LISTINGS, USERS
+from gablework.schema import FAVORITES, INQUIRIES
 from gablework.sources.store import Store, read_table
 
 PAIR = ("user_id", "property_id")
@@ -120,9 +120,8 @@ def listing_popularity_rank(
 
 def known_pairs(pairs: DataFrame, store: Store, skewed_like: DataFrame) -> DataFrame:
     """The rows whose ``user_id`` and ``property_id`` both exist in the store."""
-    for spec in (USERS, LISTINGS):
-        ids = store.read(spec).select(spec.key)
-        pairs = lookup(pairs, ids, [spec.key], "left_semi", skewed_like)
+    for spec, ids in store.parent_ids(FAVORITES.foreign_keys).items():
+        pairs = ids.keep(pairs, spec.key, skewed_like)
     return pairs
 
 

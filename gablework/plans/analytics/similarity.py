@@ -9,7 +9,8 @@ from gablework.operators.co_occurrence import top_partners
 from gablework.operators.frames import summarize
 from gablework.operators.nearest import nearest
 from gablework.operators.numbering import number_within
-from gablework.operators.skew import lookup, measured
+from gablework.operators.sizing import measured
+from gablework.operators.skew import lookup
 from gablework.plans.analytics.demand import PAIR, known_pairs
 from gablework.plans.analytics.market import IS_PRICED, MARKET, listings_with_city_key
 from gablework.schema import FAVORITES

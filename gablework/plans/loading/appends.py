@@ -55,7 +55,9 @@ def load_users_skip_duplicates(
     return _load(spark, data_dir, output, USERS).loaded()
 
 
-def load_listings_strict(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def load_listings_strict(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Append offered listings batch by batch: one bad row refuses its whole batch."""
     return _load(spark, data_dir, output, LISTINGS).loaded()
 
@@ -77,7 +79,7 @@ def load_favorites_skip_duplicates(
 def load_inquiries_strict(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Append offered inquiries batch by batch, all or nothing, and say what became of each batch."""
+    """Append offered inquiries batch by batch, all or nothing, and account for each batch."""
     return per_batch(_load(spark, data_dir, output, INQUIRIES).ledger()).drop("broken_rules")
 
 

@@ -4,7 +4,7 @@ The decision is a narrow table, the ledger, with one row per ``seq``. Its ``outc
 
 - ``loaded``: the row gets ``row_id``;
 - ``bad``: it breaks the row rules or foreign keys that ``reason`` lists;
-- ``skipped``: it is valid, but ``reason`` names a unique key that is taken, or its batch is refused.
+- ``skipped``: it is valid, but the unique key in ``reason`` is taken or its batch is refused.
 """
 
 from __future__ import annotations
@@ -17,7 +17,8 @@ from pyspark.sql.types import LongType, StringType, StructType
 from gablework.functions.rules import comparison_keys
 from gablework.operators.frames import aliased, summarize
 from gablework.operators.numbering import number_rows
-from gablework.operators.skew import fits_broadcast, lookup, measured
+from gablework.operators.sizing import fits_broadcast, measured
+from gablework.operators.skew import lookup
 from gablework.operators.unique_keys import keep_first
 from gablework.operators.validation import IS_CLEAN, validate
 from gablework.schema import TableSpec
@@ -55,7 +56,8 @@ def decide(
         raise ValueError(f"{spec.name} has unique keys, so its batches can't be judged one by one.")
 
     def judge() -> DataFrame:
-        rows = validate(offered, spec, parents, comparison_keys(spec, spec.unique_keys))
+        parent_ids = parents.parent_ids(spec.enforced_keys)
+        rows = validate(offered, spec, parent_ids, comparison_keys(spec, spec.unique_keys))
         return materialize(_mark_stored_keys(rows, offered, spec, store.read(spec)))
 
     judged, first_id = together(store.spark, judge, lambda: store.next_id(spec))
@@ -75,7 +77,7 @@ def decide(
         "row_id",
     )
     if on_error is OnError.FAIL and (row := ledger.where("row_id IS NULL").orderBy("seq").first()):
-        raise LoadRefused(f"Nothing was loaded into {spec.name}: seq {row.seq} breaks {row.reason}.")
+        raise LoadRefused(f"No {spec.name} were loaded: seq {row.seq} breaks {row.reason}.")
     return ledger
 
 

@@ -11,11 +11,12 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StringType
+from pyspark.sql.types import LongType, StringType, StructType
 
 from gablework.functions.clock import EXPORT_TIME
 from gablework.functions.rules import stored_value
 from gablework.operators.frames import summarize
+from gablework.operators.validation import with_verdicts
 from gablework.plans.loading.ledger import LEDGER_SCHEMA, OnError, decide, per_batch
 from gablework.schema import LEVELS, TableSpec
 from gablework.session import for_each, together
@@ -26,6 +27,14 @@ from gablework.sources.table import Table
 
 log = logging.getLogger(__name__)
 
+_REFUSAL_SCHEMA = (
+    StructType()
+    .add("batch_id", LongType())
+    .add("offered_rows", LongType())
+    .add("bad_rows", LongType())
+    .add("broken_rules", StringType())
+)
+
 
 @dataclass(frozen=True)
 class LoadCounts:
@@ -89,6 +98,10 @@ class Load:
         """The rows that were not loaded, as offered, with their outcome and reason."""
         return self._rejects().read_labelled(lambda label: label == self.label)
 
+    def refused_batches(self) -> DataFrame:
+        """The batches that were refused whole, each with the rules its first bad row breaks."""
+        return self._refusals().read_labelled(lambda label: label == self.label)
+
     def _append(
         self, offered: DataFrame, is_resumed: bool, commits: int, stop_after: int | None
     ) -> LoadCounts:
@@ -104,7 +117,7 @@ class Load:
             raise RuntimeError(f"{self.spec.name} has changed since load {self.label} was stopped.")
         pending = ledger.where(f"row_id >= {next_id}").select("seq", "row_id")
         for first_id, in_part in _parts(pending, next_id, counts, commits)[:stop_after]:
-            rows = offered.where(in_part).distinct().join(pending.where(in_part), "seq")
+            rows = with_verdicts(offered.where(in_part), pending.where(in_part))
             values = map(stored_value, self.spec.value_columns)
             rows = rows.selectExpr(f"row_id AS {self.spec.key}", *values)
             self.store.table(self.spec).append(rows, f"{self.label}.from-{first_id}")
@@ -112,12 +125,13 @@ class Load:
 
     def _keep_rejected(self, offered: DataFrame, on_error: OnError) -> None:
         lost = self.ledger().where("row_id IS NULL")
-        rows = offered.distinct().join(lost.select("seq", "outcome", "reason"), "seq")
+        rows = with_verdicts(offered, lost.select("seq", "outcome", "reason"))
         self._rejects().append(rows, self.label)
         if on_error is OnError.REFUSE_BATCH:
-            refused = per_batch(lost).select("batch_id", "offered_rows", "bad_rows", "broken_rules")
-            report = self.store.table(self.spec).side_table("refused_batches", refused.schema)
-            report.append(refused, self.label)
+            self._refusals().append(per_batch(lost).select(*_REFUSAL_SCHEMA.names), self.label)
+
+    def _refusals(self) -> Table:
+        return self.store.table(self.spec).side_table("refused_batches", _REFUSAL_SCHEMA)
 
     def _rejects(self) -> Table:
         schema = self.spec.delivery_schema.add("outcome", StringType()).add("reason", StringType())

@@ -11,7 +11,7 @@ from gablework.functions.text import fold
 from gablework.operators.frames import aliased, summarize, union_all
 from gablework.operators.numbering import number_rows
 from gablework.operators.skew import lookup
-from gablework.operators.validation import IS_CLEAN, validate
+from gablework.operators.validation import IS_CLEAN, validate, with_verdicts
 from gablework.schema import LISTINGS
 from gablework.session import together
 from gablework.sources.deliveries import read_insert
@@ -69,9 +69,9 @@ def merge_listings(store: Store, offered: DataFrame, parents: Store | None = Non
 
 
 def _latest_offers(offered: DataFrame, parents: Store) -> DataFrame:
-    valid = validate(offered, LISTINGS, parents, _HOME).where(IS_CLEAN)
-    last = summarize(valid, list(_HOME), "max(seq) AS seq").drop("owner_id")
-    rows = offered.distinct().join(last, "seq")
+    judged = validate(offered, LISTINGS, parents.parent_ids(LISTINGS.enforced_keys), _HOME)
+    last = summarize(judged.where(IS_CLEAN), list(_HOME), "max(seq) AS seq").drop("owner_id")
+    rows = with_verdicts(offered, last)
     return rows.selectExpr(*last.columns, *map(stored_value, LISTINGS.value_columns))
 
 

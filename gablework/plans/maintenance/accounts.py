@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from gablework.functions.text import fold
 from gablework.operators.components import connected_components
 from gablework.operators.frames import summarize, union_all
-from gablework.operators.skew import lookup, measured
+from gablework.operators.sizing import measured
+from gablework.operators.skew import lookup
 from gablework.schema import FAVORITES, INQUIRIES, LISTINGS, TABLES, USERS, TableSpec
 from gablework.session import for_each
 from gablework.sources.scratch import scratch_scope

@@ -2,26 +2,26 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gablework.operators.frames import union_all
-from gablework.operators.skew import lookup
+from gablework.operators.id_set import IdSet
 from gablework.schema import INQUIRIES, LEVELS, LISTINGS, USERS, TableSpec
 from gablework.session import for_each, together
-from gablework.sources.scratch import materialize
 from gablework.sources.store import Store
 from gablework.sources.table import publish
 
-# Per foreign key, its faults in order of precedence. ``<column>_stays`` is null if the parent is
-# missing, and false if the parent is itself being removed.
-_FAULTS = {
-    "owner_id": "WHEN owner_id_stays IS NULL THEN 'missing_user'",
-    "user_id": "WHEN user_id_stays IS NULL THEN 'missing_user'",
-    "property_id": "WHEN property_id_stays IS NULL THEN 'missing_listing' "
-    "WHEN NOT property_id_stays THEN 'removed_listing'",
-    "agent_id": "WHEN agent_id IS NOT NULL AND agent_id_stays IS NULL THEN 'missing_agent'",
-}
+
+class _Fault(NamedTuple):
+    """A row has this fault if whether ``ids`` holds its ``column`` equals ``when_held``."""
+
+    reason: str
+    column: str
+    ids: IdSet
+    when_held: bool = False
 
 
 def remove_orphans(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -31,10 +31,10 @@ def remove_orphans(spark: SparkSession, data_dir: str, output: str | None = None
     kept unchanged in ``output``/_removed/<table>.
     """
     source, target = Store(spark, data_dir), Store.for_output(spark, output)
-    parents = {USERS: source.read(USERS).selectExpr("user_id AS id", "true AS stays")}
+    known = source.parent_ids(INQUIRIES.foreign_keys)
 
-    def find(spec: TableSpec) -> DataFrame:
-        findings = _findings(source.read(spec), spec, parents)
+    def find(spec: TableSpec, faults: list[_Fault]) -> DataFrame:
+        findings = _findings(source.read(spec), spec, faults)
         return publish(findings, f"{target.root}/_orphans/{spec.name}")
 
     def repair(spec: TableSpec, findings: DataFrame) -> DataFrame:
@@ -43,25 +43,31 @@ def remove_orphans(spark: SparkSession, data_dir: str, output: str | None = None
         publish(removed, f"{target.root}/_removed/{spec.name}")
         return findings
 
-    ownerless = find(LISTINGS)
-    listed = source.read(LISTINGS).selectExpr("property_id AS row_id").join(ownerless, "row_id", "left")
-    parents[LISTINGS] = materialize(listed.selectExpr("row_id AS id", "outcome IS NULL AS stays"))
+    ownerless = find(LISTINGS, [_Fault("missing_user", "owner_id", known[USERS])])
+    faults = [
+        _Fault("missing_user", "user_id", known[USERS]),
+        _Fault("missing_listing", "property_id", known[LISTINGS]),
+        _Fault("removed_listing", "property_id", IdSet.of(ownerless, "row_id"), when_held=True),
+        _Fault("missing_agent", "agent_id", known[USERS]),
+    ]
     *_, children = together(
         spark,
         lambda: target.table(USERS).replace(source.read(USERS)),
         lambda: repair(LISTINGS, ownerless),
-        lambda: for_each(spark, lambda spec: repair(spec, find(spec)), LEVELS[-1]),
+        lambda: for_each(spark, lambda spec: repair(spec, find(spec, faults)), LEVELS[-1]),
     )
     return union_all([ownerless, *children])
 
 
-def _findings(rows: DataFrame, spec: TableSpec, parents: dict[TableSpec, DataFrame]) -> DataFrame:
-    """The rows to remove or change, worked out on ids alone."""
-    linked = rows.select(spec.key, *[key.column for key in spec.foreign_keys])
-    for key in spec.foreign_keys:
-        parent = parents[key.parent].toDF(key.column, f"{key.column}_stays")
-        linked = lookup(linked, parent, [key.column], "left", skewed_like=rows)
-    reason = f"CASE {' '.join(_FAULTS[key.column] for key in spec.foreign_keys)} END"
+def _findings(rows: DataFrame, spec: TableSpec, faults: list[_Fault]) -> DataFrame:
+    """The rows to remove or change, each with the first of its faults; worked out on ids alone."""
+    columns = [key.column for key in spec.foreign_keys]
+    linked, cases = rows.select(spec.key, *columns), []
+    for fault in faults:
+        if fault.column in columns:
+            linked = fault.ids.mark(linked, fault.column, f"held_{len(cases)}", skewed_like=rows)
+            cases.append(f"WHEN held_{len(cases)} = {fault.when_held} THEN '{fault.reason}'")
+    reason = f"CASE {' '.join(cases)} END"
     return linked.where(f"{reason} IS NOT NULL").selectExpr(
         f"'{spec.name}' AS table_name",
         f"{spec.key} AS row_id",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gablework.functions.draws import DEFAULT_SEED, Draws
 from gablework.operators.frames import union_all
-from gablework.operators.skew import lookup
+from gablework.operators.id_set import IdSet
 from gablework.schema import LEVELS, LISTINGS, TABLES, USERS, TableSpec
 from gablework.session import for_each
 from gablework.sources.store import Store
@@ -27,11 +27,10 @@ def sample_consistent_subset(
     source, target = Store(spark, data_dir), Store.for_output(spark, output)
     is_drawn = Draws(seed, LISTINGS.name, "property_id").chance("subset", share)
     target.table(LISTINGS).replace(source.read(LISTINGS).where(is_drawn))
-    kept_ids = target.read(LISTINGS).select("property_id")
+    kept_ids = IdSet.of(target.read(LISTINGS), "property_id")
 
     def keep_children(spec: TableSpec) -> None:
-        rows = lookup(source.read(spec).where(is_drawn), kept_ids, ["property_id"], "left_semi")
-        target.table(spec).replace(rows.select(*spec.names))
+        target.table(spec).replace(kept_ids.keep(source.read(spec).where(is_drawn), "property_id"))
 
     for_each(spark, keep_children, LEVELS[-1])
     named = union_all(

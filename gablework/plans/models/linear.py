@@ -40,7 +40,9 @@ class UsualRange:
 
 def usual_ranges(rows: DataFrame, expressions: Sequence[str]) -> list[UsualRange]:
     """For each expression, its middle 90% widened to either side by that span, or at least by 1."""
-    quantiles = [f"percentile_approx(double({e}), array(0.05, 0.5, 0.95), 200)" for e in expressions]
+    quantiles = [
+        f"percentile_approx(double({value}), array(0.05, 0.5, 0.95), 200)" for value in expressions
+    ]
     ranges = []
     for expression, found in zip(expressions, rows.selectExpr(*quantiles).collect()[0]):
         if found is None:

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gablework.functions.clock import DAY_SECONDS, time_slot
 from gablework.operators.frames import summarize
-from gablework.operators.skew import lookup, measured
+from gablework.operators.sizing import measured
+from gablework.operators.skew import lookup
 from gablework.plans.analytics.market import IS_PRICED, listings_with_city_key
 from gablework.plans.models.linear import IS_HELD_OUT, TYPE_FLAGS, LinearScore, usual_ranges
 from gablework.schema import MAX_PRICE
@@ -90,7 +91,8 @@ def estimate_listing_price(
 
 
 def _quality(estimates: DataFrame, training: DataFrame) -> DataFrame:
-    typical = summarize(training, ["property_type"], "percentile_approx(double(price), 0.5) AS guess")
+    guess = "percentile_approx(double(price), 0.5) AS guess"
+    typical = summarize(training, ["property_type"], guess)
     return lookup(estimates, measured(typical), ["property_type"], "left").selectExpr(
         "count(*) AS held_out_rows",
         "percentile_approx(abs(ln(estimated_price / price)), 0.5) AS median_error",

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gablework.functions.text import literals
 from gablework.operators.co_occurrence import top_partners
-from gablework.operators.frames import repeat_rows, summarize, union_all
+from gablework.operators.frames import summarize, union_all
 from gablework.operators.ranking import top_k, top_k_per_group
-from gablework.operators.skew import lookup, measured
+from gablework.operators.sizing import measured
+from gablework.operators.skew import lookup, repeat_rows
 from gablework.plans.analytics.demand import PAIR, known_pairs
 from gablework.plans.analytics.market import MARKET, listings_with_city_key
 from gablework.schema import FAVORITES

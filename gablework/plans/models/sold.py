@@ -18,7 +18,7 @@ from gablework.sources.table import output_folder, publish
 log = logging.getLogger(__name__)
 
 _IS_SOLD = "status = 'sold'"
-# How far the asking price is above the estimate. Beyond a factor of e, one of them is a placeholder.
+# How far the asking price is above the estimate. A factor beyond e points to a placeholder.
 _MARKUP = "IF(abs(ln(price / estimated_price)) < 1, ln(price / estimated_price), 0D)"
 
 
@@ -39,11 +39,13 @@ class SaleModel:
         )
         regression = LogisticRegression(family="binomial", regParam=1e-4, tol=1e-4, maxIter=50)
         features = [day.offset, _MARKUP, *TYPE_FLAGS]
-        return cls(prices, LinearScore.fit(regression, prices.estimate(listings), features, _IS_SOLD))
+        estimated = prices.estimate(listings)
+        return cls(prices, LinearScore.fit(regression, estimated, features, _IS_SOLD))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> SaleModel:
-        return cls(PriceModel.load(spark, f"{path}/prices"), LinearScore.load(spark, f"{path}/odds"))
+        prices = PriceModel.load(spark, f"{path}/prices")
+        return cls(prices, LinearScore.load(spark, f"{path}/odds"))
 
     def save(self, path: str) -> None:
         self.prices.save(f"{path}/prices")
@@ -55,7 +57,9 @@ class SaleModel:
         return self.prices.estimate(listings).selectExpr(*listings.columns, probability)
 
 
-def predict_listing_sold(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def predict_listing_sold(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Learn what sells from four fifths of the listings, and score the other fifth.
 
     ``output``/model can be loaded with ``SaleModel.load``. ``output``/quality gives the area under

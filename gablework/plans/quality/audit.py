@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gablework.functions.rules import ROW_RULE_KINDS, broken_rule_names, comparison_keys, row_rules
 from gablework.operators.frames import aliased, records_frame, summarize, union_all
-from gablework.operators.skew import lookup, measured
-from gablework.schema import TABLES, ForeignKey, TableSpec, UniqueKey
+from gablework.operators.id_set import IdSet, bitmap_of, block_of
+from gablework.operators.sizing import fits_broadcast
+from gablework.operators.skew import lookup, repeat_rows
+from gablework.operators.unique_keys import possible_repeats
+from gablework.schema import TABLES, ForeignKey, TableSpec
 from gablework.session import for_each
-from gablework.sources.scratch import scratch_scope
+from gablework.sources.scratch import materialize, scratch_scope
 from gablework.sources.store import Store
 from gablework.sources.table import output_folder, publish
 
@@ -45,7 +49,9 @@ def audit_database(spark: SparkSession, data_dir: str, output: str | None = None
     per_rule = audit.violations.groupBy("table_name", "rule_kind", "row_id", "rule").count()
     per_row = summarize(per_rule, ["table_name", "rule_kind", "row_id"], "max(count) AS copies")
     every_kind = [(spec.name, kind, 0) for spec in TABLES for kind in RULE_KINDS]
-    zeros = records_frame(spark, every_kind, table_name="string", rule_kind="string", copies="bigint")
+    zeros = records_frame(
+        spark, every_kind, table_name="string", rule_kind="string", copies="bigint"
+    )
     per_kind = summarize(
         union_all([per_row, zeros]),
         ["table_name", "rule_kind"],
@@ -74,15 +80,16 @@ def find_violations(store: Store, all_foreign_keys: bool = False) -> DataFrame:
 
     With ``all_foreign_keys``, orphans also count where the schema doesn't enforce the key.
     """
+    parent_ids = store.parent_ids(key for spec in TABLES for key in spec.foreign_keys)
 
     def of_table(spec: TableSpec) -> DataFrame:
         rows = store.read(spec)
         foreign_keys = spec.foreign_keys if all_foreign_keys else spec.enforced_keys
         found = [
             _breaking_row_rules(rows, spec),
-            _without_own_id(rows, spec),
-            *[_repeating(rows, spec, key) for key in spec.unique_keys],
-            *[_orphaned(rows, spec, key, store.read(key.parent)) for key in foreign_keys],
+            *_without_own_id(rows, spec),
+            *_repeating(rows, spec),
+            *[_orphaned(rows, spec, key, parent_ids[key.parent]) for key in foreign_keys],
         ]
         return union_all(found).selectExpr(
             f"'{spec.name}' AS table_name", "substring_index(rule, ':', 1) AS rule_kind", "*"
@@ -98,23 +105,31 @@ def _breaking_row_rules(rows: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
 
-def _without_own_id(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    repeated = rows.groupBy(spec.key).count().where("count > 1")
-    marked = lookup(rows, measured(repeated), [spec.key], "left")
-    bad = marked.where(f"count IS NOT NULL OR {spec.key} IS NULL")
-    return bad.selectExpr(f"'primary_key:{spec.key}' AS rule", f"{spec.key} AS row_id")
+def _without_own_id(rows: DataFrame, spec: TableSpec) -> Iterator[DataFrame]:
+    """The rows whose id is null or repeated. Bitmaps show cheaply that there are none."""
+    ids = rows.selectExpr(f"{spec.key} AS row_id")
+    is_sound = f"count(*) <=> bit_count({bitmap_of('row_id')}) AS is_sound"
+    if not summarize(ids, [block_of("row_id")], is_sound).where("NOT is_sound").isEmpty():
+        repeated = ids.groupBy("row_id").count().where("count > 1 OR row_id IS NULL")
+        each = repeat_rows(repeated, "count", "copy")
+        yield each.selectExpr(f"'primary_key:{spec.key}' AS rule", "row_id")
 
 
-def _repeating(rows: DataFrame, spec: TableSpec, key: UniqueKey) -> DataFrame:
-    """The rows that share ``key`` with a row of lower id."""
-    keyed = rows.selectExpr(f"{spec.key} AS row_id", *aliased(comparison_keys(spec, [key])))
-    shared = summarize(keyed, key.columns, "min(row_id) AS first_id", "count(*) AS holders")
-    later = lookup(keyed, measured(shared.where("holders > 1")), key.columns)
-    return later.where("row_id > first_id").selectExpr(f"'unique:{key.name}' AS rule", "row_id")
+def _repeating(rows: DataFrame, spec: TableSpec) -> Iterator[DataFrame]:
+    """Per unique key, the rows that share it with a row of lower id."""
+    if not spec.unique_keys:
+        return
+    compared = aliased(comparison_keys(spec, spec.unique_keys))
+    keyed = rows.selectExpr(f"{spec.key} AS row_id", *compared)
+    if not fits_broadcast(keyed):
+        keyed = materialize(possible_repeats(keyed, [key.columns for key in spec.unique_keys]))
+    for key in spec.unique_keys:
+        shared = summarize(keyed, key.columns, "min(row_id) AS first_id", "count(*) AS holders")
+        later = lookup(keyed, shared.where("holders > 1"), key.columns).where("row_id > first_id")
+        yield later.selectExpr(f"'unique:{key.name}' AS rule", "row_id")
 
 
-def _orphaned(rows: DataFrame, spec: TableSpec, key: ForeignKey, parent: DataFrame) -> DataFrame:
+def _orphaned(rows: DataFrame, spec: TableSpec, key: ForeignKey, parents: IdSet) -> DataFrame:
     named = rows.select(spec.key, key.column).where(f"{key.column} IS NOT NULL")
-    ids = parent.selectExpr(f"{key.parent.key} AS {key.column}")
-    orphans = lookup(named, ids, [key.column], "left_anti")
+    orphans = parents.mark(named, key.column, "has_parent").where("NOT has_parent")
     return orphans.selectExpr(f"'reference:{key.column}' AS rule", f"{spec.key} AS row_id")

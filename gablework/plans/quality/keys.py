@@ -1,6 +1,6 @@
 """Checks of the constraints that span rows: primary, unique and foreign keys.
 
-All of them count per key before anything is shuffled or joined, so a hot key is one row per task.
+Rows are counted per key within each task first, so a hot key costs no more than any other.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gablework.functions.rules import comparison_keys
 from gablework.operators.frames import aliased, records_frame, summarize, union_all
+from gablework.operators.id_set import bitmap_of, block_of
 from gablework.schema import FAVORITES, IMAGES, TABLES, USERS, TableSpec, UniqueKey
 from gablework.sources.deliveries import read_delivery
 from gablework.sources.store import Store, read_table
@@ -78,17 +79,17 @@ def check_unique_composites(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the ids that an enforced foreign key names but its parent table lacks."""
     store = Store(spark, data_dir)
+    parent_ids = store.parent_ids(key for spec in TABLES for key in spec.enforced_keys)
     findings = []
     for spec in TABLES:
         for key in spec.enforced_keys:
-            named = summarize(
-                store.read(spec).where(f"{key.column} IS NOT NULL"),
+            named = store.read(spec).select(spec.key, key.column).dropna(subset=key.column)
+            missing = summarize(
+                parent_ids[key.parent].mark(named, key.column, "found").where("NOT found"),
                 [f"{key.column} AS missing_id"],
                 "count(*) AS row_count",
                 f"min({spec.key}) AS first_row_id",
             )
-            ids = store.read(key.parent).selectExpr(f"{key.parent.key} AS missing_id")
-            missing = named.join(ids, "missing_id", "left_anti")
             place = [f"'{spec.name}' AS table_name", f"'{key.column}' AS column_name"]
             findings.append(missing.selectExpr(*place, "*"))
     return union_all(findings)
@@ -98,7 +99,7 @@ def id_bounds_and_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each table's id bounds and gaps: where a number between the bounds would be an orphan.
 
     The scan packs ids into bitmaps of 64, which is all that is shuffled. Neighbouring spans are
-    then merged block by block, so no window holds over a million of them however the ids are spread.
+    then merged block by block, so no window holds over a million however the ids are spread.
     """
     ids = union_all(
         read_table(spark, data_dir, spec).selectExpr(
@@ -140,9 +141,9 @@ def _gap(length: str, start: str) -> str:
 def _bitmap_spans(ids: DataFrame) -> DataFrame:
     bitmaps = summarize(
         ids,
-        ["table_name", "id & -64 AS base"],
+        ["table_name", f"{block_of('id')} AS base"],
         "count(*) AS row_count",
-        "bit_or(shiftleft(1L, int(id & 63))) AS bits",
+        f"{bitmap_of('id')} AS bits",
     )
     # One digit per integer from the bitmap's first id to its last, so gaps are runs of zeros.
     digits = "trim(LEADING '0' FROM reverse(bin(bits)))"

@@ -10,7 +10,8 @@ from gablework.functions.clock import EXPORT_TIME, instant, seconds_between
 from gablework.functions.text import fold
 from gablework.operators.frames import summarize, union_all
 from gablework.operators.ranking import first_per_group
-from gablework.operators.skew import lookup, measured
+from gablework.operators.sizing import measured
+from gablework.operators.skew import lookup
 from gablework.schema import FAVORITES, INQUIRIES, LISTINGS, USERS
 from gablework.sources.store import Store
 

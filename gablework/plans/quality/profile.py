@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from gablework.functions.sketches import distinct_sketch
 from gablework.functions.text import fold
-from gablework.operators.frames import summarize, union_all
-from gablework.schema import TABLES, ColumnSpec
+from gablework.operators.frames import aliased, summarize, union_all
+from gablework.schema import TABLES, TableSpec
 from gablework.sources.store import read_table
 
 
@@ -17,12 +17,7 @@ def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Only the distinct values, for which text is folded, are estimated.
     """
-    return union_all(
-        read_table(spark, data_dir, spec)
-        .selectExpr(f"array({', '.join(map(_column_profile, spec.columns))}) AS profiles")
-        .selectExpr(f"'{spec.name}' AS table_name", "inline(profiles)")
-        for spec in TABLES
-    )
+    return union_all(_profile(read_table(spark, data_dir, spec), spec) for spec in TABLES)
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
@@ -37,8 +32,8 @@ def approx_hot_keys(spark: SparkSession, data_dir: str, share: float = 0.01) ->
             place = [f"'{spec.name}' AS table_name", f"'{key.column}' AS column_name"]
             filled = read_table(spark, data_dir, spec).where(f"{key.column} IS NOT NULL")
             values.append(filled.selectExpr(*place, f"{key.column} AS id_value"))
-            frequent = values[-1].freqItems(["id_value"], share / 2)
-            candidates.append(frequent.selectExpr(*place, "explode(id_value_freqItems) AS id_value"))
+            frequent = values[-1].freqItems(["id_value"], share / 2).toDF("ids")
+            candidates.append(frequent.selectExpr(*place, "explode(ids) AS id_value"))
 
     # A sketch holds at most 2 / share ids, which bounds this broadcast and the window below.
     candidates = F.broadcast(union_all(candidates).selectExpr("*", "id_value AS candidate"))
@@ -54,12 +49,20 @@ def approx_hot_keys(spark: SparkSession, data_dir: str, share: float = 0.01) ->
     return shares.where(f"id_value IS NOT NULL AND count_estimate >= {share:f} * filled_rows")
 
 
-def _column_profile(column: ColumnSpec) -> str:
-    name = column.name
-    longest = f"max(octet_length({name}))" if column.is_text else "NULL"
-    sketch = distinct_sketch(fold(name) if column.is_text else name)
-    return (
-        f"struct('{name}' AS column_name, count(*) AS row_count, "
-        f"count(*) - count({name}) AS null_count, bigint({longest}) AS max_bytes, "
-        f"hll_sketch_estimate({sketch} FILTER (WHERE {name} IS NOT NULL)) AS distinct_estimate)"
-    )
+def _profile(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """Texts are measured and folded in a step of their own, which runs as generated code."""
+    inputs, profiles = {}, []
+    for column in spec.columns:
+        name = column.name
+        inputs[name] = fold(name) if column.is_text else name
+        if column.is_text:
+            inputs[f"{name}_bytes"] = f"octet_length({name})"
+        longest = f"max({name}_bytes)" if column.is_text else "NULL"
+        profiles.append(
+            f"struct('{name}' AS column_name, count(*) AS row_count, "
+            f"count(*) - count({name}) AS null_count, bigint({longest}) AS max_bytes, "
+            f"hll_sketch_estimate({distinct_sketch(name)}) AS distinct_estimate)"
+        )
+    prepared = rows.selectExpr(*aliased(inputs))
+    profiled = prepared.selectExpr(f"array({', '.join(profiles)}) AS found")
+    return profiled.selectExpr(f"'{spec.name}' AS table_name", "inline(found)")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gablework.functions.rules import stored_value
 from gablework.operators.frames import union_all
-from gablework.operators.validation import IS_CLEAN, validate
+from gablework.operators.validation import IS_CLEAN, validate, with_verdicts
 from gablework.schema import TABLES, TableSpec
 from gablework.session import for_each
 from gablework.sources.deliveries import read_delivery
@@ -43,10 +43,9 @@ def split_delivery(
     offered: DataFrame, spec: TableSpec, parents: Store
 ) -> tuple[DataFrame, DataFrame]:
     """The clean rows and the bad rows of a delivery, each offered row exactly once."""
-    faults = validate(offered, spec, parents).where(f"NOT {IS_CLEAN}")
+    judged = validate(offered, spec, parents.parent_ids(spec.enforced_keys))
     reasons = f"array_join(sort_array({_KINDS_BROKEN}), ',') AS reasons"
-    faults = materialize(faults.selectExpr("seq", reasons, "broken_rules"))
-    rows = offered.distinct()
-    clean = rows.join(faults, "seq", "left_anti")
+    faults = materialize(judged.where(f"NOT {IS_CLEAN}").selectExpr("seq", reasons, "broken_rules"))
+    clean = with_verdicts(offered, faults, "left_anti")
     stored = clean.selectExpr("seq", "batch_id", *map(stored_value, spec.value_columns))
-    return stored, rows.join(faults, "seq")
+    return stored, with_verdicts(offered, faults)

@@ -52,7 +52,10 @@ def popular_cities(
     """
     spellings = read_table(spark, data_dir, LISTINGS).groupBy("city").count()
     cities = summarize(
-        spellings, [f"{fold('city')} AS city_key"], "min(city) AS city", "sum(count) AS listing_count"
+        spellings,
+        [f"{fold('city')} AS city_key"],
+        "min(city) AS city",
+        "sum(count) AS listing_count",
     )
     popular = cities.where(f"listing_count > {literal(more_than)}")
     ranked = top_k(popular, ["listing_count DESC", "city_key"], k)

@@ -42,7 +42,8 @@ from gablework.sources.store import Store
 _HOT_SHARE, _HOT_ROWS = 0.01, 20
 # A sentence is reused only if it is this common, and so says nothing about one person.
 _COMMON_SENTENCE = 5
-_VOCABULARY = 500
+# The sentences that are learned, and the slots that they share in proportion to their frequency.
+_VOCABULARY, _POOL_SLOTS = 500, 1000
 _SENTENCE_END = r"'(?<=[.?!])\\s+'"
 
 
@@ -152,8 +153,8 @@ class _Imitation:
         Each copy of a user acts up to an hour later than the original, which keeps their pauses.
         If both parents are hot the listing stays spread, or all copies would be the same pair.
         """
-        turn = Draws(self.seed, "lookalike pairs", "user_id, property_id").below("turn", self.factor)
-        spread = f"pmod(copy + {turn}, {self.factor})"
+        per_pair = Draws(self.seed, "lookalike pairs", "user_id, property_id")
+        spread = f"pmod(copy + {per_pair.below('turn', self.factor)}, {self.factor})"
         is_hot_user = self._is_hot("user_id")
         listing_copy = f"IF({is_hot_user}, {spread}, {self._unless_hot('property_id', spread)})"
         delay = Draws(self.seed, "lookalike users", "user_id, copy").below("delay", 3600)
@@ -188,15 +189,14 @@ class _Imitation:
         return f"greatest({low}, least({varied}, {high}))"
 
     def _text(self, column: str) -> str:
-        """As many sentences as the pattern has, drawn by their frequency. Blank text stays blank."""
+        """As many sentences as the pattern has, drawn by frequency. Blank text stays blank."""
         parts = f"split({column}, {_SENTENCE_END})"
-        counts = self.patterns.selectExpr(f"explode({parts}) AS sentence").groupBy("sentence").count()
-        usable = f"count >= {_COMMON_SENTENCE} AND trim(sentence) <> '' AND length(sentence) <= 200"
-        common = top_k(counts.where(usable), ["count DESC", "sentence"], _VOCABULARY).collect()
-        total = sum(row["count"] for row in common)
-        pool = [
-            row.sentence for row in common for _ in range(1 + 2 * _VOCABULARY * row["count"] // total)
-        ]
+        sentences = self.patterns.selectExpr(f"explode({parts}) AS sentence")
+        counts = summarize(sentences, ["sentence"], "count(*) AS uses")
+        usable = f"uses >= {_COMMON_SENTENCE} AND trim(sentence) <> '' AND length(sentence) <= 200"
+        common = top_k(counts.where(usable), ["uses DESC", "sentence"], _VOCABULARY).collect()
+        total = sum(row.uses for row in common)
+        pool = [row.sentence for row in common for _ in range(1 + _POOL_SLOTS * row.uses // total)]
         draws = Draws(self.seed, f"lookalike {column}", "pattern, copy, place")
         sentence = draws.choice("sentence", pool) if pool else invented.sentences(draws, 1)
         text = f"array_join(transform({parts}, (part, place) -> {sentence}), ' ')"
@@ -230,5 +230,6 @@ def _figures(rows: DataFrame, spec: TableSpec) -> DataFrame:
         figures[f"rows_per_parent:{column}"] = "avg(size)"
         figures[f"largest_share:{column}"] = "max(size) / sum(size)"
     entries = ", ".join(f"'{name}', double({value})" for name, value in figures.items())
-    totals = summarize(rows, parent, "count(*) AS size", *partial).selectExpr(f"map({entries}) AS found")
+    per_parent = summarize(rows, parent, "count(*) AS size", *partial)
+    totals = per_parent.selectExpr(f"map({entries}) AS found")
     return totals.selectExpr(f"'{spec.name}' AS table_name", "explode(found) AS (measure, value)")

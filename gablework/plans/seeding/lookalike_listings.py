@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gablework.functions.draws import DEFAULT_SEED, Draws
-from gablework.operators.frames import repeat_rows, summarize
+from gablework.operators.frames import summarize
 from gablework.operators.numbering import running_total
+from gablework.operators.skew import repeat_rows
 from gablework.plans.analytics.market import IS_PRICED, MARKET, listings_with_city_key
 from gablework.schema import LISTINGS
 from gablework.sources.scratch import scratch_scope
 from gablework.sources.table import output_folder, publish
 
 # Prices and areas are counted in bins that are this wide on a logarithmic scale, about 5%.
+_BINNED = ("sqft", "price")
 _BIN_WIDTH = 0.05
 
 
@@ -36,7 +38,7 @@ def learn_histogram(listings: DataFrame) -> DataFrame:
     Counting jointly keeps how price follows area within each market. The counts are exact, so the
     model doesn't depend on how the rows are partitioned, and it holds no listing's own values.
     """
-    bins = [f"floor(ln({name}) / {_BIN_WIDTH}D) AS {name}_bin" for name in ("sqft", "price")]
+    bins = [f"floor(ln({name}) / {_BIN_WIDTH}D) AS {name}_bin" for name in _BINNED]
     return summarize(listings, [*MARKET, "status", *bins], "count(*) AS listings")
 
 
@@ -54,4 +56,4 @@ def generate_from_histogram(histogram: DataFrame, factor: int, seed: int) -> Dat
         value = f"rint(exp(({name}_bin + {draws.fraction(name)}) * {_BIN_WIDTH}D))"
         return f"CAST(least({value}, {column.bounds[1]}) AS {column.sql_type}) AS {name}"
 
-    return rows.selectExpr("property_id", *MARKET, "status", within_band("sqft"), within_band("price"))
+    return rows.selectExpr("property_id", *MARKET, "status", *map(within_band, _BINNED))

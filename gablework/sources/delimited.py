@@ -1,8 +1,8 @@
 """Tables as tab-separated UTF-8 text, in the default format of SQL bulk loaders.
 
-There is one record per line. Null is ``\\N``, and backslashes, tabs, line breaks and NUL are escaped
-with a backslash. Unlike CSV with quoted line breaks, such files can be split at any line, so a
-large one is read by many tasks.
+There is one record per line. Null is ``\\N``, and backslashes, tabs, line breaks and NUL are
+escaped with a backslash. Unlike CSV with quoted line breaks, such files can be split at any line,
+so a large one is read by many tasks.
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ NULL_MARK = "\\N"
 # Each character that needs escaping, and the character that follows its backslash.
 ESCAPES = {"\\": "\\", "\t": "t", "\n": "n", "\r": "r", "\0": "0"}
 
-_NUMBER = r"^-?\d+$"
 _TIME = r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d+)?$"
 
 
@@ -35,17 +34,21 @@ def import_text(
     ``rejects`` such records are written to that new folder instead, and the others are returned.
     """
     lines = spark.read.text(folder, lineSep="\n")
+    cells = "split(value, '\\t')"
     # Exploding keeps the optimizer from splitting the line again for every use of a field.
     records = lines.selectExpr(
-        "_metadata.file_path AS file", "value AS record", "explode(array(split(value, '\\t'))) AS cells"
+        "_metadata.file_path AS file",
+        "value AS record",
+        f"explode(array(IF({_has_backslash('value')}, {_unescaped(cells)}, {cells}))) AS fields",
     )
-    cells = [(column, f"get(cells, {at})") for at, column in enumerate(spec.columns)]
-    faults = [
-        "WHEN NOT is_valid_utf8(record) THEN 'not UTF-8'",
-        f"WHEN size(cells) <> {len(cells)} THEN concat(size(cells), ' fields, not {len(cells)}')",
-        *[f"WHEN {_is_malformed(column, cell)} THEN 'bad {column.name}'" for column, cell in cells],
-    ]
-    fault = f"CASE {' '.join(faults)} END"
+    fields = [(column, f"get(fields, {at})") for at, column in enumerate(spec.columns)]
+    faults = {
+        "NOT is_valid_utf8(record)": "'not UTF-8'",
+        f"size(fields) <> {len(fields)}": f"concat(size(fields), ' fields, not {len(fields)}')",
+        _has_unknown_escape("record"): "'unknown escape'",
+        **{_is_malformed(c, field): f"'bad {c.name}'" for c, field in fields if not c.is_text},
+    }
+    fault = f"CASE {' '.join(f'WHEN {test} THEN {name}' for test, name in faults.items())} END"
     if rejects is None:
         failure = f"raise_error(concat('Unreadable record in ', file, ': ', {fault}))"
         readable = records.where(f"IF({fault} IS NULL, true, {failure})")
@@ -53,7 +56,7 @@ def import_text(
         unreadable = records.selectExpr("file", "record", f"{fault} AS fault")
         unreadable.where("fault IS NOT NULL").write.parquet(rejects)
         readable = records.where(f"{fault} IS NULL")
-    return readable.selectExpr(*[f"{_parsed(c, cell)} AS {c.name}" for c, cell in cells])
+    return readable.selectExpr(*[f"{_parsed(c, field)} AS {c.name}" for c, field in fields])
 
 
 def escaped_text(column: ColumnSpec) -> str:
@@ -69,28 +72,35 @@ def _replace_all(text: str, pairs: list[tuple[str, str]]) -> str:
     return text
 
 
-def _parsed(column: ColumnSpec, cell: str) -> str:
-    if not column.is_text:
-        return f"try_cast({cell} AS {column.sql_type})"
+def _unescaped(cells: str) -> str:
     # A field can't hold a raw tab, so a tab can mark restored backslashes and tabs until no escape
     # is left that they could be mistaken for.
     marked = [("\\\\", "\tb"), ("\\t", "\tt")]
     direct = [("\\" + code, raw) for raw, code in ESCAPES.items() if raw not in "\\\t"]
-    text = _replace_all(cell, [*marked, *direct, ("\tb", "\\"), ("\tt", "\t")])
+    text = _replace_all("cell", [*marked, *direct, ("\tb", "\\"), ("\tt", "\t")])
     return (
-        f"CASE WHEN NOT {_has_backslash(cell)} THEN {cell} "
-        f"WHEN {cell} <> {literal(NULL_MARK)} THEN {text} END"
+        f"transform({cells}, cell -> CASE WHEN NOT {_has_backslash('cell')} THEN cell "
+        f"WHEN cell <> {literal(NULL_MARK)} THEN {text} END)"
     )
 
 
-def _is_malformed(column: ColumnSpec, cell: str) -> str:
+def _has_unknown_escape(line: str) -> str:
+    leftover = _replace_all("cell", [("\\" + code, "") for code in ESCAPES.values()])
+    is_wrong = f"cell <> {literal(NULL_MARK)} AND {_has_backslash(leftover)}"
+    return f"{_has_backslash(line)} AND exists(split({line}, '\\t'), cell -> {is_wrong})"
+
+
+def _parsed(column: ColumnSpec, field: str) -> str:
     if column.is_text:
-        without_escapes = _replace_all(cell, [("\\" + code, "") for code in ESCAPES.values()])
-        wrong = f"{_has_backslash(cell)} AND {_has_backslash(without_escapes)}"
-    else:
-        pattern = literal(_TIME if column.is_time else _NUMBER)
-        wrong = f"{cell} NOT RLIKE {pattern} OR {_parsed(column, cell)} IS NULL"
-    return f"{cell} <> {literal(NULL_MARK)} AND ({wrong})"
+        return field
+    # Numbers are read as integers first, so that a fraction is a fault and is never rounded away.
+    value = field if column.is_time else f"try_cast({field} AS BIGINT)"
+    return f"try_cast({value} AS {column.sql_type})"
+
+
+def _is_malformed(column: ColumnSpec, field: str) -> str:
+    unparsed = f"{field} IS NOT NULL AND {_parsed(column, field)} IS NULL"
+    return f"{unparsed} OR {field} NOT RLIKE {literal(_TIME)}" if column.is_time else unparsed
 
 
 def _has_backslash(text: str) -> str:

@@ -23,7 +23,9 @@ def export_inserts(
     """
     values = f"concat('(', concat_ws(',', {', '.join(map(_sql_value, spec.columns))}), ')')"
     tuples = rows.selectExpr(
-        f"{spec.key} AS id", f"{spec.key} - pmod({spec.key}, {BATCH_ROWS}) AS block", f"{values} AS row"
+        f"{spec.key} AS id",
+        f"{spec.key} - pmod({spec.key}, {BATCH_ROWS}) AS block",
+        f"{values} AS row",
     )
     bytes_so_far = "sum(octet_length(row) + 1) OVER (PARTITION BY block ORDER BY id)"
     statements = summarize(

@@ -8,7 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from gablework.operators.frames import union_all
-from gablework.schema import LISTINGS, TABLES, TableSpec
+from gablework.operators.id_set import IdSet
+from gablework.schema import LISTINGS, TABLES, ForeignKey, TableSpec
 from gablework.session import for_each
 from gablework.sources.table import Table, output_folder
 
@@ -38,6 +39,12 @@ class Store:
         """The id that the next loaded row gets: one above the largest, or 1 in an empty table."""
         return self.read(spec).selectExpr(f"coalesce(max({spec.key}), 0) + 1").collect()[0][0]
 
+    def parent_ids(self, keys: Iterable[ForeignKey]) -> dict[TableSpec, IdSet]:
+        """The ids of each table that one of the foreign ``keys`` refers to."""
+        parents = list(dict.fromkeys(key.parent for key in keys))
+        ids = for_each(self.spark, lambda spec: IdSet.of(self.read(spec), spec.key), parents)
+        return dict(zip(parents, ids))
+
     def id_ranges(self) -> DataFrame:
         """One row per table: ``table_name``, ``row_count``, ``min_id`` and ``max_id``."""
         return union_all(
@@ -64,7 +71,7 @@ class Store:
                 raise RuntimeError(f"Could not empty table {spec.name} in {self.root}.") from error
 
     def import_tables(self, source: Store, specs: Iterable[TableSpec] = TABLES) -> None:
-        """Copy tables from ``source``, unchanged and unchecked. One that has rows stays as it is."""
+        """Copy tables from ``source``, unchanged and unchecked. One with rows stays as it is."""
 
         def copy(spec: TableSpec) -> None:
             if not self.table(spec).is_empty():

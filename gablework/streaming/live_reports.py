@@ -16,7 +16,7 @@ from gablework.schema import INQUIRIES, LISTINGS
 from gablework.sources.store import read_table
 from gablework.sources.table import Table, output_folder
 from gablework.streaming.keyed_table import KeyedTable
-from gablework.streaming.runtime import batch_writer, catch_up, replay, state_on_disk
+from gablework.streaming.runtime import batch_writer, catch_up, replay
 
 _SHOWN = ("inquiry_id", "username", "address", "message", "inquiry_at")
 
@@ -74,9 +74,9 @@ def stream_popular_cities(
 ) -> DataFrame:
     """Replay the listings through ``track_city_sizes``."""
     output = output_folder(spark, output, "city-sizes")
-    stream = replay(read_table(spark, data_dir, LISTINGS), f"{output}/landing")
-    writer, result = track_city_sizes(stream, output)
-    catch_up(writer)
+    listings = read_table(spark, data_dir, LISTINGS)
+    writer, result = track_city_sizes(replay(listings, f"{output}/landing"), output)
+    catch_up(writer, state_for=listings.select("city"))
     return result.read()
 
 
@@ -85,10 +85,9 @@ def stream_daily_inquiries(
 ) -> DataFrame:
     """Replay the inquiries through ``track_daily_inquiries``."""
     output = output_folder(spark, output, "daily-inquiries")
-    stream = replay(read_table(spark, data_dir, INQUIRIES), f"{output}/landing")
-    writer, result = track_daily_inquiries(stream, output)
-    with state_on_disk(spark):
-        catch_up(writer)
+    inquiries = read_table(spark, data_dir, INQUIRIES)
+    writer, result = track_daily_inquiries(replay(inquiries, f"{output}/landing"), output)
+    catch_up(writer, state_for=inquiries)
     return result.read()
 
 

@@ -64,7 +64,7 @@ def screen_inquiries(offered: DataFrame, parents: Store, output: str) -> DataStr
 
     def screen(batch: DataFrame, label: str) -> None:
         fresh = materialize(first_arrivals(batch, label, accepted, quarantine).distinct())
-        verdicts = validate(fresh, INQUIRIES, parents)
+        verdicts = validate(fresh, INQUIRIES, parents.parent_ids(INQUIRIES.enforced_keys))
         verdicts = materialize(verdicts.selectExpr("seq", f"{_INQUIRY_OUTCOME} AS outcome"))
         judged = fresh.join(verdicts, "seq")
         together(

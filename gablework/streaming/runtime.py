@@ -4,20 +4,22 @@ from __future__ import annotations
 
 import math
 import posixpath
+import threading
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from gablework.operators.sizing import MEGABYTE, tasks_for
+from gablework.session import STATE_ON_DISK
 from gablework.sources.scratch import scratch_scope
 from gablework.sources.table import Table
 
 PORTIONS = 3
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_starting = threading.Lock()
 
 
 def batch_writer(
@@ -51,25 +53,14 @@ def first_arrivals(batch: DataFrame, label: str, *outputs: Table) -> DataFrame:
     return batch
 
 
-def catch_up(writer: DataStreamWriter) -> None:
-    """Process everything that has arrived so far, then stop."""
-    writer.trigger(availableNow=True).start().awaitTermination()
+def catch_up(writer: DataStreamWriter, state_for: DataFrame | None = None) -> None:
+    """Process everything that has arrived so far, then stop.
 
-
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Streams first started in this block keep their state in RocksDB, so it can outgrow memory.
-
-    A state store that the session has chosen for itself is respected.
+    For a stream with state, ``state_for`` is the table whose size that state will follow.
     """
-    if spark.conf.get(_STATE_STORE, None) is not None:
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE)
+    with nullcontext() if state_for is None else _state_settings(state_for):
+        query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
 
 
 def replay(table: DataFrame, landing: str, portions: int = PORTIONS) -> DataFrame:
@@ -103,3 +94,23 @@ def replay_in_order(
         portion = offered.where(f"seq BETWEEN {start} AND {min(start + width - 1, high)}")
         Table(spark, landing, offered.schema).append(portion, label=f"from-{start}")
         catch_up(writer_for(spark.readStream.schema(offered.schema).parquet(f"{landing}/*")))
+
+
+@contextmanager
+def _state_settings(table: DataFrame) -> Iterator[None]:
+    """A stream fixes its state store and partitions for good from the settings it starts with."""
+    conf = table.sparkSession.conf
+    with _starting:
+        settings = {name: conf.get(name, None) or value for name, value in STATE_ON_DISK.items()}
+        settings["spark.sql.shuffle.partitions"] = str(tasks_for(table, 4 * MEGABYTE))
+        before = {name: conf.get(name, None) for name in settings}
+        try:
+            for name, value in settings.items():
+                conf.set(name, value)
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    conf.unset(name)
+                else:
+                    conf.set(name, value)

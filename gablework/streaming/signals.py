@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from gablework.functions.clock import DAY_SECONDS, add_seconds, instant, seconds_between, time_slot
-from gablework.operators.frames import summarize, union_all
+from gablework.operators.frames import summarize
 from gablework.operators.sessions import sessions
 from gablework.operators.skew import lookup
 from gablework.plans.analytics.demand import CONVERSION_DAYS, PAIR
@@ -17,7 +17,7 @@ from gablework.sources.scratch import materialize
 from gablework.sources.store import read_table
 from gablework.sources.table import Table, output_folder
 from gablework.streaming.keyed_table import KeyedTable
-from gablework.streaming.runtime import batch_writer, catch_up, replay, state_on_disk
+from gablework.streaming.runtime import batch_writer, catch_up, replay
 
 BURST_GAP_SECONDS = 30 * 60
 BURST_MIN_INQUIRIES = 3
@@ -45,7 +45,8 @@ def inquiries_after_favorite(
         "inquiry_id", *PAIR, "inquiry_at", f"{time_slot('inquiry_at', period)} AS period"
     )
     delay = f"{seconds_between('created_at', 'inquiry_at')} AS delay_seconds"
-    matches = saved.join(asked, [*PAIR, "period"]).selectExpr("favorite_id", "inquiry_id", *PAIR, delay)
+    near = saved.join(asked, [*PAIR, "period"])
+    matches = near.selectExpr("favorite_id", "inquiry_id", *PAIR, delay)
     return matches.where(f"delay_seconds BETWEEN 0 AND {period}")
 
 
@@ -94,8 +95,8 @@ def stream_inquiries_after_favorite(
     )
     matches = inquiries_after_favorite(*streams)
     places = {"path": f"{output}/result", "checkpointLocation": f"{output}/checkpoint"}
-    with state_on_disk(spark):
-        catch_up(matches.writeStream.format("parquet").options(**places))
+    writer = matches.writeStream.format("parquet").options(**places)
+    catch_up(writer, state_for=read_table(spark, data_dir, INQUIRIES))
     return spark.read.schema(matches.schema).parquet(places["path"])
 
 
@@ -124,6 +125,6 @@ def _affected(arrived: DataFrame, bursts: DataFrame) -> tuple[DataFrame, DataFra
         f"{add_seconds('max(inquiry_at)', reach)} AS end",
     )
     touched = bursts.join(around, "user_id").where("first_at <= end AND last_at >= start")
-    spans = union_all([around, touched.selectExpr("user_id", "first_at AS start", "last_at AS end")])
+    spans = around.unionByName(touched.selectExpr("user_id", "first_at AS start", "last_at AS end"))
     stretches = summarize(spans, ["user_id"], "min(start) AS start", "max(end) AS end")
     return touched.select(*bursts.columns), materialize(stretches)
