@@ -32,6 +32,7 @@ class HotKeys:
 
     keys: tuple[str, ...]
     pieces: dict[int, int]
+    column: str = "_piece"
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
@@ -54,21 +55,21 @@ class HotKeys:
     @property
     def join_keys(self) -> list[str]:
         """The columns on which dealt rows meet copied parents."""
-        return [*self.keys, "_piece"] if self else list(self.keys)
+        return [*self.keys, self.column] if self else list(self.keys)
 
     def deal(self, rows: DataFrame) -> DataFrame:
         """Give each row of a hot key one of its pieces, by a hash of the row's content."""
         if not self:
             return rows
         piece = f"IF({self.is_hot}, pmod(xxhash64(*), {self._piece_count}), 0L)"
-        return rows.selectExpr("*", f"{piece} AS _piece")
+        return rows.selectExpr("*", f"{piece} AS {self.column}")
 
     def copy(self, parents: DataFrame) -> DataFrame:
         """Repeat the parent of a hot key for each of its pieces."""
         if not self:
             return parents
         last = f"IF({self.is_hot}, {self._piece_count} - 1, 0L)"
-        return parents.selectExpr("*", f"explode(sequence(0L, {last})) AS _piece")
+        return parents.selectExpr("*", f"explode(sequence(0L, {last})) AS {self.column}")
 
     @property
     def _piece_count(self) -> str:
@@ -93,7 +94,7 @@ def lookup(
     if fits_broadcast(parents):
         return rows.join(parents, list(keys), how)
     hot = HotKeys.of(rows if skewed_like is None else skewed_like, keys)
-    return hot.deal(rows).join(hot.copy(parents), hot.join_keys, how).drop("_piece")
+    return hot.deal(rows).join(hot.copy(parents), hot.join_keys, how).drop(hot.column)
 
 
 def repeat_rows(rows: DataFrame, times: str, name: str) -> DataFrame:

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from gablework.functions.clock import DAY_SECONDS, add_seconds, instant, seconds_between, time_slot
-from gablework.operators.frames import summarize
+from gablework.operators.frames import records_frame, summarize
 from gablework.operators.sessions import sessions
-from gablework.operators.skew import lookup
+from gablework.operators.skew import HotKeys, lookup
 from gablework.plans.analytics.demand import CONVERSION_DAYS, PAIR
-from gablework.schema import FAVORITES, INQUIRIES
+from gablework.schema import FAVORITES, INQUIRIES, TableSpec
 from gablework.session import for_each
 from gablework.sources.scratch import materialize
 from gablework.sources.store import read_table
@@ -29,12 +31,17 @@ _BURST_COLUMNS = (
 
 
 def inquiries_after_favorite(
-    favorites: DataFrame, inquiries: DataFrame, days: int = CONVERSION_DAYS
+    favorites: DataFrame,
+    inquiries: DataFrame,
+    days: int = CONVERSION_DAYS,
+    much_saved: Mapping[int, int] | None = None,
+    much_asked: Mapping[int, int] | None = None,
 ) -> DataFrame:
     """Match each inquiry with the same user's favorites of that listing in the ``days`` before.
 
     Either side may be a stream. Time is cut into periods of ``days`` that are part of the join key,
-    so a pair with very many rows is spread over the calendar and meets only rows near in time.
+    so a row meets only rows near in time. Pairs known to be hot on either side, given as the
+    ``pieces`` of their ``HotKeys``, are split further; a stream must keep these across restarts.
     """
     period = days * DAY_SECONDS
     saved_in = time_slot("created_at", period)
@@ -45,7 +52,10 @@ def inquiries_after_favorite(
         "inquiry_id", *PAIR, "inquiry_at", f"{time_slot('inquiry_at', period)} AS period"
     )
     delay = f"{seconds_between('created_at', 'inquiry_at')} AS delay_seconds"
-    near = saved.join(asked, [*PAIR, "period"])
+    by_save = HotKeys(PAIR, dict(much_saved or {}), "save_piece")
+    by_ask = HotKeys(PAIR, dict(much_asked or {}), "ask_piece")
+    keys = list(dict.fromkeys([*by_save.join_keys, *by_ask.join_keys, "period"]))
+    near = by_ask.copy(by_save.deal(saved)).join(by_save.copy(by_ask.deal(asked)), keys)
     matches = near.selectExpr("favorite_id", "inquiry_id", *PAIR, delay)
     return matches.where(f"delay_seconds BETWEEN 0 AND {period}")
 
@@ -88,12 +98,14 @@ def stream_inquiries_after_favorite(
 ) -> DataFrame:
     """Replay favorites and inquiries as two streams, appending matches to ``output``/result."""
     output = output_folder(spark, output, "follow-ups")
-    streams = for_each(
-        spark,
-        lambda spec: replay(read_table(spark, data_dir, spec), f"{output}/landing/{spec.name}"),
-        [FAVORITES, INQUIRIES],
-    )
-    matches = inquiries_after_favorite(*streams)
+
+    def prepare(spec: TableSpec) -> tuple[DataFrame, dict[int, int]]:
+        table = read_table(spark, data_dir, spec)
+        stream = replay(table, f"{output}/landing/{spec.name}")
+        return stream, _remembered_hot_pairs(table, f"{output}/hot_pairs/{spec.name}")
+
+    (saves, much_saved), (asks, much_asked) = for_each(spark, prepare, [FAVORITES, INQUIRIES])
+    matches = inquiries_after_favorite(saves, asks, much_saved=much_saved, much_asked=much_asked)
     places = {"path": f"{output}/result", "checkpointLocation": f"{output}/checkpoint"}
     writer = matches.writeStream.format("parquet").options(**places)
     catch_up(writer, state_for=read_table(spark, data_dir, INQUIRIES))
@@ -111,6 +123,15 @@ def stream_inquiry_bursts(
     return bursts.read()
 
 
+def _remembered_hot_pairs(table: DataFrame, path: str) -> dict[int, int]:
+    """Probe a table once, so that a restarted stream splits the same pairs as its state does."""
+    memo = Table(table.sparkSession, path, StructType.fromDDL("pair bigint, pieces bigint"))
+    if not memo.exists():
+        found = list(HotKeys.of(table, PAIR).pieces.items())
+        memo.replace(records_frame(table.sparkSession, found, pair="bigint", pieces="bigint"))
+    return dict(memo.read().collect())
+
+
 def _affected(arrived: DataFrame, bursts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The known bursts that new rows may change, and per user the stretch of time to recompute.
 

@@ -15,6 +15,7 @@ from hypothesis import strategies as st
 from gablework.functions.draws import Draws
 from gablework.operators.co_occurrence import top_partners
 from gablework.operators.components import connected_components
+from gablework.operators.id_set import IdSet
 from gablework.operators.key_pool import KeyPool, draw_distinct_pairs
 from gablework.operators.medians import exact_medians
 from gablework.operators.nearest import nearest
@@ -59,6 +60,15 @@ def test_a_hot_key_is_dealt_over_many_pieces(spark, as_if_large):
     assert max(Counter(tuples(hot.deal(rows), *hot.join_keys)).values()) < 30
 
 
+def test_an_id_set_knows_exactly_its_ids(spark, as_if_large):
+    held = [-(2**63), -65, -64, -1, 0, 5, 63, 64, 2**63 - 1]
+    asked = [*held, *[5] * 30, *[None] * 30, -63, 1, 62, 65, 128, 2**63 - 2]
+    ids = IdSet.of(frame(spark, [(n,) for n in held], "id"), "id")
+    found = ids.mark(frame(spark, list(enumerate(asked)), "at", "parent"), "parent", "exists")
+    expected = [(at, n, None if n is None else n in held) for at, n in enumerate(asked)]
+    assert sorted(tuples(found)) == expected
+
+
 @pytest.mark.parametrize("keep_order", [False, True])
 def test_rows_are_numbered_across_slices(spark, many_slices, rng, keep_order):
     rows = [(rng.choice([5, rng.randrange(-9, 9)]), n * 2**50) for n in range(-150, 150)]

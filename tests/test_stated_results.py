@@ -22,6 +22,14 @@ def test_job_returns_what_its_sql_states(run, marketplace, job):
     assert_same_table(run(job).result, expected)
 
 
+@pytest.mark.parametrize(
+    "job", ["audit_database", "load_favorites_skip_duplicates", "repair_image_slots"]
+)
+def test_the_paths_for_large_tables_give_the_same_result(spark, marketplace, as_if_large, job):
+    found = JOBS[job](spark, marketplace).toArrow()
+    assert_same_table(found, run_sql(marketplace, expected_sql(job)))
+
+
 @pytest.mark.runs("ad_hoc_sql")
 def test_default_statement_means_the_same_in_both_engines(run, marketplace):
     assert_same_table(run("ad_hoc_sql").result, run_sql(marketplace, INTEREST_BY_PROPERTY_TYPE))

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pytest
 
+from gablework.expected import expected_sql
 from gablework.schema import FAVORITES, INQUIRIES, USERS
 from gablework.sources.store import Store
 from gablework.sources.table import Table
@@ -15,15 +16,17 @@ from gablework.streaming.keyed_table import KeyedTable
 from gablework.streaming.live_reports import track_daily_inquiries, track_recent_inquiries
 from gablework.streaming.loads import continuous_load, screen_inquiries
 from gablework.streaming.runtime import catch_up
-from gablework.streaming.signals import track_bursts
+from gablework.streaming.signals import stream_inquiries_after_favorite, track_bursts
 from tests.support import (
     NOW,
+    assert_same_table,
     favorite,
     inquiry,
     listing,
     load_one_by_one,
     offer,
     published,
+    run_sql,
     tuples,
     user,
     write_rows,
@@ -149,6 +152,16 @@ def test_late_inquiries_unite_and_complete_bursts(inquiries, tmp_path, crash_and
     ]
 
 
+def test_pairs_that_are_hot_on_both_sides_lose_no_match(spark, tmp_path, as_if_large):
+    folder = write_tables(
+        tmp_path,
+        favorites=[favorite(n, 1 + n % 2, 1, at(n)) for n in range(50)],
+        inquiries=[inquiry(n, 1 + n // 37, 1, at(n)) for n in range(40)],
+    )
+    expected = run_sql(folder, expected_sql("stream_inquiries_after_favorite"))
+    assert_same_table(stream_inquiries_after_favorite(spark, folder).toArrow(), expected)
+
+
 def test_compaction_keeps_only_the_current_rows(spark, tmp_path):
     def rows(low, high, value):
         return spark.range(low, high, 1, 1).selectExpr("id", f"'{value}' AS value")
