@@ -38,7 +38,7 @@ def all_recent_inquiries(
     now: datetime = EXPORT_TIME,
     days: int = standard.RECENT_DAYS,
 ) -> DataFrame:
-    """Publish every inquiry of the last ``days`` on listings on offer, with its parents."""
+    """Publish every inquiry of the last ``days`` on listings on offer: who, where and what."""
     recent = standard.since(read_table(spark, data_dir, INQUIRIES), now, days)
     rows = standard.with_parents(recent, *standard.inquiry_parents(spark, data_dir)).select(
         "inquiry_id", "username", "property_id", "address", "message", "inquiry_at"

@@ -72,7 +72,7 @@ def track_recent_inquiries(
 def stream_popular_cities(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Replay the listings through ``track_city_sizes``."""
+    """Stream the listings, keeping each city's count and whether it is popular up to date."""
     output = output_folder(spark, output, "city-sizes")
     listings = read_table(spark, data_dir, LISTINGS)
     writer, result = track_city_sizes(replay(listings, f"{output}/landing"), output)
@@ -83,7 +83,7 @@ def stream_popular_cities(
 def stream_daily_inquiries(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Replay the inquiries through ``track_daily_inquiries``."""
+    """Stream the inquiries, keeping counts per listing and day that late rows still correct."""
     output = output_folder(spark, output, "daily-inquiries")
     inquiries = read_table(spark, data_dir, INQUIRIES)
     writer, result = track_daily_inquiries(replay(inquiries, f"{output}/landing"), output)
@@ -94,7 +94,7 @@ def stream_daily_inquiries(
 def stream_recent_inquiries(
     spark: SparkSession, data_dir: str, output: str | None = None, now: datetime = EXPORT_TIME
 ) -> DataFrame:
-    """Replay the inquiries through ``track_recent_inquiries``."""
+    """Stream the inquiries, keeping each city's ten newest on listings on offer up to date."""
     output = output_folder(spark, output, "newest-inquiries")
     stream = replay(read_table(spark, data_dir, INQUIRIES), f"{output}/landing")
     writer, result = track_recent_inquiries(stream, data_dir, output, now=now)

@@ -96,7 +96,10 @@ def track_bursts(inquiries: DataFrame, output: str) -> tuple[DataStreamWriter, K
 def stream_inquiries_after_favorite(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Replay favorites and inquiries as two streams, appending matches to ``output``/result."""
+    """Stream favorites and inquiries, matching each inquiry with a save in the week before.
+
+    Matches are appended to ``output``/result as they are found, whichever side arrives last.
+    """
     output = output_folder(spark, output, "follow-ups")
 
     def prepare(spec: TableSpec) -> tuple[DataFrame, dict[int, int]]:
@@ -115,7 +118,7 @@ def stream_inquiries_after_favorite(
 def stream_inquiry_bursts(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Replay the inquiries through ``track_bursts``."""
+    """Stream the inquiries, finding users who send three or more in quick succession."""
     output = output_folder(spark, output, "bursts")
     stream = replay(read_table(spark, data_dir, INQUIRIES), f"{output}/landing")
     writer, bursts = track_bursts(stream, output)
