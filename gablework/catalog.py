@@ -4,12 +4,20 @@ from __future__ import annotations
 
 from gablework.plans.analytics import activity, demand, market, similarity
 from gablework.plans.loading import appends, upsert
-from gablework.plans.maintenance import accounts, lifecycle, orphans, renumber, subset, transfer
+from gablework.plans.maintenance import (
+    accounts,
+    lifecycle,
+    orphans,
+    renumber,
+    repair,
+    subset,
+    transfer,
+)
 from gablework.plans.models import price, recommend, segments, sold
 from gablework.plans.quality import audit, keys, plausibility, profile, quarantine, values
 from gablework.plans.reports import ad_hoc, batch, full_lists, standard
 from gablework.plans.seeding import database, lookalike_database, lookalike_listings, single_tables
-from gablework.streaming import live_reports, loads, signals
+from gablework.streaming import bursts, follow_ups, live_reports, loads
 
 _ALL = (
     standard.cheapest_listings,
@@ -66,6 +74,7 @@ _ALL = (
     orphans.remove_orphans,
     renumber.renumber_ids,
     renumber.repair_image_slots,
+    repair.repair_database,
     subset.sample_consistent_subset,
     transfer.database_round_trip,
     transfer.text_file_round_trip,
@@ -88,14 +97,14 @@ _ALL = (
     recommend.recommend_listings,
     segments.segment_listings,
     sold.predict_listing_sold,
+    bursts.stream_inquiry_bursts,
+    follow_ups.stream_inquiries_after_favorite,
     live_reports.stream_popular_cities,
     live_reports.stream_daily_inquiries,
     live_reports.stream_recent_inquiries,
     loads.stream_load_users,
     loads.stream_load_favorites,
     loads.stream_load_inquiries,
-    signals.stream_inquiries_after_favorite,
-    signals.stream_inquiry_bursts,
 )
 
 JOBS = {job.__name__: job for job in _ALL}

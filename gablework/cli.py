@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import os
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
@@ -15,16 +16,20 @@ from gablework.functions.clock import utc_now
 from gablework.functions.draws import DEFAULT_SEED
 from gablework.plans.loading.load import load_store
 from gablework.plans.maintenance.lifecycle import clear_store
+from gablework.plans.maintenance.transfer import pull_store, push_store
 from gablework.plans.quality.audit import audit_store
 from gablework.plans.reports.ad_hoc import ad_hoc_sql
 from gablework.plans.reports.batch import publish_reports
 from gablework.plans.seeding.database import FULL_SIZE, Sizes, reseed_store, seed_store
 from gablework.session import build_session
+from gablework.sources.jdbc import Database
 from gablework.sources.store import Store
 from gablework.sources.table import output_folder, publish
 
 _PROFILES = {"equal": Sizes.equal, "proportional": Sizes.proportional}
 _SHOWN_ROWS = 50
+# Credentials come from the environment, where other users of the machine can't see them.
+_CREDENTIALS = {"user": "JDBC_USER", "password": "JDBC_PASSWORD"}
 
 Command = Callable[[Store, argparse.Namespace], int | None]
 
@@ -67,6 +72,16 @@ def _load(store: Store, options: argparse.Namespace) -> None:
     load_store(store, options.incoming, options.now)
 
 
+def _push(store: Store, options: argparse.Namespace) -> None:
+    """Copy the five tables into a relational database."""
+    push_store(store, _database(store, options))
+
+
+def _pull(store: Store, options: argparse.Namespace) -> None:
+    """Replace the five tables with those of a relational database."""
+    pull_store(_database(store, options), store)
+
+
 def _audit(store: Store, options: argparse.Namespace) -> int:
     """Check every constraint; the exit status is 1 if any is broken."""
     audit = audit_store(store, output_folder(store.spark, options.output, "audit"))
@@ -98,6 +113,11 @@ def _run(store: Store, options: argparse.Namespace) -> None:
     _deliver(job(store.spark, store.root, **settings), options)
 
 
+def _database(store: Store, options: argparse.Namespace) -> Database:
+    login = {name: os.environ[key] for name, key in _CREDENTIALS.items() if key in os.environ}
+    return Database(store.spark, options.url, login, options.connections)
+
+
 def _deliver(rows: DataFrame, options: argparse.Namespace) -> None:
     _show(publish(rows, options.save) if options.save else rows)
 
@@ -109,6 +129,8 @@ def _show(rows: DataFrame) -> None:
 def _parser() -> argparse.ArgumentParser:
     arguments = {
         "incoming": {"help": "the folder that holds the deliveries"},
+        "url": {"help": "a JDBC URL; the login is taken from $JDBC_USER and $JDBC_PASSWORD"},
+        "--connections": {"type": int, "default": 8, "help": "default: %(default)s"},
         "statement": {"help": "a Spark SQL statement"},
         "job": {"choices": JOBS, "metavar": "job", "help": "one of: %(choices)s"},
         "--source": {"help": "an export or store to import"},
@@ -126,6 +148,8 @@ def _parser() -> argparse.ArgumentParser:
         "reseed": (_reseed, sizing),
         "clear": (_clear, ()),
         "load": (_load, ("incoming", "--now")),
+        "push": (_push, ("url", "--connections")),
+        "pull": (_pull, ("url", "--connections")),
         "audit": (_audit, ("--output",)),
         "report": (_report, ("--output", "--now")),
         "sql": (_sql, ("statement", "--save")),

@@ -43,8 +43,6 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
 
 def records_frame(spark: SparkSession, records: Sequence[Sequence], **types: str) -> DataFrame:
     """A few records, such as a job's own figures, as an inline table with the given SQL types."""
-    if not records:
-        return records_frame(spark, [[None] * len(types)], **types).limit(0)
     values = [literals(None if v is None else str(v) for v in record) for record in records]
     columns = aliased({name: f"CAST({name} AS {sql_type})" for name, sql_type in types.items()})
     return spark.sql(

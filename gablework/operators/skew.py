@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -97,6 +97,19 @@ def lookup(
     return hot.deal(rows).join(hot.copy(parents), hot.join_keys, how).drop(hot.column)
 
 
+def join_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join in which either side may have many rows per key, and is split where it does."""
+    if fits_broadcast(left) or fits_broadcast(right):
+        return left.join(right, list(keys))
+    in_left = HotKeys.of(left, keys)
+    in_right = replace(HotKeys.of(right, keys), column="_right_piece")
+    joined = in_right.copy(in_left.deal(left)).join(
+        in_left.copy(in_right.deal(right)),
+        list(dict.fromkeys(in_left.join_keys + in_right.join_keys)),
+    )
+    return joined.drop(in_left.column, in_right.column)
+
+
 def repeat_rows(rows: DataFrame, times: str, name: str) -> DataFrame:
     """Each row ``times`` times, at least once, with the copies numbered from 1 as ``name``.
 

@@ -49,11 +49,12 @@ def merge_duplicate_accounts(
     """
     source, target = Store(spark, data_dir), Store.for_output(spark, output)
     with scratch_scope(spark):
-        dropped = duplicate_account_groups(spark, data_dir).where("user_id <> group_id")
-        moves = dropped.selectExpr("user_id AS dropped_id", "group_id AS kept_id")
-        moves = publish(moves, f"{target.root}/_merged_accounts")
-    for_each(spark, lambda s: target.table(s).replace(_merged(source.read(s), s, moves)), TABLES)
+        moves = publish(account_moves(spark, data_dir), f"{target.root}/_merged_accounts")
 
+    def merge(spec: TableSpec) -> None:
+        target.table(spec).replace(with_merged_accounts(source.read(spec), spec, moves))
+
+    for_each(spark, merge, TABLES)
     kept = summarize(moves, ["kept_id AS user_id"], "count(*) AS dropped_accounts")
     holdings = union_all(
         target.read(spec).selectExpr(f"{column} AS user_id", f"'{name}' AS holding")
@@ -65,7 +66,14 @@ def merge_duplicate_accounts(
     return totals.fillna(0, list(_HOLDINGS))
 
 
-def _merged(table: DataFrame, spec: TableSpec, moves: DataFrame) -> DataFrame:
+def account_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each duplicate account's ``dropped_id``, and the ``kept_id`` that takes its place."""
+    dropped = duplicate_account_groups(spark, data_dir).where("user_id <> group_id")
+    return dropped.selectExpr("user_id AS dropped_id", "group_id AS kept_id")
+
+
+def with_merged_accounts(table: DataFrame, spec: TableSpec, moves: DataFrame) -> DataFrame:
+    """A table after the ``moves``. Of favorites that then repeat a pair, the first stays."""
     if spec is USERS:
         return table.join(moves.selectExpr("dropped_id AS user_id"), "user_id", "left_anti")
     rows = table

@@ -56,12 +56,18 @@ def repair_image_slots(spark: SparkSession, data_dir: str, output: str | None =
     Images keep their order. Of those with the same folded URL, only the first stays.
     """
     images = read_table(spark, data_dir, IMAGES)
-    order = ["old_order", "img_id"]
-    slotted = images.withColumnRenamed("img_order", "old_order")
-    unique = first_per_group(slotted, ["property_id", fold("img_url")], order)
     target = Store.for_output(spark, output)
     with scratch_scope(spark):
-        repaired = number_within(unique, ["property_id"], order, "img_order", skewed_like=images)
-        target.table(IMAGES).replace(repaired.select(*IMAGES.names))
-    moves = target.read(IMAGES).join(slotted.select(*order), "img_id")
+        target.table(IMAGES).replace(repaired_galleries(images, skewed_like=images))
+    old_slots = images.selectExpr("img_id", "img_order AS old_order")
+    moves = target.read(IMAGES).join(old_slots, "img_id")
     return moves.select("img_id", "property_id", "img_url", "old_order", "img_order")
+
+
+def repaired_galleries(images: DataFrame, skewed_like: DataFrame) -> DataFrame:
+    """Each listing's images without repeated URLs, in their old order, in the slots 1, 2, 3..."""
+    order = ["old_order", "img_id"]
+    slotted = images.withColumnRenamed("img_order", "old_order")
+    unique = first_per_group(slotted, ["property_id", fold("img_url")], order)
+    repaired = number_within(unique, ["property_id"], order, "img_order", skewed_like)
+    return repaired.select(*IMAGES.names)

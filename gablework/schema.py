@@ -100,6 +100,7 @@ class TableSpec:
     unique_keys: tuple[UniqueKey, ...] = ()
     foreign_keys: tuple[ForeignKey, ...] = ()
     checks: tuple[Check, ...] = ()
+    alias: str | None = None
 
     def __repr__(self) -> str:
         return f"TableSpec({self.name})"
@@ -107,6 +108,11 @@ class TableSpec:
     def column(self, name: str) -> ColumnSpec:
         return {column.name: column for column in self.columns}[name]
 
+    @property
+    def database_name(self) -> str:
+        """The table's name in the marketplace's relational database."""
+        return self.alias or self.name
+
     @property
     def key(self) -> str:
         return self.columns[0].name
@@ -180,6 +186,7 @@ USERS = TableSpec(
 LISTINGS = TableSpec(
     "listings",
     delivery="incoming_listings",
+    alias="properties",
     columns=(
         _id("property_id"),
         _id("owner_id"),

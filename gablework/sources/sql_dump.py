@@ -33,7 +33,7 @@ def export_inserts(
         ["block", "part"],
         "array_join(sort_array(collect_list(struct(id, row))).row, ',') AS tuples",
     )
-    head = f"INSERT INTO {spec.name} ({', '.join(spec.names)}) VALUES "
+    head = f"INSERT INTO {spec.database_name} ({', '.join(spec.names)}) VALUES "
     statements.selectExpr(f"concat('{head}', tuples, ';') AS value").write.text(folder)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gablework.operators.frames import union_all
 from gablework.operators.id_set import IdSet
-from gablework.schema import LISTINGS, TABLES, ForeignKey, TableSpec
+from gablework.schema import TABLES, ForeignKey, TableSpec
 from gablework.session import for_each
 from gablework.sources.table import Table, output_folder
 
@@ -92,8 +92,8 @@ class Store:
         for spec in TABLES:
             rows = self.read(spec).select(*spec.names)
             rows.createOrReplaceTempView(spec.name)
-            if spec is LISTINGS:
-                rows.createOrReplaceTempView("properties")
+            if spec.alias:
+                rows.createOrReplaceTempView(spec.alias)
 
 
 def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:

@@ -83,14 +83,18 @@ class Table:
 
     def side_table(self, name: str, schema: StructType) -> Table:
         """A table of records about this one, which lies in its folder and ends with a reset."""
-        resets = [commit.number for commit in self._history() if commit.kind == RESET]
-        return Table(self.spark, f"{self.path}/_{name}-{max(resets, default=0)}", schema)
+        return Table(self.spark, f"{self._side_folders()[-1]}/{name}", schema)
 
     def superseded_paths(self) -> list[str]:
         """Data that new readers no longer need, for a retention policy to remove."""
         history = self._history()
-        live = _since_last(history, REPLACE, RESET)
-        return [commit.path for commit in history[: len(history) - len(live)]]
+        outdated = history[: len(history) - len(_since_last(history, REPLACE, RESET))]
+        records = [path for path in self._side_folders()[:-1] if files.exists(self.spark, path)]
+        return [commit.path for commit in outdated] + records
+
+    def _side_folders(self) -> list[str]:
+        resets = [commit.number for commit in self._history() if commit.kind == RESET]
+        return [f"{self.path}/_since-{number}" for number in (0, *resets)]
 
     def _history(self) -> list[Commit]:
         export = f"{self.path}.parquet"

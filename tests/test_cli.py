@@ -5,7 +5,10 @@ from __future__ import annotations
 import pytest
 
 from gablework import cli
-from tests.support import listing, published, write_tables
+from gablework.schema import TABLES
+from gablework.sources.jdbc import embedded_database
+from tests.odd_rows import ODD_ROWS
+from tests.support import listing, published, stored, write_tables
 
 
 @pytest.fixture(autouse=True)
@@ -28,3 +31,12 @@ def test_any_job_can_be_run_and_a_failed_audit_sets_the_exit_status(tmp_path, ca
     assert cli.main(["audit", export]) == 1
     shown = capsys.readouterr().out
     assert "41 Oak" in shown and "reference:owner_id" in shown
+
+
+def test_a_store_is_pushed_to_a_database_and_pulled_back(spark, tmp_path):
+    export, copy = write_tables(tmp_path / "export", **ODD_ROWS), str(tmp_path / "copy")
+    with embedded_database(spark) as database:
+        assert cli.main(["push", export, database.url, "--connections", "2"]) == 0
+        assert cli.main(["pull", copy, database.url, "--connections", "2"]) == 0
+    for spec in TABLES:
+        assert stored(spark, copy, spec) == ODD_ROWS[spec.name]

@@ -22,7 +22,7 @@ from gablework.operators.nearest import nearest
 from gablework.operators.numbering import number_rows, number_within, running_total
 from gablework.operators.propagation import bipartite_page_rank
 from gablework.operators.sessions import sessions
-from gablework.operators.skew import HotKeys, lookup, repeat_rows
+from gablework.operators.skew import HotKeys, join_many, lookup, repeat_rows
 from gablework.operators.unique_keys import keep_first
 from tests.support import NOW, tuples
 
@@ -53,6 +53,13 @@ def test_lookup_equals_a_plain_join(spark, as_if_large, rng, how):
     assert Counter(tuples(found)) == Counter(tuples(children.join(parents, "parent", how)))
 
 
+def test_keys_that_are_hot_on_both_sides_lose_no_pair(spark, as_if_large, rng):
+    left = frame(spark, [(rng.choice([1, 2, n]), n) for n in range(100)], "key", "left_id")
+    right = frame(spark, [(rng.choice([2, 3, n]), n) for n in range(100)], "key", "right_id")
+    found = join_many(left, right, ["key"])
+    assert sorted(tuples(found)) == sorted(tuples(left.join(right, "key")))
+
+
 def test_a_hot_key_is_dealt_over_many_pieces(spark, as_if_large):
     rows = spark.range(900).selectExpr("id", "IF(id % 3 = 0, -1L, id) AS parent")
     hot = HotKeys.of(rows, ["parent"])

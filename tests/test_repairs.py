@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 
 import pytest
 
@@ -13,6 +14,7 @@ from gablework.schema import FAVORITES, IMAGES, INQUIRIES, LISTINGS, TABLES, USE
 from tests.support import (
     assert_same_table,
     by_id,
+    fold,
     published,
     run_sql,
     stored,
@@ -99,6 +101,33 @@ def test_merged_accounts_take_over_everything(spark, run, tables):
         assert stored(spark, output, spec) == expected
 
 
+@pytest.mark.runs("repair_database", "merge_duplicate_accounts")
+def test_the_combined_repair_equals_its_steps_in_turn(spark, run, tables):
+    done, merged = run("repair_database"), run("merge_duplicate_accounts").output
+    figures, ids = {row["table_name"]: row for row in done.rows}, {}
+    for spec in TABLES:
+        rows = stored(spark, merged, spec)
+        for key in spec.foreign_keys:
+            if key.column == "agent_id":
+                rows = [r if r["agent_id"] in ids[USERS] else r | {"agent_id": None} for r in rows]
+            else:
+                rows = [row for row in rows if row[key.column] in ids[key.parent]]
+        if spec is LISTINGS:
+            rows = [row | {"status": row["status"] or "active"} for row in rows]
+        if spec is IMAGES:
+            galleries = defaultdict(dict)
+            for row in sorted(rows, key=lambda row: row["img_order"]):
+                gallery = galleries[row["property_id"]]
+                gallery.setdefault(fold(row["img_url"]), row | {"img_order": len(gallery) + 1})
+            rows = by_id(row for gallery in galleries.values() for row in gallery.values())
+        ids[spec] = {row[spec.key] for row in rows}
+        assert stored(spark, done.output, spec) == rows
+        assert figures[spec.name]["rows_before"] == len(tables[spec.name])
+        assert figures[spec.name]["rows_after"] == len(rows)
+    # Among the odd rows: a blank account and a second blank name, three bad values, no contact.
+    assert [figures[spec.name]["violations_left"] for spec in TABLES] == [2, 3, 0, 0, 1]
+
+
 @pytest.mark.runs("sample_consistent_subset")
 def test_a_subset_holds_a_tenth_of_the_listings_and_exactly_what_they_need(spark, run, tables):
     done = run("sample_consistent_subset")

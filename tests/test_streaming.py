@@ -8,25 +8,23 @@ from pathlib import Path
 
 import pytest
 
-from gablework.expected import expected_sql
 from gablework.schema import FAVORITES, INQUIRIES, USERS
 from gablework.sources.store import Store
 from gablework.sources.table import Table
+from gablework.streaming.bursts import track_bursts
+from gablework.streaming.follow_ups import track_follow_ups
 from gablework.streaming.keyed_table import KeyedTable
 from gablework.streaming.live_reports import track_daily_inquiries, track_recent_inquiries
 from gablework.streaming.loads import continuous_load, screen_inquiries
 from gablework.streaming.runtime import catch_up
-from gablework.streaming.signals import stream_inquiries_after_favorite, track_bursts
 from tests.support import (
     NOW,
-    assert_same_table,
     favorite,
     inquiry,
     listing,
     load_one_by_one,
     offer,
     published,
-    run_sql,
     tuples,
     user,
     write_rows,
@@ -152,14 +150,18 @@ def test_late_inquiries_unite_and_complete_bursts(inquiries, tmp_path, crash_and
     ]
 
 
-def test_pairs_that_are_hot_on_both_sides_lose_no_match(spark, tmp_path, as_if_large):
-    folder = write_tables(
-        tmp_path,
-        favorites=[favorite(n, 1 + n % 2, 1, at(n)) for n in range(50)],
-        inquiries=[inquiry(n, 1 + n // 37, 1, at(n)) for n in range(40)],
-    )
-    expected = run_sql(folder, expected_sql("stream_inquiries_after_favorite"))
-    assert_same_table(stream_inquiries_after_favorite(spark, folder).toArrow(), expected)
+def test_a_match_is_found_whichever_side_is_late(spark, inquiries, tmp_path, crash_and_restart):
+    favorites = Feed(spark, tmp_path / "saves", FAVORITES.name, FAVORITES.schema)
+    writer, matches = track_follow_ups(favorites.stream, inquiries.stream, str(tmp_path / "out"))
+    week = 7 * 24 * 60
+    favorites.send(favorite(1, 1, 1, at(0)))
+    inquiries.send(inquiry(20, 2, 1, at(week)))
+    catch_up(writer)
+    inquiries.send(inquiry(10, 1, 1, at(week)), inquiry(11, 1, 1, at(week + 1)))
+    catch_up(writer)
+    favorites.send(favorite(2, 2, 1, at(0)))
+    crash_and_restart(writer, "arrivals")
+    assert sorted(tuples(matches.read())) == [(1, 10, 1, 1, 60 * week), (2, 20, 2, 1, 60 * week)]
 
 
 def test_compaction_keeps_only_the_current_rows(spark, tmp_path):

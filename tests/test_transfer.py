@@ -91,10 +91,10 @@ def test_running_a_dump_restores_every_row(run, tables):
         assert summary["statement_count"] == len(statements)
         columns = [f"{c.name} {c.sql_type.removesuffix('_ntz')}" for c in spec.columns]
         with duckdb.connect() as database:
-            database.execute(f"CREATE TABLE {spec.name} ({', '.join(columns)})")
+            database.execute(f"CREATE TABLE {spec.database_name} ({', '.join(columns)})")
             for statement in statements:
                 database.execute(statement)
-            rows = database.sql(f"FROM {spec.name} ORDER BY 1").to_arrow_table().to_pylist()
+            rows = by_id(database.table(spec.database_name).to_arrow_table().to_pylist())
         found = [{name: restored(value) for name, value in row.items()} for row in rows]
         assert found == by_id(tables[spec.name])
 
