@@ -21,6 +21,12 @@ def bitmap_of(id_value: str) -> str:
     return f"bit_or(shiftleft(1L, int({id_value} & 63)))"
 
 
+def has_sound_ids(rows: DataFrame, key: str) -> bool:
+    """Whether no id is null or repeated. Only bitmaps are shuffled to find out."""
+    is_sound = f"count(*) <=> bit_count({bitmap_of(key)}) AS is_sound"
+    return summarize(rows, [block_of(key)], is_sound).where("NOT is_sound").isEmpty()
+
+
 @dataclass(frozen=True)
 class IdSet:
     """A table's ids as one bitmap per block of 64.

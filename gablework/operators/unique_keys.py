@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from gablework.operators.frames import aliased, summarize, union_all
-from gablework.operators.sizing import measured
+from gablework.operators.sizing import fits_broadcast
 from gablework.operators.skew import key_hash, lookup
 from gablework.sources.scratch import materialize
 
@@ -46,7 +46,11 @@ def possible_repeats(rows: DataFrame, keys: Keys) -> DataFrame:
     """
     hashes = {f"_hash_{at}": key_hash([str(at), *key]) for at, key in enumerate(keys)}
     occurrences = rows.selectExpr(f"explode(array({', '.join(hashes.values())})) AS hash")
-    shared = measured(occurrences.groupBy("hash").count().where("count > 1").select("hash"))
+    shared = occurrences.groupBy("hash").count().where("count > 1").select("hash")
+    if not fits_broadcast(shared):
+        shared = materialize(shared)
+        if shared.isEmpty():
+            return rows.limit(0)
     marked = hashed = rows.selectExpr("*", *aliased(hashes))
     for name in hashes:
         flags = shared.selectExpr(f"hash AS {name}", f"true AS {name}_shared")

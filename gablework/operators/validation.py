@@ -1,4 +1,4 @@
-"""Judging offered rows against a table's row rules and foreign keys."""
+"""Assessing offered rows against a table's row rules and foreign keys."""
 
 from __future__ import annotations
 

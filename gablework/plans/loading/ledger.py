@@ -53,23 +53,23 @@ def decide(
 ) -> DataFrame:
     """The ledger of appending ``offered`` to a table, as if row by row in ``seq`` order."""
     if on_error is OnError.REFUSE_BATCH and spec.unique_keys:
-        raise ValueError(f"{spec.name} has unique keys, so its batches can't be judged one by one.")
+        raise ValueError(f"{spec.name} has unique keys, so its batches depend on one another.")
 
-    def judge() -> DataFrame:
+    def assess() -> DataFrame:
         parent_ids = parents.parent_ids(spec.enforced_keys)
         rows = validate(offered, spec, parent_ids, comparison_keys(spec, spec.unique_keys))
         return materialize(_mark_stored_keys(rows, offered, spec, store.read(spec)))
 
-    judged, first_id = together(store.spark, judge, lambda: store.next_id(spec))
+    assessed, first_id = together(store.spark, assess, lambda: store.next_id(spec))
     if on_error is OnError.REFUSE_BATCH:
-        accepted, skip_reason = _in_clean_batches(judged), "'batch_refused'"
+        accepted, skip_reason = _in_clean_batches(assessed), "'batch_refused'"
     elif spec.unique_keys:
-        accepted, judged, skip_reason = _with_free_keys(judged, spec)
+        accepted, assessed, skip_reason = _with_free_keys(assessed, spec)
     else:
-        accepted, skip_reason = judged.where(IS_CLEAN), "NULL"
+        accepted, skip_reason = assessed.where(IS_CLEAN), "NULL"
 
     ids = number_rows(accepted.select("seq"), ["seq"], "row_id", start=first_id)
-    ledger = judged.join(ids, "seq", "left").selectExpr(
+    ledger = assessed.join(ids, "seq", "left").selectExpr(
         "seq",
         "batch_id",
         f"IF(row_id IS NOT NULL, 'loaded', IF({IS_CLEAN}, 'skipped', 'bad')) AS outcome",
@@ -113,22 +113,22 @@ def _mark_stored_keys(
     return rows
 
 
-def _in_clean_batches(judged: DataFrame) -> DataFrame:
-    refused = measured(judged.where(f"NOT {IS_CLEAN}").select("batch_id").distinct())
-    return lookup(judged.select("seq", "batch_id"), refused, ["batch_id"], "left_anti")
+def _in_clean_batches(assessed: DataFrame) -> DataFrame:
+    refused = measured(assessed.where(f"NOT {IS_CLEAN}").select("batch_id").distinct())
+    return lookup(assessed.select("seq", "batch_id"), refused, ["batch_id"], "left_anti")
 
 
-def _with_free_keys(judged: DataFrame, spec: TableSpec) -> tuple[DataFrame, DataFrame, str]:
+def _with_free_keys(assessed: DataFrame, spec: TableSpec) -> tuple[DataFrame, DataFrame, str]:
     """The accepted rows; and all rows with an expression that names the first key that is taken."""
     is_new = " AND ".join(f"stored_{key.name} IS NULL" for key in spec.unique_keys)
-    candidates = judged.where(f"{IS_CLEAN} AND {is_new}")
+    candidates = assessed.where(f"{IS_CLEAN} AND {is_new}")
     accepted = keep_first(candidates, [key.columns for key in spec.unique_keys], "seq")
 
     *earlier_keys, last_key = spec.unique_keys
-    explained, reason = judged, f"'unique:{last_key.name}'"
+    explained, reason = assessed, f"'unique:{last_key.name}'"
     for key in reversed(earlier_keys):
         holders = accepted.selectExpr(*key.columns, f"seq AS holder_{key.name}")
-        explained = lookup(explained, holders, key.columns, "left", skewed_like=judged)
+        explained = lookup(explained, holders, key.columns, "left", skewed_like=assessed)
         is_taken = f"stored_{key.name} OR holder_{key.name} < seq"
         reason = f"IF({is_taken}, 'unique:{key.name}', {reason})"
     return accepted, explained, reason

@@ -87,7 +87,7 @@ class Load:
 
     def ledger(self) -> DataFrame:
         """The outcome of every offered row."""
-        return ledger_table(self.store, self.spec).read_labelled(lambda label: label == self.label)
+        return ledger_table(self.store, self.spec).read_commit(self.label)
 
     def loaded(self) -> DataFrame:
         """The rows that this load has committed so far, read back from the table."""
@@ -96,11 +96,11 @@ class Load:
 
     def rejected(self) -> DataFrame:
         """The rows that were not loaded, as offered, with their outcome and reason."""
-        return self._rejects().read_labelled(lambda label: label == self.label)
+        return self._rejects().read_commit(self.label)
 
     def refused_batches(self) -> DataFrame:
         """The batches that were refused whole, each with the rules its first bad row breaks."""
-        return self._refusals().read_labelled(lambda label: label == self.label)
+        return self._refusals().read_commit(self.label)
 
     def _append(
         self, offered: DataFrame, is_resumed: bool, commits: int, stop_after: int | None

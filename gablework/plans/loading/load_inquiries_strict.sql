@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH assessed AS (
     SELECT DISTINCT *, coalesce(
         user_id IS NULL OR property_id IS NULL OR inquiry_at IS NULL
         OR strlen(message) > 65535 OR length(phone_number) > 20
@@ -11,10 +11,10 @@ WITH judged AS (
 ), loaded AS (
     SELECT seq,
            (SELECT coalesce(max(inquiry_id), 0) FROM inquiries) + row_number() OVER (ORDER BY seq) AS id
-    FROM judged
-    WHERE batch_id NOT IN (SELECT batch_id FROM judged WHERE is_bad)
+    FROM assessed
+    WHERE batch_id NOT IN (SELECT batch_id FROM assessed WHERE is_bad)
 )
 SELECT batch_id, count(*) AS offered_rows, count(*) FILTER (is_bad) AS bad_rows,
        count(id) AS loaded_rows, min(id) AS first_id, max(id) AS last_id
-FROM judged LEFT JOIN loaded USING (seq)
+FROM assessed LEFT JOIN loaded USING (seq)
 GROUP BY batch_id

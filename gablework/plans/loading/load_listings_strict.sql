@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH assessed AS (
     SELECT DISTINCT *, coalesce(
         owner_id IS NULL OR address IS NULL OR city IS NULL OR state IS NULL
         OR price IS NULL OR bedrooms IS NULL OR bathrooms IS NULL OR sqft IS NULL
@@ -19,5 +19,5 @@ SELECT (SELECT coalesce(max(property_id), 0) FROM listings) + row_number() OVER
        owner_id, address, city, state, zipcode, price::DECIMAL(12, 0) AS price, description,
        bedrooms::SMALLINT AS bedrooms, bathrooms::SMALLINT AS bathrooms, sqft, listing_at,
        lower(fold(status)) AS status, lower(fold(property_type)) AS property_type
-FROM judged
-WHERE batch_id NOT IN (SELECT batch_id FROM judged WHERE is_bad)
+FROM assessed
+WHERE batch_id NOT IN (SELECT batch_id FROM assessed WHERE is_bad)

@@ -69,8 +69,8 @@ def merge_listings(store: Store, offered: DataFrame, parents: Store | None = Non
 
 
 def _latest_offers(offered: DataFrame, parents: Store) -> DataFrame:
-    judged = validate(offered, LISTINGS, parents.parent_ids(LISTINGS.enforced_keys), _HOME)
-    last = summarize(judged.where(IS_CLEAN), list(_HOME), "max(seq) AS seq").drop("owner_id")
+    assessed = validate(offered, LISTINGS, parents.parent_ids(LISTINGS.enforced_keys), _HOME)
+    last = summarize(assessed.where(IS_CLEAN), list(_HOME), "max(seq) AS seq").drop("owner_id")
     rows = with_verdicts(offered, last)
     return rows.selectExpr(*last.columns, *map(stored_value, LISTINGS.value_columns))
 

@@ -16,7 +16,7 @@ from gablework.sources.table import publish
 
 
 class _Fault(NamedTuple):
-    """A row has this fault if whether ``ids`` holds its ``column`` equals ``when_held``."""
+    """The id in ``column`` is missing from ``ids``; or with ``when_held``, is among them."""
 
     reason: str
     column: str

@@ -5,7 +5,7 @@ WITH ownerless AS (
     UNION ALL SELECT 'property_images', img_id, NULL, property_id, NULL FROM property_images
     UNION ALL SELECT 'favorites', favorite_id, user_id, property_id, NULL FROM favorites
     UNION ALL SELECT 'inquiries', inquiry_id, user_id, property_id, agent_id FROM inquiries
-), judged AS (
+), assessed AS (
     SELECT table_name, row_id, CASE
         WHEN user_id IS NOT NULL AND user_id NOT IN (SELECT user_id FROM users) THEN 'missing_user'
         WHEN property_id IS NOT NULL AND property_id NOT IN (SELECT property_id FROM listings)
@@ -16,5 +16,5 @@ WITH ownerless AS (
     FROM links
 )
 SELECT table_name, row_id, IF(reason = 'missing_agent', 'agent_cleared', 'removed') AS outcome, reason
-FROM judged
+FROM assessed
 WHERE reason IS NOT NULL

@@ -20,7 +20,7 @@ def repair_database(spark: SparkSession, data_dir: str, output: str | None = Non
     """Write a store with accounts merged, orphans removed and galleries rebuilt; audit the result.
 
     A missing value with a fixed default, such as a listing's status, gets that default. What takes
-    a person's judgement stays, and shows in ``violations_left``: other broken row rules, and blank
+    a person's decision stays, and shows in ``violations_left``: other broken row rules, and blank
     names that several accounts share.
     """
     source, target = Store(spark, data_dir), Store.for_output(spark, output)

@@ -14,7 +14,7 @@ from gablework.operators.frames import records_frame
 from gablework.schema import PROPERTY_TYPES
 from gablework.sources.table import Table, publish
 
-# Every fifth listing is kept from learning, so that a model is judged on listings it never saw.
+# Every fifth listing is kept from learning, so that a model is assessed on listings it never saw.
 IS_HELD_OUT = "pmod(property_id, 5) = 0"
 TYPE_FLAGS = tuple(f"double(property_type <=> '{kind}')" for kind in PROPERTY_TYPES[1:])
 
@@ -40,11 +40,11 @@ class UsualRange:
 
 def usual_ranges(rows: DataFrame, expressions: Sequence[str]) -> list[UsualRange]:
     """For each expression, its middle 90% widened to either side by that span, or at least by 1."""
-    quantiles = [
-        f"percentile_approx(double({value}), array(0.05, 0.5, 0.95), 200)" for value in expressions
-    ]
+    names = [f"value_{at}" for at in range(len(expressions))]
+    values = rows.selectExpr(*[f"double({value})" for value in expressions]).toDF(*names)
+    quantiles = [f"percentile_approx({name}, array(0.05, 0.5, 0.95), 200)" for name in names]
     ranges = []
-    for expression, found in zip(expressions, rows.selectExpr(*quantiles).collect()[0]):
+    for expression, found in zip(expressions, values.selectExpr(*quantiles).collect()[0]):
         if found is None:
             raise ValueError("There are no listings to learn from.")
         low, median, high = found

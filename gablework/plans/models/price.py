@@ -9,7 +9,6 @@ from dataclasses import dataclass
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 
-from gablework.functions.clock import DAY_SECONDS, time_slot
 from gablework.operators.frames import summarize
 from gablework.operators.sizing import measured
 from gablework.operators.skew import lookup
@@ -22,8 +21,8 @@ from gablework.sources.table import Table, output_folder, publish
 
 log = logging.getLogger(__name__)
 
-LOG_PRICE = "ln(price)"
-LISTING_DAY = time_slot("listing_at", DAY_SECONDS)
+LOG_PRICE = "ln(bigint(price))"
+LISTING_DAY = "bigint(unix_date(CAST(listing_at AS DATE)))"
 # A city's level is shrunk as if it had this many more listings at the general level.
 _PRIOR_LISTINGS = 0.25
 
@@ -48,9 +47,10 @@ class PriceModel:
         features = [*(each.offset for each in inputs), *TYPE_FLAGS]
         regression = LinearRegression(solver="normal", regParam=1e-4)
         home = LinearScore.fit(regression, usual, features, LOG_PRICE)
-        residual = f"percentile_approx({LOG_PRICE} - {home.expression}, 0.5, 1000)"
-        level = f"{residual} * count(*) / (count(*) + {_PRIOR_LISTINGS}D) AS city_level"
-        return cls(home, materialize(summarize(usual, ["city_key"], level)))
+        residuals = usual.selectExpr("city_key", f"{LOG_PRICE} - {home.expression} AS residual")
+        trust = f"count(*) / (count(*) + {_PRIOR_LISTINGS}D)"
+        level = f"percentile_approx(residual, 0.5, 1000) * {trust} AS city_level"
+        return cls(home, materialize(summarize(residuals, ["city_key"], level)))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> PriceModel:

@@ -143,9 +143,9 @@ def _saves_with_holdout(store: Store) -> DataFrame:
 
 
 def _quality(held_out: DataFrame, recommended: DataFrame, popular: DataFrame) -> DataFrame:
-    judged = held_out
+    assessed = held_out
     for name, offered in (("hit", recommended), ("baseline_hit", popular)):
-        judged = judged.join(offered.selectExpr(*PAIR, f"true AS {name}"), list(PAIR), "left")
-    return judged.selectExpr(
+        assessed = assessed.join(offered.selectExpr(*PAIR, f"true AS {name}"), list(PAIR), "left")
+    return assessed.selectExpr(
         "count(*) AS held_out_saves", "count(hit) AS hits", "count(baseline_hit) AS baseline_hits"
     )

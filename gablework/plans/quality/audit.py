@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gablework.functions.rules import ROW_RULE_KINDS, broken_rule_names, comparison_keys, row_rules
 from gablework.operators.frames import aliased, records_frame, summarize, union_all
-from gablework.operators.id_set import IdSet, bitmap_of, block_of
+from gablework.operators.id_set import IdSet, has_sound_ids
 from gablework.operators.sizing import fits_broadcast
 from gablework.operators.skew import lookup, repeat_rows
 from gablework.operators.unique_keys import possible_repeats
@@ -106,10 +106,9 @@ def _breaking_row_rules(rows: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def _without_own_id(rows: DataFrame, spec: TableSpec) -> Iterator[DataFrame]:
-    """The rows whose id is null or repeated. Bitmaps show cheaply that there are none."""
-    ids = rows.selectExpr(f"{spec.key} AS row_id")
-    is_sound = f"count(*) <=> bit_count({bitmap_of('row_id')}) AS is_sound"
-    if not summarize(ids, [block_of("row_id")], is_sound).where("NOT is_sound").isEmpty():
+    """The rows whose id is null or repeated."""
+    if not has_sound_ids(rows, spec.key):
+        ids = rows.selectExpr(f"{spec.key} AS row_id")
         repeated = ids.groupBy("row_id").count().where("count > 1 OR row_id IS NULL")
         each = repeat_rows(repeated, "count", "copy")
         yield each.selectExpr(f"'primary_key:{spec.key}' AS rule", "row_id")

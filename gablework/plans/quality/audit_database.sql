@@ -1,4 +1,4 @@
-WITH judged (table_name, row_id, broken) AS (
+WITH assessed (table_name, row_id, broken) AS (
     SELECT 'users', user_id, [
         IF(trim(username || email, ' ') = '', 'check', NULL),
         IF(length(username) > 50 OR length(email) > 100 OR length(password_hash) > 255
@@ -63,5 +63,5 @@ WITH judged (table_name, row_id, broken) AS (
 SELECT table_name, rule_kind, count(broken) AS row_count,
        count(*) FILTER (list_contains(broken, rule_kind)) AS bad_rows,
        min(row_id) FILTER (list_contains(broken, rule_kind)) AS first_bad_id
-FROM cells LEFT JOIN judged USING (table_name)
+FROM cells LEFT JOIN assessed USING (table_name)
 GROUP BY ALL

@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gablework.functions.rules import comparison_keys
 from gablework.operators.frames import aliased, records_frame, summarize, union_all
-from gablework.operators.id_set import bitmap_of, block_of
+from gablework.operators.id_set import bitmap_of, block_of, has_sound_ids
+from gablework.operators.sizing import fits_broadcast
 from gablework.schema import FAVORITES, IMAGES, TABLES, USERS, TableSpec, UniqueKey
+from gablework.session import for_each
 from gablework.sources.deliveries import read_delivery
 from gablework.sources.store import Store, read_table
 from gablework.sources.table import output_folder, publish
@@ -28,15 +30,22 @@ def check_primary_keys(spark: SparkSession, data_dir: str, output: str | None =
     """
     keyed = {spec.name: (read_table(spark, data_dir, spec), spec.key) for spec in TABLES}
     keyed |= {spec.delivery: (read_delivery(spark, data_dir, spec), "seq") for spec in TABLES}
-    keys = union_all(
+    keys = [
         rows.selectExpr(f"'{name}' AS table_name", f"{key} AS key_value")
         for name, (rows, key) in keyed.items()
-    )
-    counts = summarize(keys.dropna(), ["table_name", "key_value"], "count(*) AS row_count")
+    ]
+
+    def unless_sound(table: DataFrame) -> DataFrame:
+        """A large table is counted key by key only if its bitmaps show that there is a need."""
+        is_cleared = not fits_broadcast(table) and has_sound_ids(table, "key_value")
+        return table.limit(0) if is_cleared else table
+
+    suspects = union_all(for_each(spark, unless_sound, keys)).dropna()
+    counts = summarize(suspects, ["table_name", "key_value"], "count(*) AS row_count")
     repeated = publish(counts.where("row_count > 1"), output_folder(spark, output, "repeated-keys"))
     evidence = [
         records_frame(spark, [(name,) for name in keyed], table_name="string"),
-        keys.selectExpr("table_name", "key_value IS NULL AS is_null"),
+        union_all(keys).selectExpr("table_name", "key_value IS NULL AS is_null"),
         repeated.selectExpr("table_name", "key_value", "row_count - 1 AS surplus"),
     ]
     return summarize(

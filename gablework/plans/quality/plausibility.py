@@ -59,12 +59,12 @@ def _impossible_dates(store: Store, now: datetime) -> DataFrame:
         f"struct('{finding}' AS finding, {seconds_between(*span)} AS seconds_off)"
         for finding, span in spans.items()
     ]
-    judged = dated.selectExpr("table_name", "row_id", f"inline(array({', '.join(findings)}))")
-    return judged.where("seconds_off > 0")
+    assessed = dated.selectExpr("table_name", "row_id", f"inline(array({', '.join(findings)}))")
+    return assessed.where("seconds_off > 0")
 
 
 def _misplaced(listings: DataFrame) -> DataFrame:
-    """Judge each distinct spelling of a city and state once, then find the listings that use it."""
+    """Check each distinct spelling of city and state once, then find the listings that use it."""
     spellings = listings.groupBy("city", "state").count()
     spellings = measured(
         spellings.selectExpr("*", f"{fold('city')} AS city_key", f"{fold('state')} AS state_key")

@@ -22,7 +22,7 @@ def quarantine_invalid_rows(
 ) -> DataFrame:
     """Split the five deliveries into clean and quarantined rows, and list the latter's reasons.
 
-    Each row is judged alone, by the row rules and foreign keys. Clean rows go to
+    Each row is assessed alone, by the row rules and foreign keys. Clean rows go to
     ``output``/clean/<delivery> in their stored types and spellings; the others go unchanged to
     ``output``/quarantine/<delivery>, with the kinds and the names of the rules they break.
     """
@@ -43,9 +43,10 @@ def split_delivery(
     offered: DataFrame, spec: TableSpec, parents: Store
 ) -> tuple[DataFrame, DataFrame]:
     """The clean rows and the bad rows of a delivery, each offered row exactly once."""
-    judged = validate(offered, spec, parents.parent_ids(spec.enforced_keys))
+    assessed = validate(offered, spec, parents.parent_ids(spec.enforced_keys))
     reasons = f"array_join(sort_array({_KINDS_BROKEN}), ',') AS reasons"
-    faults = materialize(judged.where(f"NOT {IS_CLEAN}").selectExpr("seq", reasons, "broken_rules"))
+    faults = assessed.where(f"NOT {IS_CLEAN}")
+    faults = materialize(faults.selectExpr("seq", reasons, "broken_rules"))
     clean = with_verdicts(offered, faults, "left_anti")
     stored = clean.selectExpr("seq", "batch_id", *map(stored_value, spec.value_columns))
     return stored, with_verdicts(offered, faults)

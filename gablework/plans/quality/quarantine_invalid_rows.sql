@@ -1,4 +1,4 @@
-WITH judged (table_name, seq, batch_id, broken) AS (
+WITH assessed (table_name, seq, batch_id, broken) AS (
     SELECT 'incoming_users', seq, batch_id, [
         IF(trim(username || email, ' ') = '', 'check', NULL),
         IF(length(username) > 50 OR length(email) > 100 OR length(password_hash) > 255
@@ -42,5 +42,5 @@ WITH judged (table_name, seq, batch_id, broken) AS (
     ] FROM incoming_inquiries
 )
 SELECT table_name, seq, batch_id, list_aggregate(broken, 'string_agg', ',') AS reasons
-FROM judged
+FROM assessed
 WHERE list_count(broken) > 0

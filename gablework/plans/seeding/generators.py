@@ -52,9 +52,13 @@ def generate_users(spark: SparkSession, count: int, seed: int, now: datetime) ->
     identity = {"username": invented.username(draws), "email": invented.email(draws)}
     offered = _draw_numbers(spark, count).selectExpr("draw", *aliased(identity))
     folded = offered.selectExpr("draw", *aliased(comparison_keys(USERS, USERS.unique_keys)))
-    kept = keep_first(folded, [key.columns for key in USERS.unique_keys], "draw")
+    kept = keep_first(folded, [key.columns for key in USERS.unique_keys], "draw").select("draw")
+    if kept.count() == count:
+        numbered = kept.selectExpr("draw", "draw + 1 AS user_id")
+    else:
+        numbered = number_rows(kept, ["draw"], "user_id")
     return table_rows(
-        number_rows(kept.select("draw"), ["draw"], "user_id"),
+        numbered,
         USERS,
         **identity,
         password_hash=invented.password_hash(draws),

@@ -200,7 +200,8 @@ class _Imitation:
         draws = Draws(self.seed, f"lookalike {column}", "pattern, copy, place")
         sentence = draws.choice("sentence", pool) if pool else invented.sentences(draws, 1)
         text = f"array_join(transform({parts}, (part, place) -> {sentence}), ' ')"
-        fits = self.spec.column(column).max_chars or MAX_TEXT_BYTES // 4
+        widest = max((len(letter.encode()) for letter in set("".join(pool))), default=1)
+        fits = self.spec.column(column).max_chars or MAX_TEXT_BYTES // widest
         return f"IF(trim({column}) <> '', left({text}, {fits}), {column})"
 
 

@@ -65,6 +65,10 @@ class Table:
         """The rows written since the last reset under a label that ``wanted`` accepts."""
         return self._scan([c for c in _since_last(self._history(), RESET) if wanted(c.label)])
 
+    def read_commit(self, label: str) -> DataFrame:
+        """The rows written under this label, if any."""
+        return self.read_labelled(lambda other: other == label)
+
     def has_commit(self, label: str) -> bool:
         """Whether a write with this label has finished since the last reset."""
         return any(commit.label == label for commit in _since_last(self._history(), RESET))

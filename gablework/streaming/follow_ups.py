@@ -2,7 +2,7 @@
 
 Without a watermark, a stream-to-stream join would keep every row of both streams in a key-value
 store. Here the arrivals are logged as Parquet instead, and each batch is joined only to the stretch
-of the other log that is near enough in time, which is several times faster.
+of the other log that is near enough in time.
 """
 
 from __future__ import annotations
@@ -22,9 +22,6 @@ from gablework.sources.store import read_table
 from gablework.sources.table import Table, output_folder
 from gablework.streaming.runtime import batch_writer, catch_up, replay
 
-_SAVE = ("favorite_id", *PAIR, "created_at")
-_QUESTION = ("inquiry_id", *PAIR, "inquiry_at")
-
 
 def track_follow_ups(
     favorites: DataFrame, inquiries: DataFrame, output: str, days: int = CONVERSION_DAYS
@@ -33,25 +30,23 @@ def track_follow_ups(
 
     A match is appended to ``output``/result once, in the batch in which its later side arrives.
     """
-    arrivals = union_all([favorites.select(*_SAVE), inquiries.select(*_QUESTION)])
+    arrivals = union_all(
+        [
+            favorites.selectExpr("favorite_id", *PAIR, "created_at AS at"),
+            inquiries.selectExpr("inquiry_id", *PAIR, "inquiry_at AS at"),
+        ]
+    )
     log = Table(arrivals.sparkSession, f"{output}/arrivals", arrivals.schema)
     result = Table(arrivals.sparkSession, f"{output}/result")
     reach = timedelta(days=days)
 
     def update(batch: DataFrame, label: str) -> None:
         log.append(batch, label)
-        new = log.read_labelled(lambda other: other == label)
-        old = log.read_labelled(lambda other: other != label)
-        first_save, last_save, first_question, last_question = new.selectExpr(
-            "min(created_at)", "max(created_at)", "min(inquiry_at)", "max(inquiry_at)"
-        ).collect()[0]
-        matches = [_matches(new, new, days)]
-        if first_save is not None:
-            asked = old.where(between("inquiry_at", first_save, last_save + reach))
-            matches.append(_matches(new, asked, days))
-        if first_question is not None:
-            saved = old.where(between("created_at", first_question - reach, last_question))
-            matches.append(_matches(saved, new, days))
+        new = log.read_commit(label)
+        first, last = new.selectExpr("min(at)", "max(at)").collect()[0]
+        in_reach = "false" if first is None else between("at", first - reach, last + reach)
+        old = log.read_labelled(lambda other: other != label).where(in_reach)
+        matches = [_matches(new, old.unionByName(new), days), _matches(old, new, days)]
         result.append(union_all(matches), label)
 
     return batch_writer(arrivals, f"{output}/checkpoint", update), result
@@ -75,12 +70,12 @@ def stream_inquiries_after_favorite(
 def _matches(saves: DataFrame, questions: DataFrame, days: int) -> DataFrame:
     """Periods of ``days`` are part of the join key, so a row meets only rows near in time."""
     period = days * DAY_SECONDS
-    saved_in = time_slot("created_at", period)
-    saved = saves.where("created_at IS NOT NULL").selectExpr(
-        *_SAVE, f"explode(array({saved_in}, {saved_in} + 1)) AS period"
+    slot = time_slot("at", period)
+    saved = saves.where("favorite_id IS NOT NULL").selectExpr(
+        "favorite_id", *PAIR, "at AS created_at", f"explode(array({slot}, {slot} + 1)) AS period"
     )
-    asked = questions.where("inquiry_at IS NOT NULL").selectExpr(
-        *_QUESTION, f"{time_slot('inquiry_at', period)} AS period"
+    asked = questions.where("inquiry_id IS NOT NULL").selectExpr(
+        "inquiry_id", *PAIR, "at AS inquiry_at", f"{slot} AS period"
     )
     delay = f"{seconds_between('created_at', 'inquiry_at')} AS delay_seconds"
     near = join_many(saved, asked, [*PAIR, "period"])

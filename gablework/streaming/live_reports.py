@@ -11,6 +11,8 @@ from gablework.functions.clock import EXPORT_TIME
 from gablework.functions.text import fold
 from gablework.operators.frames import summarize
 from gablework.operators.ranking import top_k_per_group
+from gablework.operators.sizing import fits_broadcast, measured
+from gablework.operators.skew import lookup
 from gablework.plans.reports import standard
 from gablework.schema import INQUIRIES, LISTINGS
 from gablework.sources.store import read_table
@@ -58,7 +60,10 @@ def track_recent_inquiries(
     result = Table(spark, f"{output}/result")
 
     def update(batch: DataFrame, label: str) -> None:
-        rows = standard.with_parents(batch, users, listings)
+        rows = batch
+        for parents, key in ((listings, "property_id"), (users, "user_id")):
+            # A batch is usually small, so it is broadcast and large parents are only scanned.
+            rows = lookup(rows if fits_broadcast(parents) else measured(rows), parents, [key])
         rows = rows.selectExpr(f"{fold('city')} AS city_key", *_SHOWN)
         if result.exists():
             rows = rows.unionByName(result.read().drop("row_no"))

@@ -52,7 +52,7 @@ def continuous_load(
     """
 
     def load(batch: DataFrame, label: str) -> None:
-        fresh = materialize(first_arrivals(batch, label, ledger_table(store, spec)))
+        fresh = first_arrivals(batch, label, ledger_table(store, spec))
         Load(store, spec, label).run(fresh, OnError.SKIP_ROW, parents)
 
     return batch_writer(offered, f"{store.root}/_checkpoints/{spec.name}", load)
@@ -63,14 +63,14 @@ def screen_inquiries(offered: DataFrame, parents: Store, output: str) -> DataStr
     accepted, quarantine = _screened_tables(parents.spark, output)
 
     def screen(batch: DataFrame, label: str) -> None:
-        fresh = materialize(first_arrivals(batch, label, accepted, quarantine).distinct())
+        fresh = first_arrivals(batch, label, accepted, quarantine)
         verdicts = validate(fresh, INQUIRIES, parents.parent_ids(INQUIRIES.enforced_keys))
         verdicts = materialize(verdicts.selectExpr("seq", f"{_INQUIRY_OUTCOME} AS outcome"))
-        judged = fresh.join(verdicts, "seq")
+        assessed = fresh.join(verdicts, "seq")
         together(
             parents.spark,
-            lambda: accepted.append(judged.where("outcome = 'accepted'"), label),
-            lambda: quarantine.append(judged.where("outcome <> 'accepted'"), label),
+            lambda: accepted.append(assessed.where("outcome = 'accepted'"), label),
+            lambda: quarantine.append(assessed.where("outcome <> 'accepted'"), label),
         )
 
     return batch_writer(offered, f"{output}/checkpoint", screen)

@@ -12,9 +12,11 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from gablework.operators.frames import union_all
 from gablework.operators.sizing import MEGABYTE, tasks_for
+from gablework.operators.validation import with_verdicts
 from gablework.session import STATE_ON_DISK
-from gablework.sources.scratch import scratch_scope
+from gablework.sources.scratch import materialize, scratch_scope
 from gablework.sources.table import Table
 
 PORTIONS = 3
@@ -39,18 +41,19 @@ def batch_writer(
 
 
 def first_arrivals(batch: DataFrame, label: str, *outputs: Table) -> DataFrame:
-    """The batch without the ``seq`` that earlier batches of its stream wrote to ``outputs``.
+    """The batch's rows, once each, that no earlier batch of its stream wrote to ``outputs``.
 
     The outputs are the stream's memory, so there is no state to grow. Their files are skipped
     unless they overlap the batch's range of ``seq``.
     """
     stream = label.rpartition(".")[0]
     low, high = batch.selectExpr("coalesce(min(seq), 0)", "coalesce(max(seq), 0)").collect()[0]
-    for table in outputs:
-        earlier = table.read_labelled(lambda other: other.startswith(stream) and other != label)
-        seen = earlier.where(f"seq BETWEEN {low} AND {high}").select("seq")
-        batch = batch.join(seen, "seq", "left_anti")
-    return batch
+    earlier = union_all(
+        table.read_labelled(lambda other: other.startswith(stream) and other != label)
+        for table in outputs
+    )
+    seen = earlier.where(f"seq BETWEEN {low} AND {high}").select("seq")
+    return materialize(with_verdicts(batch, seen, "left_anti"))
 
 
 def catch_up(writer: DataStreamWriter, state_for: DataFrame | None = None) -> None:
@@ -72,7 +75,7 @@ def replay(table: DataFrame, landing: str, portions: int = PORTIONS) -> DataFram
     spark, files = table.sparkSession, table.inputFiles()
     if len(files) < max(portions, 2) or len({posixpath.dirname(file) for file in files}) > 1:
         cut = Table(spark, landing, table.schema)
-        pieces = portions * max(1, len(files))
+        pieces = portions * math.ceil(tasks_for(table, MEGABYTE) / 2)
         cut.append(table.repartitionByRange(pieces, table.columns[0]), label="replay")
         files = cut.read().inputFiles()
     reader = spark.readStream.schema(table.schema)

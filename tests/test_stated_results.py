@@ -23,7 +23,13 @@ def test_job_returns_what_its_sql_states(run, marketplace, job):
 
 
 @pytest.mark.parametrize(
-    "job", ["audit_database", "load_favorites_skip_duplicates", "repair_image_slots"]
+    "job",
+    [
+        "audit_database",
+        "check_primary_keys",
+        "load_favorites_skip_duplicates",
+        "repair_image_slots",
+    ],
 )
 def test_the_paths_for_large_tables_give_the_same_result(spark, marketplace, as_if_large, job):
     found = JOBS[job](spark, marketplace).toArrow()
