@@ -7,10 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from gablework.operators.frames import summarize
-from gablework.operators.numbering import number_within
+from gablework.operators.numbering import running_total
 from gablework.operators.sizing import measured
 from gablework.operators.skew import lookup
-from gablework.sources.scratch import materialize
 
 # A bin spans 1% of its value, so even all positive doubles fall into under 150,000 bins.
 _BINS_PER_LOG_UNIT = 100
@@ -20,7 +19,7 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     """Per group, the positive number ``value`` at place n / 2, rounded up, as ``median``.
 
     Spark's exact percentile holds a whole group in one task's memory. Here a histogram on a
-    logarithmic scale finds the bin of each median, and only that bin's rows are ever sorted.
+    logarithmic scale finds the bin of each median, and only its distinct values are sorted.
     """
     binned = rows.selectExpr(*keys, value, f"floor(ln({value}) * {_BINS_PER_LOG_UNIT}) AS bin")
     group = f"PARTITION BY {', '.join(keys)}"
@@ -31,6 +30,10 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     )
     bins = histogram.where("below < middle AND middle <= below + size")
     bins = measured(bins.selectExpr(*keys, "bin", "middle - below AS wanted"))
-    near_median = materialize(lookup(binned, bins, [*keys, "bin"]))
-    placed = number_within(near_median, keys, [value], "place")
-    return placed.where("place = wanted").selectExpr(*keys, f"{value} AS median")
+
+    in_bin = lookup(binned, bins, [*keys, "bin"])
+    values = summarize(in_bin, [*keys, "wanted", value], "count(*) AS copies")
+    values = running_total(values, [*keys, value], "copies", "through")
+    places = summarize(values, keys, "min(through - copies + wanted) AS place")
+    medians = lookup(values, places, keys).where("through - copies < place AND place <= through")
+    return medians.selectExpr(*keys, f"{value} AS median")

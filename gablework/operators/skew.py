@@ -86,10 +86,11 @@ def lookup(
 ) -> DataFrame:
     """An inner, left, semi or anti join to ``parents``, which has few rows per key.
 
-    If Spark can broadcast a side, nothing is shuffled and skew is harmless. Otherwise the
-    rows of each hot key, null included, are dealt over several tasks, and only that key's parent is
-    copied to each. ``skewed_like`` is a frame with the same spread of keys that is cheaper to probe
-    than ``rows``, such as the table they were joined from. The keys must agree in name and type.
+    If Spark can broadcast a side, nothing is shuffled and skew is harmless. Otherwise the rows of
+    each hot key, null included, are dealt over several tasks by their content, so they should carry
+    an id; and only that key's parent is copied to each. ``skewed_like`` is a frame with the same
+    spread of keys that is cheaper to probe than ``rows``, such as the table they were joined from.
+    The keys must agree in name and type.
     """
     if fits_broadcast(parents) or (how == "inner" and fits_broadcast(rows)):
         return rows.join(parents, list(keys), how)

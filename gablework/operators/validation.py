@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gablework.functions.rules import RowRule, broken_rule_names, row_rules
 from gablework.operators.frames import aliased
 from gablework.operators.id_set import IdSet
 from gablework.operators.sizing import fits_broadcast
-from gablework.schema import TableSpec
+from gablework.schema import ForeignKey, TableSpec
 
 IS_CLEAN = "broken_rules = ''"
 
@@ -29,15 +30,24 @@ def validate(
     """
     kept = {name: name for name in ("seq", "batch_id", *(k.column for k in spec.enforced_keys))}
     kept |= carry or {}
-    broken = f"nullif({broken_rule_names(row_rules(spec))}, '') AS broken"
+    broken = f"{broken_rule_names(row_rules(spec))} AS broken_rules"
     rows = offered.selectExpr(*aliased(kept), broken).distinct()
+    return with_broken_references(rows, spec.enforced_keys, parent_ids, skewed_like=offered)
 
-    orphan_rules = []
-    for key in spec.enforced_keys:
-        rows = parent_ids[key.parent].mark(rows, key.column, f"has_{key.column}", offered)
-        orphan_rules.append(RowRule("reference", key.column, f"NOT has_{key.column}"))
-    orphans = f"nullif({broken_rule_names(orphan_rules)}, '')"
-    return rows.selectExpr(*kept, f"concat_ws(',', broken, {orphans}) AS broken_rules")
+
+def with_broken_references(
+    rows: DataFrame,
+    keys: Sequence[ForeignKey],
+    parent_ids: Mapping[TableSpec, IdSet],
+    skewed_like: DataFrame,
+) -> DataFrame:
+    """Extend each row's ``broken_rules`` by the foreign ``keys`` in which it holds an orphan."""
+    marked, rules = rows, []
+    for key in keys:
+        marked = parent_ids[key.parent].mark(marked, key.column, f"has_{key.column}", skewed_like)
+        rules.append(RowRule("reference", key.column, f"NOT has_{key.column}"))
+    both = f"concat_ws(',', nullif(broken_rules, ''), nullif({broken_rule_names(rules)}, ''))"
+    return marked.withColumn("broken_rules", F.expr(both)).select(*rows.columns)
 
 
 def with_verdicts(offered: DataFrame, verdicts: DataFrame, how: str = "inner") -> DataFrame:

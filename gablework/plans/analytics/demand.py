@@ -83,7 +83,7 @@ def favorite_to_inquiry_conversion(
     """
     store = Store(spark, data_dir)
     saves = summarize(store.read(FAVORITES), PAIR, "min(created_at) AS saved_at")
-    asked = lookup(store.read(INQUIRIES).select(*PAIR, "inquiry_at"), saves, PAIR)
+    asked = lookup(store.read(INQUIRIES).select("inquiry_id", *PAIR, "inquiry_at"), saves, PAIR)
     delays = asked.selectExpr(*PAIR, f"{seconds_between('saved_at', 'inquiry_at')} AS delay")
     timely = delays.where(f"delay BETWEEN 0 AND {days * DAY_SECONDS}")
     conversions = summarize(timely, PAIR, "min(delay) AS delay")
@@ -126,7 +126,7 @@ def known_pairs(pairs: DataFrame, store: Store, skewed_like: DataFrame) -> DataF
 
 
 def _inquiries_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
-    inquiries = read_table(spark, data_dir, INQUIRIES).select(*PAIR, "inquiry_at")
+    inquiries = read_table(spark, data_dir, INQUIRIES).select("inquiry_id", *PAIR, "inquiry_at")
     cities = listings_with_city_key(spark, data_dir).select("property_id", "city_key")
     located = lookup(inquiries, cities, ["property_id"])
     return located.selectExpr("city_key", "user_id", "CAST(inquiry_at AS DATE) AS day")

@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gablework.functions.rules import ROW_RULE_KINDS, broken_rule_names, comparison_keys, row_rules
 from gablework.operators.frames import aliased, records_frame, summarize, union_all
-from gablework.operators.id_set import IdSet, has_sound_ids
+from gablework.operators.id_set import has_sound_ids
 from gablework.operators.sizing import fits_broadcast
 from gablework.operators.skew import lookup, repeat_rows
 from gablework.operators.unique_keys import possible_repeats
-from gablework.schema import TABLES, ForeignKey, TableSpec
+from gablework.operators.validation import with_broken_references
+from gablework.schema import TABLES, TableSpec
 from gablework.session import for_each
 from gablework.sources.scratch import materialize, scratch_scope
 from gablework.sources.store import Store
@@ -84,12 +85,14 @@ def find_violations(store: Store, all_foreign_keys: bool = False) -> DataFrame:
 
     def of_table(spec: TableSpec) -> DataFrame:
         rows = store.read(spec)
-        foreign_keys = spec.foreign_keys if all_foreign_keys else spec.enforced_keys
+        keys = spec.foreign_keys if all_foreign_keys else spec.enforced_keys
+        broken = f"{broken_rule_names(row_rules(spec, with_id=True))} AS broken_rules"
+        checked = rows.selectExpr(f"{spec.key} AS row_id", *[key.column for key in keys], broken)
+        checked = with_broken_references(checked, keys, parent_ids, skewed_like=rows)
         found = [
-            _breaking_row_rules(rows, spec),
+            checked.selectExpr("explode(split(nullif(broken_rules, ''), ',')) AS rule", "row_id"),
             *_without_own_id(rows, spec),
             *_repeating(rows, spec),
-            *[_orphaned(rows, spec, key, parent_ids[key.parent]) for key in foreign_keys],
         ]
         return union_all(found).selectExpr(
             f"'{spec.name}' AS table_name", "substring_index(rule, ':', 1) AS rule_kind", "*"
@@ -98,13 +101,6 @@ def find_violations(store: Store, all_foreign_keys: bool = False) -> DataFrame:
     return union_all(for_each(store.spark, of_table, TABLES))
 
 
-def _breaking_row_rules(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    broken = broken_rule_names(row_rules(spec, with_id=True))
-    return rows.selectExpr(
-        f"explode(split(nullif({broken}, ''), ',')) AS rule", f"{spec.key} AS row_id"
-    )
-
-
 def _without_own_id(rows: DataFrame, spec: TableSpec) -> Iterator[DataFrame]:
     """The rows whose id is null or repeated."""
     if not has_sound_ids(rows, spec.key):
@@ -126,9 +122,3 @@ def _repeating(rows: DataFrame, spec: TableSpec) -> Iterator[DataFrame]:
         shared = summarize(keyed, key.columns, "min(row_id) AS first_id", "count(*) AS holders")
         later = lookup(keyed, shared.where("holders > 1"), key.columns).where("row_id > first_id")
         yield later.selectExpr(f"'unique:{key.name}' AS rule", "row_id")
-
-
-def _orphaned(rows: DataFrame, spec: TableSpec, key: ForeignKey, parents: IdSet) -> DataFrame:
-    named = rows.select(spec.key, key.column).where(f"{key.column} IS NOT NULL")
-    orphans = parents.mark(named, key.column, "has_parent").where("NOT has_parent")
-    return orphans.selectExpr(f"'reference:{key.column}' AS rule", f"{spec.key} AS row_id")

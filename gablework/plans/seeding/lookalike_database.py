@@ -9,6 +9,7 @@ Names, contacts and addresses are invented, and texts are drawn from the commone
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -168,12 +169,16 @@ class _Imitation:
     def _draws(self) -> Draws:
         return Draws(self.seed, f"lookalike {self.spec.name}", "pattern, copy")
 
+    @cached_property
+    def _size(self) -> int:
+        return self.patterns.count()
+
     def _id(self, pattern: str, copy: str) -> str:
         return f"({pattern} * {self.factor} + {copy} + 1)"
 
     def _is_hot(self, column: str) -> str:
         """At most 1 / ``_HOT_SHARE`` parents can be hot, which bounds what is collected."""
-        least = max(_HOT_ROWS, _HOT_SHARE * self.patterns.count())
+        least = max(_HOT_ROWS, _HOT_SHARE * self._size)
         hot = self.patterns.groupBy(column).count().where(f"count >= {least}").dropna().collect()
         return f"{column} IN ({literals(row[0] for row in hot)})" if hot else "false"
 

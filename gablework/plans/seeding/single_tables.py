@@ -1,7 +1,8 @@
 """Seeding one table at a time, against the users and listings that ``data_dir`` already has.
 
 Each job offers ``count`` rows, by default as many as the table in ``data_dir`` holds, to the empty
-table of the store at ``output``, and returns that table.
+table of the store at ``output``, and returns that table. Users and images can lose rows to their
+unique keys, so ``output``/_seeded/<table> records how many were offered and how many stored.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from gablework.schema import FAVORITES, IMAGES, INQUIRIES, LISTINGS, USERS, Tabl
 from gablework.session import together
 from gablework.sources.scratch import scratch_scope
 from gablework.sources.store import Store
+from gablework.sources.table import publish
 
 log = logging.getLogger(__name__)
 
@@ -146,6 +148,12 @@ def _seed_table(
         )
         rows = partial(generate, spark, spec, offered, dict(zip(parents, pools)), seed, now)
         fill(store, spec, rows, (source.root, offered, seed, now))
-    stored = store.read(spec)
-    log.info("Seeded %s: %d rows offered, %d stored.", spec.name, offered, stored.count())
-    return stored
+    if spec in (USERS, IMAGES):
+        _report_losses(store, spec, offered)
+    return store.read(spec)
+
+
+def _report_losses(store: Store, spec: TableSpec, offered: int) -> None:
+    counts = store.read(spec).selectExpr(f"{offered}L AS offered_rows", "count(*) AS stored_rows")
+    (report,) = publish(counts, f"{store.root}/_seeded/{spec.name}").collect()
+    log.info("Seeded %s: %d rows offered, %d stored.", spec.name, *report)

@@ -33,7 +33,7 @@ def track_bursts(inquiries: DataFrame, output: str) -> tuple[DataStreamWriter, K
     it can have changed for each of its users, so a late row extends a burst or unites two.
     """
     spark = inquiries.sparkSession
-    arrivals = inquiries.select("user_id", "property_id", "inquiry_at")
+    arrivals = inquiries.select("inquiry_id", "user_id", "property_id", "inquiry_at")
     events = Table(spark, f"{output}/events", arrivals.schema)
     schema = StructType.fromDDL(_BURST_COLUMNS)
     bursts = KeyedTable(spark, f"{output}/result", schema, ["user_id", "first_at"])

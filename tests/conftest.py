@@ -29,6 +29,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": TIME_ZONE,
+        # Any plan with a cross join, even an intermediate one, fails.
+        "spark.sql.crossJoin.enabled": "false",
         "spark.sql.ui.explainMode": "simple",
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

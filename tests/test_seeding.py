@@ -22,6 +22,7 @@ from tests.support import (
     inquiry,
     is_valid,
     listing,
+    published,
     stored,
     tuples,
     write_tables,
@@ -82,10 +83,12 @@ def test_listings(run, tables):
 
 
 @pytest.mark.runs("seed_property_images")
-def test_images(run, tables):
+def test_images(spark, run, tables):
     rows = by_id(run("seed_property_images").rows)
     draws, slots = len(tables["property_images"]), 10 * len(tables["listings"])
     assert abs(len(rows) - slots * (1 - math.exp(-draws / slots))) <= 3 * math.sqrt(draws)
+    report = published(spark, f"{run('seed_property_images').output}/_seeded/property_images")
+    assert report == [{"offered_rows": draws, "stored_rows": len(rows)}]
     assert_numbered_from_one(rows, "img_id")
     assert len({(row["property_id"], row["img_order"]) for row in rows}) == len(rows)
     listings = parts_by_id(tables["listings"], "property_id")
