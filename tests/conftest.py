@@ -6,7 +6,6 @@ import inspect
 import os
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import cache
 from pathlib import Path
 
 import pyarrow as pa
@@ -37,7 +36,7 @@ def spark(tmp_path_factory):
     }
     with pytest.MonkeyPatch.context() as environment:
         environment.setenv("TZ", TIME_ZONE)
-        environment.setenv("_JAVA_OPTIONS", JVM_OPTIONS)
+        environment.setenv("_JAVA_OPTIONS", JVM_OPTIONS, prepend=" ")
         session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
@@ -69,33 +68,24 @@ class Run:
         return self.result.to_pylist()
 
 
-@pytest.fixture(scope="session")
-def start_job(spark, marketplace, tmp_path_factory):
-    """Starts a job on the marketplace, once. Jobs this small mostly wait, so several overlap."""
+@pytest.fixture(scope="session", autouse=True)
+def run(request, spark, marketplace, tmp_path_factory):
+    """Gives a job's ``Run`` on the marketplace, to tests that are marked with ``runs``.
+
+    Jobs this small mostly wait, so all that the selected tests need are run side by side at first.
+    """
     outputs = tmp_path_factory.mktemp("outputs")
+    marks = [mark for test in request.session.items for mark in test.iter_markers("runs")]
+    needed = {name for mark in marks for name in mark.args}
 
     def execute(name: str) -> Run:
         job, output = JOBS[name], str(outputs / name)
         settings = {"output": output} if "output" in inspect.signature(job).parameters else {}
         return Run(job(spark, marketplace, **settings).toArrow(), output)
 
-    with ThreadPoolExecutor(4) as pool:
-        yield cache(lambda name: pool.submit(execute, name))
-
-
-@pytest.fixture(scope="module")
-def run(request, start_job):
-    """Gives a job's ``Run``. The jobs that the module's tests are marked with start at once."""
-    names = [
-        name
-        for test in request.session.items
-        if test.module is request.module
-        for mark in test.iter_markers("runs")
-        for name in mark.args
-    ]
-    for started in list(map(start_job, names)):
-        started.exception()
-    return lambda name: start_job(name).result()
+    with ThreadPoolExecutor(6) as pool:
+        runs = {name: pool.submit(execute, name) for name in JOBS if name in needed}
+    return lambda name: runs[name].result()
 
 
 @pytest.fixture
