@@ -14,9 +14,6 @@ from gablework.operators.sizing import MEGABYTE, fits_broadcast, shuffle_partiti
 
 # A key with more rows than this is hot, and is split into pieces of about this size.
 ROWS_PER_PIECE = 20_000
-# Only this many keys are split. Any other holds under a thousandth of the rows, and is left to
-# Spark's adaptive skew handling.
-MAX_HOT_KEYS = 1_000
 # The share of rows from which key sizes are estimated. It steers the layout, never a result.
 PROBE_SHARE = 0.01
 
@@ -35,13 +32,17 @@ class HotKeys:
     column: str = "_piece"
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-        """Probe ``rows`` with one scan of the key columns."""
-        probe = rows.select(*keys).sample(PROBE_SHARE, seed=0)
-        counts = probe.groupBy(F.expr(key_hash(keys))).count()
-        piece = ROWS_PER_PIECE * PROBE_SHARE
-        heavy = counts.where(f"count > {piece}").orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
-        most = 8 * shuffle_partitions(rows)
+    def of(cls, rows: DataFrame, keys: Sequence[str], rows_per_piece: int | None = None) -> HotKeys:
+        """Probe ``rows`` with one scan of the key columns.
+
+        The largest keys are split, up to eight for each task of a shuffle. Any other key thus
+        holds under an eighth of one task's even share, and can't unbalance it.
+        """
+        rows_per_piece = rows_per_piece or ROWS_PER_PIECE
+        share = min(1.0, PROBE_SHARE * ROWS_PER_PIECE / rows_per_piece)
+        counts = rows.select(*keys).sample(share, seed=0).groupBy(F.expr(key_hash(keys))).count()
+        piece, most = rows_per_piece * share, 8 * shuffle_partitions(rows)
+        heavy = counts.where(f"count > {piece}").orderBy(F.desc("count")).limit(most)
         pieces = {key: min(most, math.ceil(count / piece)) for key, count in heavy.collect()}
         return cls(tuple(keys), pieces)
 
