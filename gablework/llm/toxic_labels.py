@@ -1,0 +1,173 @@
+"""Labelled words for the toxicity tagger, inferred from labels on whole documents.
+
+A word is taken to be offensive if it is nearly confined to toxic documents, and too often so for
+chance. Rare words are judged together with those that begin alike. Occurrences of such words in
+toxic documents are tagged, and all other words are not.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from gablework.llm.arrays import blocks, mix, offsets_of, owners_of, positions, run_starts
+from gablework.llm.chain_crf import PREFIX_LENGTHS
+from gablework.llm.corpus import ids_and_texts
+from gablework.llm.shingles import shingle_hashes
+from gablework.llm.toxicity import Words
+from gablework.operators.frames import summarize, union_all
+from gablework.sources.scratch import materialize, materialize_alone
+
+# The most toxic and clean documents that are learned from.
+MAX_TOXIC, MAX_CLEAN = 4_000, 12_000
+# Of the sampled documents with an offensive word, at least this share is toxic.
+MIN_PRECISION = 0.9
+
+_SKETCH_SIZE, _SKETCH_WIDTH = 4, 5
+_PASSAGES_PER_KIND, _CONTEXT_WORDS = 3, 2
+
+
+def labelled_passages(
+    docs: DataFrame, labels: DataFrame, max_toxic: int = MAX_TOXIC, max_clean: int = MAX_CLEAN
+) -> DataFrame:
+    """Short passages as ``words`` and ``tags``, at most seven from each sampled document.
+
+    ``labels`` has ``doc_id`` and ``toxic``, 0 or 1. Null labels and ids are ignored, and an id with
+    both labels is toxic. The sample is drawn by a hash of the ids and holds at most ``max_toxic``
+    and ``max_clean`` of them. Without documents of both kinds, no word is tagged.
+    """
+
+    def build() -> DataFrame:
+        sample = _without_copies(_sample(docs, labels, {True: max_toxic, False: max_clean}))
+        return _passages(sample, _offensive_words(sample))
+
+    return materialize_alone(docs.sparkSession, build)
+
+
+def _sample(docs: DataFrame, labels: DataFrame, limits: dict[bool, int]) -> DataFrame:
+    known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
+    verdicts = summarize(known, ["bigint(doc_id) AS doc_id"], "max(int(toxic)) > 0 AS toxic")
+    counts = dict(verdicts.groupBy("toxic").count().collect())
+    chosen = union_all(
+        verdicts.where(f"toxic = {toxic}")
+        .selectExpr("*", f"pmod(xxhash64(doc_id), {counts.get(toxic, 1)}) AS draw")
+        .where(f"draw < {2 * limit}")
+        .orderBy("draw", "doc_id")
+        .limit(limit)
+        for toxic, limit in limits.items()
+    )
+    sample = ids_and_texts(docs).join(F.broadcast(chosen), "doc_id")
+    return materialize(summarize(sample, ["doc_id", "toxic"], "max(text) AS text"))
+
+
+def _without_copies(sample: DataFrame) -> DataFrame:
+    """Copies of one toxic text would make all its rare words look offensive.
+
+    A document stays if it is the first with most of its smallest shingle hashes.
+    """
+
+    def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches):
+            hashes, sizes = shingle_hashes(block["text"], _SKETCH_WIDTH)
+            taken = sizes.clip(max=_SKETCH_SIZE)
+            smallest = hashes[positions(offsets_of(sizes)[:-1], taken)].view(np.int64)
+            owners = block.select(["doc_id", "toxic"]).take(owners_of(taken))
+            yield owners.append_column("hash", pa.array(smallest))
+
+    sketches = sample.mapInArrow(sketch, "doc_id bigint, toxic boolean, hash bigint")
+    is_first = "doc_id = min(doc_id) OVER (PARTITION BY hash, toxic) AS is_first"
+    shares = summarize(sketches.selectExpr("*", is_first), ["doc_id"], "avg(int(is_first)) AS share")
+    return sample.join(F.broadcast(materialize(shares.where("share > 0.5"))), "doc_id", "left_semi")
+
+
+def _offensive_words(sample: DataFrame) -> pa.Array:
+    def vocabulary(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches):
+            words = Words.of(block["text"])
+            uses = np.sort(owners_of(np.diff(words.offsets)) << 32 | words.forms.indices.to_numpy())
+            text, form = np.divmod(uses[run_starts(uses)], 2**32)
+            owners = block.select(["doc_id", "toxic"]).take(text)
+            yield owners.append_column("word", words.forms.dictionary.take(form))
+
+    words = materialize(
+        summarize(
+            sample.mapInArrow(vocabulary, "doc_id bigint, toxic boolean, word string"),
+            ["word"],
+            "count_if(toxic) AS toxic",
+            "count_if(NOT toxic) AS clean",
+            "min(doc_id) AS first_doc",
+            "max(doc_id) AS last_doc",
+        )
+    )
+    n_words, toxic, clean = words.selectExpr("count(*)", "sum(toxic)", "sum(clean)").collect()[0]
+    found = [pa.array([], pa.string())]
+    if not (toxic and clean):
+        return found[0]
+    # The log likelihood ratio against the sample's own mix, to be held against the words tried.
+    evidence = " + ".join(
+        f"coalesce({kind} * ln({kind} / (toxic + clean) / {total / (toxic + clean)}D), 0)"
+        for kind, total in (("toxic", toxic), ("clean", clean))
+    )
+    is_offensive = (
+        f"toxic >= {MIN_PRECISION} * (toxic + clean) AND {evidence} > {math.log(n_words)}D"
+        " AND first_doc < last_doc"
+    )
+    for family in ("word", *(f"left(word, {length})" for length in PREFIX_LENGTHS)):
+        families = summarize(
+            words,
+            [f"{family} AS family"],
+            "sum(toxic) AS toxic",
+            "sum(clean) AS clean",
+            "min(first_doc) AS first_doc",
+            "max(last_doc) AS last_doc",
+        )
+        offensive = F.broadcast(materialize(families.where(is_offensive).select("family")))
+        belongs = F.expr(f"{family} = family")
+        found += words.join(offensive, belongs, "left_semi").toArrow()["word"].chunks
+        words = words.join(offensive, belongs, "left_anti")
+    return pa.concat_arrays(found)
+
+
+def _passages(sample: DataFrame, offensive: pa.Array) -> DataFrame:
+    """Passages around offensive words, around harmless ones that begin alike, and at random."""
+
+    def stems(words: pa.Array) -> pa.Array:
+        return pc.utf8_slice_codeunits(words, 0, min(PREFIX_LENGTHS))
+
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches):
+            words = Words.of(block["text"])
+            known, which = words.forms.dictionary, words.forms.indices.to_numpy()
+            text = owners_of(np.diff(words.offsets))
+            tags = np.array(pc.is_in(known, offensive))[which] & np.array(block["toxic"])[text]
+            alike = np.array(pc.is_in(stems(known), stems(offensive)))[which] & ~tags
+            place = np.arange(len(text)) - words.offsets[text]
+            draw = mix(mix(block["doc_id"].to_numpy())[text] + place.astype(np.uint64))
+            kinds = ((tags, _PASSAGES_PER_KIND), (alike, _PASSAGES_PER_KIND), (~tags, 1))
+            centres = np.concatenate([_draw_per_text(text, draw, *kind) for kind in kinds])
+
+            begin = np.maximum(centres - _CONTEXT_WORDS, words.offsets[text[centres]])
+            end = np.minimum(centres + _CONTEXT_WORDS + 1, words.offsets[text[centres] + 1])
+            taken, offsets = positions(begin, end - begin), offsets_of(end - begin)
+            yield pa.record_batch(
+                {
+                    "words": pa.ListArray.from_arrays(offsets, known.take(which[taken])),
+                    "tags": pa.ListArray.from_arrays(offsets, tags[taken]),
+                }
+            )
+
+    return sample.mapInArrow(cut, "words array<string>, tags array<boolean>")
+
+
+def _draw_per_text(text: np.ndarray, draw: np.ndarray, where: np.ndarray, n: int) -> np.ndarray:
+    """Of the words marked by ``where``, the ``n`` with the lowest draw in each text."""
+    marked = np.flatnonzero(where)
+    marked = marked[np.argsort(text[marked] << 40 | (draw[marked] >> 24).astype(np.int64))]
+    firsts = run_starts(text[marked])
+    return marked[positions(firsts, np.diff(firsts, append=len(marked)).clip(max=n))]
