@@ -64,9 +64,9 @@ def assess_quality(
     Rows are judged whole and one by one, so null ids, repeats and empty tables pass through. A null
     or empty text measures 0 throughout. A value on a bound passes, and so does a ratio of 0 to 0.
     """
-    return docs.selectExpr("doc_id", f"{_verdict(rules, stop_words)} AS verdict").select(
-        "doc_id", "verdict.measures.*", "verdict.failed_rules", "verdict.kept"
-    )
+    # ``inline`` spreads the fields without letting the optimizer compute the verdict for each.
+    judged = docs.selectExpr("doc_id", f"inline(array({_verdict(rules, stop_words)}))")
+    return judged.select("doc_id", "measures.*", "failed_rules", "kept")
 
 
 def drop_low_quality(
