@@ -1,0 +1,28 @@
+"""Cutting a large table down to the keys of a smaller one, without shuffling it."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from gablework.operators.frames import summarize
+from gablework.operators.skew import key_hash
+
+# The filter has at most this many words of 64 bits, which bounds the size of its broadcast.
+FILTER_WORDS = 2**21
+
+
+def possible_matches(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Every row whose ``keys`` occur in ``wanted``, and a few others: a blocked Bloom filter.
+
+    A key sets three bits of one word. Of the other rows, about one in seventy passes when ten
+    million keys are wanted, and far fewer when fewer are.
+    """
+    hashed = key_hash(keys)
+    word = f"{hashed} & {FILTER_WORDS - 1} AS _word"
+    mask = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {at}) & 63))" for at in (40, 46, 52))
+    words = F.broadcast(summarize(wanted, [word], f"bit_or({mask}) AS _bits"))
+    probed = rows.selectExpr("*", word, f"{mask} AS _mask").join(words, "_word")
+    return probed.where("(_bits & _mask) = _mask").select(*rows.columns)

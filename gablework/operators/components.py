@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -26,7 +28,10 @@ def connected_components(edges: DataFrame, finish_edges: int = FINISH_EDGES) ->
         passes.append(materialize(_choose_leaders(edges, len(passes))))
         edges = materialize(_contract(edges, passes[-1]))
 
-    roots = _unite(edges)
+    united = _unite(edges)
+    if not passes:
+        return united
+    roots = united.selectExpr("node", "component AS root")
     for leaders in reversed(passes):
         roots = materialize(roots.withColumnRenamed("node", "leader"))
         roots = lookup(leaders, roots, ["leader"], "left")
@@ -66,8 +71,12 @@ def _unite(few_edges: DataFrame) -> DataFrame:
 
         for batch in batches:
             for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-                parent[root(a)] = root(b)
-        columns = [list(parent), [root(node) for node in parent]]
-        yield pa.record_batch([pa.array(ids, pa.int64()) for ids in columns], ["node", "root"])
-
-    return few_edges.coalesce(1).mapInArrow(union_find, "node bigint, root bigint")
+                low, high = sorted([root(a), root(b)])
+                parent[high] = low
+        roots = [root(node) for node in parent]
+        sizes = Counter(roots)
+        columns = {"node": list(parent), "component": roots, "size": [sizes[r] for r in roots]}
+        yield pa.record_batch({name: pa.array(ids, pa.int64()) for name, ids in columns.items()})
+
+    schema = "node bigint, component bigint, size bigint"
+    return few_edges.coalesce(1).mapInArrow(union_find, schema)
