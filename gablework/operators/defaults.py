@@ -25,6 +25,10 @@ def with_defaults(rows: DataFrame, spec: TableSpec, now: datetime) -> DataFrame:
     return completed.select(*[name for name in rows.columns if name not in values], *values)
 
 
+def default_value(column: ColumnSpec, now: datetime) -> str:
+    """What a column holds when it is left out."""
+    return instant(now) if column.defaults_to_load_time else literal(column.default)
+
+
 def _default(column: ColumnSpec, now: datetime) -> str:
-    value = instant(now) if column.defaults_to_load_time else literal(column.default)
-    return f"CAST({value} AS {column.sql_type}) AS {column.name}"
+    return f"CAST({default_value(column, now)} AS {column.sql_type}) AS {column.name}"

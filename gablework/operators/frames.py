@@ -27,6 +27,11 @@ def aliased(expressions: Mapping[str, str]) -> list[str]:
     return [f"{expression} AS {name}" for name, expression in expressions.items()]
 
 
+def row_hash(columns: Sequence[str]) -> str:
+    """64 bits for a row. The hash skips nulls, so flags keep a value from passing for the next."""
+    return f"xxhash64({', '.join(f'{name} IS NULL, {name}' for name in columns)})"
+
+
 def sort_keys(order: Sequence[str]) -> list[Column]:
     """Sort terms such as ``price`` and ``listing_count DESC`` as arguments for ``orderBy``."""
     return [

@@ -5,12 +5,14 @@ A new store starts as a copy of the tables in ``data_dir``, which are never chan
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gablework.functions.clock import EXPORT_TIME
 from gablework.functions.text import literal
+from gablework.operators.defaults import with_defaults
 from gablework.operators.frames import union_all
 from gablework.operators.numbering import number_rows
 from gablework.plans.loading.ledger import OnError, per_batch
@@ -108,15 +110,31 @@ def assign_ids(spark: SparkSession, data_dir: str, spec: TableSpec = INQUIRIES)
     return number_rows(arrivals, ["seq"], spec.key, start=Store(spark, data_dir).next_id(spec))
 
 
+def apply_defaults(
+    spark: SparkSession,
+    data_dir: str,
+    spec: TableSpec = LISTINGS,
+    omitted: Sequence[str] = (),
+    now: datetime = EXPORT_TIME,
+) -> DataFrame:
+    """Complete each offered row with the declared defaults. A supplied null stays null.
+
+    Defaults go to the columns that a file lacks, and to the ``omitted`` ones, which are ignored.
+    """
+    insert = read_insert(spark, data_dir, spec, now).drop(*omitted)
+    return with_defaults(insert, spec, now).distinct()
+
+
 def _prepare(
     spark: SparkSession, data_dir: str, output: str | None, spec: TableSpec
 ) -> tuple[Load, DataFrame]:
-    store, offered = together(
+    store, offered, label = together(
         spark,
         lambda: working_copy(spark, data_dir, output, [spec]),
         lambda: read_insert(spark, data_dir, spec, EXPORT_TIME),
+        lambda: delivery_label(spark, data_dir, spec),
     )
-    return Load(store, spec, delivery_label(spark, data_dir, spec)), offered
+    return Load(store, spec, label), offered
 
 
 def _load(spark: SparkSession, data_dir: str, output: str | None, spec: TableSpec) -> Load:

@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StringType, StructType
 
 from gablework.functions.rules import comparison_keys
+from gablework.operators.bloom import possible_matches
 from gablework.operators.frames import aliased, summarize
 from gablework.operators.numbering import number_rows
-from gablework.operators.sizing import fits_broadcast, measured
+from gablework.operators.sizing import estimated_bytes, fits_broadcast, measured
 from gablework.operators.skew import lookup
 from gablework.operators.unique_keys import keep_first
 from gablework.operators.validation import IS_CLEAN, validate
@@ -100,14 +101,14 @@ def _mark_stored_keys(
 ) -> DataFrame:
     """Add ``stored_<key>`` per unique key: true if a stored row holds the value, otherwise null.
 
-    For a small delivery into a large table, the stored values are first cut down to the offered
-    ones, which costs one scan of the table and no shuffle of it.
+    For a delivery into a larger table, the stored values are first cut down to about the offered
+    ones, which costs one scan of the table's key columns and no shuffle of them.
     """
     for key in spec.unique_keys:
         columns = aliased(comparison_keys(spec, [key]))
         wanted, held = offered.selectExpr(*columns), stored.selectExpr(*columns)
-        if not fits_broadcast(held) and fits_broadcast(wanted):
-            held = materialize(held.join(wanted, list(key.columns), "left_semi").distinct())
+        if not fits_broadcast(held) and estimated_bytes(wanted) < estimated_bytes(held):
+            held = materialize(possible_matches(held, wanted, key.columns).distinct())
         taken = held.distinct().selectExpr("*", f"true AS stored_{key.name}")
         rows = lookup(rows, taken, key.columns, "left", skewed_like=wanted)
     return rows

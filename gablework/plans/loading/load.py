@@ -1,7 +1,8 @@
 """Appending offered rows to a store exactly once.
 
 A load first commits its ledger beside the table, then the rows that the ledger accepts, all under
-the load's label. After a stop the same call finds the ledger and writes only what is missing.
+the load's label. After a stop the same call finds the ledger and writes only what is missing, and
+until then the table takes no other load.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from gablework.schema import LEVELS, TableSpec
 from gablework.session import for_each, together
 from gablework.sources.deliveries import delivery_label, read_insert
 from gablework.sources.scratch import scratch_scope
-from gablework.sources.store import Store
+from gablework.sources.store import NEW_IDS_FROM, Store
 from gablework.sources.table import Table
 
 log = logging.getLogger(__name__)
@@ -73,6 +74,8 @@ class Load:
         ledgers = ledger_table(self.store, self.spec)
         is_resumed = ledgers.has_commit(self.label)
         if not is_resumed:
+            if previous := ledgers.last_label():
+                Load(self.store, self.spec, previous)._require_finished()
             with scratch_scope(self.store.spark):
                 ledger = decide(offered, self.spec, self.store, parents or self.store, on_error)
                 ledgers.append(ledger, self.label)
@@ -92,7 +95,7 @@ class Load:
     def loaded(self) -> DataFrame:
         """The rows that this load has committed so far, read back from the table."""
         table = self.store.table(self.spec)
-        return table.read_labelled(lambda label: label.rpartition(".from-")[0] == self.label)
+        return table.read_labelled(lambda label: label.rpartition(NEW_IDS_FROM)[0] == self.label)
 
     def rejected(self) -> DataFrame:
         """The rows that were not loaded, as offered, with their outcome and reason."""
@@ -102,6 +105,12 @@ class Load:
         """The batches that were refused whole, each with the rules its first bad row breaks."""
         return self._refusals().read_commit(self.label)
 
+    def _require_finished(self) -> None:
+        """Fail if ids that this load's ledger hands out are still waiting for their rows."""
+        due, last_id = self.ledger().selectExpr("count(row_id)", "max(row_id)").collect()[0]
+        if self.loaded().count() < due and last_id >= self.store.next_id(self.spec):
+            raise RuntimeError(f"Load {self.label} into {self.spec.name} must be finished first.")
+
     def _append(
         self, offered: DataFrame, is_resumed: bool, commits: int, stop_after: int | None
     ) -> LoadCounts:
@@ -120,7 +129,7 @@ class Load:
             rows = with_verdicts(offered.where(in_part), pending.where(in_part))
             values = map(stored_value, self.spec.value_columns)
             rows = rows.selectExpr(f"row_id AS {self.spec.key}", *values)
-            self.store.table(self.spec).append(rows, f"{self.label}.from-{first_id}")
+            self.store.table(self.spec).append(rows, f"{self.label}{NEW_IDS_FROM}{first_id}")
         return counts
 
     def _keep_rejected(self, offered: DataFrame, on_error: OnError) -> None:
@@ -144,17 +153,20 @@ def ledger_table(store: Store, spec: TableSpec) -> Table:
 
 
 def load_store(
-    store: Store, incoming: str, now: datetime = EXPORT_TIME
+    store: Store, incoming: str, now: datetime | None = EXPORT_TIME, delivery: str | None = None
 ) -> dict[TableSpec, LoadCounts]:
     """Load the five deliveries in ``incoming``, parents first, so that children find new parents.
 
-    ``now`` is the load time, for deliveries that leave out a time column.
+    ``now`` is the load time, for deliveries that leave out a time column; None is the clock when
+    the load first began. A delivery is known by its content and loaded once. To load equal rows
+    as another delivery, give that a name of its own in ``delivery``.
     """
     spark = store.spark
 
     def load(spec: TableSpec) -> LoadCounts:
-        label = delivery_label(spark, incoming, spec)
-        return Load(store, spec, label).run(read_insert(spark, incoming, spec, now))
+        label = delivery_label(spark, incoming, spec) + (f"-{delivery}" if delivery else "")
+        offered = read_insert(spark, incoming, spec, now or store.first_time(spec, label))
+        return Load(store, spec, label).run(offered)
 
     counts = {}
     for level in LEVELS:

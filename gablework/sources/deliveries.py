@@ -11,9 +11,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gablework.operators.defaults import with_defaults
+from gablework.operators.defaults import default_value
+from gablework.operators.frames import row_hash
 from gablework.schema import TableSpec
-from gablework.sources import files
 
 
 def _path(folder: str, spec: TableSpec) -> str:
@@ -26,14 +26,23 @@ def read_delivery(spark: SparkSession, folder: str, spec: TableSpec) -> DataFram
 
 
 def read_insert(spark: SparkSession, folder: str, spec: TableSpec, now: datetime) -> DataFrame:
-    """A delivery as a load sees it: columns that its files leave out hold their defaults."""
-    supplied = spark.read.parquet(_path(folder, spec)).columns
-    if missing := [name for name in ("seq", "batch_id") if name not in supplied]:
+    """A delivery as a load sees it: a column holds its default in the files that leave it out."""
+    path = _path(folder, spec)
+    supplied = spark.read.parquet(path, mergeSchema=True).columns
+    needed = ["seq", "batch_id", *(c.name for c in spec.value_columns if not c.may_be_omitted)]
+    if missing := [name for name in needed if name not in supplied]:
         raise ValueError(f"Delivery {spec.delivery} in {folder} lacks the columns {missing}.")
-    omitted = [column.name for column in spec.value_columns if column.name not in supplied]
-    return with_defaults(read_delivery(spark, folder, spec).drop(*omitted), spec, now)
+    schema = spec.delivery_schema
+    for column in spec.value_columns:
+        if column.required and column.may_be_omitted:
+            # The Parquet reader fills in this value file by file, and never in place of a null.
+            schema[column.name].metadata = {"EXISTS_DEFAULT": default_value(column, now)}
+    return spark.read.schema(schema).parquet(path)
 
 
 def delivery_label(spark: SparkSession, folder: str, spec: TableSpec) -> str:
-    """A name that stays the same until the delivery's files change, so a restart is recognised."""
-    return f"delivery-{files.fingerprint(spark, _path(folder, spec))}"
+    """A name that follows from the rows alone, so a restart knows a moved or rewritten delivery."""
+    rows = read_delivery(spark, folder, spec)
+    checksum = f"sum(CAST({row_hash(rows.columns)} AS DECIMAL(20)))"
+    count, total = rows.selectExpr("count(*)", checksum).collect()[0]
+    return f"delivery-{count}-{int(total or 0) % 2**64:016x}"

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import SparkSession
 
 
@@ -20,14 +18,10 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def finished_outputs(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the subfolders that a Spark write has marked as complete."""
-    system, pattern = locate(spark, f"{folder}/*/_SUCCESS")
-    markers = system.globStatus(pattern) or []
-    return sorted(marker.getPath().getParent().getName() for marker in markers)
+    return sorted(marker.split("/")[-2] for marker in matching(spark, f"{folder}/*/_SUCCESS"))
 
 
-def fingerprint(spark: SparkSession, path: str) -> str:
-    """A short name for the present state of a file or folder: its place, size and age."""
-    system, location = locate(spark, path)
-    status, content = system.getFileStatus(location), system.getContentSummary(location)
-    state = (status.getPath().toString(), status.getModificationTime(), content.getLength())
-    return hashlib.sha256(repr(state).encode()).hexdigest()[:16]
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that a glob pattern matches."""
+    system, location = locate(spark, pattern)
+    return [status.getPath().toString() for status in system.globStatus(location) or []]

@@ -4,15 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gablework.operators.frames import union_all
+from gablework.functions.clock import utc_now
+from gablework.operators.frames import records_frame, union_all
 from gablework.operators.id_set import IdSet
 from gablework.schema import TABLES, ForeignKey, TableSpec
 from gablework.session import for_each
 from gablework.sources.table import Table, output_folder
 
+# Marks the label of a commit whose ids go on from the table's largest; the first of them follows.
+NEW_IDS_FROM = ".from-"
+
 
 @dataclass(frozen=True)
 class Store:
@@ -36,8 +41,13 @@ class Store:
         return table.read()
 
     def next_id(self, spec: TableSpec) -> int:
-        """The id that the next loaded row gets: one above the largest, or 1 in an empty table."""
-        return self.read(spec).selectExpr(f"coalesce(max({spec.key}), 0) + 1").collect()[0][0]
+        """The id that the next loaded row gets: one above the largest, or 1 in an empty table.
+
+        If the latest commit is a load's, it holds the largest id and nothing else is read.
+        """
+        label = self.table(spec).last_label()
+        rows = self.table(spec).read_commit(label) if NEW_IDS_FROM in label else self.read(spec)
+        return rows.selectExpr(f"coalesce(max({spec.key}), 0) + 1").collect()[0][0]
 
     def parent_ids(self, keys: Iterable[ForeignKey]) -> dict[TableSpec, IdSet]:
         """The ids of each table that one of the foreign ``keys`` refers to."""
@@ -45,6 +55,16 @@ class Store:
         ids = for_each(self.spark, lambda spec: IdSet.of(self.read(spec), spec.key), parents)
         return dict(zip(parents, ids))
 
+    def first_time(self, spec: TableSpec, label: str) -> datetime:
+        """The clock when it was first asked for under this label, since the table was last cleared.
+
+        A job that fills in the time of day thus goes on with the same time after a restart.
+        """
+        now = records_frame(self.spark, [[utc_now()]], time="timestamp_ntz")
+        times = self.table(spec).side_table("times", now.schema)
+        times.append(now, label)
+        return times.read_commit(label).collect()[0].time
+
     def id_ranges(self) -> DataFrame:
         """One row per table: ``table_name``, ``row_count``, ``min_id`` and ``max_id``."""
         return union_all(
@@ -71,10 +91,13 @@ class Store:
                 raise RuntimeError(f"Could not empty table {spec.name} in {self.root}.") from error
 
     def import_tables(self, source: Store, specs: Iterable[TableSpec] = TABLES) -> None:
-        """Copy tables from ``source``, unchanged and unchecked. One with rows stays as it is."""
+        """Copy tables from ``source``, unchanged and unchecked.
+
+        A table that was ever filled stays as it is, also if it has been cleared since.
+        """
 
         def copy(spec: TableSpec) -> None:
-            if not self.table(spec).is_empty():
+            if self.table(spec).was_ever_filled():
                 return
             found = source.columns_on_file(spec)
             if missing := [name for name in spec.names if name not in found]:
@@ -104,7 +127,7 @@ def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame
 def working_copy(
     spark: SparkSession, data_dir: str, output: str | None, specs: Iterable[TableSpec] = TABLES
 ) -> Store:
-    """The store at ``output``, with tables that it lacks or has empty copied from ``data_dir``."""
+    """The store at ``output``, with the tables that it never had copied from ``data_dir``."""
     store = Store.for_output(spark, output)
     store.import_tables(Store(spark, data_dir), specs)
     return store

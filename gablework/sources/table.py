@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +20,7 @@ from gablework.sources import files
 from gablework.sources.scratch import new_folder
 
 APPEND, REPLACE, RESET = "append", "replace", "reset"
+_FILED_UNDER = "filed_under"
 
 
 @dataclass(frozen=True)
@@ -39,11 +40,15 @@ def _since_last(commits: list[Commit], *kinds: str) -> list[Commit]:
 
 @dataclass(frozen=True)
 class Table:
-    """The table at ``path``. A plain export at ``path``.parquet serves as its first content."""
+    """The table at ``path``. A plain export at ``path``.parquet serves as its first content.
+
+    With ``filed_by``, an integer expression, each commit has a folder for every value of it.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType | None = None
+    filed_by: str | None = None
 
     def exists(self) -> bool:
         return bool(self._history())
@@ -53,6 +58,14 @@ class Table:
         history = self._history()
         return not history or history[-1].kind == RESET or self.read().isEmpty()
 
+    def was_ever_filled(self) -> bool:
+        """Whether rows were ever written to it, even if it has been reset since."""
+        return any(commit.kind != RESET for commit in self._history())
+
+    def last_label(self) -> str:
+        """The label of the latest commit, or an empty one."""
+        return next((commit.label for commit in reversed(self._history())), "")
+
     def version(self) -> int:
         """The number of the latest commit, or 0 if there is none."""
         return max((commit.number for commit in self._history()), default=0)
@@ -65,6 +78,16 @@ class Table:
         """The rows written since the last reset under a label that ``wanted`` accepts."""
         return self._scan([c for c in _since_last(self._history(), RESET) if wanted(c.label)])
 
+    def read_filed(self, values: Collection[int], except_label: str | None = None) -> DataFrame:
+        """The rows whose ``filed_by`` has one of the ``values``. No other file is opened."""
+        commits = _since_last(self._history(), REPLACE, RESET)
+        names = {commit.path.split("/")[-1] for commit in commits if commit.label != except_label}
+        wanted = {f"{_FILED_UNDER}={value}" for value in values}
+        folders = files.matching(self.spark, f"{self.path}/*/{_FILED_UNDER}=*")
+        return self._read(
+            [path for path in folders if (at := path.split("/"))[-2] in names and at[-1] in wanted]
+        )
+
     def read_commit(self, label: str) -> DataFrame:
         """The rows written under this label, if any."""
         return self.read_labelled(lambda other: other == label)
@@ -109,9 +132,12 @@ class Table:
         return history
 
     def _scan(self, commits: list[Commit]) -> DataFrame:
-        if commits:
+        return self._read([commit.path for commit in commits])
+
+    def _read(self, paths: list[str]) -> DataFrame:
+        if paths:
             reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
-            return reader.parquet(*[commit.path for commit in commits])
+            return reader.parquet(*paths, recursiveFileLookup=bool(self.filed_by) or None)
         if self.schema is None:
             raise FileNotFoundError(f"No table has been written to {self.path}.")
         return empty_frame(self.spark, self.schema)
@@ -128,7 +154,11 @@ class Table:
             return
         number = history[-1].number + 1 if history else 1
         name = "-".join(filter(None, [f"{number:08d}", kind, uuid.uuid4().hex[:8], label]))
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer = rows.write
+        if self.filed_by:
+            filed = rows.selectExpr("*", f"{self.filed_by} AS {_FILED_UNDER}")
+            writer = filed.hint("rebalance", _FILED_UNDER).write.partitionBy(_FILED_UNDER)
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self.path}/{name}")
 
 

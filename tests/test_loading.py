@@ -7,6 +7,7 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 
+from gablework.plans.loading.appends import apply_defaults
 from gablework.plans.loading.ledger import LoadRefused, OnError
 from gablework.plans.loading.load import Load, load_store
 from gablework.plans.loading.upsert import merge_listings
@@ -22,9 +23,11 @@ from tests.support import (
     listing,
     load_one_by_one,
     offer,
+    read_rows,
     stored,
     tuples,
     user,
+    write_rows,
     write_tables,
 )
 
@@ -139,3 +142,38 @@ def test_columns_missing_from_a_delivery_get_their_defaults(spark, tmp_path):
     insert = read_insert(spark, folder, LISTINGS, NOW)
     assert tuples(insert, "status", "listing_at") == [("active", NOW)]
     assert insert.schema.simpleString() == LISTINGS.delivery_schema.simpleString()
+
+
+def test_only_the_files_that_omit_a_column_get_its_default(spark, tmp_path):
+    folder = tmp_path / "incoming_listings.parquet"
+    write_rows(folder / "a.parquet", LISTINGS.delivery, [offer(listing(1))])
+    short = pq.read_table(folder / "a.parquet").drop_columns(["status", "listing_at", "zipcode"])
+    pq.write_table(short, folder / "a.parquet")
+    full = [offer(listing(2, status="sold", zipcode="007")), offer(listing(3, status=None))]
+    write_rows(folder / "b.parquet", LISTINGS.delivery, full * 2)
+    found = apply_defaults(spark, str(tmp_path))
+    assert sorted(tuples(found, "seq", "status", "listing_at", "zipcode")) == [
+        (1, "active", NOW, None),
+        (2, "sold", full[0]["listing_at"], "007"),
+        (3, None, full[1]["listing_at"], None),
+    ]
+    assert tuples(found.where("status = 'active'"), "seq") == [(1,)]
+    without_status = apply_defaults(spark, str(tmp_path), omitted=["status"])
+    assert tuples(without_status, "status") == [("active",)] * 3
+    with pytest.raises(ValueError, match="must supply"):
+        apply_defaults(spark, str(tmp_path), omitted=["city"])
+
+
+def test_a_delivery_that_was_moved_and_rewritten_resumes_its_load(spark, mailbox, tmp_path):
+    store, offered = mailbox
+    label = delivery_label(spark, store.root, INQUIRIES)
+    Load(store, INQUIRIES, label).run(offered, OnError.SKIP_ROW, commits=3, stop_after=1)
+    rows = read_rows(tmp_path, INQUIRIES.delivery)
+    other = write_tables(tmp_path / "other", incoming_inquiries=rows[1:])
+    with pytest.raises(RuntimeError, match="must be finished first"):
+        Load(store, INQUIRIES, delivery_label(spark, other, INQUIRIES)).run(offered)
+    moved = write_tables(tmp_path / "moved", incoming_inquiries=rows[::-1])
+    again = Load(store, INQUIRIES, delivery_label(spark, moved, INQUIRIES))
+    again.run(read_insert(spark, moved, INQUIRIES, NOW), OnError.SKIP_ROW)
+    assert sorted(tuples(store.read(INQUIRIES), "inquiry_id")) == [(n,) for n in range(7, 67)]
+    assert store.next_id(INQUIRIES) == 67

@@ -8,12 +8,13 @@ from types import SimpleNamespace
 import pyarrow.parquet as pq
 import pytest
 
+from gablework.plans.loading.appends import load_favorites_skip_duplicates
 from gablework.plans.maintenance.lifecycle import create_and_import_tables
 from gablework.schema import FAVORITES, INQUIRIES, TABLES, USERS
 from gablework.sources.scratch import materialize, scratch_scope, shared_folder
 from gablework.sources.store import Store
 from gablework.sources.table import Table
-from tests.support import favorite, inquiry, tuples, user, write_tables
+from tests.support import NOW, favorite, inquiry, offer, tuples, user, write_tables
 
 
 @pytest.fixture
@@ -75,6 +76,22 @@ def test_creating_again_leaves_a_store_as_it_is(spark, run, marketplace, tables)
     assert tuples(spark.sql("SELECT count(*) FROM favorites")) == [(len(tables["favorites"]),)]
 
 
+def test_a_cleared_store_stays_empty_and_numbers_from_one(spark, tmp_path):
+    rows = {"favorites": [favorite(7)], "incoming_favorites": [offer(favorite(1))]}
+    source, output = write_tables(tmp_path, **rows), str(tmp_path / "store")
+    create_and_import_tables(spark, source, output)
+    Store(spark, output).truncate_tables()
+    assert set(tuples(create_and_import_tables(spark, source, output), "row_count")) == {(0,)}
+    assert tuples(load_favorites_skip_duplicates(spark, source, output), "favorite_id") == [(1,)]
+
+
+def test_the_time_of_a_first_run_is_kept_with_the_store(spark, tmp_path, monkeypatch):
+    store = Store(spark, write_tables(tmp_path))
+    first = store.first_time(USERS, "seed")
+    monkeypatch.setattr("gablework.sources.store.utc_now", lambda: NOW)
+    assert store.first_time(USERS, "seed") == first != store.first_time(USERS, "other") == NOW
+
+
 def test_clearing_stops_at_a_failure_and_a_restart_finishes_it(spark, tmp_path, monkeypatch):
     rows = {"users": [user(7)], "favorites": [favorite(1)], "inquiries": [inquiry(1)]}
     store, reset = Store(spark, write_tables(tmp_path, **rows)), Table.reset
