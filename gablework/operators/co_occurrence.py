@@ -1,26 +1,28 @@
 """For each item, the items that share the most baskets with it: exact, and safe from giant baskets.
 
-A basket of n items implies n * n pairs. Small baskets are paired up, but giants never are. Each
-item instead carries the list of giants that hold it, its signature, from which their contribution
-to any pair can be read. Items with equal signatures are interchangeable as far as the giants go,
-so only the lowest few of each can win a place on the strength of giants alone.
+A basket of n items implies n * n pairs. Small baskets are paired up as rows, but the pairs of a
+giant are never written or shuffled. Items that lie in just the same giants are interchangeable as
+far as those go, so one of each such class asks for partners, and only the lowest few of a class can
+be chosen. Tasks count these meetings tile by tile in memory, and give out only the best of them.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from gablework.operators.frames import summarize, union_all
-from gablework.operators.ranking import top_k, top_k_per_group
-from gablework.operators.sizing import MEGABYTE, tasks_for
-from gablework.operators.skew import lookup
+from gablework.operators.ranking import top_k_per_group
+from gablework.operators.sizing import MEGABYTE, shuffle_partitions, tasks_for
+from gablework.operators.skew import join_many, lookup
 from gablework.sources.scratch import materialize
 
 MIN_SHARED = 2
-# A basket with more items than this is a giant. The number of giants bounds a signature's length;
-# should there be more, the smallest of them are paired up in tiles like any other basket.
+# A basket with more items than this is a giant.
 GIANT_ABOVE = 500
-MAX_GIANTS = 10_000
+# A tile of the giants' work has about this many memberships that ask, and this many to choose from.
+TILE_ASKING, TILE_OFFERED = 20_000, 1_000_000
 _TILE_ITEMS = 100
 
 
@@ -36,18 +38,21 @@ def top_partners(memberships: DataFrame, k: int, giant_above: int = GIANT_ABOVE)
 
     large = memberships.groupBy("basket").count().where(f"count > {giant_above}")
     if large.isEmpty():
-        counts = _shared_counts(memberships)
+        counts = _both_ways(_shared_counts(memberships))
     else:
-        giants = top_k(large, ["count DESC", "basket"], MAX_GIANTS)
-        giants = materialize(giants.selectExpr("basket", "row_no AS giant"))
-        counts = _shared_counts(lookup(memberships, giants, ["basket"], "left_anti"))
-        in_giants = lookup(memberships, giants, ["basket"])
-        signatures = summarize(in_giants, ["item"], "sort_array(collect_list(giant)) AS giants")
-        signatures = materialize(signatures)
-        both = [_plus_giants(materialize(counts), signatures), _by_giants_alone(signatures, k)]
-        counts = summarize(union_all(both), ["item", "other"], "max(shared) AS shared")
-
-    strong = _both_ways(counts.where(f"shared >= {MIN_SHARED}"))
+        giants = materialize(large.select("basket"))
+        in_giants = materialize(lookup(memberships, giants, ["basket"], "left_semi"))
+        signature = ", ".join(f"bit_xor(xxhash64({half}, basket))" for half in (1, 2))
+        measures = ["count(*) AS giants", f"struct({signature}) AS class"]
+        items = materialize(summarize(in_giants, ["item"], *measures))
+        small = materialize(_shared_counts(lookup(memberships, giants, ["basket"], "left_anti")))
+        found = [
+            _both_ways(_plus_giants(small, items, in_giants)),
+            _by_giants_alone(items.where(f"giants >= {MIN_SHARED}"), in_giants, k),
+        ]
+        counts = summarize(union_all(found), ["item", "other"], "max(shared) AS shared")
+
+    strong = counts.where(f"shared >= {MIN_SHARED}")
     return top_k_per_group(strong, ["item"], ["shared DESC", "other"], k)
 
 
@@ -63,35 +68,76 @@ def _shared_counts(memberships: DataFrame) -> DataFrame:
     return summarize(pairs, ["item", "other"], "count(*) AS shared")
 
 
-def _plus_giants(counts: DataFrame, signatures: DataFrame) -> DataFrame:
-    """Add to each pair's ``shared`` the giants that hold both of its items."""
-    others = signatures.selectExpr("item AS other", "giants AS other_giants")
-    pairs = lookup(counts, signatures.select("item", "giants"), ["item"], "left")
-    pairs = lookup(pairs, others, ["other"], "left", skewed_like=counts)
-    common = "coalesce(array_size(array_intersect(giants, other_giants)), 0)"
-    return pairs.selectExpr("item", "other", f"shared + {common} AS shared")
+def _plus_giants(counts: DataFrame, items: DataFrame, in_giants: DataFrame) -> DataFrame:
+    """Add to each pair's ``shared`` the giants that hold both items, trying the rarer item's."""
+    pairs = lookup(counts, items.select("item", "giants"), ["item"])
+    others = items.selectExpr("item AS other", "giants AS other_giants")
+    pairs = materialize(
+        lookup(pairs, others, ["other"], skewed_like=counts).selectExpr(
+            "IF(giants <= other_giants, item, other) AS item",
+            "IF(giants <= other_giants, other, item) AS other",
+        )
+    )
+    tried = join_many(pairs, in_giants, ["item"])
+    held = in_giants.selectExpr("basket", "item AS other")
+    common = lookup(tried, held, ["basket", "other"], "left_semi").selectExpr(
+        "least(item, other) AS item", "greatest(item, other) AS other", "1L AS shared"
+    )
+    return summarize(union_all([counts, common]), ["item", "other"], "sum(shared) AS shared")
 
 
-def _by_giants_alone(signatures: DataFrame, k: int) -> DataFrame:
+def _by_giants_alone(items: DataFrame, in_giants: DataFrame, k: int) -> DataFrame:
     """Every pair that could be among an item's best ``k`` without sharing a small basket."""
-    members = signatures.where(f"size(giants) >= {MIN_SHARED}")
-    lowest = top_k_per_group(members, ["giants"], ["item"], k + 1)
-    classes = summarize(lowest, ["giants"], "min(item) AS item", "collect_list(item) AS lowest")
-    classes = materialize(classes)
-
-    # Signatures that share two giants share one that is the largest of neither.
-    lesser = classes.selectExpr("item", "explode(slice(giants, 2, size(giants))) AS basket")
-    itself = classes.selectExpr("item", "item AS other")
-    related = _both_ways(_shared_counts(lesser)).drop("shared").unionByName(itself)
-    overlaps = _plus_giants(materialize(related.selectExpr("*", "0L AS shared")), classes)
-    partners = lookup(overlaps, classes.selectExpr("item AS other", "lowest"), ["other"])
-    partners = partners.selectExpr("item", "explode(lowest) AS partner", "shared")
-    best = top_k_per_group(partners, ["item"], ["shared DESC", "partner"], k + 1)
-    best = best.join(classes, "item").select("giants", "partner", "shared")
-    pairs = lookup(members, best, ["giants"]).where("item <> partner")
-    return pairs.selectExpr(
-        "least(item, partner) AS item", "greatest(item, partner) AS other", "shared"
+    lowest = materialize(top_k_per_group(items, ["class"], ["item"], k + 1))
+    offered = materialize(lookup(in_giants, lowest.select("item", "row_no"), ["item"]))
+    best = _best_in_tiles(offered.where("row_no = 1"), offered.drop("row_no"), k + 1)
+    best = top_k_per_group(best, ["item"], ["shared DESC", "other"], k + 1).drop("row_no")
+    per_class = materialize(best.join(lowest, "item").select("class", "other", "shared"))
+    pairs = lookup(items, per_class, ["class"])
+    return pairs.where("item <> other").select("item", "other", "shared")
+
+
+def _best_in_tiles(asking: DataFrame, offered: DataFrame, keep: int) -> DataFrame:
+    """For each asking ``item``, from each tile, the ``keep`` offered ones in most of its baskets.
+
+    Asking items are dealt to bands, and a band meets only the members of the baskets that it
+    touches, cut into as many tiles as their number calls for.
+    """
+
+    def choose(questions: pa.Table, members: pa.Table) -> pa.Table:
+        ids, slots = np.unique(members["item"], return_inverse=True)
+        in_basket = lists_by(members["basket"].to_numpy(), slots)
+        found = [np.empty((3, 0), np.int64)]
+        baskets_of = lists_by(questions["item"].to_numpy(), questions["basket"].to_numpy())
+        for item, baskets in baskets_of.items():
+            met = np.concatenate([in_basket.get(basket, slots[:0]) for basket in baskets])
+            others, shared = np.unique(met.astype(np.int32), return_counts=True)
+            best = np.argpartition(others - shared * len(ids), min(keep, len(others) - 1))[:keep]
+            found.append(np.stack([np.full(len(best), item), ids[others[best]], shared[best]]))
+        return pa.table(list(np.hstack(found)), ["item", "other", "shared"])
+
+    def lists_by(keys: np.ndarray, values: np.ndarray) -> dict:
+        order = np.argsort(keys)
+        names, starts = np.unique(keys[order], return_index=True)
+        return dict(zip(names.tolist(), np.split(values[order], starts[1:])))
+
+    bands = asking.count() // TILE_ASKING + 1
+    asking = asking.selectExpr("item", "basket", f"pmod(xxhash64(item), {bands}) AS band")
+    touched = asking.select("band", "basket").distinct()
+    sized = lookup(touched, materialize(offered.groupBy("basket").count()), ["basket"])
+    tiles = materialize(summarize(sized, ["band"], f"sum(count) DIV {TILE_OFFERED} + 1 AS tiles"))
+    questions = lookup(asking, tiles, ["band"]).selectExpr(
+        "band", "explode(sequence(0L, tiles - 1)) AS tile", "item", "basket"
+    )
+    members = join_many(offered, materialize(lookup(touched, tiles, ["band"])), ["basket"])
+    members = members.selectExpr("band", "pmod(xxhash64(item, 1), tiles) AS tile", "item", "basket")
+    tasks = min(shuffle_partitions(asking), tiles.selectExpr("sum(tiles)").collect()[0][0] or 1)
+    left, right = (
+        rows.toDF(*rows.columns).repartition(tasks, "band", "tile").groupBy("band", "tile")
+        for rows in (questions, members)
     )
+    best = left.cogroup(right).applyInArrow(choose, "item bigint, other bigint, shared bigint")
+    return best.where(f"shared >= {MIN_SHARED}")
 
 
 def _both_ways(counts: DataFrame) -> DataFrame:

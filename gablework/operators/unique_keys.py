@@ -5,15 +5,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from gablework.operators.components import connected_components
 from gablework.operators.frames import aliased, summarize, union_all
-from gablework.operators.sizing import fits_broadcast
+from gablework.operators.numbering import number_within
+from gablework.operators.sizing import fits_broadcast, measured
 from gablework.operators.skew import key_hash, lookup
 from gablework.sources.scratch import materialize
 
 Keys = Sequence[Sequence[str]]
 
-# The most rows that a single task ever settles one by one.
+# The most rows of one cluster that are settled one by one in a pass.
 SETTLE_ROWS = 100_000
 
 
@@ -64,8 +67,10 @@ def _greedy_matching(
     """The kept rows in parts, after Blelloch, Fineman and Shun (SPAA 2012).
 
     A row that comes first on all of its keys is kept, and its rivals are dropped. That parallel
-    step clears even the largest groups at once, but only two rows of a chain. So each pass also
-    settles the earliest pending rows one by one, which is exact because no later row affects them.
+    step clears even the largest groups at once, but only two rows of a chain. What is left falls
+    into clusters that share no key, and these are settled row by row and side by side. A cluster
+    too large for one task gives only its earliest rows to each pass, which is exact because no
+    later row affects them.
     """
     winners = []
     while (remaining := pending.count()) > settle_rows:
@@ -75,11 +80,15 @@ def _greedy_matching(
             leaders = leaders.join(first, order, "left_semi")
         winners.append(materialize(leaders))
         pending = materialize(_without_rivals(pending, winners[-1], keys))
-        winners.append(materialize(_settle_earliest(pending, keys, order, settle_rows)))
+        if len(winners) == 1:
+            pending = materialize(_in_clusters(pending, keys, order))
+        starts = measured(summarize(pending, ["_cluster"], "min(_place) AS _start"))
+        earliest = lookup(pending, starts, ["_cluster"]).where(f"_place - _start < {settle_rows}")
+        winners.append(materialize(_settle(earliest, keys, order)))
         pending = materialize(_without_rivals(pending, winners[-1], keys))
     if remaining:
-        winners.append(_settle_earliest(pending, keys, order, remaining))
-    return winners
+        winners.append(_settle(pending.withColumn("_cluster", F.lit(0)), keys, order))
+    return [rows.select(order) for rows in winners]
 
 
 def _without_rivals(pending: DataFrame, kept: DataFrame, keys: Keys) -> DataFrame:
@@ -89,18 +98,35 @@ def _without_rivals(pending: DataFrame, kept: DataFrame, keys: Keys) -> DataFram
     return rest
 
 
-def _settle_earliest(pending: DataFrame, keys: Keys, order: str, count: int) -> DataFrame:
+def _in_clusters(rows: DataFrame, keys: Keys, order: str) -> DataFrame:
+    """Add the ``_cluster`` of rows that shared keys tie together, and a row's ``_place`` in it."""
+
+    def ties(key: Sequence[str]) -> DataFrame:
+        groups = summarize(rows, key, f"min({order}) AS _first", "count(*) AS _size")
+        tied = lookup(rows, measured(groups.where("_size > 1")), key)
+        return tied.where(f"_first < {order}").select("_first", order)
+
+    clusters = connected_components(union_all(map(ties, keys)))
+    labelled = rows.join(clusters.selectExpr(f"node AS {order}", "component"), order, "left")
+    labelled = labelled.selectExpr(*rows.columns, f"coalesce(component, {order}) AS _cluster")
+    return number_within(materialize(labelled), ["_cluster"], [order], "_place")
+
+
+def _settle(rows: DataFrame, keys: Keys, order: str) -> DataFrame:
+    """The rows that are kept when each cluster is taken one by one."""
+
     def settle(batches):
-        taken = [set() for _ in keys]
+        current, taken = None, set()
         for batch in batches:
             key_values = [zip(*(batch[name].to_pylist() for name in key)) for key in keys]
             kept = []
-            for values in zip(*key_values):
-                is_free = not any(value in seen for value, seen in zip(values, taken))
-                if is_free:
-                    for value, seen in zip(values, taken):
-                        seen.add(value)
-                kept.append(is_free)
+            for cluster, *values in zip(batch["_cluster"].to_pylist(), *key_values):
+                if cluster != current:
+                    current, taken = cluster, set()
+                kept.append(taken.isdisjoint(enumerate(values)))
+                if kept[-1]:
+                    taken.update(enumerate(values))
             yield batch.filter(kept)
 
-    return pending.orderBy(order).limit(count).mapInArrow(settle, pending.schema)
+    in_order = rows.repartition("_cluster").sortWithinPartitions("_cluster", order)
+    return in_order.mapInArrow(settle, rows.schema)

@@ -13,6 +13,8 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from gablework.functions.draws import Draws
+from gablework.operators import co_occurrence, unique_keys
+from gablework.operators.bloom import possible_matches
 from gablework.operators.co_occurrence import top_partners
 from gablework.operators.components import connected_components
 from gablework.operators.id_set import IdSet
@@ -24,6 +26,7 @@ from gablework.operators.propagation import bipartite_page_rank
 from gablework.operators.sessions import sessions
 from gablework.operators.skew import HotKeys, join_many, lookup, repeat_rows
 from gablework.operators.unique_keys import keep_first
+from gablework.sources.scratch import materialize
 from tests.support import NOW, tuples
 
 
@@ -37,13 +40,6 @@ def rng():
     return random.Random(7)
 
 
-@pytest.fixture
-def many_slices(spark):
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-
-
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_equals_a_plain_join(spark, as_if_large, rng, how):
     rows = [(n, rng.choice([1, 2, None, rng.randrange(60)])) for n in range(400)]
@@ -135,6 +131,19 @@ def test_keep_first_handles_chains_and_hot_keys_too_large_for_one_task(spark, as
     assert kept_by_spark(spark, pairs, settle_rows=30) == inserted_one_by_one(pairs)
 
 
+def test_many_short_chains_are_settled_side_by_side_in_one_pass(spark, monkeypatch):
+    pairs = [(99 * own + (n + 1) // 2, 99 * own + n // 2) for n in range(30) for own in range(300)]
+    passes, settle = [], unique_keys._settle
+    monkeypatch.setattr(unique_keys, "_settle", lambda *rows: passes.append(rows) or settle(*rows))
+    assert kept_by_spark(spark, pairs, settle_rows=30) == inserted_one_by_one(pairs)
+    assert len(passes) == 1
+
+
+def test_a_bloom_filter_passes_all_wanted_keys_and_few_others(spark):
+    found = tuples(possible_matches(spark.range(90_000), spark.range(0, 90_000, 3), ["id"]))
+    assert {(n,) for n in range(0, 90_000, 3)} <= set(found) and len(found) < 30_100
+
+
 def test_components_of_long_chains_and_stars(spark, as_if_large, rng):
     shuffled = rng.sample(range(1000, 1060), 60)
     groups = [list(range(60)), shuffled, [-5, 2**62], list(range(200, 260))]
@@ -178,7 +187,9 @@ def test_nearest_equals_comparing_every_pair(spark, as_if_large, rng):
     assert sorted(tuples(found, "target", "row_no", "distance", "candidate")) == expected
 
 
-def test_partners_are_exact_although_giant_baskets_are_never_paired(spark, rng):
+def test_partners_are_exact_although_giant_baskets_are_never_paired(spark, rng, monkeypatch):
+    monkeypatch.setattr(co_occurrence, "TILE_ASKING", 20)
+    monkeypatch.setattr(co_occurrence, "TILE_OFFERED", 90)
     sizes = [110, 90, 70, 30, 20, 12] + [rng.randint(1, 8) for _ in range(90)]
     baskets = [rng.sample(range(120), size) for size in sizes]
     shared = Counter(pair for items in baskets for pair in permutations(items, 2))
@@ -196,6 +207,19 @@ def test_partners_are_exact_although_giant_baskets_are_never_paired(spark, rng):
     assert sorted(tuples(found, "item", "row_no", "other", "shared")) == expected
 
 
+def test_what_is_written_for_heavy_savers_follows_their_saves(spark, rng, monkeypatch):
+    rows = [(basket, item) for basket in range(20) for item in rng.sample(range(2400), 600)]
+    written = []
+
+    def recording(table):
+        written.append(materialize(table))
+        return written[-1]
+
+    monkeypatch.setattr(co_occurrence, "materialize", recording)
+    assert top_partners(frame(spark, rows, "basket", "item"), k=10).count() > 20_000
+    assert max(table.count() for table in written) <= 11 * 2400
+
+
 def test_page_rank_equals_updating_all_nodes(spark, as_if_large, rng):
     edges = {(rng.randrange(40), rng.choice([0, rng.randrange(30)])) for _ in range(150)}
     neighbours = defaultdict(list)
