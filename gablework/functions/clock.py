@@ -23,11 +23,6 @@ def instant(moment: datetime) -> str:
     return f"TIMESTAMP_NTZ '{moment.isoformat(sep=' ', timespec='seconds')}'"
 
 
-def between(time: str, first: datetime, last: datetime) -> str:
-    """Whether ``time`` lies from ``first`` to ``last``, in a form by which scans can skip files."""
-    return f"{time} BETWEEN {instant(first)} AND {instant(last)}"
-
-
 def seconds_between(start: str, end: str) -> str:
     """Whole seconds from ``start`` to ``end``; ``timestampdiff`` would pass through local time."""
     return f"CAST(({end}) - ({start}) AS BIGINT)"

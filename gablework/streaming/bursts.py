@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from gablework.functions.clock import add_seconds, between
-from gablework.operators.frames import summarize
+from gablework.functions.clock import DAY_SECONDS, add_seconds, time_slot
+from gablework.operators.frames import summarize, union_all
 from gablework.operators.sessions import sessions
 from gablework.operators.skew import lookup
 from gablework.schema import INQUIRIES
+from gablework.session import together
 from gablework.sources.scratch import materialize
 from gablework.sources.store import read_table
 from gablework.sources.table import Table, output_folder
@@ -29,23 +30,29 @@ _BURST_COLUMNS = (
 def track_bursts(inquiries: DataFrame, output: str) -> tuple[DataStreamWriter, KeyedTable]:
     """Keep a table of bursts: three or more inquiries by one user, at most 30 minutes apart.
 
-    Arrivals are logged in ``output``/events. Each batch recomputes only the stretch of time that
-    it can have changed for each of its users, so a late row extends a burst or unites two.
+    Arrivals are logged in ``output``/events, week by week. Each batch recomputes only the stretches
+    of time that it can have changed for its own users, and reads only their weeks, so a late row
+    extends a burst or unites two without costing more than any other.
     """
     spark = inquiries.sparkSession
     arrivals = inquiries.select("inquiry_id", "user_id", "property_id", "inquiry_at")
-    events = Table(spark, f"{output}/events", arrivals.schema)
+    events = Table(spark, f"{output}/events", arrivals.schema, filed_by=_week("inquiry_at"))
     schema = StructType.fromDDL(_BURST_COLUMNS)
     bursts = KeyedTable(spark, f"{output}/result", schema, ["user_id", "first_at"])
 
     def update(batch: DataFrame, label: str) -> None:
-        events.append(batch, label)
-        stale, stretches = _affected(batch, bursts.read())
-        start, end = stretches.selectExpr("min(start)", "max(end)").collect()[0]
-        if start is None:
+        _, (stale, stretches) = together(
+            spark, lambda: events.append(batch, label), lambda: _affected(batch, bursts)
+        )
+        weeks = [row.week for row in stretches.select("week").distinct().collect()]
+        if not weeks:
             return
-        nearby = events.read().where(between("inquiry_at", start, end))
-        within = lookup(nearby, stretches, ["user_id"]).where("inquiry_at BETWEEN start AND end")
+        nearby = events.read_filed(weeks).selectExpr("*", f"{_week('inquiry_at')} AS week")
+        each_span = "collect_list(struct(start, end)) AS spans"
+        spans = summarize(stretches, ["user_id", "week"], each_span)
+        within = lookup(nearby, materialize(spans), ["user_id", "week"]).where(
+            "exists(spans, span -> inquiry_at BETWEEN span.start AND span.end)"
+        )
         found = sessions(
             materialize(within.select(*arrivals.columns)),
             "user_id",
@@ -70,20 +77,37 @@ def stream_inquiry_bursts(
     return bursts.read()
 
 
-def _affected(arrived: DataFrame, bursts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The known bursts that new rows may change, and per user the stretch of time to recompute.
+def _week(time: str) -> str:
+    return time_slot(time, 7 * DAY_SECONDS)
+
+
+def _in_each_week(spans: DataFrame, start: str, end: str) -> DataFrame:
+    return spans.selectExpr("*", f"explode(sequence({_week(start)}, {_week(end)})) AS week")
+
+
+def _affected(arrived: DataFrame, bursts: KeyedTable) -> tuple[DataFrame, DataFrame]:
+    """The known bursts that new rows may change, and the stretches to recompute, by user and week.
 
     A run too short to be a burst lies within ``reach`` of any row that joins it. A known burst can
-    be of any length, so the stretch grows to cover those that it touches.
+    be of any length, so a stretch grows to cover those that it touches.
     """
     reach = (BURST_MIN_INQUIRIES - 1) * BURST_GAP_SECONDS
     around = summarize(
         arrived,
-        ["user_id"],
+        ["user_id", f"{_week('inquiry_at')} AS stretch"],
         f"{add_seconds('min(inquiry_at)', -reach)} AS start",
         f"{add_seconds('max(inquiry_at)', reach)} AS end",
     )
-    touched = bursts.join(around, "user_id").where("first_at <= end AND last_at >= start")
-    spans = around.unionByName(touched.selectExpr("user_id", "first_at AS start", "last_at AS end"))
-    stretches = summarize(spans, ["user_id"], "min(start) AS start", "max(end) AS end")
-    return touched.select(*bursts.columns), materialize(stretches)
+    around = materialize(_in_each_week(around, "start", "end"))
+    known = bursts.read(among=around.select("user_id"))
+    touched = _in_each_week(known, "first_at", "last_at").join(around, ["user_id", "week"])
+    touched = materialize(touched.where("first_at <= end AND last_at >= start"))
+    covered = touched.selectExpr("user_id", "stretch", "first_at AS start", "last_at AS end")
+    stretches = summarize(
+        union_all([around, covered]),
+        ["user_id", "stretch"],
+        "min(start) AS start",
+        "max(end) AS end",
+    )
+    stretches = materialize(_in_each_week(stretches, "start", "end"))
+    return touched.select(*known.columns).distinct(), stretches

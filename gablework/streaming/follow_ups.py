@@ -1,23 +1,22 @@
 """Matching inquiries with the favorites that led to them, as both arrive.
 
 Without a watermark, a stream-to-stream join would keep every row of both streams in a key-value
-store. Here the arrivals are logged as Parquet instead, and each batch is joined only to the stretch
-of the other log that is near enough in time.
+store. Here the arrivals are logged as Parquet instead, period by period, and each batch reads only
+the periods next to its own rows.
 """
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from gablework.functions.clock import DAY_SECONDS, between, seconds_between, time_slot
+from gablework.functions.clock import DAY_SECONDS, seconds_between, time_slot
 from gablework.operators.frames import union_all
 from gablework.operators.skew import join_many
 from gablework.plans.analytics.demand import CONVERSION_DAYS, PAIR
 from gablework.schema import FAVORITES, INQUIRIES
 from gablework.session import for_each
+from gablework.sources.scratch import materialize
 from gablework.sources.store import read_table
 from gablework.sources.table import Table, output_folder
 from gablework.streaming.runtime import batch_writer, catch_up, replay
@@ -36,16 +35,15 @@ def track_follow_ups(
             inquiries.selectExpr("inquiry_id", *PAIR, "inquiry_at AS at"),
         ]
     )
-    log = Table(arrivals.sparkSession, f"{output}/arrivals", arrivals.schema)
+    period = time_slot("at", days * DAY_SECONDS)
+    log = Table(arrivals.sparkSession, f"{output}/arrivals", arrivals.schema, filed_by=period)
     result = Table(arrivals.sparkSession, f"{output}/result")
-    reach = timedelta(days=days)
 
     def update(batch: DataFrame, label: str) -> None:
-        log.append(batch, label)
-        new = log.read_commit(label)
-        first, last = new.selectExpr("min(at)", "max(at)").collect()[0]
-        in_reach = "false" if first is None else between("at", first - reach, last + reach)
-        old = log.read_labelled(lambda other: other != label).where(in_reach)
+        new = materialize(batch)
+        log.append(new, label)
+        in_reach = new.selectExpr(f"explode(sequence({period} - 1, {period} + 1))").distinct()
+        old = log.read_filed([row[0] for row in in_reach.collect()], except_label=label)
         matches = [_matches(new, old.unionByName(new), days), _matches(old, new, days)]
         result.append(union_all(matches), label)
 

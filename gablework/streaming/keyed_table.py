@@ -9,6 +9,7 @@ from pyspark.sql.types import BooleanType, LongType, StructType
 
 from gablework.operators.frames import union_all
 from gablework.operators.ranking import first_per_group
+from gablework.operators.skew import lookup
 from gablework.sources.table import Table
 
 COMPACT_EVERY = 50
@@ -35,8 +36,15 @@ class KeyedTable:
         self._keys = list(keys)
         self._compact_every = compact_every
 
-    def read(self) -> DataFrame:
-        return self._current().drop("_version", "_gone")
+    def read(self, among: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those that match ``among`` on its columns, all of which are keys.
+
+        Other rows are then dropped in the scan, before any versions are compared.
+        """
+        versions = self._table.read()
+        if among is not None:
+            versions = lookup(versions, among, among.columns, "left_semi").select(versions.columns)
+        return self._current(versions).drop("_version", "_gone")
 
     def merge(self, changed: DataFrame, replaced: DataFrame | None = None) -> None:
         """In one commit, remove the ``replaced`` rows and insert or update the ``changed`` ones."""
@@ -49,8 +57,8 @@ class KeyedTable:
             )
         )
         if version % self._compact_every == 0:
-            self._table.replace(self._current())
+            self._table.replace(self._current(self._table.read()))
 
-    def _current(self) -> DataFrame:
-        newest = first_per_group(self._table.read(), self._keys, ["_version DESC", "_gone"])
+    def _current(self, versions: DataFrame) -> DataFrame:
+        newest = first_per_group(versions, self._keys, ["_version DESC", "_gone"])
         return newest.where("NOT _gone")

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StringType
 
 from gablework.operators.frames import union_all
+from gablework.operators.id_set import IdSet
 from gablework.operators.validation import validate
 from gablework.plans.loading.ledger import OnError
 from gablework.plans.loading.load import Load, ledger_table
@@ -59,12 +60,17 @@ def continuous_load(
 
 
 def screen_inquiries(offered: DataFrame, parents: Store, output: str) -> DataStreamWriter:
-    """Pass each offered inquiry once to ``output``/accepted or to ``output``/quarantine."""
+    """Pass each offered inquiry once to ``output``/accepted or to ``output``/quarantine.
+
+    The ids of the users and listings are taken once, when this is called.
+    """
     accepted, quarantine = _screened_tables(parents.spark, output)
+    found = parents.parent_ids(INQUIRIES.enforced_keys)
+    parent_ids = {spec: IdSet(materialize(ids.bitmaps)) for spec, ids in found.items()}
 
     def screen(batch: DataFrame, label: str) -> None:
         fresh = first_arrivals(batch, label, accepted, quarantine)
-        verdicts = validate(fresh, INQUIRIES, parents.parent_ids(INQUIRIES.enforced_keys))
+        verdicts = validate(fresh, INQUIRIES, parent_ids)
         verdicts = materialize(verdicts.selectExpr("seq", f"{_INQUIRY_OUTCOME} AS outcome"))
         assessed = fresh.join(verdicts, "seq")
         together(

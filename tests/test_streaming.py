@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from datetime import timedelta
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
 
-from gablework.schema import FAVORITES, INQUIRIES, USERS
+from gablework.schema import FAVORITES, INQUIRIES, LISTINGS, USERS
 from gablework.sources.store import Store
 from gablework.sources.table import Table
 from gablework.streaming.bursts import track_bursts
 from gablework.streaming.follow_ups import track_follow_ups
 from gablework.streaming.keyed_table import KeyedTable
-from gablework.streaming.live_reports import track_daily_inquiries, track_recent_inquiries
+from gablework.streaming.live_reports import (
+    track_city_sizes,
+    track_daily_inquiries,
+    track_recent_inquiries,
+)
 from gablework.streaming.loads import continuous_load, screen_inquiries
 from gablework.streaming.runtime import catch_up
 from tests.support import (
@@ -103,10 +107,11 @@ def test_a_continuous_load_survives_a_crash(spark, tmp_path, crash_and_restart):
     assert sorted(tuples(store.read(FAVORITES), "favorite_id", "property_id")) == [(7, 1), (8, 2)]
 
 
-def test_screened_inquiries_arrive_exactly_once(spark, tmp_path, crash_and_restart):
+def test_screened_inquiries_arrive_exactly_once(spark, tmp_path, crash_and_restart, monkeypatch):
     parents = Store(spark, write_tables(tmp_path / "db", users=[user(1)], listings=[listing(1)]))
     feed = Feed(spark, tmp_path / "feed", INQUIRIES.delivery, INQUIRIES.delivery_schema)
     writer = screen_inquiries(feed.stream, parents, str(tmp_path / "out"))
+    monkeypatch.delattr(Store, "parent_ids")
     first = [offer(inquiry(5)), offer(inquiry(6, user_id=9))]
     feed.send(*first)
     catch_up(writer)
@@ -164,6 +169,45 @@ def test_a_match_is_found_whichever_side_is_late(spark, inquiries, tmp_path, cra
     assert sorted(tuples(matches.read())) == [(1, 10, 1, 1, 60 * week), (2, 20, 2, 1, 60 * week)]
 
 
+@pytest.mark.parametrize("signal", ["bursts", "follow-ups"])
+def test_a_very_late_row_reads_only_its_own_weeks(spark, inquiries, tmp_path, monkeypatch, signal):
+    favorites = Feed(spark, tmp_path / "saves", FAVORITES.name, FAVORITES.schema)
+    output = str(tmp_path / "out")
+    if signal == "bursts":
+        writer, _ = track_bursts(inquiries.stream, output)
+    else:
+        writer, _ = track_follow_ups(favorites.stream, inquiries.stream, output)
+    inquiries.send(*[inquiry(n, inquiry_at=NOW - timedelta(weeks=n)) for n in range(0, 53, 13)])
+    catch_up(writer)
+    read_filed, opened = Table.read_filed, []
+
+    def recording(*arguments, **options):
+        opened.append(read_filed(*arguments, **options))
+        return opened[-1]
+
+    monkeypatch.setattr(Table, "read_filed", recording)
+    times = [NOW, NOW - timedelta(weeks=52), datetime(9999, 12, 31, 23, 59)]
+    inquiries.send(*[inquiry(99, inquiry_at=time) for time in times])
+    catch_up(writer)
+    assert {n for rows in opened for (n,) in tuples(rows.select("inquiry_id"))} - {99} == {0, 52}
+
+
+def test_sign_ups_are_not_doubled_by_a_restart(spark, tmp_path, crash_and_restart):
+    store = Store(spark, write_tables(tmp_path / "store", users=[user(7, "ann")]))
+    feed = Feed(spark, tmp_path / "feed", USERS.delivery, USERS.delivery_schema)
+    feed.send(offer(user(1, "Änn")), offer(user(2, "bo")), offer(user(3, "BO")))
+    crash_and_restart(continuous_load(feed.stream, store, USERS), "ledger")
+    assert sorted(tuples(store.read(USERS), "user_id", "username")) == [(7, "ann"), (8, "bo")]
+
+
+def test_city_sizes_are_not_doubled_by_a_restart(spark, tmp_path, crash_and_restart):
+    feed = Feed(spark, tmp_path / "feed", LISTINGS.name, LISTINGS.schema)
+    writer, cities = track_city_sizes(feed.stream, str(tmp_path / "out"))
+    feed.send(listing(1, city="Pärnu"), listing(2, city="PARNU "))
+    crash_and_restart(writer, "result")
+    assert tuples(cities.read(), "city_key", "listing_count") == [("PARNU", 2)]
+
+
 def test_compaction_keeps_only_the_current_rows(spark, tmp_path):
     def rows(low, high, value):
         return spark.range(low, high, 1, 1).selectExpr("id", f"'{value}' AS value")
