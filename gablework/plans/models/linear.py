@@ -61,13 +61,19 @@ class LinearScore:
 
     @classmethod
     def fit(
-        cls, estimator: Estimator, rows: DataFrame, features: Sequence[str], label: str
+        cls,
+        estimator: Estimator,
+        rows: DataFrame,
+        features: Sequence[str],
+        label: str,
+        weight: str = "1",
     ) -> LinearScore:
         examples = rows.select(
             array_to_vector(F.expr(f"array({', '.join(features)})")).alias("features"),
             F.expr(f"double({label}) AS label"),
+            F.expr(f"double({weight}) AS weight"),
         )
-        model = estimator.fit(examples)
+        model = estimator.setWeightCol("weight").fit(examples)
         return cls({"1": model.intercept, **dict(zip(features, map(float, model.coefficients)))})
 
     @classmethod

@@ -25,14 +25,18 @@ LOG_PRICE = "ln(bigint(price))"
 LISTING_DAY = "bigint(unix_date(CAST(listing_at AS DATE)))"
 # A city's level is shrunk as if it had this many more listings at the general level.
 _PRIOR_LISTINGS = 0.25
+# An error in log price beyond this counts in proportion instead of squared. The fit gets there by
+# weighting the listings anew this many times.
+_HUBER_ERROR, _REWEIGHTINGS = 0.5, 3
 
 
 @dataclass(frozen=True)
 class PriceModel:
     """A listing's log price: a linear function of the home, plus the level of its city.
 
-    The regression leaves out placeholder values, and a city's level is a median, so neither is
-    pulled by them. The levels are a table that is joined, so any number of cities will do.
+    Every listing is learned from. The regression minimises Huber's loss and a city's level is a
+    median, so placeholder prices pull neither far. The levels are a table that is joined, so any
+    number of cities will do.
     """
 
     home: LinearScore
@@ -43,11 +47,13 @@ class PriceModel:
         """Learn from priced listings that carry ``city_key``."""
         measures = [LOG_PRICE, "ln(sqft)", "bedrooms", "bathrooms", LISTING_DAY]
         price, *inputs = usual_ranges(listings, measures)
-        usual = listings.where(" AND ".join(each.holds for each in [price, *inputs]))
         features = [*(each.offset for each in inputs), *TYPE_FLAGS]
         regression = LinearRegression(solver="normal", regParam=1e-4)
-        home = LinearScore.fit(regression, usual, features, LOG_PRICE)
-        residuals = usual.selectExpr("city_key", f"{LOG_PRICE} - {home.expression} AS residual")
+        home = LinearScore({"1": price.median})
+        for _ in range(_REWEIGHTINGS):
+            weight = f"1 / greatest(1D, abs({LOG_PRICE} - {home.expression}) / {_HUBER_ERROR}D)"
+            home = LinearScore.fit(regression, listings, features, LOG_PRICE, weight)
+        residuals = listings.selectExpr("city_key", f"{LOG_PRICE} - {home.expression} AS residual")
         trust = f"count(*) / (count(*) + {_PRIOR_LISTINGS}D)"
         level = f"percentile_approx(residual, 0.5, 1000) * {trust} AS city_level"
         return cls(home, materialize(summarize(residuals, ["city_key"], level)))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gablework.functions.text import literals
 from gablework.operators.co_occurrence import top_partners
 from gablework.operators.frames import summarize, union_all
+from gablework.operators.numbering import number_within
 from gablework.operators.ranking import top_k, top_k_per_group
 from gablework.operators.sizing import measured
 from gablework.operators.skew import lookup, repeat_rows
@@ -23,7 +24,6 @@ from gablework.sources.table import output_folder, publish
 log = logging.getLogger(__name__)
 
 _MOST_SAVED_FIRST = ("savers DESC", "property_id")
-_MARKETS_PER_USER = 2
 # Shares are taken as if a listing or market had this many more saves, so thin evidence counts less.
 _LISTING_PRIOR, _MARKET_PRIOR = 5, 20
 
@@ -52,7 +52,7 @@ def recommend(saves: DataFrame, listings: DataFrame, k: int) -> tuple[DataFrame,
     """Each user's best ``k`` unsaved listings, and for comparison the ``k`` most saved ones.
 
     A listing's score adds three estimates of the chance that it is the user's next save: its share
-    of the saves in their favourite markets, its share among those who saved what they saved, and
+    of the saves in each of their markets, its share among those who saved what they saved, and
     its share of all saves.
     """
     spark = saves.sparkSession
@@ -65,7 +65,7 @@ def recommend(saves: DataFrame, listings: DataFrame, k: int) -> tuple[DataFrame,
     popular, *personal = together(
         spark,
         lambda: materialize(_most_saved_unseen(saves, users, listings, k)),
-        lambda: _from_favourite_markets(saves, listings, k),
+        lambda: _from_own_markets(saves, listings, k),
         lambda: _from_other_savers(saves, listings, k),
     )
     votes = summarize(
@@ -83,13 +83,14 @@ def _votes(share: str) -> str:
     return f"bigint(1E9 * {share}) AS votes"
 
 
-def _from_favourite_markets(saves: DataFrame, listings: DataFrame, k: int) -> DataFrame:
+def _from_own_markets(saves: DataFrame, listings: DataFrame, k: int) -> DataFrame:
+    """In every market that a user saved in, its leading listings: ``k`` more than they saved."""
     placed = lookup(saves, listings.select("property_id", *MARKET), ["property_id"])
-    tastes = summarize(placed, ["user_id", *MARKET], "count(*) AS saved")
-    tastes = top_k_per_group(tastes, ["user_id"], ["saved DESC", *MARKET], _MARKETS_PER_USER)
-    totals = summarize(listings, MARKET, "sum(savers) AS total")
-    leading = top_k_per_group(listings, MARKET, _MOST_SAVED_FIRST, 2 * k).join(totals, list(MARKET))
-    offers = lookup(tastes, measured(leading), MARKET)
+    tastes = materialize(summarize(placed, ["user_id", *MARKET], "count(*) AS saved"))
+    totals = measured(summarize(listings, MARKET, "sum(savers) AS total"))
+    ranked = lookup(number_within(listings, MARKET, _MOST_SAVED_FIRST, "place"), totals, MARKET)
+    wanted = repeat_rows(tastes, f"saved + {k}", "place")
+    offers = lookup(wanted, measured(ranked), [*MARKET, "place"])
     return offers.selectExpr(*PAIR, _votes(f"saved * savers / (total + {_MARKET_PRIOR})"))
 
 
@@ -122,7 +123,7 @@ def _most_saved_unseen(
     if not avid.isEmpty():
         ranking = top_k(listings.select("property_id", "savers"), _MOST_SAVED_FIRST, None)
         further = repeat_rows(avid, f"saved + {k}", "row_no").where(f"row_no > {2 * k}")
-        offers = offers.unionByName(further.join(ranking, "row_no").drop("row_no"))
+        offers = offers.unionByName(lookup(further, ranking, ["row_no"]).drop("row_no"))
 
     unseen = offers.join(saves, list(PAIR), "left_anti")
     best = top_k_per_group(unseen, ["user_id"], _MOST_SAVED_FIRST, k)

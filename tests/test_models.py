@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from datetime import timedelta
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from gablework.plans.analytics.market import MARKET, listings_with_city_key
+from gablework.plans.analytics.market import IS_PRICED, MARKET, listings_with_city_key
+from gablework.plans.models.linear import LinearScore
 from gablework.plans.models.price import PriceModel, estimate_listing_price
-from gablework.plans.models.recommend import recommend
-from gablework.plans.models.sold import SaleModel
+from gablework.plans.models.recommend import recommend, recommend_listings
+from gablework.plans.models.sold import SaleModel, predict_listing_sold
 from gablework.schema import FAVORITES
 from gablework.sources.store import read_table
-from tests.support import favorite, listing, published, tuples, write_tables
+from tests.support import NOW, favorite, listing, published, tuples, user, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -141,3 +143,47 @@ def test_a_user_who_saved_nearly_everything_gets_what_is_left(spark, tmp_path):
     listings = listings_with_city_key(spark, folder).select("property_id", *MARKET)
     found, _ = recommend(saves, listings, k=3)
     assert sorted(tuples(found)) == [(1, 1, 11), (1, 2, 12), (2, 1, 2), (2, 2, 3), (2, 3, 4)]
+
+
+def test_every_training_listing_is_fitted_however_extreme(spark, marketplace, priced, monkeypatch):
+    fitted, fit = [], LinearScore.fit
+
+    def counting(estimator, rows, features, label, weight):
+        fitted.append(rows.where(f"{weight} > 0").count())
+        return fit(estimator, rows, features, label, weight)
+
+    monkeypatch.setattr(LinearScore, "fit", counting)
+    PriceModel.fit(listings_with_city_key(spark, marketplace).where(IS_PRICED))
+    assert set(fitted) == {len(priced)}
+
+
+@pytest.mark.runs("predict_listing_sold")
+def test_held_out_statuses_influence_no_prediction(spark, run, tables, tmp_path):
+    spoiled = [
+        row | {"status": "sold"} if row["property_id"] % 5 == 0 and row["status"] else row
+        for row in tables["listings"]
+    ]
+    again = predict_listing_sold(spark, write_tables(tmp_path, listings=spoiled))
+    expected = by_listing(run("predict_listing_sold")).sold_probability.to_dict()
+    assert dict(tuples(again, "property_id", "sold_probability")) == pytest.approx(expected)
+
+
+def test_recommendations_beat_a_dominant_listing_and_ignore_held_out_saves(spark, tmp_path):
+    rng = np.random.default_rng(3)
+    homes = [listing(n, city=f"Town {n // 10}") for n in range(400)]
+    saves = [[0, *(who % 40 * 10 + 1 + rng.permutation(9)[:2])] for who in range(600)]
+    saves = [rng.permutation(own).tolist() for own in saves]
+
+    def recommended(name: str, last_save) -> list[tuple]:
+        rows = [
+            favorite(3 * who + at, who, home, NOW + timedelta(days=at))
+            for who, own in enumerate(saves)
+            for at, home in enumerate([*own[:2], last_save(own)])
+        ]
+        parents = {"users": [user(n) for n in range(600)], "listings": homes}
+        folder = write_tables(tmp_path / name, favorites=rows, **parents)
+        return sorted(tuples(recommend_listings(spark, folder, f"{folder}/out")))
+
+    assert recommended("real", lambda own: own[2]) == recommended("spoiled", lambda own: 10)
+    (quality,) = published(spark, f"{tmp_path}/real/out/quality")
+    assert quality["hits"] >= 1.5 * quality["baseline_hits"] > 0
