@@ -2,14 +2,15 @@
 
 Every real row is the pattern for ``factor`` new ones, whose parents are copies of its own parents.
 That keeps the number of children per parent, and the timing between a user's favorites and
-inquiries. A hot parent's children all stay with its first copy, so it keeps its share of the table.
-Names, contacts and addresses are invented, and texts are drawn from the commonest real sentences.
+inquiries. The further a parent stands out by its number of children, the more of them stay with its
+first copy, so that it keeps its share of the table. Names, contacts and addresses are invented, and
+texts are put together from all real sentences.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,35 +18,32 @@ from gablework.functions import invented
 from gablework.functions.clock import DAY_SECONDS, add_seconds, time_slot
 from gablework.functions.draws import DEFAULT_SEED, Draws
 from gablework.functions.rules import broken_rule_names, row_rules
-from gablework.functions.text import literals
 from gablework.operators.frames import summarize, union_all
 from gablework.operators.numbering import number_rows, number_within
-from gablework.operators.ranking import first_per_group, top_k
+from gablework.operators.ranking import first_per_group
 from gablework.operators.skew import lookup
 from gablework.plans.quality.audit import find_violations
 from gablework.plans.seeding.generators import image_url, phone_number, table_rows
+from gablework.plans.seeding.lookalike_texts import redraw_texts
 from gablework.schema import (
     FAVORITES,
     IMAGES,
     INQUIRIES,
     LEVELS,
     LISTINGS,
-    MAX_TEXT_BYTES,
     TABLES,
     USERS,
     TableSpec,
 )
 from gablework.session import for_each
-from gablework.sources.scratch import scratch_scope
+from gablework.sources.scratch import materialize, scratch_scope
 from gablework.sources.store import Store
 
-# A parent is hot if it has at least this share of a table's rows, and at least this many.
-_HOT_SHARE, _HOT_ROWS = 0.01, 20
-# A sentence is reused only if it is this common, and so says nothing about one person.
-_COMMON_SENTENCE = 5
-# The sentences that are learned, and the slots that they share in proportion to their frequency.
-_VOCABULARY, _POOL_SLOTS = 500, 1000
-_SENTENCE_END = r"'(?<=[.?!])\\s+'"
+# The columns whose texts are redrawn, and those that are invented without regard to the pattern.
+_TEXTS = {LISTINGS: "description", IMAGES: "alt_text", INQUIRIES: "message"}
+_INVENTED = ("username", "email", "password_hash", "address", "img_url")
+# New users and listings date from up to this long before their patterns.
+_EARLIER_SECONDS = 3 * DAY_SECONDS
 
 
 def seed_lookalike_database(
@@ -57,13 +55,15 @@ def seed_lookalike_database(
 ) -> DataFrame:
     """Write a lookalike about ``factor`` times as large, and set its figures beside the source's.
 
-    Rows that break a rule or are orphans aren't imitated, so the new store has no ``violations``.
+    The new store has no ``violations``: invalid rows aren't imitated, and orphans get a parent that
+    exists, or are left out where that could repeat a unique key.
     """
     source, target = Store(spark, data_dir), Store.for_output(spark, output)
     patterns: dict[TableSpec, DataFrame] = {}
 
     def grow(spec: TableSpec) -> None:
-        target.table(spec).replace(_Imitation(spec, patterns[spec], factor, seed).rows())
+        imitation = _Imitation(spec, patterns[spec], factor, seed)
+        target.table(spec).replace(imitation.rows(_sound_rows(source, spec)))
 
     with scratch_scope(spark):
         for level in LEVELS:
@@ -73,19 +73,31 @@ def seed_lookalike_database(
     return _compare(source, target)
 
 
+def _sound_rows(source: Store, spec: TableSpec) -> DataFrame:
+    return source.read(spec).where(f"{broken_rule_names(row_rules(spec))} = ''")
+
+
 def _patterns(source: Store, spec: TableSpec, parents: dict[TableSpec, DataFrame]) -> DataFrame:
-    """A table's sound rows, numbered from 0 as ``pattern``; foreign keys hold such numbers too."""
+    """A table's sound rows, numbered from 0 as ``pattern``; foreign keys hold such numbers too.
+
+    Texts are left behind, so only narrow rows are joined and sorted.
+    """
     table = source.read(spec)
-    rows = table.where(f"{broken_rule_names(row_rules(spec))} = ''")
+    rows = _sound_rows(source, spec).drop(*_TEXTS.values(), *_INVENTED)
     if spec is FAVORITES:
         rows = first_per_group(rows, ["user_id", "property_id"], [spec.key])
     if spec is IMAGES:
         rows = number_within(rows, ["property_id"], ["img_order", spec.key], "slot")
     for key in spec.foreign_keys:
         parent = parents[key.parent].selectExpr(f"{key.parent.key} AS {key.column}", "pattern")
-        how = "inner" if spec.column(key.column).required else "left"
-        rows = lookup(rows, parent, [key.column], how, skewed_like=table)
-        rows = rows.drop(key.column).withColumnRenamed("pattern", key.column)
+        adopted = f"xxhash64({key.column}) & {2**62 - 1}"
+        n_parents = 0 if spec.unique_keys else parent.count()
+        found = f"coalesce(pattern, try_mod({adopted}, {n_parents}))"
+        number = f"IF({key.column} IS NULL, NULL, {found})"
+        rows = lookup(rows, parent, [key.column], "left", skewed_like=table)
+        rows = rows.selectExpr(f"* EXCEPT ({key.column}, pattern)", f"{number} AS {key.column}")
+        if spec.column(key.column).required:
+            rows = rows.where(f"{key.column} IS NOT NULL")
     return number_rows(rows, [spec.key], "pattern", start=0)
 
 
@@ -98,8 +110,12 @@ class _Imitation:
     factor: int
     seed: int
 
-    def rows(self) -> DataFrame:
-        copies = self.patterns.selectExpr("*", f"explode(sequence(0L, {self.factor - 1})) AS copy")
+    def rows(self, real: DataFrame) -> DataFrame:
+        key, copy = self.spec.key, f"explode(sequence(0L, {self.factor - 1})) AS copy"
+        copies = self._with_pulls().selectExpr("*", copy)
+        if text := _TEXTS.get(self.spec):
+            texts = redraw_texts(real.select(key, text), self.factor, self.seed)
+            copies = copies.join(texts, [key, "copy"], "left")
         values = {
             USERS: self._user,
             LISTINGS: self._listing,
@@ -117,15 +133,18 @@ class _Imitation:
             "email": f"concat({serial}, '.', {invented.email(draws)})",
             "password_hash": invented.password_hash(draws),
             "phone_number": self._phone(),
+            "created_at": self._earlier("created_at"),
         }
 
     def _listing(self) -> dict[str, str]:
+        nearby = self._draws.digits("zipcode", 2)
         return {
-            "owner_id": self._id("owner_id", self._unless_hot("owner_id", "copy")),
+            "owner_id": self._id("owner_id", self._parent_copy("owner_id")),
             "address": invented.street_address(self._draws),
             "price": self._varied("price"),
             "sqft": self._varied("sqft"),
-            "description": self._text("description"),
+            "zipcode": f"regexp_replace(zipcode, '[0-9][0-9]$', {nearby})",
+            "listing_at": self._earlier("listing_at"),
         }
 
     def _image(self) -> dict[str, str]:
@@ -134,7 +153,6 @@ class _Imitation:
             "property_id": listing,
             "img_url": image_url(listing, "slot", "pattern"),
             "img_order": "slot",
-            "alt_text": self._text("alt_text"),
         }
 
     def _favorite(self) -> dict[str, str]:
@@ -143,8 +161,7 @@ class _Imitation:
     def _inquiry(self) -> dict[str, str]:
         return {
             **self._interaction("inquiry_at"),
-            "agent_id": self._id("agent_id", self._unless_hot("agent_id", "copy")),
-            "message": self._text("message"),
+            "agent_id": self._id("agent_id", self._parent_copy("agent_id")),
             "phone_number": self._phone(),
         }
 
@@ -152,15 +169,16 @@ class _Imitation:
         """Which copy of a listing meets which copy of a user is the same in both tables.
 
         Each copy of a user acts up to an hour later than the original, which keeps their pauses.
-        If both parents are hot the listing stays spread, or all copies would be the same pair.
+        A pair stays with the first copy of one parent at most, or its copies would all be the same.
         """
         per_pair = Draws(self.seed, "lookalike pairs", "user_id, property_id")
         spread = f"pmod(copy + {per_pair.below('turn', self.factor)}, {self.factor})"
-        is_hot_user = self._is_hot("user_id")
-        listing_copy = f"IF({is_hot_user}, {spread}, {self._unless_hot('property_id', spread)})"
+        chance = per_pair.fraction("stay")
+        with_user = f"({chance} < user_id_pull AND user_id_pull > property_id_pull)"
+        listing_copy = f"IF({chance} < property_id_pull AND NOT {with_user}, 0, {spread})"
         delay = Draws(self.seed, "lookalike users", "user_id, copy").below("delay", 3600)
         return {
-            "user_id": self._id("user_id", f"IF({is_hot_user}, 0, copy)"),
+            "user_id": self._id("user_id", f"IF({with_user}, 0, copy)"),
             "property_id": self._id("property_id", listing_copy),
             time: add_seconds(time, delay),
         }
@@ -169,21 +187,30 @@ class _Imitation:
     def _draws(self) -> Draws:
         return Draws(self.seed, f"lookalike {self.spec.name}", "pattern, copy")
 
-    @cached_property
-    def _size(self) -> int:
-        return self.patterns.count()
-
     def _id(self, pattern: str, copy: str) -> str:
         return f"({pattern} * {self.factor} + {copy} + 1)"
 
-    def _is_hot(self, column: str) -> str:
-        """At most 1 / ``_HOT_SHARE`` parents can be hot, which bounds what is collected."""
-        least = max(_HOT_ROWS, _HOT_SHARE * self._size)
-        hot = self.patterns.groupBy(column).count().where(f"count >= {least}").dropna().collect()
-        return f"{column} IN ({literals(row[0] for row in hot)})" if hot else "false"
+    def _with_pulls(self) -> DataFrame:
+        """Add, per foreign key, the chance ``<column>_pull`` of staying with its first copy.
 
-    def _unless_hot(self, column: str, copy: str) -> str:
-        return f"IF({self._is_hot(column)}, 0, {copy})"
+        It rises smoothly with the parent's children, from nearly 0 for an ordinary number to nearly
+        1 well before the geometric mean of that number and the whole table. Galleries never merge.
+        """
+        rows = self.patterns
+        for key in () if self.spec is IMAGES else self.spec.foreign_keys:
+            children = materialize(self.patterns.groupBy(key.column).count().dropna())
+            usual, total = children.selectExpr("avg(count)", "sum(count)").fillna(1).collect()[0]
+            halfway = 4 * usual + math.sqrt(usual * total) / 16
+            pull = f"1 / (1 + pow({halfway}D / count, 4)) AS {key.column}_pull"
+            pulls = children.selectExpr(key.column, pull)
+            rows = lookup(rows, pulls, [key.column], "left", skewed_like=self.patterns)
+        return rows
+
+    def _parent_copy(self, column: str) -> str:
+        return f"IF({self._draws.fraction(column)} < {column}_pull, 0, copy)"
+
+    def _earlier(self, time: str) -> str:
+        return add_seconds(time, "-" + self._draws.integer(time, 1, _EARLIER_SECONDS))
 
     def _phone(self) -> str:
         return f"IF(trim(phone_number) <> '', {phone_number(self._draws)}, phone_number)"
@@ -193,22 +220,6 @@ class _Imitation:
         varied = f"rint({column} * (0.95D + 0.1D * {self._draws.fraction(column)}))"
         return f"greatest({low}, least({varied}, {high}))"
 
-    def _text(self, column: str) -> str:
-        """As many sentences as the pattern has, drawn by frequency. Blank text stays blank."""
-        parts = f"split({column}, {_SENTENCE_END})"
-        sentences = self.patterns.selectExpr(f"explode({parts}) AS sentence")
-        counts = summarize(sentences, ["sentence"], "count(*) AS uses")
-        usable = f"uses >= {_COMMON_SENTENCE} AND trim(sentence) <> '' AND length(sentence) <= 200"
-        common = top_k(counts.where(usable), ["uses DESC", "sentence"], _VOCABULARY).collect()
-        total = sum(row.uses for row in common)
-        pool = [row.sentence for row in common for _ in range(1 + _POOL_SLOTS * row.uses // total)]
-        draws = Draws(self.seed, f"lookalike {column}", "pattern, copy, place")
-        sentence = draws.choice("sentence", pool) if pool else invented.sentences(draws, 1)
-        text = f"array_join(transform({parts}, (part, place) -> {sentence}), ' ')"
-        widest = max((len(letter.encode()) for letter in set("".join(pool))), default=1)
-        fits = self.spec.column(column).max_chars or MAX_TEXT_BYTES // widest
-        return f"IF(trim({column}) <> '', left({text}, {fits}), {column})"
-
 
 def _compare(source: Store, target: Store) -> DataFrame:
     sides = {"source_value": source, "generated_value": target}

@@ -233,8 +233,27 @@ def test_a_lookalike_database_is_larger_valid_and_alike(spark, run, tables):
             case "rows_per_parent":
                 assert made == pytest.approx(real, rel=0.05)
             case "mean_length":
-                assert made == pytest.approx(real, rel=0.5)
+                assert made == pytest.approx(real, rel=0.05)
             case "largest_share" if real > 0.01:
                 assert made == pytest.approx(real, rel=0.1)
     names = Counter(row["username"] for row in stored(spark, done.output, USERS) + tables["users"])
     assert all(names[row["username"]] == 1 for row in stored(spark, done.output, USERS))
+
+
+@pytest.mark.runs("seed_lookalike_database")
+def test_a_lookalike_keeps_whole_texts_their_vocabulary_and_middling_parents(spark, run, tables):
+    output = run("seed_lookalike_database").output
+    for spec, column in ((LISTINGS, "description"), (INQUIRIES, "message")):
+        real, made = pd.DataFrame(tables[spec.name]), pd.DataFrame(stored(spark, output, spec))
+        theirs, ours = real[column].dropna(), made[column].dropna()
+        assert ours.str.len().mean() == pytest.approx(theirs.str.len().mean(), rel=0.05)
+        assert ours.str.count("\n").mean() == pytest.approx(theirs.str.count("\n").mean(), rel=0.2)
+        known, used = (set(texts.str.split(r"(?<=[.?!])\s").explode()) for texts in (theirs, ours))
+        assert len(known & used) > 0.8 * len(known) and ours.isin(theirs).mean() < 0.8
+    shares = [rows.property_id.value_counts(normalize=True).to_numpy() for rows in (real, made)]
+    notable = (shares[0] > 0.004).sum()
+    assert shares[0][notable - 1] < 0.01
+    assert shares[1][:notable] == pytest.approx(shares[0][:notable], rel=0.15)
+    homes = pd.DataFrame(stored(spark, output, LISTINGS))
+    assert homes.description.str.encode("utf-8").str.len().max() > 55_000
+    assert homes.listing_at.isin([row["listing_at"] for row in tables["listings"]]).mean() < 0.01
