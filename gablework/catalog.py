@@ -7,16 +7,32 @@ from gablework.plans.loading import appends, upsert
 from gablework.plans.maintenance import (
     accounts,
     lifecycle,
+    masking,
     orphans,
     renumber,
     repair,
+    restore,
     subset,
     transfer,
 )
 from gablework.plans.models import price, recommend, segments, sold
-from gablework.plans.quality import audit, keys, plausibility, profile, quarantine, values
+from gablework.plans.quality import (
+    audit,
+    distributions,
+    keys,
+    plausibility,
+    profile,
+    quarantine,
+    values,
+)
 from gablework.plans.reports import ad_hoc, batch, full_lists, standard
-from gablework.plans.seeding import database, lookalike_database, lookalike_listings, single_tables
+from gablework.plans.seeding import (
+    database,
+    growth,
+    lookalike_database,
+    lookalike_listings,
+    single_tables,
+)
 from gablework.streaming import bursts, follow_ups, live_reports, loads
 
 _ALL = (
@@ -33,6 +49,7 @@ _ALL = (
     full_lists.all_recent_inquiries,
     database.seed_database,
     database.reseed_database,
+    growth.grow_database,
     database.seed_audit_and_report,
     lookalike_database.seed_lookalike_database,
     lookalike_listings.seed_lookalike_listings,
@@ -50,6 +67,7 @@ _ALL = (
     appends.load_inquiries_strict,
     appends.load_resume_after_stop,
     appends.assign_ids,
+    appends.apply_defaults,
     upsert.upsert_listings,
     audit.audit_database,
     keys.check_primary_keys,
@@ -60,6 +78,7 @@ _ALL = (
     plausibility.check_plausibility,
     profile.approx_column_profile,
     profile.approx_hot_keys,
+    distributions.compare_distributions,
     quarantine.quarantine_invalid_rows,
     values.check_not_null,
     values.check_user_identity,
@@ -80,6 +99,8 @@ _ALL = (
     transfer.text_file_round_trip,
     transfer.export_sql_dump,
     transfer.table_checksums,
+    restore.dump_and_restore_database,
+    masking.mask_database,
     activity.user_activity,
     activity.listing_overview,
     activity.agent_workload,

@@ -16,11 +16,16 @@ from gablework.functions.clock import utc_now
 from gablework.functions.draws import DEFAULT_SEED
 from gablework.plans.loading.load import load_store
 from gablework.plans.maintenance.lifecycle import clear_store
-from gablework.plans.maintenance.transfer import pull_store, push_store
+from gablework.plans.maintenance.reconcile import reconcile
+from gablework.plans.maintenance.restore import restore_store
+from gablework.plans.maintenance.transfer import dump_store, pull_store, push_store
 from gablework.plans.quality.audit import audit_store
 from gablework.plans.reports.ad_hoc import ad_hoc_sql
 from gablework.plans.reports.batch import publish_reports
-from gablework.plans.seeding.database import FULL_SIZE, Sizes, reseed_store, seed_store
+from gablework.plans.seeding.database import FULL_SIZE, Sizes, seed_store
+from gablework.plans.seeding.growth import grow_store
+from gablework.plans.seeding.single_tables import recipe_digest
+from gablework.schema import USERS
 from gablework.session import build_session
 from gablework.sources.jdbc import Database
 from gablework.sources.store import Store
@@ -51,15 +56,23 @@ def _create(store: Store, options: argparse.Namespace) -> None:
 
 
 def _seed(store: Store, options: argparse.Namespace) -> None:
-    """Fill an empty store with generated rows. To resume a stopped run, repeat its --now."""
-    seed_store(store, _PROFILES[options.profile](options.listings), options.seed, options.now)
+    """Fill an empty store with generated rows. The same command resumes a stopped run."""
+    now = options.now or store.first_time(USERS, "seed")
+    seed_store(store, _PROFILES[options.profile](options.listings), options.seed, now)
     _show(store.id_ranges())
 
 
 def _reseed(store: Store, options: argparse.Namespace) -> None:
     """Empty a store and fill it with generated rows."""
-    reseed_store(store, _PROFILES[options.profile](options.listings), options.seed, options.now)
-    _show(store.id_ranges())
+    store.truncate_tables()
+    _seed(store, options)
+
+
+def _grow(store: Store, options: argparse.Namespace) -> None:
+    """Append generated rows. The same command resumes a stopped run; another --seed adds more."""
+    sizes = _PROFILES[options.profile](options.listings)
+    now = options.now or store.first_time(USERS, f"grow-{recipe_digest((sizes, options.seed))}")
+    grow_store(store, sizes, options.seed, now)
 
 
 def _clear(store: Store, options: argparse.Namespace) -> None:
@@ -69,7 +82,7 @@ def _clear(store: Store, options: argparse.Namespace) -> None:
 
 def _load(store: Store, options: argparse.Namespace) -> None:
     """Validate and append the five deliveries in a folder."""
-    load_store(store, options.incoming, options.now)
+    load_store(store, options.incoming, options.now, options.delivery)
 
 
 def _push(store: Store, options: argparse.Namespace) -> None:
@@ -82,6 +95,24 @@ def _pull(store: Store, options: argparse.Namespace) -> None:
     pull_store(_database(store, options), store)
 
 
+def _dump(store: Store, options: argparse.Namespace) -> None:
+    """Write the five tables as SQL that creates and fills them."""
+    dump_store(store, options.dump)
+
+
+def _restore(store: Store, options: argparse.Namespace) -> None:
+    """Replace the five tables with the rows of a SQL dump that keep every constraint."""
+    restore_store(options.dump, store)
+    _show(store.id_ranges())
+
+
+def _reconcile(store: Store, options: argparse.Namespace) -> None:
+    """Bring a store up to date with a newer copy, and keep the changes."""
+    changes = output_folder(store.spark, options.output, "changes")
+    found = reconcile(store, Store(store.spark, options.newer), changes)
+    _show(found.groupBy("table_name", "change").count().orderBy("table_name", "change"))
+
+
 def _audit(store: Store, options: argparse.Namespace) -> int:
     """Check every constraint; the exit status is 1 if any is broken."""
     audit = audit_store(store, output_folder(store.spark, options.output, "audit"))
@@ -92,7 +123,7 @@ def _audit(store: Store, options: argparse.Namespace) -> int:
 def _report(store: Store, options: argparse.Namespace) -> int:
     """Run the six standard reports; the exit status is 1 if any fails."""
     output = output_folder(store.spark, options.output, "reports")
-    runs = publish_reports(store.spark, store.root, output, options.now)
+    runs = publish_reports(store.spark, store.root, output, options.now or utc_now())
     for run in runs:
         print(f"{run.report.name}: {run.error or f'{run.row_count} rows'} ({run.seconds:.2f} s)")
         if run.rows is not None:
@@ -109,7 +140,8 @@ def _run(store: Store, options: argparse.Namespace) -> None:
     """Run any job of the catalog."""
     job = JOBS[options.job]
     accepted = inspect.signature(job).parameters
-    settings = {name: getattr(options, name) for name in ("output", "now") if name in accepted}
+    given = {"output": options.output, "now": options.now or utc_now()}
+    settings = {name: value for name, value in given.items() if name in accepted}
     _deliver(job(store.spark, store.root, **settings), options)
 
 
@@ -129,6 +161,9 @@ def _show(rows: DataFrame) -> None:
 def _parser() -> argparse.ArgumentParser:
     arguments = {
         "incoming": {"help": "the folder that holds the deliveries"},
+        "--delivery": {"help": "a name that tells this delivery from an earlier, equal one"},
+        "dump": {"help": "the folder of a SQL dump"},
+        "newer": {"help": "the store to catch up with"},
         "url": {"help": "a JDBC URL; the login is taken from $JDBC_USER and $JDBC_PASSWORD"},
         "--connections": {"type": int, "default": 8, "help": "default: %(default)s"},
         "statement": {"help": "a Spark SQL statement"},
@@ -137,7 +172,7 @@ def _parser() -> argparse.ArgumentParser:
         "--listings": {"type": int, "default": FULL_SIZE, "help": "default: %(default)s"},
         "--profile": {"choices": _PROFILES, "default": "equal", "help": "the other tables' sizes"},
         "--seed": {"type": int, "default": DEFAULT_SEED, "help": "default: %(default)s"},
-        "--now": {"type": datetime.fromisoformat, "default": utc_now(), "help": "a UTC time"},
+        "--now": {"type": datetime.fromisoformat, "help": "a UTC time; default: the clock"},
         "--output": {"help": "where the job writes; default: a new folder in the working space"},
         "--save": {"help": "a folder in which to publish the whole result"},
     }
@@ -146,10 +181,14 @@ def _parser() -> argparse.ArgumentParser:
         "create": (_create, ("--source",)),
         "seed": (_seed, sizing),
         "reseed": (_reseed, sizing),
+        "grow": (_grow, sizing),
         "clear": (_clear, ()),
-        "load": (_load, ("incoming", "--now")),
+        "load": (_load, ("incoming", "--now", "--delivery")),
         "push": (_push, ("url", "--connections")),
         "pull": (_pull, ("url", "--connections")),
+        "dump": (_dump, ("dump",)),
+        "restore": (_restore, ("dump",)),
+        "reconcile": (_reconcile, ("newer", "--output")),
         "audit": (_audit, ("--output",)),
         "report": (_report, ("--output", "--now")),
         "sql": (_sql, ("statement", "--save")),

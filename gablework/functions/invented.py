@@ -65,9 +65,9 @@ def password_hash(draws: Draws) -> str:
     return f"concat({', '.join(halves)})"
 
 
-def street_address(draws: Draws) -> str:
-    """A house number and street, such as ``214 Tolima Lane``."""
-    number = f"string({draws.integer('house number', 1, 999)})"
+def street_address(draws: Draws, number: str | None = None) -> str:
+    """A house number, drawn unless given, and a street, such as ``214 Tolima Lane``."""
+    number = f"string({number or draws.integer('house number', 1, 999)})"
     kind = draws.choice("street kind", STREET_KINDS)
     return f"concat_ws(' ', {number}, {_name(draws, 'street', 3)}, {kind})"
 

@@ -29,7 +29,7 @@ def literal(value: str | int | None) -> str:
     if isinstance(value, str):
         escaped = value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024")
         return f"'{escaped}'"
-    return f"{int(value)}L"
+    return f"{int(value)}{'L' if -(2**63) <= value < 2**63 else 'BD'}"
 
 
 def literals(values: Iterable[str | int | None]) -> str:

@@ -46,13 +46,16 @@ IMAGE_SIZE = "800/600"
 _MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 50_000, 2_000_000
 
 
-def generate_users(spark: SparkSession, count: int, seed: int, now: datetime) -> DataFrame:
+def generate_users(
+    spark: SparkSession, count: int, seed: int, now: datetime, skip_repeats: bool = True
+) -> DataFrame:
     """``count`` accounts, less those whose username or e-mail address an earlier one took."""
     draws = Draws(seed, USERS.name, "draw")
     identity = {"username": invented.username(draws), "email": invented.email(draws)}
     offered = _draw_numbers(spark, count).selectExpr("draw", *aliased(identity))
     folded = offered.selectExpr("draw", *aliased(comparison_keys(USERS, USERS.unique_keys)))
-    kept = keep_first(folded, [key.columns for key in USERS.unique_keys], "draw").select("draw")
+    keys = [key.columns for key in USERS.unique_keys]
+    kept = (keep_first(folded, keys, "draw") if skip_repeats else folded).select("draw")
     if kept.count() == count:
         numbered = kept.selectExpr("draw", "draw + 1 AS user_id")
     else:
@@ -91,7 +94,9 @@ def generate_listings(
     )
 
 
-def generate_images(spark: SparkSession, count: int, listings: KeyPool, seed: int) -> DataFrame:
+def generate_images(
+    spark: SparkSession, count: int, listings: KeyPool, seed: int, skip_repeats: bool = True
+) -> DataFrame:
     """``count`` draws of a listing and a slot, less those whose slot an earlier draw took."""
     draws = Draws(seed, IMAGES.name, "draw")
     slot = {
@@ -99,8 +104,10 @@ def generate_images(spark: SparkSession, count: int, listings: KeyPool, seed: in
         "img_order": draws.integer("img_order", *IMAGE_SLOTS),
     }
     offered = _draw_numbers(spark, count).selectExpr("draw", *aliased(slot))
-    kept = keep_first(offered, [list(slot)], "draw").select("draw")
-    numbered = number_rows(kept, ["draw"], "img_id").selectExpr("*", *aliased(slot))
+    numbered = offered.selectExpr("*", "draw + 1 AS img_id")
+    if skip_repeats:
+        kept = keep_first(offered, [list(slot)], "draw").select("draw")
+        numbered = number_rows(kept, ["draw"], "img_id").selectExpr("*", *aliased(slot))
     return table_rows(
         listings.resolve(numbered, "property_id"),
         IMAGES,

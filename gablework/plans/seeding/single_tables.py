@@ -120,17 +120,22 @@ def generate(
     return generators.generate_inquiries(spark, count, pools[USERS], pools[LISTINGS], seed, now)
 
 
+def recipe_digest(recipe: tuple) -> str:
+    """Sixteen hexadecimal digits that stand for some settings."""
+    return hashlib.sha256(repr(recipe).encode()).hexdigest()[:16]
+
+
 def fill(store: Store, spec: TableSpec, rows: Callable[[], DataFrame], recipe: tuple) -> None:
     """Write generated rows to an empty table in one commit.
 
     A table that the same ``recipe`` has already filled is left as it is, so a restart carries on.
     """
     table = store.table(spec)
-    label = f"seed-{hashlib.sha256(repr(recipe).encode()).hexdigest()[:16]}"
+    label = f"seed-{recipe_digest(recipe)}"
     if table.has_commit(label):
         return
     if not table.is_empty():
-        raise ValueError(f"Table {spec.name} in {store.root} isn't empty; clear the store first.")
+        raise ValueError(f"Table {spec.name} in {store.root} isn't empty; clear or grow it.")
     with scratch_scope(store.spark):
         table.append(rows(), label)
 

@@ -39,14 +39,14 @@ def import_text(
     records = lines.selectExpr(
         "_metadata.file_path AS file",
         "value AS record",
-        f"explode(array(IF({_has_backslash('value')}, {_unescaped(cells)}, {cells}))) AS fields",
+        f"explode(array(IF({_has_backslash('value')}, {unescaped(cells)}, {cells}))) AS fields",
     )
     fields = [(column, f"get(fields, {at})") for at, column in enumerate(spec.columns)]
     faults = {
         "NOT is_valid_utf8(record)": "'not UTF-8'",
         f"size(fields) <> {len(fields)}": f"concat(size(fields), ' fields, not {len(fields)}')",
         _has_unknown_escape("record"): "'unknown escape'",
-        **{_is_malformed(c, field): f"'bad {c.name}'" for c, field in fields if not c.is_text},
+        **{is_malformed(c, field): f"'bad {c.name}'" for c, field in fields if not c.is_text},
     }
     fault = f"CASE {' '.join(f'WHEN {test} THEN {name}' for test, name in faults.items())} END"
     if rejects is None:
@@ -56,7 +56,7 @@ def import_text(
         unreadable = records.selectExpr("file", "record", f"{fault} AS fault")
         unreadable.where("fault IS NOT NULL").write.parquet(rejects)
         readable = records.where(f"{fault} IS NULL")
-    return readable.selectExpr(*[f"{_parsed(c, field)} AS {c.name}" for c, field in fields])
+    return readable.selectExpr(*[f"{parsed(c, field)} AS {c.name}" for c, field in fields])
 
 
 def escaped_text(column: ColumnSpec) -> str:
@@ -72,7 +72,8 @@ def _replace_all(text: str, pairs: list[tuple[str, str]]) -> str:
     return text
 
 
-def _unescaped(cells: str) -> str:
+def unescaped(cells: str) -> str:
+    """An array of escaped fields as the values that they stand for."""
     # A field can't hold a raw tab, so a tab can mark restored backslashes and tabs until no escape
     # is left that they could be mistaken for.
     marked = [("\\\\", "\tb"), ("\\t", "\tt")]
@@ -90,7 +91,8 @@ def _has_unknown_escape(line: str) -> str:
     return f"{_has_backslash(line)} AND exists(split({line}, '\\t'), cell -> {is_wrong})"
 
 
-def _parsed(column: ColumnSpec, field: str) -> str:
+def parsed(column: ColumnSpec, field: str) -> str:
+    """A field in its column's type, or null if it has no such value."""
     if column.is_text:
         return field
     # Numbers are read as integers first, so that a fraction is a fault and is never rounded away.
@@ -98,8 +100,9 @@ def _parsed(column: ColumnSpec, field: str) -> str:
     return f"try_cast({value} AS {column.sql_type})"
 
 
-def _is_malformed(column: ColumnSpec, field: str) -> str:
-    unparsed = f"{field} IS NOT NULL AND {_parsed(column, field)} IS NULL"
+def is_malformed(column: ColumnSpec, field: str) -> str:
+    """Whether a field holds something other than a number or time of its column."""
+    unparsed = f"{field} IS NOT NULL AND {parsed(column, field)} IS NULL"
     return f"{unparsed} OR {field} NOT RLIKE {literal(_TIME)}" if column.is_time else unparsed
 
 

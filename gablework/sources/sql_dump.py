@@ -1,40 +1,125 @@
-"""Tables as files of multi-row INSERT statements, for databases of the MySQL family."""
+"""A database as SQL text for the MySQL family, one statement per line, and its rows read back.
+
+A dump is a folder whose files replay in the order of their paths. The first creates the tables with
+all their constraints and empties them, children first. The others fill them, parents first and in
+order of id.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from gablework.operators.frames import summarize
-from gablework.schema import ColumnSpec, TableSpec
-from gablework.sources.delimited import escaped_text
+from gablework.functions.rules import broken_rule_names, row_rules
+from gablework.functions.text import literal, literals
+from gablework.operators.frames import records_frame, summarize
+from gablework.schema import TABLES, USERS, ColumnSpec, TableSpec
+from gablework.sources.delimited import ESCAPES, escaped_text, is_malformed, parsed, unescaped
 from gablework.sources.jdbc import BATCH_ROWS
+from gablework.sources.scratch import materialize
 
 # Far below the 16 MB that such a database accepts in one statement by default.
 STATEMENT_BYTES = 1_000_000
+USER_BATCH_ROWS = 5_000
+TABLE_OPTIONS = "DEFAULT CHARSET=utf8mb4 COLLATE=utf8mb4_general_ci"
+# INSERT IGNORE would bend an invalid value to fit, so such rows are written as comments.
+INVALID_MARK = "-- invalid: "
+
+_SCHEMA_FOLDER = "0-schema"
+_VALUE = rf"NULL|-?+\d++|(?:'(?:[^'\\\t]++|\\[\{''.join(ESCAPES.values())}])*+')++"
+
+
+def table_folder(dump: str, spec: TableSpec) -> str:
+    return f"{dump}/{TABLES.index(spec) + 1}-{spec.name}"
+
+
+def schema_statements() -> list[str]:
+    """What makes the five tables exist and be empty, however often it is run."""
+    emptying = [f"DELETE FROM {spec.database_name};" for spec in reversed(TABLES)]
+    return ["SET NAMES utf8mb4;", *map(_create_table, TABLES), *emptying]
+
+
+def export_schema(spark: SparkSession, dump: str) -> None:
+    statements = records_frame(spark, [[line] for line in schema_statements()], value="string")
+    statements.write.text(f"{dump}/{_SCHEMA_FOLDER}")
 
 
 def export_inserts(
-    rows: DataFrame, spec: TableSpec, folder: str, statement_bytes: int = STATEMENT_BYTES
+    rows: DataFrame,
+    spec: TableSpec,
+    folder: str,
+    skip_duplicates: bool = False,
+    statement_bytes: int = STATEMENT_BYTES,
 ) -> None:
-    """Write a table to a folder that doesn't exist yet, one statement per line.
+    """Write a table to a folder that doesn't exist yet.
 
-    A statement holds rows of neighbouring ids in order: at most ``BATCH_ROWS``, and at most one row
-    more than fits into ``statement_bytes``. The files can be run in any order, or side by side.
+    A statement holds rows of neighbouring ids in order: at most a batch, and at most one row more
+    than fits into ``statement_bytes``. With ``skip_duplicates`` a replay passes over the rows that
+    break a constraint; otherwise it stops at the first.
     """
     values = f"concat('(', concat_ws(',', {', '.join(map(_sql_value, spec.columns))}), ')')"
+    batch_rows = USER_BATCH_ROWS if spec is USERS else BATCH_ROWS
     tuples = rows.selectExpr(
         f"{spec.key} AS id",
-        f"{spec.key} - pmod({spec.key}, {BATCH_ROWS}) AS block",
+        f"{spec.key} - pmod({spec.key}, {batch_rows}) AS block",
+        f"{skip_duplicates} AND {broken_rule_names(row_rules(spec))} <> '' AS is_withheld",
         f"{values} AS row",
-    )
+    ).repartitionByRange("block")
     bytes_so_far = "sum(octet_length(row) + 1) OVER (PARTITION BY block ORDER BY id)"
+    order = ["block", "part", "is_withheld"]
     statements = summarize(
         tuples.selectExpr("*", f"{bytes_so_far} DIV {statement_bytes} AS part"),
-        ["block", "part"],
+        order,
         "array_join(sort_array(collect_list(struct(id, row))).row, ',') AS tuples",
     )
-    head = f"INSERT INTO {spec.database_name} ({', '.join(spec.names)}) VALUES "
-    statements.selectExpr(f"concat('{head}', tuples, ';') AS value").write.text(folder)
+    head = f"IF(is_withheld, '{INVALID_MARK}', ''), '{_insert_head(spec, skip_duplicates)}'"
+    lines = statements.sortWithinPartitions(*order).selectExpr(f"concat({head}, tuples, ';')")
+    lines.write.text(folder)
+
+
+def import_inserts(spark: SparkSession, spec: TableSpec, dump: str) -> tuple[DataFrame, DataFrame]:
+    """A table's rows in a dump, and the ``file`` and ``statement`` of what can't be read."""
+    row = rf"\((?:{_VALUE})(?:,(?:{_VALUE})){{{len(spec.columns) - 1}}}\)"
+    heads = [_insert_head(spec, False), _insert_head(spec, True)]
+    whole = [
+        f"concat('{head}', array_join(tuples, ','), ';')"
+        for head in (*heads, INVALID_MARK + heads[1])
+    ]
+    unquoted = r"replace(substring(v, 2, length(v) - 2), '\'\'', '\'')"
+    cells = rf"""
+        transform(regexp_extract_all(statement, {literal(_VALUE)}, 0),
+            v -> CASE WHEN startswith(v, '\'') THEN {unquoted} WHEN v <> 'NULL' THEN v END)"""
+    fields = [(column, f"get(fields, {at})") for at, column in enumerate(spec.columns)]
+    malformed = " OR ".join(is_malformed(c, field) for c, field in fields if not c.is_text)
+    # Exploding one value keeps the optimizer from working it out again for every use.
+    found = materialize(
+        _statements(spark, table_folder(dump, spec))
+        .selectExpr("*", f"regexp_extract_all(statement, {literal(row)}, 0) AS tuples")
+        .selectExpr("*", f"size(tuples) > 0 AND statement IN ({', '.join(whole)}) AS is_whole")
+        .selectExpr("file", "is_whole", "explode(IF(is_whole, tuples, array(statement))) statement")
+        .selectExpr("*", f"explode(array(IF(is_whole, {unescaped(cells)}, NULL))) AS fields")
+        .selectExpr(
+            f"IF(NOT is_whole OR {malformed}, struct(file, statement), NULL) AS unreadable",
+            *[f"{parsed(column, field)} AS {column.name}" for column, field in fields],
+        )
+    )
+    rows = found.where("unreadable IS NULL").drop("unreadable")
+    return rows, found.where("unreadable IS NOT NULL").select("unreadable.*")
+
+
+def unknown_schema_statements(spark: SparkSession, dump: str) -> DataFrame:
+    """The ``file`` and ``statement`` of anything unexpected that comes before a dump's rows."""
+    statements = _statements(spark, f"{dump}/{_SCHEMA_FOLDER}")
+    return statements.where(f"statement NOT IN ({literals(schema_statements())})")
+
+
+def _statements(spark: SparkSession, folder: str) -> DataFrame:
+    lines = spark.read.text(folder, lineSep="\n").where("value <> ''")
+    return lines.selectExpr("_metadata.file_path AS file", "value AS statement")
+
+
+def _insert_head(spec: TableSpec, skip_duplicates: bool) -> str:
+    verb = "INSERT IGNORE" if skip_duplicates else "INSERT"
+    return f"{verb} INTO {spec.database_name} ({', '.join(spec.names)}) VALUES "
 
 
 def _sql_value(column: ColumnSpec) -> str:
@@ -42,3 +127,36 @@ def _sql_value(column: ColumnSpec) -> str:
     if column.is_text or column.is_time:
         value = rf"concat('\'', replace({value}, '\'', '\'\''), '\'')"
     return f"coalesce({value}, 'NULL')"
+
+
+def _create_table(spec: TableSpec) -> str:
+    parts = [
+        f"{spec.key} BIGINT NOT NULL AUTO_INCREMENT",
+        *map(_declare, spec.value_columns),
+        f"PRIMARY KEY ({spec.key})",
+        *(f"UNIQUE ({', '.join(key.columns)})" for key in spec.unique_keys),
+        *(
+            f"FOREIGN KEY ({key.column}) REFERENCES {key.parent.database_name} ({key.parent.key})"
+            for key in spec.enforced_keys
+        ),
+        *(f"CONSTRAINT {check.name} CHECK ({check.predicate})" for check in spec.checks),
+    ]
+    return f"CREATE TABLE IF NOT EXISTS {spec.database_name} ({', '.join(parts)}) {TABLE_OPTIONS};"
+
+
+def _declare(column: ColumnSpec) -> str:
+    if column.choices:
+        words = [f"ENUM({literals(column.choices)})"]
+    elif column.is_text:
+        words = [f"VARCHAR({column.max_chars})" if column.max_chars else "TEXT"]
+    else:
+        words = ["DATETIME" if column.is_time else column.sql_type.upper()]
+    if column.required:
+        words.append("NOT NULL")
+    if column.defaults_to_load_time:
+        words.append("DEFAULT CURRENT_TIMESTAMP")
+    if column.default is not None:
+        words.append(f"DEFAULT {column.default!r}")
+    if column.bounds:
+        words.append(f"CHECK ({column.name} BETWEEN {column.bounds[0]} AND {column.bounds[1]})")
+    return " ".join([column.name, *words])

@@ -10,12 +10,12 @@ from pathlib import Path
 import duckdb
 import pytest
 
-from gablework.plans.maintenance.transfer import table_checksums, text_file_round_trip
+from gablework.plans.maintenance.transfer import dump_store, table_checksums, text_file_round_trip
 from gablework.schema import FAVORITES, IMAGES, INQUIRIES, TABLES, USERS
 from gablework.sources.delimited import import_text
 from gablework.sources.jdbc import Database, embedded_database
-from gablework.sources.sql_dump import export_inserts
-from gablework.sources.store import read_table
+from gablework.sources.sql_dump import INVALID_MARK, TABLE_OPTIONS, export_inserts, table_folder
+from gablework.sources.store import Store, read_table
 from tests.odd_rows import ODD_ROWS
 from tests.support import by_id, dicts, inquiry, tuples, write_tables
 
@@ -71,6 +71,14 @@ def test_a_rerun_completes_a_database_table_without_repeats(spark, oddities, spe
         assert by_id(dicts(back)) == ODD_ROWS[spec.name]
 
 
+def test_a_database_that_holds_other_rows_under_the_same_ids_is_refused(spark, oddities):
+    rows = read_table(spark, oddities, FAVORITES)
+    with embedded_database(spark) as database:
+        database.write(FAVORITES, rows.limit(1).withColumn("user_id", rows.user_id - 1))
+        with pytest.raises(ValueError, match="holds another row"):
+            database.write(FAVORITES, rows)
+
+
 def test_credentials_stay_out_of_logs(spark):
     # Made-up credentials.
     database = Database(spark, "jdbc:mysql://db.example/homes?password=x1", {"password": "x1"})
@@ -87,18 +95,36 @@ def test_running_a_dump_restores_every_row(run, tables):
         return re.sub(r"\\(.)", lambda m: escapes[m[1]], value) if isinstance(value, str) else value
 
     for spec, summary in zip(TABLES, sorted(done.rows, key=lambda row: row["load_order"])):
-        statements = lines_in(Path(done.output, spec.name))
+        statements = lines_in(Path(table_folder(done.output, spec)))
         assert summary["statement_count"] == len(statements)
         columns = [f"{c.name} {c.sql_type.removesuffix('_ntz')}" for c in spec.columns]
         with duckdb.connect() as database:
             database.execute(f"CREATE TABLE {spec.database_name} ({', '.join(columns)})")
             for statement in statements:
-                database.execute(statement)
+                database.execute(statement.removeprefix(INVALID_MARK).replace(" IGNORE", "", 1))
             rows = by_id(database.table(spec.database_name).to_arrow_table().to_pylist())
         found = [{name: restored(value) for name, value in row.items()} for row in rows]
         assert found == by_id(tables[spec.name])
 
 
+@pytest.mark.runs("seed_database")
+def test_a_dump_creates_tables_with_their_constraints_and_replays_twice(spark, run, tmp_path):
+    done = run("seed_database")
+    dump_store(Store(spark, done.output), str(tmp_path / "dump"), skip_duplicates=False)
+    _, *script = [line for part in sorted((tmp_path / "dump").iterdir()) for line in lines_in(part)]
+    # DuckDB has neither character sets nor automatic ids.
+    script = [line.replace(TABLE_OPTIONS, "").replace("AUTO_INCREMENT", "") for line in script]
+    with duckdb.connect() as database:
+        for statement in script * 2:
+            database.execute(statement)
+        found = {spec.name: len(database.table(spec.database_name)) for spec in TABLES}
+        assert found == {row["table_name"]: row["stored_rows"] for row in done.rows}
+        for change in ("'' AS img_url", "-1 AS property_id", "0 AS img_order, '' AS img_url"):
+            copy = f"SELECT * REPLACE (0 AS img_id, {change}) FROM property_images LIMIT 1"
+            with pytest.raises(duckdb.ConstraintException):
+                database.execute(f"INSERT INTO property_images {copy}")
+
+
 def test_statements_stay_near_their_size_limit(spark, marketplace, tmp_path):
     favorites = read_table(spark, marketplace, FAVORITES)
     export_inserts(favorites, FAVORITES, str(tmp_path / "out"), statement_bytes=5000)
