@@ -141,3 +141,14 @@ def test_a_subset_holds_a_tenth_of_the_listings_and_exactly_what_they_need(spark
     assert kept[USERS] == by_id(row for row in tables["users"] if row["user_id"] in named)
     listed = sorted((row["table_name"], row["row_id"]) for row in done.rows)
     assert listed == sorted((spec.name, row[spec.key]) for spec in TABLES for row in kept[spec])
+
+
+@pytest.mark.runs("quarantine_invalid_rows")
+def test_rows_that_escape_quarantine_are_kept_once_as_they_would_be_stored(spark, run, tables):
+    done = run("quarantine_invalid_rows")
+    bad = {(row["table_name"], row["seq"]) for row in done.rows}
+    for spec in TABLES:
+        rows = {r["seq"]: r for r in tables[spec.delivery] if (spec.delivery, r["seq"]) not in bad}
+        listed = [column.name for column in spec.columns if column.choices]
+        expected = [r | {name: fold(r[name]).lower() for name in listed} for r in rows.values()]
+        assert by_id(published(spark, f"{done.output}/clean/{spec.delivery}")) == by_id(expected)

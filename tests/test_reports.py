@@ -13,7 +13,7 @@ from gablework.operators.ranking import SHORTLIST_ROWS
 from gablework.plans.reports import standard
 from gablework.plans.reports.ad_hoc import ad_hoc_sql
 from gablework.plans.reports.batch import run_all_reports
-from gablework.plans.reports.full_lists import all_active_listings_by_price
+from gablework.plans.reports.full_lists import all_active_listings_by_price, all_favorite_listings
 from tests.support import (
     assert_same_table,
     favorite,
@@ -116,12 +116,9 @@ def test_filters_and_columns_reach_the_scan_and_nothing_is_shuffled(spark, villa
         assert "TakeOrderedAndProject" in plan and " Exchange " not in plan
 
 
-def test_a_full_list_is_filed_in_order(spark, marketplace, tmp_path):
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        count = all_active_listings_by_price(spark, marketplace, str(tmp_path)).count()
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+@pytest.mark.parametrize("job", [all_active_listings_by_price, all_favorite_listings])
+def test_a_full_list_is_filed_in_order(spark, marketplace, tmp_path, many_slices, job):
+    count = job(spark, marketplace, str(tmp_path)).count()
     files = sorted(tmp_path.glob("*/part-*.parquet"))
     numbers = [n for file in files for n in pq.read_table(file)["row_no"].to_pylist()]
     assert len(files) > 1 and numbers == list(range(1, count + 1))
