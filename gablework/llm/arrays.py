@@ -105,14 +105,19 @@ def mix(numbers: np.ndarray) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(31))
 
 
-def hash_spans(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each span of bytes."""
+def leading_bytes(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The first eight bytes of each span as one number, filled up with zeros."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
     eights = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
+    return eights[starts] & _FIRST_BYTES.take(sizes, mode="clip")
+
+
+def hash_spans(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each span of bytes."""
     sizes = stops - starts
     hashes, unread = mix(sizes), slice(None)
     for done in range(0, _SHORT_SPAN, 8):
-        piece = eights[starts[unread] + done] & _FIRST_BYTES[(sizes[unread] - done).clip(max=8)]
+        piece = leading_bytes(data, starts[unread] + done, sizes[unread] - done)
         hashes[unread] = mix(hashes[unread] ^ piece)
         unread = np.flatnonzero(sizes > done + 8)
     long_spans = map(slice, starts[unread].tolist(), stops[unread].tolist())

@@ -12,9 +12,8 @@ from __future__ import annotations
 import json
 import os
 import re
-import struct
 from collections.abc import Callable
-from string import ascii_letters
+from string import ascii_letters, punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -22,25 +21,37 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from gablework.llm.arrays import byte_table, bytes_of, cut_at
+from gablework.llm.arrays import (
+    byte_table,
+    bytes_of,
+    cut_at,
+    excerpts,
+    leading_bytes,
+    offsets_of,
+    positions,
+)
 from gablework.llm.corpus import WHITE_SPACE
 
 ID_TYPE = np.dtype("<u4")
 
-# A worker process remembers the ids of this many pieces, each of at most so many bytes.
-_REMEMBERED_PIECES, _REMEMBERED_BYTES = 600_000, 32
+# A worker process remembers the ids of up to two to the power of this many short pieces.
+_MEMORY_BITS = 21
 
-_PUNCTUATION = ",.!?;:"
+# The signs that no special token is made of.
+_PUNCTUATION = "".join(sorted(set(punctuation) - set("<>|/_")))
 _IS_SPACE = byte_table(WHITE_SPACE.encode())
 _IS_PUNCTUATION = byte_table(_PUNCTUATION.encode())
 _IS_LETTER = byte_table(ascii_letters.encode())
+# The bytes that make a Latin-1 letter after C3: all but those of the signs for times and divide.
+_ENDS_LETTER = byte_table(set(range(0x80, 0xC0)) - {0x97, 0xB7})
 _IS_VISIBLE = byte_table(range(0x21, 0x7F))
 # White space beyond ASCII begins with the byte C2, E1, E2 or E3 in UTF-8.
 _BEGINS_VISIBLE = _IS_VISIBLE | byte_table([*range(0xC3, 0xE1), *range(0xE4, 0xF5)])
 # One word of Latin-1 letters, which the known pre-tokenizers leave in one part.
-_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 # Byte-level vocabularies write the unprintable bytes, in order, as the characters from U+0100.
-_BYTE_CHARS = {byte: 256 + at for at, byte in enumerate([*range(33), *range(127, 161), 173])}
+_BYTE_CHARS = np.arange(256, dtype="<u2")
+_BYTE_CHARS[[*range(33), *range(127, 161), 173]] = 256 + np.arange(68)
 
 # The normalizers and pre-tokenizers of the two known kinds, as tokenizer files describe them.
 _BYTE_LEVEL_STEPS = [{"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}]
@@ -73,20 +84,63 @@ def piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The offsets of the texts, and between them the places where a word is sure to end.
 
     These lie before white space that follows a visible character, before a space that leads one,
-    and between a letter and a punctuation mark.
+    between a letter and a punctuation mark, and after a lone line break.
     """
-    at = np.flatnonzero(data[1:-1] < ord("A")) + 1
-    before, byte, after = data[at - 1], data[at], data[at + 1]
+    at = np.flatnonzero(data[2:-1] < ord("A")) + 2
+    before, byte = data.take(at - 1), data.take(at)
+    follows_visible = _IS_VISIBLE.take(before)
+    leads_visible = _BEGINS_VISIBLE.take(data.take(at + 1))
+    follows_letter = _IS_LETTER.take(before)
+    follows_letter |= _ENDS_LETTER.take(before) & (data.take(at - 2) == 0xC3)
     is_start = np.zeros(len(data) + 1, bool)
     is_start[at] = (
-        (_IS_SPACE[byte] & _IS_VISIBLE[before])
-        | ((byte == ord(" ")) & _BEGINS_VISIBLE[after])
-        | (_IS_PUNCTUATION[byte] & _IS_LETTER[before])
+        (_IS_SPACE.take(byte) & follows_visible)
+        | ((byte == ord(" ")) & leads_visible)
+        | (_IS_PUNCTUATION.take(byte) & follows_letter)
     )
+    is_start[at[(byte == ord("\n")) & follows_visible & leads_visible] + 1] = True
     is_start[offsets] = True
     return np.flatnonzero(is_start)
 
 
+class _Memory:
+    """The ids of pieces of up to 15 bytes and 7 ids, in a table where a new piece evicts an old.
+
+    A piece is its own key, so a hit is never wrong. A row holds the ids and then their number.
+    """
+
+    def __init__(self, n_ids: int) -> None:
+        self._keys = np.zeros((2**_MEMORY_BITS, 2), np.uint64)
+        self._rows = np.zeros((2**_MEMORY_BITS, 8), np.min_scalar_type(n_ids))
+
+    def encode(self, data: np.ndarray, cuts: np.ndarray, encode_new: Callable) -> tuple:
+        """The ids and offsets of the pieces between ``cuts``; ``encode_new`` gives unknown ones."""
+        starts, sizes = cuts[:-1], np.diff(cuts)
+        front, back = leading_bytes(data, starts, sizes), sizes.clip(max=16).view(np.uint64) << 56
+        longer = np.flatnonzero(sizes > 8)
+        back[longer] |= leading_bytes(data, starts[longer] + 8, (sizes[longer] - 8).clip(max=7))
+        mixed = (front ^ (back * 0xBF58476D1CE4E5B9 >> 8)) * 0x9E3779B97F4A7C15
+        slots = (mixed >> 64 - _MEMORY_BITS).view(np.int64)
+        keys, rows = self._keys.take(slots, axis=0), self._rows.take(slots, axis=0)
+        unknown = np.flatnonzero((keys[:, 0] != front) | (keys[:, 1] != back))
+
+        new = excerpts(data, starts[unknown], cuts[unknown + 1]).dictionary_encode()
+        new_ids, new_offsets = ids_of(encode_new(new.dictionary).take(new.indices))
+        counts, new_counts = rows[:, -1].astype(np.int64), np.diff(new_offsets)
+        counts[unknown] = new_counts
+        sources = np.arange(0, rows.size, 8)
+        sources[unknown] = rows.size + new_offsets[:-1]
+        ids = np.append(rows, new_ids.astype(rows.dtype)).take(positions(sources, counts))
+
+        short = np.flatnonzero((sizes[unknown] < 16) & (new_counts < 8))
+        taken, first = np.unique(slots[unknown[short]], return_index=True)
+        kept = short[first]
+        self._keys[taken] = np.column_stack([front[unknown[kept]], back[unknown[kept]]])
+        self._rows[taken] = np.append(new_ids, [0] * 8)[new_offsets[kept, None] + np.arange(8)]
+        self._rows[taken, -1] = new_counts[kept]
+        return ids.astype(ID_TYPE), offsets_of(counts)
+
+
 class Encoder:
     """A tokenizer for use in tasks, without special tokens added, truncation or padding.
 
@@ -100,14 +154,16 @@ class Encoder:
         self.n_ids = max(tokenizer.get_vocab().values()) + 1
         self._word_form = _word_form(json.loads(tokenizer.to_str()))
         # A worker keeps a broadcast value between tasks, and with it the pieces that it has seen.
-        self._shared = spark.sparkContext.broadcast((tokenizer, {}))
+        self._shared = spark.sparkContext.broadcast((tokenizer, []))
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts``, each followed by ``end_id`` if given, and their offsets."""
         data, offsets = bytes_of(texts)
         starts = piece_starts(data, offsets) if self._word_form else np.unique(offsets)
-        pieces = cut_at(data, starts).dictionary_encode()
-        ids, id_offsets = ids_of(self._encode_pieces(pieces.dictionary).take(pieces.indices))
+        _, kept = self._shared.value
+        if not kept:
+            kept.append(_Memory(self.n_ids))
+        ids, id_offsets = kept[0].encode(data, starts, self._encode_pieces)
         id_offsets = id_offsets[np.searchsorted(starts, offsets)]
         if end_id is None:
             return ids, id_offsets
@@ -128,28 +184,25 @@ class Encoder:
         return decode
 
     def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
-        tokenizer, remembered = self._shared.value
-        merge, word_form = tokenizer.model.tokenize, self._word_form
-
-        def encode(piece: bytes) -> bytes:
-            text = piece.decode(errors="replace")
-            if word_form and _PLAIN_WORD.fullmatch(text):
-                word = word_form(text).encode().decode("latin-1").translate(_BYTE_CHARS)
-                ids = [token.id for token in merge(word)]
-            else:
-                ids = tokenizer.encode(text, add_special_tokens=False).ids
-            packed = struct.pack(f"<{len(ids)}I", *ids)
-            if len(remembered) < _REMEMBERED_PIECES and len(piece) <= _REMEMBERED_BYTES:
-                remembered[piece] = packed
-            return packed
-
-        known = remembered.get
-        pieces = pieces.to_numpy(zero_copy_only=False)
-        return pa.array([known(piece) or encode(piece) for piece in pieces], pa.large_binary())
+        """Plain words go straight to the tokenizer's model, and the rest through all its steps."""
+        tokenizer, _ = self._shared.value
+        texts, ids, offsets = pieces.cast(pa.string()), [], [0]
+        is_plain = np.array(pc.match_substring_regex(texts, _PLAIN_WORD)) & bool(self._word_form)
+        if is_plain.any():
+            words = self._word_form("!".join(texts.filter(is_plain).to_numpy(zero_copy_only=False)))
+            words = _BYTE_CHARS.take(np.frombuffer(words.encode(), np.uint8)).tobytes()
+            for tokens in map(tokenizer.model.tokenize, words.decode("utf-16-le").split("!")):
+                ids += [token.id for token in tokens]
+                offsets.append(len(ids))
+        for text in texts.filter(~is_plain).to_pylist():
+            ids += tokenizer.encode(text, add_special_tokens=False).ids
+            offsets.append(len(ids))
+        places = np.where(is_plain, np.cumsum(is_plain), is_plain.sum() + np.cumsum(~is_plain)) - 1
+        return cut_at(np.array(ids, ID_TYPE), np.array(offsets)).take(places)
 
 
 def _word_form(settings: dict) -> Callable[[str], str] | None:
-    """How a tokenizer of a known kind hands a plain word to its model; None for any other."""
+    """How a tokenizer of a known kind hands plain words to its model; None for any other."""
     steps = []
     for name, members in (("normalizer", "normalizers"), ("pre_tokenizer", "pretokenizers")):
         if step := settings[name]:
@@ -162,5 +215,5 @@ def _word_form(settings: dict) -> Callable[[str], str] | None:
     if steps == _BYTE_LEVEL_STEPS:
         return str
     if steps == _WORD_END_STEPS:
-        return lambda word: word.lstrip().lower()
+        return lambda words: words.replace(" ", "").lower()
     return None
