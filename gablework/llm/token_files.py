@@ -16,12 +16,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gablework.functions.text import literals
 from gablework.llm.arrays import blocks, cut_at, offsets_of
 from gablework.llm.corpus import ids_and_texts
 from gablework.llm.encoder import Encoder
 from gablework.llm.grammar import Grammar
 from gablework.operators.frames import summarize
 from gablework.operators.numbering import running_total
+from gablework.operators.sizing import MEGABYTE, tasks_for
 
 _SHARDS = (
     "part bigint, offset bigint, n_tokens bigint, doc_ids array<bigint>, doc_tokens array<bigint>,"
@@ -61,8 +63,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
             )
             written += len(ids)
 
-    by_id = F.asc_nulls_last("doc_id")
-    ordered = ids_and_texts(docs).repartitionByRange(by_id).sortWithinPartitions(by_id, "text")
+    ordered = _in_id_order(ids_and_texts(docs))
     ordered.mapInArrow(compress, _SHARDS).write.options(**_LAYOUT).parquet(f"{path}/shards")
 
     sizes = summarize(_read_shards(spark, path), ["part"], "sum(n_tokens) AS size")
@@ -98,13 +99,26 @@ def read_token_range(spark: SparkSession, path: str, start: int, stop: int) -> D
             ids = grammar.expand(first, last)
             yield pa.record_batch({"start": [shard["start"] + first], "ids": [ids.tobytes()]})
 
-    parts = spark.read.parquet(f"{path}/parts").where(f"part_start < {stop} AND part_stop > {start}")
+    parts = spark.read.parquet(f"{path}/parts")
+    parts = parts.where(f"part_start < {stop} AND part_stop > {start}")
     lowest, highest = parts.selectExpr("min(part)", "max(part)").collect()[0]
     shards = _placed(_read_shards(spark, path).where(F.col("part").between(lowest, highest)), parts)
     wanted = shards.where(f"greatest(start, {start}) < least(start + n_tokens, {stop})")
     return wanted.mapInArrow(expand, "start bigint, ids binary")
 
 
+def _in_id_order(texts: DataFrame) -> DataFrame:
+    """Like ``orderBy``, but the ranges come from the ids alone, so the texts are read only once."""
+    parts = tasks_for(texts, MEGABYTE)
+    quantiles = F.percentile_approx("doc_id", [n / parts for n in range(1, parts + 1)], 50 * parts)
+    bounds = (texts.select(quantiles).collect()[0][0] or [])[:-1]
+    steps = ", ".join(str(2**power) for power in reversed(range(parts.bit_length())))
+    bound = f"get(array({literals([*bounds, 2**63 - 1])}), at + step - 1)"
+    search = f"aggregate(array({steps}), 0, (at, step) -> IF({bound} < doc_id, at + step, at))"
+    ranges = texts.repartitionById(parts, F.expr(f"IF(doc_id IS NULL, {parts - 1}, {search})"))
+    return ranges.sortWithinPartitions(F.asc_nulls_last("doc_id"), "text")
+
+
 def _read_shards(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(_SHARDS).parquet(f"{path}/shards")
 
