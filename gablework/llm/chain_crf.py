@@ -8,7 +8,6 @@ once, laid end to end.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,6 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from gablework.llm.arrays import bytes_of, hash_spans, look_up, offsets_of
+from gablework.llm.optimize import dot, minimize
 
 PREFIX_LENGTHS = (5, 4)
 
@@ -52,9 +52,9 @@ class ChainCrf:
             errors = marginals - inside
             gradient = np.bincount(columns.ravel(), np.tile(errors, len(columns)), len(keys))
             gradient = np.append(gradient, [errors.sum(), neighbours.sum() - both_inside])
-            return loss + penalty * _dot(point, point) / 2, gradient + penalty * point
+            return loss + penalty * dot(point, point) / 2, gradient + penalty * point
 
-        best = _minimize(loss_and_gradient, np.zeros(len(keys) + 2))
+        best = minimize(loss_and_gradient, np.zeros(len(keys) + 2))
         return cls(keys, best[:-2], best[-2] + _PRIOR_BIAS, best[-1])
 
     def marginals(self, words: pa.DictionaryArray, offsets: np.ndarray) -> np.ndarray:
@@ -117,34 +117,3 @@ def _features(words: pa.Array) -> np.ndarray:
     views = [words, *(pc.utf8_slice_codeunits(words, 0, length) for length in PREFIX_LENGTHS)]
     spans = enumerate(map(bytes_of, views))
     return np.stack([hash_spans(data, at[:-1], at[1:]) + kind for kind, (data, at) in spans])
-
-
-def _dot(first: np.ndarray, second: np.ndarray) -> float:
-    """Unlike ``@``, this adds in the same order however many threads there are."""
-    return (first * second).sum()
-
-
-def _minimize(objective: Callable, point: np.ndarray, steps: int = 80) -> np.ndarray:
-    """Limited-memory BFGS with backtracking, for an objective that gives value and gradient."""
-    (value, gradient), history = objective(point), []
-    for _ in range(steps):
-        if np.abs(gradient).max() < 1e-3:
-            break
-        direction, shares = -gradient, []
-        for moved, turned in reversed(history):
-            shares.append(_dot(moved, direction) / _dot(moved, turned))
-            direction = direction - shares[-1] * turned
-        if history:
-            direction *= _dot(*history[-1]) / _dot(history[-1][1], history[-1][1])
-        else:
-            direction /= np.abs(gradient).max()
-        for (moved, turned), share in zip(history, reversed(shares)):
-            direction += (share - _dot(turned, direction) / _dot(moved, turned)) * moved
-
-        while (trial := objective(point + direction))[0] > value + _dot(gradient, direction) / 1e4:
-            direction /= 2
-        if _dot(direction, trial[1] - gradient) <= 0:
-            break
-        history = [*history[-9:], (direction, trial[1] - gradient)]
-        point, (value, gradient) = point + direction, trial
-    return point

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gablework.llm.chain_crf import ChainCrf
 from gablework.llm.chunked_bpe import encode_documents
 from gablework.llm.corpus import TEXT, read_corpus
 from gablework.llm.encoder import ID_TYPE, tokenizer_file
@@ -20,12 +19,12 @@ from gablework.llm.packing import pack_documents, unpack_pieces
 from gablework.llm.quality_rules import assess_quality
 from gablework.llm.sharding import write_shards
 from gablework.llm.token_files import read_token_documents, write_token_files
-from gablework.llm.toxic_labels import labelled_passages
-from gablework.llm.toxicity import fit_tagger, score_toxicity
+from gablework.llm.toxicity import ToxicityModel, score_toxicity
+from gablework.llm.toxicity_training import train_toxicity
 from gablework.sources.table import output_folder
 
 BYTE_TOKENIZER, WORD_TOKENIZER = "byte_bpe_50k.json", "word_bpe_49k.json"
-# The quarter of the documents whose labels are kept from training, to measure the tagger on.
+# The quarter of the documents whose labels are kept from training, to measure the model on.
 HELD_OUT = "crc32(string(doc_id)) % 4 <=> 2"
 
 _N_TOKENS = f"octet_length(ids) div {ID_TYPE.itemsize} AS n_tokens"
@@ -99,7 +98,13 @@ def training_sequences(docs: DataFrame) -> DataFrame:
 def piece_manifest(sequences: DataFrame) -> DataFrame:
     """Where every piece of a document lies in the sequences, with a checksum of its ids there."""
     return unpack_pieces(sequences).selectExpr(
-        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset"
+        "doc_id",
+        "start",
+        "length",
+        "crc32(ids) AS ids_crc32",
+        "doc_tokens",
+        "sequence_id",
+        "offset",
     )
 
 
@@ -111,7 +116,8 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the documents as compressed token files, and list each as it is read back."""
     folder = output_folder(spark, output, "tokens")
-    write_token_files(read_corpus(spark, data_dir), folder, tokenizer_file(WORD_TOKENIZER), end_id=2)
+    docs = read_corpus(spark, data_dir)
+    write_token_files(docs, folder, tokenizer_file(WORD_TOKENIZER), end_id=2)
     return read_token_documents(spark, folder).selectExpr(
         "doc_id", "start", _N_TOKENS, "crc32(ids) AS ids_crc32"
     )
@@ -140,15 +146,15 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def toxicity_tagger(spark: SparkSession, data_dir: str) -> ChainCrf:
-    """A tagger trained on the folder's documents whose ``labels`` aren't held out."""
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """A model trained on the folder's documents whose ``labels`` aren't held out."""
     labels = read_corpus(spark, data_dir, "labels").where(f"NOT ({HELD_OUT})")
-    return fit_tagger(labelled_passages(read_corpus(spark, data_dir), labels))
+    return train_toxicity(read_corpus(spark, data_dir), labels)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the tagger and score every document, with the offsets of its offending spans."""
-    return score_toxicity(read_corpus(spark, data_dir), toxicity_tagger(spark, data_dir)).selectExpr(
+    """Train the model and score every document, with the offsets of its offending spans."""
+    return score_toxicity(read_corpus(spark, data_dir), toxicity_model(spark, data_dir)).selectExpr(
         "doc_id",
         f"{HELD_OUT} AS held_out",
         "score",

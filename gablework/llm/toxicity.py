@@ -1,8 +1,8 @@
 """Finding toxic spans with a linear-chain conditional random field, and scoring texts by them.
 
 Forward-backward gives every word of every text its probability of being toxic. Runs of likely
-words are the offending spans, and the probabilities together make the text's score. Scoring
-shuffles nothing. ``toxic_labels`` makes the labelled words to train on from labelled documents.
+words are the offending spans, and the probabilities add up to the evidence behind the text's score.
+Scoring shuffles nothing. ``toxicity_training`` fits a model from labels on whole documents.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ from gablework.llm.arrays import (
 )
 from gablework.llm.chain_crf import ChainCrf
 from gablework.llm.corpus import TEXT
+from gablework.llm.optimize import dot, minimize
 
 THRESHOLD = 0.3
 # Probabilities below this don't add up, so that length alone never makes a text toxic.
@@ -35,7 +36,7 @@ EVIDENCE_FLOOR = 0.1
 _IN_WORD = byte_table([*(ascii_letters + digits).encode(), *range(0x80, 0x100)])
 # The first byte and the length in UTF-8 of Latin-1 signs, of general punctuation and of emoji.
 _SIGNS = ((0xC2, 2), (0xE2, 3), (0xF0, 4))
-_FINDING = "score double, spans array<struct<start: bigint, stop: bigint>>"
+_FINDING = "score double, terms array<double>, spans array<struct<start: bigint, stop: bigint>>"
 
 
 @dataclass(frozen=True)
@@ -63,52 +64,87 @@ class Words:
         return cls(lowered.take(spelled.indices), np.searchsorted(starts, offsets), starts, stops)
 
 
-def fit_tagger(passages: DataFrame) -> ChainCrf:
-    """Train on a bounded sample of ``passages``: lower-case ``words`` and their boolean ``tags``."""
-    table = passages.selectExpr("words", "tags", "xxhash64(words, tags) AS place").toArrow()
-    table = table.sort_by("place")
-    return ChainCrf.fit(table["words"].combine_chunks(), table["tags"].combine_chunks())
+@dataclass(frozen=True)
+class ToxicityModel:
+    """A ``tagger``, and the ``weights`` that turn its marginals into a text's log odds.
+
+    They multiply 1, the logarithm of the expected number of toxic words, and that of all words.
+    """
 
+    tagger: ChainCrf
+    weights: tuple[float, ...] = (1.5, 2.0, 0.0)
 
-def score_toxicity(docs: DataFrame, tagger: ChainCrf, threshold: float = THRESHOLD) -> DataFrame:
+    @classmethod
+    def fit(cls, passages: DataFrame) -> ToxicityModel:
+        """Train on a bounded sample of ``passages``: lower-case ``words`` and boolean ``tags``."""
+        table = passages.selectExpr("words", "tags", "xxhash64(words, tags) AS place").toArrow()
+        words, tags, _ = (column.combine_chunks() for column in table.sort_by("place").columns)
+        return cls(ChainCrf.fit(words, tags))
+
+    def calibrated(self, sample: DataFrame) -> ToxicityModel:
+        """With weights drawn towards a bounded ``sample`` of rows with ``text`` and ``toxic``.
+
+        Where clean texts too hold a suspect word now and then, one such word will no longer do.
+        """
+        terms = _finding(sample.sparkSession, self, THRESHOLD)["terms"]
+        rows = sorted(sample.select("toxic", terms).collect())
+        toxic = np.array([row[0] for row in rows], bool)
+        terms = np.array([row[1] for row in rows]).reshape(-1, len(self.weights))
+
+        def loss_and_gradient(change: np.ndarray) -> tuple[float, np.ndarray]:
+            log_odds = (terms * (self.weights + change)).sum(axis=1)
+            loss = np.logaddexp(0, log_odds).sum() - log_odds[toxic].sum()
+            gradient = (terms.T * (_chance(log_odds) - toxic)).sum(axis=1)
+            return loss + dot(change, change) / 40, gradient + change / 20
+
+        change = minimize(loss_and_gradient, np.zeros(len(self.weights)))
+        return ToxicityModel(self.tagger, tuple(self.weights + change))
+
+
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """For every row: ``doc_id``, a ``score`` from 0 to 1, ``is_toxic`` and the offending ``spans``.
 
-    The score is the chance that any of the suspect words is toxic, and at least that of the worst
-    word. A span's words each reach ``threshold``; its ``start`` and ``stop`` count characters from
-    0. A score exactly on the threshold is toxic. A null or empty text, or any without words, scores
-    0. Texts are tagged whole and one by one, so null ids, repeats and empty tables pass through.
+    A span's words each reach ``threshold``; its ``start`` and ``stop`` count characters from 0. A
+    score exactly on the threshold is toxic. A null or empty text, or any without words, scores 0.
+    Texts are tagged whole and one by one, so null ids, repeats and empty tables pass through.
     """
-    found = docs.select("doc_id", _finding(docs.sparkSession, tagger, threshold).alias("found"))
+    found = docs.select("doc_id", _finding(docs.sparkSession, model, threshold).alias("found"))
     return found.selectExpr(
         "doc_id", "found.score", f"found.score >= {threshold}D AS is_toxic", "found.spans"
     )
 
 
-def drop_toxic(docs: DataFrame, tagger: ChainCrf, threshold: float = THRESHOLD) -> DataFrame:
+def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows that ``score_toxicity`` doesn't find toxic, with all their columns."""
-    return docs.where(_finding(docs.sparkSession, tagger, threshold)["score"] < threshold)
+    return docs.where(_finding(docs.sparkSession, model, threshold)["score"] < threshold)
 
 
-def _finding(spark: SparkSession, tagger: ChainCrf, threshold: float) -> Column:
-    shared = spark.sparkContext.broadcast(vars(tagger))
+def _finding(spark: SparkSession, model: ToxicityModel, threshold: float) -> Column:
+    tagger, weights = spark.sparkContext.broadcast(vars(model.tagger)), model.weights
 
     @F.arrow_udf(_FINDING)
     def tag(texts: pa.Array) -> pa.Array:
-        model = ChainCrf(**shared.value)
-        found = [_tag(texts[rows], model, threshold) for rows in block_slices(texts)]
-        return pa.concat_arrays(found)
+        own = ToxicityModel(ChainCrf(**tagger.value), weights)
+        return pa.concat_arrays([_tag(texts[rows], own, threshold) for rows in block_slices(texts)])
 
     return tag(F.expr(TEXT))
 
 
-def _tag(texts: pa.Array, tagger: ChainCrf, threshold: float) -> pa.StructArray:
+def _chance(log_odds: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -log_odds))
+
+
+def _tag(texts: pa.Array, model: ToxicityModel, threshold: float) -> pa.StructArray:
     words = Words.of(texts)
-    marginals = tagger.marginals(words.forms, words.offsets)
-    text_of = owners_of(np.diff(words.offsets))
-    worst, none_toxic = np.zeros(len(texts)), np.ones(len(texts))
-    np.maximum.at(worst, text_of, marginals)
-    suspect = marginals >= EVIDENCE_FLOOR
-    np.multiply.at(none_toxic, text_of[suspect], 1 - marginals[suspect])
+    marginals, n_words = model.tagger.marginals(words.forms, words.offsets), np.diff(words.offsets)
+    text_of = owners_of(n_words)
+    evidence = np.bincount(text_of, marginals * (marginals >= EVIDENCE_FLOOR), len(texts)) + 1e-3
+    np.maximum.at(evidence, text_of, marginals)
+    terms = np.column_stack([np.ones(len(texts)), np.log(evidence), np.log1p(n_words)])
+    scores = _chance((terms * model.weights).sum(axis=1)) * (n_words > 0)
+    terms = pa.ListArray.from_arrays(np.arange(0, terms.size + 1, terms.shape[1]), terms.ravel())
 
     first, beyond = marked_spans(marginals >= threshold, words.offsets)
     data, offsets = bytes_of(texts)
@@ -116,4 +152,4 @@ def _tag(texts: pa.Array, tagger: ChainCrf, threshold: float) -> pa.StructArray:
     origin, start, stop = edges - np.searchsorted(np.flatnonzero(data & 0xC0 == 0x80), edges)
     spans = pa.StructArray.from_arrays([start - origin, stop - origin], ["start", "stop"])
     spans = pa.ListArray.from_arrays(np.searchsorted(first, words.offsets), spans)
-    return pa.StructArray.from_arrays([np.maximum(worst, 1 - none_toxic), spans], ["score", "spans"])
+    return pa.StructArray.from_arrays([scores, terms, spans], ["score", "terms", "spans"])

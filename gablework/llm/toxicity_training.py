@@ -1,8 +1,9 @@
-"""Labelled words for the toxicity tagger, inferred from labels on whole documents.
+"""Training a toxicity model when only whole documents are labelled.
 
-A word is taken to be offensive if it is nearly confined to toxic documents, and too often so for
-chance. Rare words are judged together with those that begin alike. Occurrences of such words in
-toxic documents are tagged, and all other words are not.
+The labels on words are inferred first. A word is taken to be offensive if it is mostly found in
+toxic documents, and too often so for chance. Rare words are judged together with those that begin
+alike. Occurrences of such words in toxic documents are tagged, and all other words are not.
+Whatever is collected or broadcast here comes from the bounded sample.
 """
 
 from __future__ import annotations
@@ -16,38 +17,36 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gablework.functions.text import literals
 from gablework.llm.arrays import blocks, mix, offsets_of, owners_of, positions, run_starts
 from gablework.llm.chain_crf import PREFIX_LENGTHS
 from gablework.llm.corpus import ids_and_texts
 from gablework.llm.shingles import shingle_hashes
-from gablework.llm.toxicity import Words
+from gablework.llm.toxicity import ToxicityModel, Words
 from gablework.operators.frames import summarize, union_all
-from gablework.sources.scratch import materialize, materialize_alone
+from gablework.sources.scratch import materialize, releasing_shuffles, scratch_scope
 
 # The most toxic and clean documents that are learned from.
 MAX_TOXIC, MAX_CLEAN = 4_000, 12_000
 # Of the sampled documents with an offensive word, at least this share is toxic.
-MIN_PRECISION = 0.9
+MIN_PRECISION = 0.7
 
 _SKETCH_SIZE, _SKETCH_WIDTH = 4, 5
 _PASSAGES_PER_KIND, _CONTEXT_WORDS = 3, 2
 
 
-def labelled_passages(
+def train_toxicity(
     docs: DataFrame, labels: DataFrame, max_toxic: int = MAX_TOXIC, max_clean: int = MAX_CLEAN
-) -> DataFrame:
-    """Short passages as ``words`` and ``tags``, at most seven from each sampled document.
+) -> ToxicityModel:
+    """A model learned from at most ``max_toxic`` and ``max_clean`` documents, drawn by their ids.
 
     ``labels`` has ``doc_id`` and ``toxic``, 0 or 1. Null labels and ids are ignored, and an id with
-    both labels is toxic. The sample is drawn by a hash of the ids and holds at most ``max_toxic``
-    and ``max_clean`` of them. Without documents of both kinds, no word is tagged.
+    both labels is toxic. The tagger is trained on at most seven short passages of each document.
+    Without documents of both kinds it learns no word.
     """
-
-    def build() -> DataFrame:
+    with releasing_shuffles(docs.sparkSession), scratch_scope(docs.sparkSession):
         sample = _without_copies(_sample(docs, labels, {True: max_toxic, False: max_clean}))
-        return _passages(sample, _offensive_words(sample))
-
-    return materialize_alone(docs.sparkSession, build)
+        return ToxicityModel.fit(_passages(sample, _offensive_words(sample))).calibrated(sample)
 
 
 def _sample(docs: DataFrame, labels: DataFrame, limits: dict[bool, int]) -> DataFrame:
@@ -80,9 +79,10 @@ def _without_copies(sample: DataFrame) -> DataFrame:
             owners = block.select(["doc_id", "toxic"]).take(owners_of(taken))
             yield owners.append_column("hash", pa.array(smallest))
 
-    sketches = sample.mapInArrow(sketch, "doc_id bigint, toxic boolean, hash bigint")
-    is_first = "doc_id = min(doc_id) OVER (PARTITION BY hash, toxic) AS is_first"
-    shares = summarize(sketches.selectExpr("*", is_first), ["doc_id"], "avg(int(is_first)) AS share")
+    sketches = materialize(sample.mapInArrow(sketch, "doc_id bigint, toxic boolean, hash bigint"))
+    firsts = F.broadcast(summarize(sketches, ["hash", "toxic"], "min(doc_id) AS first_doc"))
+    share = "avg(int(doc_id = first_doc)) AS share"
+    shares = summarize(sketches.join(firsts, ["hash", "toxic"]), ["doc_id"], share)
     return sample.join(F.broadcast(materialize(shares.where("share > 0.5"))), "doc_id", "left_semi")
 
 
@@ -106,9 +106,8 @@ def _offensive_words(sample: DataFrame) -> pa.Array:
         )
     )
     n_words, toxic, clean = words.selectExpr("count(*)", "sum(toxic)", "sum(clean)").collect()[0]
-    found = [pa.array([], pa.string())]
     if not (toxic and clean):
-        return found[0]
+        return pa.array([], pa.string())
     # The log likelihood ratio against the sample's own mix, to be held against the words tried.
     evidence = " + ".join(
         f"coalesce({kind} * ln({kind} / (toxic + clean) / {total / (toxic + clean)}D), 0)"
@@ -118,6 +117,7 @@ def _offensive_words(sample: DataFrame) -> pa.Array:
         f"toxic >= {MIN_PRECISION} * (toxic + clean) AND {evidence} > {math.log(n_words)}D"
         " AND first_doc < last_doc"
     )
+    found = []
     for family in ("word", *(f"left(word, {length})" for length in PREFIX_LENGTHS)):
         families = summarize(
             words,
@@ -126,12 +126,13 @@ def _offensive_words(sample: DataFrame) -> pa.Array:
             "sum(clean) AS clean",
             "min(first_doc) AS first_doc",
             "max(last_doc) AS last_doc",
+            "collect_list(word) FILTER (WHERE toxic > 0) AS members",
         )
-        offensive = F.broadcast(materialize(families.where(is_offensive).select("family")))
-        belongs = F.expr(f"{family} = family")
-        found += words.join(offensive, belongs, "left_semi").toArrow()["word"].chunks
-        words = words.join(offensive, belongs, "left_anti")
-    return pa.concat_arrays(found)
+        offensive = families.where(is_offensive).collect()
+        found += [word for row in offensive for word in row.members]
+        settled = literals(["", *(row.family for row in offensive)])
+        words = words.where(f"{family} NOT IN ({settled})")
+    return pa.array(found, pa.string())
 
 
 def _passages(sample: DataFrame, offensive: pa.Array) -> DataFrame:
