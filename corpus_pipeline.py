@@ -11,15 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from gablework.llm.corpus import read_corpus
 from gablework.llm.exact_dedup import drop_exact_copies
 from gablework.llm.jaccard_join import drop_near_duplicates
-from gablework.llm.jobs import piece_manifest, toxicity_tagger, training_sequences
+from gablework.llm.jobs import piece_manifest, toxicity_model, training_sequences
 from gablework.llm.quality_rules import drop_low_quality
 from gablework.llm.toxicity import drop_toxic
 from gablework.sources.table import output_folder, publish
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a tagger trained on the corpus's labels finds toxic."""
-    return drop_toxic(docs, toxicity_tagger(spark, sf_dir))
+    """Drop the documents that a model trained on the corpus's labels finds toxic."""
+    return drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
 def remove_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
