@@ -6,8 +6,9 @@
 3. Candidates are verified on their real words, and the links are joined into components.
 
 Pairs inside a group are never listed. Each probe first tries one pivot per list, which joins most
-of a group. Only probes and postings that are then still in different components are all paired, so
-no link is missed that would change a group.
+of a group. Probes and postings that are then still in different components are all tried, in
+bounded tiles, so no link is missed that would change a group. Frequent keys are summed before they
+are shuffled, and joins on them are between written tables, which Spark splits when they are skewed.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Iterable, Iterator
-from functools import lru_cache, partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -24,20 +25,22 @@ from pyspark.sql import DataFrame
 from gablework.llm.arrays import blocks
 from gablework.llm.corpus import TEXT_HASH, ids_and_texts, keep_one_of_each
 from gablework.llm.segment_index import Similarity, index_entries
-from gablework.llm.shingles import private_shingles, shingle_hashes, shingle_set
+from gablework.llm.shingles import private_shingles, shingle_hashes
+from gablework.llm.verification import verified_links
+from gablework.operators.bloom import possible_matches
 from gablework.operators.components import connected_components
 from gablework.operators.frames import summarize, union_all
-from gablework.operators.skew import join_many, lookup
+from gablework.operators.skew import lookup
 from gablework.sources.scratch import materialize, materialize_alone
 
-# With more open pairs per index entry than this, more pivots are tried before all are paired.
-PAIRS_PER_ENTRY = 16
+# With more open pairs per index entry than this, more pivots are tried before all the rest.
+PAIRS_PER_ENTRY = 1000
 
 _PROFILES = (
     "doc_id bigint, text_hash bigint, n_shingles bigint, shared bigint, digest binary, text string"
 )
 _ROW = "struct(doc_id IS NULL AS is_null, doc_id, text_hash)"
-_SET = "struct(size, set_id, shared, component)"
+_MEMBER = "struct(set_id, size, shared, component)"
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -64,7 +67,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
         sets = materialize(sets.selectExpr("*", "monotonically_increasing_id() AS set_id"))
         placed = materialize(_label(sets.drop("text"), _components(sets, similarity)))
         groups = summarize(placed, ["component"], "min(first) AS first", "sum(copies) AS copies")
-        groups = lookup(placed.select("digest", "component"), materialize(groups), ["component"])
+        groups = placed.select("digest", "component").join(materialize(groups), "component")
         grouped = lookup(sharing.drop("text"), materialize(groups), ["digest"])
         alone = profiles.where("digest IS NULL").selectExpr("*", f"{_ROW} AS first", "1L AS copies")
         return union_all([grouped, alone]).selectExpr(
@@ -109,102 +112,77 @@ def _profiles(texts: DataFrame, similarity: Similarity) -> DataFrame:
             )
 
     private = materialize(private_shingles(texts, similarity.width))
-    counted = lookup(texts, private, ["doc_id"], "left")
+    counted = texts.join(private, "doc_id", "left")
     return counted.selectExpr("*", f"{TEXT_HASH} AS text_hash").mapInArrow(measure, _PROFILES)
 
 
 def _components(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``component`` of every set (``node``) that is similar to another."""
     entries = materialize(index_entries(sets, similarity))
-    probed = materialize(entries.where("is_probe").select("list_id").distinct())
-    entries = materialize(lookup(entries, probed, ["list_id"], "left_semi"))
+    entries = materialize(possible_matches(entries, entries.where("is_probe"), ["list_id"]))
     entries = entries.selectExpr("*", "set_id AS component")
+    components = sets.selectExpr("set_id AS node", "set_id AS component").limit(0)
 
-    # The set with the fewest shingles of its own is the likeliest original of its group.
-    links, open_before, pivot_order = [], math.inf, "size - shared"
-    while True:
-        links.append(_verified(_pivot_pairs(entries, pivot_order), sets, similarity))
-        components = materialize(connected_components(union_all(links)).drop("size"))
-        entries, open_pairs = _open_lists(_label(entries, components))
-        if open_pairs <= PAIRS_PER_ENTRY * entries.count() or 2 * open_pairs > open_before:
-            break
-        open_before, pivot_order = open_pairs, f"xxhash64({len(links)}, list_id, set_id)"
+    def joined_by(meetings: DataFrame) -> DataFrame:
+        links = verified_links(meetings, sets, similarity).union(components)
+        return materialize(connected_components(links).drop("size"))
 
-    links.append(_verified(_crossing_pairs(entries), sets, similarity))
-    return components if links[-1].isEmpty() else materialize(connected_components(union_all(links)))
+    # The set with the fewest shingles of its own is the likeliest original of its group.
+    pivot_order, open_before = "size - shared", math.inf
+    for attempt in count(1):
+        components = joined_by(_with_pivots(entries, pivot_order, similarity))
+        entries = materialize(_open_lists(materialize(_label(entries, components))))
+        open_pairs, n_entries = entries.selectExpr("sum(open_pairs)", "count(*)").collect()[0]
+        if not open_pairs:
+            return components
+        if open_pairs <= PAIRS_PER_ENTRY * n_entries or 2 * open_pairs > open_before:
+            return joined_by(_with_outsiders(entries))
+        entries = entries.drop("largest", "open_pairs")
+        pivot_order, open_before = f"xxhash64({attempt}, list_id, set_id)", open_pairs
 
 
 def _label(rows: DataFrame, components: DataFrame) -> DataFrame:
     labels = components.selectExpr("node AS set_id", "component AS label")
-    labelled = lookup(rows.drop("component"), labels, ["set_id"], "left")
+    labelled = rows.drop("component").join(labels, "set_id", "left")
     return labelled.selectExpr("* EXCEPT (label)", "coalesce(label, set_id) AS component")
 
 
-def _probes(entries: DataFrame) -> DataFrame:
-    return entries.where("is_probe").selectExpr("list_id", f"{_SET} AS probe")
-
-
-def _postings(entries: DataFrame) -> DataFrame:
-    return entries.where("NOT is_probe").selectExpr("list_id", f"{_SET} AS posted")
-
-
-def _pivot_pairs(entries: DataFrame, order: str) -> DataFrame:
-    pivot = f"min_by({_SET}, struct({order}, set_id)) AS posted"
+def _with_pivots(entries: DataFrame, order: str, similarity: Similarity) -> DataFrame:
+    """The meetings of each list's first posting with the probes that could be similar to it."""
+    pivot = f"min_by({_MEMBER}, struct({order}, set_id)) AS pivot"
     pivots = materialize(summarize(entries.where("NOT is_probe"), ["list_id"], pivot))
-    return lookup(_probes(entries), pivots, ["list_id"])
+    probes, percent = entries.where("is_probe").join(pivots, "list_id"), similarity.percent
+    possible = f"{100 + percent} * least(shared, pivot.shared) >= {percent} * (size + pivot.size)"
+    return probes.where(f"component <> pivot.component AND {possible}").selectExpr(
+        "pivot.set_id AS tile",
+        "pivot.set_id AS slot",
+        f"stack(2, true, pivot, false, {_MEMBER}) AS (is_anchor, member)",
+    )
 
 
-def _open_lists(entries: DataFrame) -> tuple[DataFrame, float]:
-    """The entries of the lists in which components still meet, and the number of such meetings.
+def _open_lists(entries: DataFrame) -> DataFrame:
+    """The entries of the lists in which a probe still faces a posting of another component.
 
-    An entry ``is_inside`` if it belongs to the largest component of its list.
+    Each gets the ``largest`` component of its list, and an even share of those ``open_pairs``.
     """
-    entries = materialize(entries.drop("is_inside"))
     counts = ["double(count_if(is_probe)) AS probes", "double(count_if(NOT is_probe)) AS postings"]
+    crossing = "greatest(1, sum(probes) * sum(postings) - sum(probes * postings))"
     lists = summarize(
         summarize(entries, ["list_id", "component"], *counts),
         ["list_id"],
         "max_by(component, probes + postings) AS largest",
-        "sum(probes) * sum(postings) - sum(probes * postings) AS meetings",
-        "count(*) AS components",
+        f"{crossing} / sum(probes + postings) AS open_pairs",
+        "count(*) > 1 AND sum(probes) > 0 AS is_open",
     )
-    lists = materialize(lists.where("components > 1"))
-    still_open = lookup(entries, lists.select("list_id", "largest"), ["list_id"])
-    still_open = still_open.selectExpr("* EXCEPT (largest)", "component = largest AS is_inside")
-    return materialize(still_open), lists.selectExpr("sum(meetings)").collect()[0][0] or 0
-
-
-def _crossing_pairs(entries: DataFrame) -> DataFrame:
-    inside, outside = entries.where("is_inside"), entries.where("NOT is_inside")
-    pairs = union_all(
-        [
-            join_many(_probes(outside), _postings(entries), ["list_id"]),
-            join_many(_probes(inside), _postings(outside), ["list_id"]),
-        ]
+    return entries.join(materialize(lists.where("is_open").drop("is_open")), "list_id")
+
+
+def _with_outsiders(entries: DataFrame) -> DataFrame:
+    """The meetings of all entries of each list with those outside its largest component."""
+    roles = "explode(IF(component = largest, array(false), array(false, true))) AS is_anchor"
+    return entries.selectExpr("*", roles).selectExpr(
+        "largest AS tile",
+        "xxhash64(list_id, is_probe = is_anchor) AS slot",
+        "is_anchor",
+        f"{_MEMBER} AS member",
     )
-    return pairs.where("probe > posted")
-
-
-def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ids of the pairs from different components that really are similar."""
-    percent = similarity.percent
-
-    def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingles = lru_cache(4)(partial(shingle_set, width=similarity.width))
-        for batch in batches:
-            similar = np.zeros(len(batch), bool)
-            for at, texts in enumerate(zip(batch["a_text"], batch["b_text"])):
-                first, second = (shingles(text.as_py()) for text in texts)
-                common = len(first & second)
-                similar[at] = 100 * common >= percent * (len(first) + len(second) - common)
-            yield batch.select(["a", "b"]).filter(similar)
-
-    most_in_common = "least(probe.shared, posted.shared)"
-    possible = f"{100 + percent} * {most_in_common} >= {percent} * (probe.size + posted.size)"
-    pairs = pairs.where(f"probe.component <> posted.component AND {possible}")
-    pairs = materialize(pairs.selectExpr("probe.set_id AS a", "posted.set_id AS b").distinct())
-    with_texts = pairs
-    for end in ("a", "b"):
-        texts = sets.selectExpr(f"set_id AS {end}", f"binary(text) AS {end}_text")
-        with_texts = lookup(with_texts, texts, [end], skewed_like=pairs)
-    return materialize(with_texts.mapInArrow(verify, "a bigint, b bigint"))
