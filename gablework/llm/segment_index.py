@@ -40,6 +40,10 @@ class Similarity:
         if self.width < 1 or not 1 <= self.percent <= 100:
             raise ValueError(f"{self} needs a width from 1 and a percentage from 1 to 100.")
 
+    def holds(self, common: np.ndarray | int, both_sizes: np.ndarray | int) -> np.ndarray | bool:
+        """Whether two sets with so many shingles in common, and so many in sum, are similar."""
+        return (100 + self.percent) * common >= self.percent * both_sizes
+
     def max_difference(self, sizes: np.ndarray) -> np.ndarray:
         """In how many shingles a set can differ from a similar one that is no larger."""
         return 2 * sizes * (100 - self.percent) // (100 + self.percent)
@@ -99,18 +103,20 @@ def index_entries(sets: DataFrame, similarity: Similarity) -> DataFrame:
 
     def tally(batch: tuple, rows: pa.Table) -> pa.Table:
         own = Signatures.of(rows["text"].combine_chunks(), similarity)
-        member = mix(rows["set_id"].to_numpy())[own.owner]
+        owners = 2 * rows["set_id"].to_numpy()[own.owner]
+        member = np.append(owners, owners[own.segment] + 1)
         is_whole = np.arange(len(own.whole) + len(own.cut)) < len(own.whole)
-        _, sums = _sum_by_key(
-            np.append(own.whole, own.cut),
-            members=np.append(member, mix(member)[own.segment]),
-            whole=is_whole,
-            cut=~is_whole,
-        )
+        keys = np.append(own.whole, own.cut)
+        which, sums = _sum_by_key(keys, members=mix(member), whole=is_whole, cut=~is_whole)
+        # A lone member travels unhashed, since that compresses.
+        is_lone = (sums["whole"] + sums["cut"] == 1)[which]
+        sums["members"][which[is_lone]] = member[is_lone]
         return by_key.pack(by_key.bucket_of(sums["key"]), batch=batch[0].as_py(), **sums)
 
     def total(parcels: pa.Table) -> pa.Table:
         tallies = by_key.unpack(parcels)
+        is_lone = tallies["whole"] + tallies["cut"] == 1
+        tallies["members"] = np.where(is_lone, mix(tallies["members"]), tallies["members"])
         which, sums = _sum_by_key(**{name: tallies[name] for name in _TALLY})
         is_met = ((sums["whole"] > 0) & (sums["whole"] + sums["cut"] > 1))[which]
         for name in ("whole", "cut"):

@@ -82,7 +82,7 @@ def private_shingles(texts: DataFrame, width: int) -> DataFrame:
 
     def count(parcels: pa.Table) -> pa.Table:
         records = by_shingle.unpack(parcels)
-        private = records["owner"][_occur_once(records["shingle"])]
+        private = records["owner"][_occur_once(records["shingle"].astype(np.uint64) << 32)]
         owners, counts = np.unique(private[private != _NOBODY], return_counts=True)
         return by_owner.pack(by_owner.bucket_of(mix(owners >> 8)), owner=owners, count=counts)
 
@@ -97,10 +97,11 @@ def private_shingles(texts: DataFrame, width: int) -> DataFrame:
     return totals.join(texts.groupBy("doc_id").count().where("count > 1"), "doc_id", "left_anti")
 
 
-def _occur_once(values: np.ndarray) -> np.ndarray:
-    order = np.argsort(values)
-    ordered = values[order]
-    repeats = np.flatnonzero(ordered[1:] == ordered[:-1])
-    once = np.ones(len(values), bool)
-    once[order[repeats]] = once[order[repeats + 1]] = False
+def _occur_once(hashes: np.ndarray) -> np.ndarray:
+    """Whether each hash is alone with its leading bits. The others carry its place in the sort."""
+    bits = len(hashes).bit_length()
+    ordered = np.sort(hashes >> bits << bits | np.arange(len(hashes), dtype=np.uint64))
+    repeats = np.flatnonzero((ordered[1:] ^ ordered[:-1]) >> bits == 0)
+    once = np.ones(len(hashes), bool)
+    once[ordered[np.append(repeats, repeats + 1)] % 2**bits] = False
     return once
