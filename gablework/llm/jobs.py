@@ -96,7 +96,7 @@ def training_sequences(docs: DataFrame) -> DataFrame:
 
 
 def piece_manifest(sequences: DataFrame) -> DataFrame:
-    """Where every piece of a document lies in the sequences, with a checksum of its ids there."""
+    """Where each piece of a document lies in the sequences, with its ids and their checksum."""
     return unpack_pieces(sequences).selectExpr(
         "doc_id",
         "start",
@@ -105,12 +105,13 @@ def piece_manifest(sequences: DataFrame) -> DataFrame:
         "doc_tokens",
         "sequence_id",
         "offset",
+        "ids",
     )
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack the documents into training sequences, and list the pieces."""
-    return piece_manifest(training_sequences(read_corpus(spark, data_dir)))
+    return piece_manifest(training_sequences(read_corpus(spark, data_dir))).drop("ids")
 
 
 def token_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

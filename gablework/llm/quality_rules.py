@@ -25,6 +25,7 @@ STOP_WORDS = {
 # Characters of markup and decoration, which prose has few of.
 SYMBOLS = "#*$%&|<>"
 
+_VERDICT_FIELDS = ("measures", "failed_rules", "kept")
 _ALL_STOP_WORDS = tuple(sorted({word for words in STOP_WORDS.values() for word in words.split()}))
 
 
@@ -64,9 +65,10 @@ def assess_quality(
     Rows are judged whole and one by one, so null ids, repeats and empty tables pass through. A null
     or empty text measures 0 throughout. A value on a bound passes, and so does a ratio of 0 to 0.
     """
-    # ``inline`` spreads the fields without letting the optimizer compute the verdict for each.
-    judged = docs.selectExpr("doc_id", f"inline(array({_verdict(rules, stop_words)}))")
-    return judged.select("doc_id", "measures.*", "failed_rules", "kept")
+    # Wrapped in an array, the verdict is computed once instead of once for each of its fields.
+    judged = docs.selectExpr("doc_id", f"array({_verdict(rules, stop_words)}) AS verdict")
+    fields = [f"element_at(verdict, 1).{name} AS {name}" for name in _VERDICT_FIELDS]
+    return judged.selectExpr("doc_id", *fields).select("doc_id", "measures.*", *_VERDICT_FIELDS[1:])
 
 
 def drop_low_quality(
