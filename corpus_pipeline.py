@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences, in five stages.
 
 A stage takes a session, the documents that the stage before it kept, and the folder of the corpus.
-The four filters return rows of their input unchanged; the last stage lists the packed pieces.
+The four filters return rows of their input unchanged; the last stage gives the packed token ids.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from gablework.sources.table import output_folder, publish
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model trained on the corpus's labels finds toxic."""
+    """Drop what a model trained on the corpus's labels finds toxic. Null and empty texts stay."""
     return drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
@@ -28,17 +28,17 @@ def remove_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of identical texts, keep one row with the largest id."""
+    """Of identical texts, keep one row with the largest id. Null equals empty."""
     return drop_exact_copies(docs, keep_largest_id=True)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of similar texts, keep one row with the smallest id."""
+    """Of each group of similar texts, keep one row with the smallest id. Wordless texts stay."""
     return drop_near_duplicates(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row into training sequences, and list the pieces in them."""
+    """Pack every row, an empty text as its end id alone; give each piece its place and its ids."""
     return piece_manifest(training_sequences(docs))
 
 
@@ -55,7 +55,8 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     """Apply the stages to the ``documents`` in ``sf_dir``, and return the last one's result.
 
     Each stage's result is written as a table of its name in ``output``, and read from there by the
-    next. Other columns pass through the filters whatever their names, and no rows give no rows.
+    next. Texts count whole however long, a null id loses to any other, and of repeated rows one is
+    left. Other columns pass through the filters whatever their names, and no rows give no rows.
     """
     folder = output_folder(spark, output, "corpus")
     docs = read_corpus(spark, sf_dir)
