@@ -25,7 +25,6 @@ STOP_WORDS = {
 # Characters of markup and decoration, which prose has few of.
 SYMBOLS = "#*$%&|<>"
 
-_VERDICT_FIELDS = ("measures", "failed_rules", "kept")
 _ALL_STOP_WORDS = tuple(sorted({word for words in STOP_WORDS.values() for word in words.split()}))
 
 
@@ -65,17 +64,16 @@ def assess_quality(
     Rows are judged whole and one by one, so null ids, repeats and empty tables pass through. A null
     or empty text measures 0 throughout. A value on a bound passes, and so does a ratio of 0 to 0.
     """
-    # Wrapped in an array, the verdict is computed once instead of once for each of its fields.
-    judged = docs.selectExpr("doc_id", f"array({_verdict(rules, stop_words)}) AS verdict")
-    fields = [f"element_at(verdict, 1).{name} AS {name}" for name in _VERDICT_FIELDS]
-    return judged.selectExpr("doc_id", *fields).select("doc_id", "measures.*", *_VERDICT_FIELDS[1:])
+    judged = docs.selectExpr("doc_id", f"{_verdict(rules, stop_words)} AS verdict")
+    return judged.select("doc_id", "verdict.measures.*", "verdict.failed_rules", "verdict.kept")
 
 
 def drop_low_quality(
     docs: DataFrame, rules: Sequence[Rule] = RULES, stop_words: Sequence[str] = _ALL_STOP_WORDS
 ) -> DataFrame:
     """The rows that ``assess_quality`` keeps, with all their columns."""
-    return docs.where(f"{_verdict(rules, stop_words)}.kept")
+    # Without ``coalesce``, the optimizer adds a null test that measures every text a second time.
+    return docs.where(f"coalesce({_verdict(rules, stop_words)}.kept, false)")
 
 
 def _let(name: str, value: str, body: str) -> str:
