@@ -8,45 +8,54 @@ digests climbs its own tree to its own root, all holders stay equally busy, and
 occurs, a merge sees it at most once per partner.
 
 Entries with equal digests merge only if their byte length and an independent hash agree as well,
-at every level. Texts are read once and never shuffled.
+at every level. No text travels through the tree; at the end, those that have copies are compared
+byte for byte.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gablework.llm.corpus import TEXT_HASH, ids_and_texts, keep_one_of_each
+from gablework.operators.bloom import possible_matches
 from gablework.operators.frames import summarize
 from gablework.operators.sizing import shuffle_partitions
 from gablework.operators.skew import lookup
 from gablework.sources.scratch import materialize
 
+_DIGEST = "unhex(sha2(text, 256))"
 _VERIFIED_DIGEST = ["digest", "n_bytes", "text_hash"]
 _PREFIX_BITS = 24
 
 
-def mark_exact_copies(docs: DataFrame, keep_largest_id: bool = False, fan_in: int = 8) -> DataFrame:
+def mark_exact_copies(
+    docs: DataFrame, keep_largest_id: bool = False, fan_in: int = 8, compare_texts: bool = True
+) -> DataFrame:
     """For every row: ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``digest``, ``text_hash``.
 
     Texts are equal if their bytes are, whatever their length; null equals empty. Exactly one row of
     each group is kept: that with the smallest id, or the largest if asked. A null id loses to any
     other, and of repeated rows, which all count, one is kept. No rows give no rows. ``fan_in``, a
-    power of two, is the number of runs that meet in a merge.
+    power of two, is the number of runs that meet in a merge. ``compare_texts`` costs a second scan,
+    and fails the job rather than let different texts pass for equal.
     """
     if fan_in < 2 or fan_in.bit_count() != 1:
         raise ValueError(f"fan_in must be a power of two from 2, not {fan_in}.")
     rank = "~doc_id" if keep_largest_id else "doc_id"
     entries = materialize(
         ids_and_texts(docs).selectExpr(
-            "unhex(sha2(text, 256)) AS digest",
+            f"{_DIGEST} AS digest",
             "octet_length(text) AS n_bytes",
             f"{TEXT_HASH} AS text_hash",
             f"struct(doc_id IS NULL AS is_null, {rank} AS rank,"
             " monotonically_increasing_id() AS address, doc_id) AS identifier",
         )
     )
-    groups = _merge_tree(entries, fan_in).where("copies > 1").drop("holder")
-    return lookup(entries, materialize(groups), _VERIFIED_DIGEST, "left").selectExpr(
+    groups = materialize(_merge_tree(entries, fan_in).where("copies > 1").drop("holder"))
+    if compare_texts:
+        _require_equal_texts(docs, groups)
+    return lookup(entries, groups, _VERIFIED_DIGEST, "left").selectExpr(
         "identifier.doc_id",
         "coalesce(smallest, identifier).doc_id AS keep_id",
         "coalesce(copies, 1L) AS group_size",
@@ -79,3 +88,11 @@ def _merge_tree(entries: DataFrame, fan_in: int) -> DataFrame:
         digit = (fan_in - 1) << shift
         runs = send_and_merge(runs, f"(holder & ~{digit}) | ({root} & {digit})")
     return runs
+
+
+def _require_equal_texts(docs: DataFrame, groups: DataFrame) -> None:
+    """Each task sends a text of the ``groups`` once, however many copies of it it holds."""
+    texts = ids_and_texts(docs).selectExpr("text", f"{TEXT_HASH} AS text_hash")
+    different = possible_matches(texts, groups, ["text_hash"]).distinct()
+    if not different.groupBy(F.expr(_DIGEST), "text_hash").count().where("count > 1").isEmpty():
+        raise RuntimeError("Two different texts have the same digest and the same hash.")
