@@ -11,13 +11,13 @@ from gablework.operators.frames import summarize
 from gablework.operators.skew import key_hash
 
 # The filter has at most this many words of 64 bits, which bounds the size of its broadcast.
-FILTER_WORDS = 2**21
+FILTER_WORDS = 2**20
 
 
 def possible_matches(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Every row whose ``keys`` occur in ``wanted``, and a few others: a blocked Bloom filter.
 
-    A key sets three bits of one word. Of the other rows, about one in seventy passes when ten
+    A key sets three bits of one word. Of the other rows, about one in seventy passes when five
     million keys are wanted, and far fewer when fewer are.
     """
     hashed = key_hash(keys)
