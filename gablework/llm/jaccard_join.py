@@ -18,14 +18,13 @@ import math
 from collections.abc import Iterable, Iterator
 from itertools import count
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from gablework.llm.arrays import blocks
 from gablework.llm.corpus import TEXT_HASH, ids_and_texts, keep_one_of_each
 from gablework.llm.segment_index import Similarity, index_entries
-from gablework.llm.shingles import private_shingles, shingle_hashes
+from gablework.llm.shingles import NOBODY, shingle_census, shingle_hashes
 from gablework.llm.verification import verified_links
 from gablework.operators.bloom import possible_matches
 from gablework.operators.components import connected_components
@@ -53,7 +52,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     """
 
     def build() -> DataFrame:
-        profiles = materialize(_profiles(ids_and_texts(docs), similarity))
+        profiles = _profiles(ids_and_texts(docs), similarity)
         sharing = profiles.where("digest IS NOT NULL")
         sets = summarize(
             sharing,
@@ -94,12 +93,8 @@ def _profiles(texts: DataFrame, similarity: Similarity) -> DataFrame:
         for block in blocks(batches):
             _, sizes = shingle_hashes(block["text"], similarity.width)
             shared = sizes - block["n_private"].fill_null(0).to_numpy()
-            may_link = (sizes > 0) & (100 * shared >= similarity.percent * sizes)
-            kept = block["text"].take(pa.array(np.arange(len(block)), mask=~may_link))
-            digests = [
-                text and hashlib.sha256(b" ".join(text.lower().split())).digest()
-                for text in kept.cast(pa.binary()).to_pylist()
-            ]
+            words = (text.lower().split() for text in block["text"].cast(pa.binary()).to_pylist())
+            digests = [hashlib.sha256(b" ".join(own)).digest() if own else None for own in words]
             yield pa.record_batch(
                 {
                     "doc_id": block["doc_id"],
@@ -107,13 +102,17 @@ def _profiles(texts: DataFrame, similarity: Similarity) -> DataFrame:
                     "n_shingles": sizes,
                     "shared": shared,
                     "digest": pa.array(digests, pa.binary()),
-                    "text": kept,
+                    "text": block["text"],
                 }
             )
 
-    private = materialize(private_shingles(texts, similarity.width))
-    counted = texts.join(private, "doc_id", "left")
-    return counted.selectExpr("*", f"{TEXT_HASH} AS text_hash").mapInArrow(measure, _PROFILES)
+    census = materialize(shingle_census(texts, similarity.width))
+    is_alone = f"(100 * (n_shingles - n_private) < {similarity.percent} * n_shingles) IS TRUE"
+    wanted = census.where(f"NOT ({is_alone})")
+    keyed = texts.selectExpr("*", f"coalesce(doc_id, {NOBODY}) AS id", f"{TEXT_HASH} AS text_hash")
+    fetched = possible_matches(keyed, wanted, ["id"]).join(wanted, "id")
+    alone = census.where(is_alone).selectExpr("id AS doc_id", "n_shingles")
+    return union_all([materialize(fetched.mapInArrow(measure, _PROFILES)), alone])
 
 
 def _components(sets: DataFrame, similarity: Similarity) -> DataFrame:

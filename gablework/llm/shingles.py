@@ -26,9 +26,10 @@ from gablework.llm.parcels import PARCELS, Route
 
 # The shingles of this much text are counted together.
 BUCKET_BYTES = 6 * 2**20
+NOBODY = -1
 
 _IN_WORD = ~byte_table(WHITE_SPACE.encode())
-_NOBODY = -1
+_CENSUS = "id bigint, n_shingles bigint, n_private bigint"
 
 
 def shingle_set(text: bytes, width: int) -> set[tuple[bytes, ...]]:
@@ -58,43 +59,57 @@ def shingle_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]
     return np.delete(hashes, repeats), counts - np.diff(np.searchsorted(repeats, bounds))
 
 
-def private_shingles(texts: DataFrame, width: int) -> DataFrame:
-    """By ``doc_id``, a lower bound ``n_private`` on the shingles that no other row has.
+def shingle_census(texts: DataFrame, width: int) -> DataFrame:
+    """For every id: its ``n_shingles``, and a lower bound ``n_private`` on those no other row has.
 
-    Shingles travel as their bucket and 32 more bits; a clash can only lower a count. One that
+    Shingles travel as their bucket and 32 more bits; a clash can only lower the bound. One that
     several texts of a block have travels once and for nobody, so a common one weighs on no bucket.
-    Null and repeated ids get no count.
+    Null ids go by ``NOBODY``. For that id and for repeated ones, both counts are null.
     """
-    buckets = text_bytes(texts) // BUCKET_BYTES + 1
-    by_shingle = Route({"owner": "<i8", "shingle": "<u4"}, buckets)
-    by_owner = Route({"owner": "<i8", "count": "<u4"}, buckets)
+    buckets = text_bytes(texts, per_row=8) // BUCKET_BYTES + 1
+    # A record's value is either a shingle or, once per text, the size of its set.
+    by_shingle = Route({"owner": "<i8", "value": "<u4", "is_size": "?"}, buckets)
+    by_owner = Route(by_shingle.fields, buckets)
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
             hashes, sizes = shingle_hashes(block["text"], width)
-            owners = np.repeat(block["doc_id"].fill_null(_NOBODY).to_numpy(), sizes)
-            alone = _occur_once(hashes)
+            ids, alone = block["doc_id"].fill_null(NOBODY).to_numpy(), _occur_once(hashes)
             common = np.sort(hashes[~alone])
-            hashes = np.concatenate([hashes[alone], common[run_starts(common)]])
-            owners = np.pad(owners[alone], (0, len(hashes) - alone.sum()), constant_values=_NOBODY)
-            parcels = by_shingle.pack(by_shingle.bucket_of(hashes), owner=owners, shingle=hashes)
-            yield from parcels.to_batches()
+            common = common[run_starts(common)]
+            owners = [ids, np.repeat(ids, sizes)[alone], np.full(len(common), NOBODY)]
+            keys = np.concatenate([mix(ids), hashes[alone], common])
+            yield from by_shingle.pack(
+                by_shingle.bucket_of(keys),
+                owner=np.concatenate(owners),
+                value=np.append(sizes.astype(np.uint32), keys[len(ids) :].astype(np.uint32)),
+                is_size=np.arange(len(keys)) < len(ids),
+            ).to_batches()
 
     def count(parcels: pa.Table) -> pa.Table:
         records = by_shingle.unpack(parcels)
-        private = records["owner"][_occur_once(records["shingle"].astype(np.uint64) << 32)]
-        owners, counts = np.unique(private[private != _NOBODY], return_counts=True)
-        return by_owner.pack(by_owner.bucket_of(mix(owners >> 8)), owner=owners, count=counts)
+        sizes = records[records["is_size"]]
+        is_private = _occur_once(records["value"].astype(np.uint64) << 32) & ~records["is_size"]
+        owners, counts = np.unique(records["owner"][is_private], return_counts=True)
+        owners = np.append(sizes["owner"], owners)
+        return by_owner.pack(
+            by_owner.bucket_of(mix(owners >> 8)),
+            owner=owners,
+            value=np.append(sizes["value"], counts),
+            is_size=np.arange(len(owners)) < len(sizes),
+        )
 
     def add_up(parcels: pa.Table) -> pa.Table:
         records = by_owner.unpack(parcels)
         owners, which = np.unique(records["owner"], return_inverse=True)
-        totals = np.bincount(which, records["count"]).astype(np.int64)
-        return pa.table({"doc_id": owners, "n_private": totals})
+        is_size = records["is_size"]
+        is_mixed = (np.bincount(which, is_size) > 1) | (owners == NOBODY)
+        sums = [np.bincount(which, records["value"] * kind) for kind in (is_size, ~is_size)]
+        counts = [pa.array(total.astype(np.int64), mask=is_mixed) for total in sums]
+        return pa.table([owners, *counts], ["id", "n_shingles", "n_private"])
 
     partial = by_shingle.deliver(texts.mapInArrow(send, PARCELS)).applyInArrow(count, PARCELS)
-    totals = by_owner.deliver(partial).applyInArrow(add_up, "doc_id bigint, n_private bigint")
-    return totals.join(texts.groupBy("doc_id").count().where("count > 1"), "doc_id", "left_anti")
+    return by_owner.deliver(partial).applyInArrow(add_up, _CENSUS)
 
 
 def _occur_once(hashes: np.ndarray) -> np.ndarray:

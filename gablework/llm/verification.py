@@ -43,6 +43,7 @@ def verified_links(meetings: DataFrame, sets: DataFrame, similarity: Similarity)
         f"anchored DIV {TILE_SHINGLES} + 1 AS down",
         f"visiting DIV {TILE_SHINGLES} + 1 AS across",
     )
+    tiles = materialize(tiles)
     work = tiles.selectExpr("sum(anchored * across + visiting * down)").collect()[0][0]
     if not work:
         return sets.selectExpr("set_id AS a", "set_id AS b").limit(0)
