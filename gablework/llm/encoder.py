@@ -1,8 +1,8 @@
 """The ids of the ``tokenizers`` library for whole blocks of text, at several times its speed.
 
 Byte-pair encoding never merges across the cuts of its pre-tokenizer, and most words recur. So texts
-are cut where the known pre-tokenizers are sure to cut as well, and the library sees each different
-piece once. A tokenizer of any other kind is given whole texts.
+are cut where the known pre-tokenizers are sure to cut as well, and the library sees only the pieces
+that a worker doesn't remember. A tokenizer of any other kind is given whole texts.
 
 Ids are held as binaries of little-endian unsigned 32-bit integers throughout this package.
 """
@@ -13,7 +13,7 @@ import json
 import os
 import re
 from collections.abc import Callable
-from string import ascii_letters, punctuation
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -37,16 +37,18 @@ ID_TYPE = np.dtype("<u4")
 # A worker process remembers the ids of up to two to the power of this many short pieces.
 _MEMORY_BITS = 21
 
-# The signs that no special token is made of.
-_PUNCTUATION = "".join(sorted(set(punctuation) - set("<>|/_")))
+# The signs below "A" that no special token is made of.
+_PUNCTUATION = "!\"#$%&'()*+,-.:;=?@"
 _IS_SPACE = byte_table(WHITE_SPACE.encode())
 _IS_PUNCTUATION = byte_table(_PUNCTUATION.encode())
 _IS_LETTER = byte_table(ascii_letters.encode())
 # The bytes that make a Latin-1 letter after C3: all but those of the signs for times and divide.
 _ENDS_LETTER = byte_table(set(range(0x80, 0xC0)) - {0x97, 0xB7})
 _IS_VISIBLE = byte_table(range(0x21, 0x7F))
-# White space beyond ASCII begins with the byte C2, E1, E2 or E3 in UTF-8.
+# White space beyond ASCII begins with the byte C2, E1, E2 or E3 in UTF-8. A special token,
+# before which white space is split as at the end of a text, begins with "<".
 _BEGINS_VISIBLE = _IS_VISIBLE | byte_table([*range(0xC3, 0xE1), *range(0xE4, 0xF5)])
+_BEGINS_VISIBLE[ord("<")] = False
 # One word of Latin-1 letters, which the known pre-tokenizers leave in one part.
 _PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 # Byte-level vocabularies write the unprintable bytes, in order, as the characters from U+0100.
@@ -86,20 +88,20 @@ def piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     These lie before white space that follows a visible character, before a space that leads one,
     between a letter and a punctuation mark, and after a lone line break.
     """
+    is_start = np.zeros(len(data) + 1, bool)
+    is_start[offsets] = True
     at = np.flatnonzero(data[2:-1] < ord("A")) + 2
     before, byte = data.take(at - 1), data.take(at)
     follows_visible = _IS_VISIBLE.take(before)
-    leads_visible = _BEGINS_VISIBLE.take(data.take(at + 1))
+    leads_visible = _BEGINS_VISIBLE.take(data.take(at + 1)) & ~is_start.take(at + 1)
     follows_letter = _IS_LETTER.take(before)
     follows_letter |= _ENDS_LETTER.take(before) & (data.take(at - 2) == 0xC3)
-    is_start = np.zeros(len(data) + 1, bool)
-    is_start[at] = (
+    is_start[at] |= (
         (_IS_SPACE.take(byte) & follows_visible)
         | ((byte == ord(" ")) & leads_visible)
         | (_IS_PUNCTUATION.take(byte) & follows_letter)
     )
     is_start[at[(byte == ord("\n")) & follows_visible & leads_visible] + 1] = True
-    is_start[offsets] = True
     return np.flatnonzero(is_start)
 
 

@@ -14,6 +14,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel
 
 from gablework.llm import arrays, chunked_bpe, jobs
 from gablework.llm.arrays import bytes_of
@@ -63,6 +64,16 @@ def test_pieces_and_chunks_encode_like_whole_texts(spark, rng, monkeypatch, path
     assert as_lists(*encode_by_chunks(pa.array(texts), encoder, {})) == expected
 
 
+def test_runs_of_spaces_stay_whole_before_a_special_token_or_the_end(spark, tmp_path):
+    tokenizer, path = Tokenizer(BPE({"a": 0, "Ġ": 1, "ĠĠ": 2}, [("Ġ", "Ġ")])), f"{tmp_path}/t.json"
+    tokenizer.pre_tokenizer = ByteLevel(add_prefix_space=False)
+    tokenizer.add_special_tokens(["<s>"])
+    tokenizer.save(path)
+    texts = ["aa  ", "aa  <s>a", "aa   a"]
+    expected = [ids_of(text, path) for text in texts]
+    assert as_lists(*Encoder(spark, path).encode(pa.array(texts))) == expected
+
+
 def test_windows_widen_for_a_tokenizer_that_merges_across_words(spark, rng, tmp_path):
     merges = [("a", " "), ("a ", "b"), ("a b", " "), ("a b ", "c")]
     tokens = [*"abcd ", *map("".join, merges)]
@@ -170,6 +181,14 @@ def test_no_rows_give_no_rows(spark, tmp_path):
     assert tuples(pack_documents(nothing, BYTES, end_id=1)) == []
 
 
+def test_a_table_without_any_text_gives_only_end_ids(spark, tmp_path):
+    blank, folder = documents(spark, [(None, None), (None, "")]), str(tmp_path / "tokens")
+    write_token_files(blank, folder, WORDS, end_id=2)
+    assert tuples(read_token_documents(spark, folder), "ids") == [(packed([2]),)] * 2
+    assert tuples(encode_documents(blank, WORDS, decode=True)) == [(None, b"", "")] * 2
+    assert tuples(pack_documents(blank, BYTES, end_id=1), "ids") == [(packed([1, 1]),)]
+
+
 def test_the_jobs_give_the_digests_of_the_library(spark, corpus_dir, corpus):
     round_trip, stream, start = [], [], 0
     for doc_id, text in corpus:
