@@ -130,14 +130,15 @@ def _components(sets: DataFrame, similarity: Similarity) -> DataFrame:
     pivot_order, open_before = "size - shared", math.inf
     for attempt in count(1):
         components = joined_by(_with_pivots(entries, pivot_order, similarity))
-        entries = materialize(_open_lists(materialize(_label(entries, components))))
+        labelled = materialize(_label(entries.drop("largest", "open_pairs"), components))
+        entries = materialize(_open_lists(labelled))
         open_pairs, n_entries = entries.selectExpr("sum(open_pairs)", "count(*)").collect()[0]
         if not open_pairs:
             return components
         if open_pairs <= PAIRS_PER_ENTRY * n_entries or 2 * open_pairs > open_before:
             return joined_by(_with_outsiders(entries))
-        entries = entries.drop("largest", "open_pairs")
-        pivot_order, open_before = f"xxhash64({attempt}, list_id, set_id)", open_pairs
+        # An outsider drawn at random most likely belongs to the largest group still to be joined.
+        pivot_order, open_before = f"component = largest, xxhash64({attempt}, set_id)", open_pairs
 
 
 def _label(rows: DataFrame, components: DataFrame) -> DataFrame:

@@ -25,6 +25,9 @@ from gablework.llm.shingles import shingle_hashes
 # The sets that are indexed together hold about this many shingles.
 BATCH_SHINGLES = 200_000
 
+# Sets that share an empty subset are unrelated, and no pivot spares comparing them. So each counts
+# for more than the longest list of sets that have a real shingle in common.
+_EMPTY_SUBSET_COST = 2.0**32
 _TALLY = {"key": "<u8", "members": "<u8", "whole": "<u4", "cut": "<u4"}
 _ENTRIES = "list_id bigint, set_id bigint, size bigint, shared bigint, is_probe boolean"
 
@@ -169,9 +172,12 @@ def _entries(own: Signatures, budgets: np.ndarray, totals: np.ndarray) -> pa.Tab
     keys = np.ascontiguousarray(totals["key"])
     at_whole, at_cut = look_up(keys, totals, own.whole), look_up(keys, totals, own.cut)
     equal, larger, smaller = at_whole["whole"].clip(min=1) - 1, at_whole["cut"], at_cut["whole"]
-    one_apart = larger + np.bincount(own.segment, smaller, len(own.whole))
+    filled = np.bincount(own.segment, minlength=len(own.whole))
+    whole_weight, cut_weight = (np.where(filled == n, _EMPTY_SUBSET_COST, 1) for n in (0, 1))
+    same = equal * whole_weight
+    one_apart = larger * whole_weight + np.bincount(own.segment, smaller, len(filled)) * cut_weight
     home, allotted = own.is_home, np.zeros(len(own.whole), np.int64)
-    allotted[home] = allot(own.owner[home], equal[home], one_apart[home], budgets)
+    allotted[home] = allot(own.owner[home], same[home], one_apart[home], budgets)
 
     def rows(is_probe: bool, list_id: np.ndarray, owner: np.ndarray, where: np.ndarray) -> pa.Table:
         flags = np.full(where.sum(), is_probe)

@@ -15,7 +15,7 @@ from gablework.llm.parcels import PARCELS, Route
 from gablework.llm.segment_index import Similarity, allot, index_entries
 from gablework.sources.scratch import materialize
 from tests.llm.support import ascii_lower, documents, nulls_last, odd_rows, prose, words_of
-from tests.support import tuples
+from tests.support import dicts, tuples
 
 
 def shingles_of(text, width):
@@ -67,16 +67,23 @@ def families(rng) -> list[str]:
     return texts + [f"{passage} {prose(rng, rng.randrange(5, 50))}" for _ in range(40)]
 
 
+def lists_of(spark, texts, similarity) -> dict[tuple[int, bool], set[int]]:
+    """By a text's place and whether it probes or is posted, the lists of the index."""
+    sizes = [len(shingles_of(text, similarity.width)) for text in texts]
+    table = pa.table({"set_id": range(len(texts)), "text": texts, "size": sizes, "shared": sizes})
+    lists = defaultdict(set)
+    for entry in dicts(index_entries(spark.createDataFrame(table), similarity)):
+        lists[entry["set_id"], entry["is_probe"]].add(entry["list_id"])
+    return lists
+
+
 @pytest.mark.parametrize("similarity", [Similarity(), Similarity(1, 50), Similarity(2, 100)])
 def test_every_similar_pair_meets_in_the_index(spark, rng, monkeypatch, similarity):
     monkeypatch.setattr(segment_index, "BATCH_SHINGLES", 3000)
     texts = [text for text in families(rng) if text]
     sets = [shingles_of(text, similarity.width) for text in texts]
     sizes = [len(own) for own in sets]
-    table = pa.table({"set_id": range(len(texts)), "text": texts, "size": sizes, "shared": sizes})
-    lists = defaultdict(set)
-    for row in index_entries(spark.createDataFrame(table), similarity).collect():
-        lists[row.set_id, row.is_probe].add(row.list_id)
+    lists = lists_of(spark, texts, similarity)
     pairs = [sorted(two, key=sizes.__getitem__) for two in similar_pairs(sets, similarity.percent)]
     assert len(pairs) > 20
     assert all(lists[smaller, False] & lists[larger, True] for smaller, larger in pairs)
@@ -120,8 +127,17 @@ def test_one_row_of_each_group_stays_with_all_columns(spark):
     assert lost == {(6,): 1, (None,): 1, (-1,): 1}
 
 
-def test_no_rows_give_no_rows(spark):
-    assert tuples(near_duplicate_groups(documents(spark, []))) == []
+@pytest.mark.parametrize("rows", [[], [(None, None), (None, ""), (1, "")]], ids=["none", "blank"])
+def test_without_any_text_nothing_is_linked(spark, rows):
+    assert groups_in(near_duplicate_groups(documents(spark, rows))) == brute_force(rows)
+
+
+def test_a_large_group_does_not_probe_unrelated_sets(spark, rng):
+    original = prose(rng, 150)
+    texts = [edited(rng, original, 2) for _ in range(500)] + [prose(rng, 150) for _ in range(60)]
+    lists = lists_of(spark, texts, Similarity())
+    probed = set().union(*(lists[member, True] for member in range(500)))
+    assert probed and all(probed.isdisjoint(lists[other, False]) for other in range(500, 560))
 
 
 def test_allotments_avoid_long_lists():
