@@ -5,7 +5,7 @@
 2. The remaining sets meet in the pigeonhole index of ``segment_index``.
 3. Candidates are verified on their real words, and the links are joined into components.
 
-Pairs inside a group are never listed. Each probe first tries one pivot per list, which joins most
+Pairs inside a group are never listed. Each set first tries a pivot of its lists, which joins most
 of a group. Probes and postings that are then still in different components are all tried, in
 bounded tiles, so no link is missed that would change a group. Frequent keys are summed before they
 are shuffled, and joins on them are between written tables, which Spark splits when they are skewed.
@@ -148,15 +148,17 @@ def _label(rows: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _with_pivots(entries: DataFrame, order: str, similarity: Similarity) -> DataFrame:
-    """The meetings of each list's first posting with the probes that could be similar to it."""
-    pivot = f"min_by({_MEMBER}, struct({order}, set_id)) AS pivot"
-    pivots = materialize(summarize(entries.where("NOT is_probe"), ["list_id"], pivot))
-    probes, percent = entries.where("is_probe").join(pivots, "list_id"), similarity.percent
+    """A list's pivot is its first posting along ``order``; a set meets the first that it probes."""
+    best = f"min(struct({order}, {_MEMBER} AS pivot)) AS best"
+    pivots = materialize(summarize(entries.where("NOT is_probe"), ["list_id"], best))
+    probes = entries.where("is_probe").join(pivots, "list_id").select("*", "best.pivot")
+    percent = similarity.percent
     possible = f"{100 + percent} * least(shared, pivot.shared) >= {percent} * (size + pivot.size)"
-    return probes.where(f"component <> pivot.component AND {possible}").selectExpr(
+    probes = probes.where(f"component <> pivot.component AND {possible}")
+    return summarize(probes, [f"{_MEMBER} AS visitor"], "min(best).pivot AS pivot").selectExpr(
         "pivot.set_id AS tile",
         "pivot.set_id AS slot",
-        f"stack(2, true, pivot, false, {_MEMBER}) AS (is_anchor, member)",
+        "stack(2, true, pivot, false, visitor) AS (is_anchor, member)",
     )
 
 
