@@ -85,9 +85,12 @@ class ToxicityModel:
         """With weights drawn towards a bounded ``sample`` of rows with ``text`` and ``toxic``.
 
         Where clean texts too hold a suspect word now and then, one such word will no longer do.
+        Length may dilute the evidence, but is never allowed to add to it.
         """
         terms = _finding(sample.sparkSession, self, THRESHOLD)["terms"]
         rows = sorted(sample.select("toxic", terms).collect())
+        # Toxic texts in which the tagger finds nothing would only flatten the curve for the rest.
+        rows = [row for row in rows if not row[0] or row[1][1] >= np.log(EVIDENCE_FLOOR)]
         toxic = np.array([row[0] for row in rows], bool)
         terms = np.array([row[1] for row in rows]).reshape(-1, len(self.weights))
 
@@ -98,6 +101,9 @@ class ToxicityModel:
             return loss + dot(change, change) / 40, gradient + change / 20
 
         change = minimize(loss_and_gradient, np.zeros(len(self.weights)))
+        if change[-1] > 0:
+            terms[:, -1] = 0
+            change = minimize(loss_and_gradient, np.zeros(len(self.weights)))
         return ToxicityModel(self.tagger, tuple(self.weights + change))
 
 

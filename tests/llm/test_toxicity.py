@@ -76,6 +76,7 @@ def test_only_telling_words_are_tagged_despite_copies_and_odd_labels(spark, rng)
 def test_without_rows_nothing_is_learned_and_nothing_is_toxic(spark):
     untrained = train_toxicity(documents(spark, []), labels(spark, []))
     assert tuples(score_toxicity(documents(spark, []), untrained)) == []
+    assert tuples(score_toxicity(documents(spark, [(1, None)]), untrained)) == [(1, 0, False, [])]
     assert drop_toxic(documents(spark, odd_rows()), untrained).count() == len(odd_rows())
 
 
@@ -89,5 +90,7 @@ def test_the_job_is_accurate_on_labels_that_it_never_saw(spark, tmp_path):
     found = truth.merge(jobs.toxicity_scores(spark, str(tmp_path)).toArrow().to_pandas())
     assert list(found.held_out) == list(held_out)
     assert list(found.predicted) == list(found.score >= 0.3) and found.score.between(0, 1).all()
-    assert found.predicted[held_out & (found.toxic == 1)].mean() > 0.95
+    # A twentieth of the toxic labels are on garbled texts in which no offensive word is left.
+    assert found.predicted[held_out & (found.toxic == 1)].mean() >= 0.95
+    assert found.predicted[held_out & (found.toxic == 1) & (found.quality == 1)].mean() > 0.98
     assert found.predicted[held_out & (found.toxic == 0)].mean() < 0.005
