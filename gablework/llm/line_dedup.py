@@ -57,11 +57,13 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     bitmaps = bitmaps.selectExpr(_OWNER, "text_hash", "keep")
     marked = lookup(rows, bitmaps, ["owner", "text_hash"], "left")
     # Each listed word accounts for its own lines and for those since the word listed before it.
-    since = "coalesce(get(keep, at - 1).word + 1, 0)"
+    since = "coalesce(get(keep, at - 1).word + 1, 0) * 64"
     listed = f"""
-        transform(keep, (mask, at) -> filter(
-            slice(lines, {since} * 64 + 1, (mask.word + 1 - {since}) * 64),
-            (line, i) -> {since} + i div 64 < mask.word OR bit_get(mask.bits, i % 64) = 1))"""
+        transform(keep, (mask, at) -> transform(
+            filter(
+                sequence({since}, least(mask.word * 64 + 63, size(lines) - 1)),
+                i -> i div 64 < mask.word OR bit_get(mask.bits, i % 64) = 1),
+            i -> lines[i]))"""
     rest = "slice(lines, (element_at(keep, -1).word + 1) * 64 + 1, size(lines))"
     return (
         marked.selectExpr("doc_id", "keep", f"{_LINES} AS lines")

@@ -136,7 +136,7 @@ def _repeat_words() -> str:
     windows = f"""
         sort_array(transform(
             {_let("keys", keys, suspects)},
-            i -> named_struct('run', array_join(slice(words, i + 1, 3), ' '), 'at', i)))"""
+            i -> struct(concat_ws(' ', words[i], words[i + 1], words[i + 2]) AS run, i AS at)))"""
     covered = """
         size(array_distinct(flatten(transform(
             filter(windows, (w, i) -> w.run IN (get(windows, i - 1).run, get(windows, i + 1).run)),

@@ -29,6 +29,7 @@ def counted(doc_id, text):
 def test_measures_equal_a_plain_count(spark, rng):
     parts = ["a", "b", "A", "🙂", "#", "<|>", " ", " ", " ", "\n", "\r", " ", "\x85"]
     rows = odd_rows() + [(n, "".join(rng.choices(parts, k=n))) for n in range(400)]
+    rows.append((400, "a b " * 200_000))
     found = tuples(assess_quality(documents(spark, rows)), *COUNTS)
     assert Counter(found) == Counter(counted(*row) for row in rows)
 
