@@ -41,8 +41,6 @@ def grow_store(
     label, pools = f"grow-{recipe_digest((sizes, seed, now))}", {}
 
     def grow(spec: TableSpec) -> None:
-        if store.table(spec).has_commit(label):
-            return
         first_id = store.next_id(spec)
         # The seed that filled the store mustn't offer it the very same rows again.
         own_seed = int(recipe_digest((seed, first_id))[:15], 16)
@@ -55,9 +53,10 @@ def grow_store(
 
     with scratch_scope(store.spark):
         for level in LEVELS:
-            for_each(store.spark, grow, level)
-            if level is not LEVELS[-1]:
-                pools.update({spec: id_pool(store, spec) for spec in level})
+            due = [s for s in level if sizes.of(s) and not store.table(s).has_commit(label)]
+            parents = {key.parent for spec in due for key in spec.foreign_keys}
+            pools.update({spec: id_pool(store, spec) for spec in parents - pools.keys()})
+            for_each(store.spark, grow, due)
 
     appended = {spec: store.table(spec).read_commit(label) for spec in TABLES}
     counts = union_all(
