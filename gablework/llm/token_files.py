@@ -29,6 +29,8 @@ _SHARDS = (
     "part bigint, offset bigint, n_tokens bigint, doc_ids array<bigint>, doc_tokens array<bigint>,"
     " n_terminals bigint, rules binary, lengths binary, symbols binary"
 )
+# The ranges of ids are estimated from a sample, which steers the layout and never a result.
+_SAMPLED_IDS_PER_PART = 200
 # Rows this large need small row groups, both to bound a reader's memory and to be skipped.
 _LAYOUT = {"parquet.block.size": 8 * 2**20, "parquet.page.size.row.check.min": 1}
 
@@ -110,8 +112,10 @@ def read_token_range(spark: SparkSession, path: str, start: int, stop: int) -> D
 def _in_id_order(texts: DataFrame) -> DataFrame:
     """Like ``orderBy``, but the ranges come from the ids alone, so the texts are read only once."""
     parts = tasks_for(texts, MEGABYTE)
-    quantiles = F.percentile_approx("doc_id", [n / parts for n in range(1, parts + 1)], 50 * parts)
-    bounds = (texts.select(quantiles).collect()[0][0] or [])[:-1]
+    ids = texts.select("doc_id").dropna()
+    share = min(1.0, _SAMPLED_IDS_PER_PART * parts / max(ids.count(), 1))
+    sampled = np.sort(ids.sample(share, seed=0).toArrow()["doc_id"].to_numpy())
+    bounds = [int(own[-1]) for own in np.array_split(sampled, parts)[:-1] if len(own)]
     steps = ", ".join(str(2**power) for power in reversed(range(parts.bit_length())))
     bound = f"get(array({literals([*bounds, 2**63 - 1])}), at + step - 1)"
     search = f"aggregate(array({steps}), 0, (at, step) -> IF({bound} < doc_id, at + step, at))"
