@@ -13,7 +13,7 @@ from gablework.plans.maintenance.masking import mask_database
 from gablework.plans.maintenance.reconcile import apply_changes, write_changes
 from gablework.plans.maintenance.restore import restore_store
 from gablework.plans.maintenance.transfer import dump_store
-from gablework.plans.quality.distributions import CATEGORIES
+from gablework.plans.quality.distributions import CATEGORIES, compare_distributions
 from gablework.plans.seeding import generators
 from gablework.plans.seeding.database import Sizes
 from gablework.plans.seeding.growth import grow_store
@@ -179,10 +179,8 @@ def test_written_changes_bring_the_old_store_up_to_date(spark, tmp_path):
     assert {s.name: stored(spark, old.root, s) for s in (USERS, IMAGES, INQUIRIES)} == after
 
 
-@pytest.mark.runs("compare_distributions")
-def test_distances_equal_those_of_the_sorted_values(run, tables):
-    rows = [tuple(row.values()) for row in run("compare_distributions").rows]
-    found = {row[:2]: row[2:] for row in rows}
+def test_distances_equal_those_of_the_sorted_values(spark, marketplace, tables, many_slices):
+    found = {row[:2]: row[2:] for row in tuples(compare_distributions(spark, marketplace))}
     assert len(found) == 31
     for spec in TABLES:
         sides = [tables[spec.name], {row["seq"]: row for row in tables[spec.delivery]}.values()]
