@@ -29,6 +29,13 @@ def blocks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[
     """A task's rows in blocks, by the size of ``column``."""
     for batch in batches:
         yield from (batch[rows] for rows in block_slices(batch[column]))
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system, since a worker process idles on after its task."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:

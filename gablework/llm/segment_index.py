@@ -18,7 +18,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from gablework.llm.arrays import look_up, mix, offsets_of, owners_of, positions, run_starts
+from gablework.llm.arrays import (
+    look_up,
+    mix,
+    offsets_of,
+    owners_of,
+    positions,
+    release_memory,
+    run_starts,
+)
 from gablework.llm.parcels import PARCELS, Route
 from gablework.llm.shingles import shingle_hashes
 
@@ -131,6 +139,7 @@ def index_entries(sets: DataFrame, similarity: Similarity) -> DataFrame:
         own = Signatures.of(rows["text"].combine_chunks(), similarity)
         budgets = similarity.max_difference(rows["size"].to_numpy()) + 1
         entries = _entries(own, budgets, by_batch.unpack(parcels))
+        release_memory()
         owners = rows.select(["set_id", "size", "shared"]).take(entries["owner"])
         owners = owners.add_column(0, "list_id", entries["list_id"])
         return owners.append_column("is_probe", entries["is_probe"])

@@ -24,6 +24,7 @@ from gablework.llm.arrays import (
     marked_spans,
     offsets_of,
     owners_of,
+    release_memory,
 )
 from gablework.llm.chain_crf import ChainCrf
 from gablework.llm.corpus import TEXT
@@ -133,7 +134,9 @@ def _finding(spark: SparkSession, model: ToxicityModel, threshold: float) -> Col
     @F.arrow_udf(_FINDING)
     def tag(texts: pa.Array) -> pa.Array:
         own = ToxicityModel(ChainCrf(**tagger.value), weights)
-        return pa.concat_arrays([_tag(texts[rows], own, threshold) for rows in block_slices(texts)])
+        found = [_tag(texts[rows], own, threshold) for rows in block_slices(texts)]
+        release_memory()
+        return pa.concat_arrays(found)
 
     return tag(F.expr(TEXT))
 

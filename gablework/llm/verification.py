@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from gablework.llm.arrays import offsets_of, owners_of, positions, run_starts
+from gablework.llm.arrays import offsets_of, owners_of, positions, release_memory, run_starts
 from gablework.llm.segment_index import Similarity
 from gablework.llm.shingles import shingle_hashes, shingle_set
 from gablework.operators.bloom import possible_matches
@@ -62,6 +62,7 @@ def verified_links(meetings: DataFrame, sets: DataFrame, similarity: Similarity)
 
     def verify(rows: pa.Table) -> pa.Table:
         ids = rows["set_id"].to_numpy()[_spanning_links(rows, similarity)]
+        release_memory()
         return pa.table({"a": ids[:, 0], "b": ids[:, 1]})
 
     return dealt.join(texts, "set_id").groupBy("task").applyInArrow(verify, "a bigint, b bigint")
