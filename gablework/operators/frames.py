@@ -32,6 +32,12 @@ def row_hash(columns: Sequence[str]) -> str:
     return f"xxhash64({', '.join(f'{name} IS NULL, {name}' for name in columns)})"
 
 
+def row_digest(columns: Sequence[str]) -> str:
+    """A row's SHA-256, for when equal digests must mean equal rows. Values follow their lengths."""
+    values = [f"coalesce(octet_length(string({c})) || ':' || string({c}), '-')" for c in columns]
+    return f"unhex(sha2(concat({', '.join(values)}), 256))"
+
+
 def sort_keys(order: Sequence[str]) -> list[Column]:
     """Sort terms such as ``price`` and ``listing_count DESC`` as arguments for ``orderBy``."""
     return [
@@ -43,7 +49,7 @@ def sort_keys(order: Sequence[str]) -> list[Column]:
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, with the given columns."""
     columns = [f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in schema]
-    return spark.range(0).selectExpr(*columns)
+    return spark.range(0).selectExpr(*columns).limit(0)
 
 
 def records_frame(spark: SparkSession, records: Sequence[Sequence], **types: str) -> DataFrame:

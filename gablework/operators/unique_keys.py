@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gablework.operators.components import connected_components
 from gablework.operators.frames import aliased, summarize, union_all
+from gablework.operators.matching import possible_matches
 from gablework.operators.numbering import number_within
 from gablework.operators.sizing import fits_broadcast, measured
 from gablework.operators.skew import key_hash, lookup
@@ -55,6 +56,8 @@ def possible_repeats(rows: DataFrame, keys: Keys) -> DataFrame:
         if shared.isEmpty():
             return rows.limit(0)
     marked = hashed = rows.selectExpr("*", *aliased(hashes))
+    if len(keys) == 1 and not fits_broadcast(shared):
+        return possible_matches(hashed, shared.toDF(*hashes), list(hashes)).select(*rows.columns)
     for name in hashes:
         flags = shared.selectExpr(f"hash AS {name}", f"true AS {name}_shared")
         marked = lookup(marked, flags, [name], "left", skewed_like=hashed)

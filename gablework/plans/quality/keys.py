@@ -13,6 +13,7 @@ from gablework.functions.rules import comparison_keys
 from gablework.operators.frames import aliased, records_frame, summarize, union_all
 from gablework.operators.id_set import bitmap_of, block_of, has_sound_ids
 from gablework.operators.sizing import fits_broadcast
+from gablework.operators.unique_keys import possible_repeats
 from gablework.schema import FAVORITES, IMAGES, TABLES, USERS, TableSpec, UniqueKey
 from gablework.session import for_each
 from gablework.sources.deliveries import read_delivery
@@ -131,10 +132,18 @@ def id_bounds_and_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shared_values(rows: DataFrame, spec: TableSpec, key: UniqueKey) -> DataFrame:
-    """The values of a unique key that several rows hold, with their count and outermost ids."""
+    """The values of a unique key that several rows hold, with their count and outermost ids.
+
+    In a large table, a key with text is counted by its hash first. Only the rows whose hash repeats
+    then carry their text through a shuffle, where it is compared exactly.
+    """
+    compared = aliased(comparison_keys(spec, [key]))
+    keyed = rows.dropna(subset=list(key.columns)).selectExpr(spec.key, *compared)
+    if any(spec.column(name).is_text for name in key.columns) and not fits_broadcast(keyed):
+        keyed = possible_repeats(keyed, [key.columns])
     values = summarize(
-        rows.dropna(subset=list(key.columns)),
-        aliased(comparison_keys(spec, [key])),
+        keyed,
+        key.columns,
         "count(*) AS row_count",
         f"min({spec.key}) AS first_id",
         f"max({spec.key}) AS last_id",

@@ -5,9 +5,13 @@ All accounts, credentials and messages built here are made up for the tests.
 
 from __future__ import annotations
 
+import json
 import math
+import re
+import tempfile
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -228,3 +232,75 @@ def load_one_by_one(spec: TableSpec, tables: dict[str, list[dict]]) -> tuple[lis
             }
             loaded.append({spec.key: last_id + len(loaded) + 1, **values})
     return loaded, outcomes
+
+
+def plan_nodes(frame: DataFrame) -> list:
+    """The operators that computed ``frame``, with their metrics. It is computed here and now."""
+    frame.collect()
+    found, waiting = [], [frame._jdf.queryExecution().executedPlan()]
+    while waiting:
+        found.append(node := waiting.pop())
+        if node.nodeName() == "AdaptiveSparkPlan":
+            waiting.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            waiting.append(node.plan())
+        else:
+            waiting += [node.children().apply(at) for at in range(node.children().size())]
+    return found
+
+
+def metric(nodes: list, operator: str, name: str) -> int:
+    """A metric's sum over the ``plan_nodes`` whose description matches the pattern ``operator``."""
+    own = [node for node in nodes if re.search(operator, node.simpleString(100))]
+    return sum(node.metrics().apply(name).value() for node in own)
+
+
+def shuffles(frame: DataFrame) -> list[tuple[set[str], int]]:
+    """The column names and the number of rows of every shuffle that computing ``frame`` takes."""
+    return [
+        (set(node.schema().fieldNames()), node.metrics().apply("shuffleRecordsWritten").value())
+        for node in plan_nodes(frame)
+        if node.nodeName() == "Exchange"
+    ]
+
+
+@contextmanager
+def counting_rows(spark) -> Iterator[Counter]:
+    """Counts the rows that the block's tasks ``read`` and ``shuffled``, from an event log."""
+    java, context, counts = spark._jvm, spark.sparkContext._jsc.sc(), Counter()
+    settings = context.getConf().set("spark.eventLog.compress", "false")
+    with tempfile.TemporaryDirectory() as folder:
+        log = java.org.apache.spark.scheduler.EventLoggingListener(
+            "block",
+            java.scala.Option.empty(),
+            java.java.net.URI(Path(folder).as_uri()),
+            settings.set("spark.eventLog.rolling.enabled", "false"),
+        )
+        context.listenerBus().waitUntilEmpty()
+        log.start()
+        context.addSparkListener(log)
+        try:
+            yield counts
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(log)
+            log.stop()
+        events = map(json.loads, Path(folder, "block").read_bytes().splitlines())
+        for task in filter(None, (event.get("Task Metrics") for event in events)):
+            counts["read"] += task["Input Metrics"]["Records Read"]
+            counts["shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+
+
+@contextmanager
+def stopping_after_write(path: str) -> Iterator[None]:
+    """Expects the block to commit to the table whose path ends so, and stops it right after that."""
+    commit = Table._commit
+
+    def commit_then_stop(table: Table, *arguments) -> None:
+        commit(table, *arguments)
+        if table.path.endswith(f"/{path}"):
+            raise OSError("power cut")
+
+    with pytest.MonkeyPatch.context() as broken, pytest.raises(Exception, match="power cut"):
+        broken.setattr(Table, "_commit", commit_then_stop)
+        yield
