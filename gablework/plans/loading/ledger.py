@@ -15,15 +15,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StringType, StructType
 
 from gablework.functions.rules import comparison_keys
-from gablework.operators.bloom import possible_matches
-from gablework.operators.frames import aliased, summarize
+from gablework.operators.frames import summarize
 from gablework.operators.numbering import number_rows
-from gablework.operators.sizing import estimated_bytes, fits_broadcast, measured
+from gablework.operators.sizing import measured
 from gablework.operators.skew import lookup
 from gablework.operators.unique_keys import keep_first
 from gablework.operators.validation import IS_CLEAN, validate
+from gablework.plans.loading.stored_keys import StoredKeys
 from gablework.schema import TableSpec
-from gablework.session import together
+from gablework.session import for_each, together
 from gablework.sources.scratch import materialize
 from gablework.sources.store import Store
 
@@ -59,7 +59,7 @@ def decide(
     def assess() -> DataFrame:
         parent_ids = parents.parent_ids(spec.enforced_keys)
         rows = validate(offered, spec, parent_ids, comparison_keys(spec, spec.unique_keys))
-        return materialize(_mark_stored_keys(rows, offered, spec, store.read(spec)))
+        return materialize(_mark_stored_keys(rows, offered, spec, store))
 
     assessed, first_id = together(store.spark, assess, lambda: store.next_id(spec))
     if on_error is OnError.REFUSE_BATCH:
@@ -97,20 +97,13 @@ def per_batch(ledger: DataFrame) -> DataFrame:
 
 
 def _mark_stored_keys(
-    rows: DataFrame, offered: DataFrame, spec: TableSpec, stored: DataFrame
+    rows: DataFrame, offered: DataFrame, spec: TableSpec, store: Store
 ) -> DataFrame:
-    """Add ``stored_<key>`` per unique key: true if a stored row holds the value, otherwise null.
-
-    For a delivery into a larger table, the stored values are first cut down to about the offered
-    ones, which costs one scan of the table's key columns and no shuffle of them.
-    """
-    for key in spec.unique_keys:
-        columns = aliased(comparison_keys(spec, [key]))
-        wanted, held = offered.selectExpr(*columns), stored.selectExpr(*columns)
-        if not fits_broadcast(held) and estimated_bytes(wanted) < estimated_bytes(held):
-            held = materialize(possible_matches(held, wanted, key.columns).distinct())
-        taken = held.distinct().selectExpr("*", f"true AS stored_{key.name}")
-        rows = lookup(rows, taken, key.columns, "left", skewed_like=wanted)
+    """Add ``stored_<key>`` per unique key: true if a stored row holds the value, otherwise null."""
+    per_key = [StoredKeys(store, spec, key) for key in spec.unique_keys]
+    for stored, held in zip(per_key, for_each(store.spark, lambda s: s.among(offered), per_key)):
+        taken = held.selectExpr("*", f"true AS stored_{stored.key.name}")
+        rows = lookup(rows, taken, stored.key.columns, "left", stored.values_of(offered))
     return rows
 
 

@@ -23,7 +23,7 @@ from gablework.schema import LEVELS, TableSpec
 from gablework.session import for_each, together
 from gablework.sources.deliveries import delivery_label, read_insert
 from gablework.sources.scratch import scratch_scope
-from gablework.sources.store import NEW_IDS_FROM, Store
+from gablework.sources.store import NEW_IDS_UNTIL, Store
 from gablework.sources.table import Table
 
 log = logging.getLogger(__name__)
@@ -47,6 +47,10 @@ class LoadCounts:
     loaded_rows: int
     first_id: int | None
 
+    @property
+    def last_id(self) -> int | None:
+        return self.first_id + self.loaded_rows - 1 if self.loaded_rows else None
+
 
 @dataclass(frozen=True)
 class Load:
@@ -94,21 +98,26 @@ class Load:
 
     def loaded(self) -> DataFrame:
         """The rows that this load has committed so far, read back from the table."""
-        table = self.store.table(self.spec)
-        return table.read_labelled(lambda label: label.rpartition(NEW_IDS_FROM)[0] == self.label)
+        return self.store.table(self.spec).read_labelled(self.label + NEW_IDS_UNTIL)
 
     def rejected(self) -> DataFrame:
         """The rows that were not loaded, as offered, with their outcome and reason."""
-        return self._rejects().read_commit(self.label)
+        return _rejects(self.store, self.spec).read_commit(self.label)
 
     def refused_batches(self) -> DataFrame:
         """The batches that were refused whole, each with the rules its first bad row breaks."""
-        return self._refusals().read_commit(self.label)
+        return _refusals(self.store, self.spec).read_commit(self.label)
+
+    def _last_written_id(self) -> int | None:
+        """The labels of its commits tell how far the load has come, whatever became of its rows."""
+        prefix = self.label + NEW_IDS_UNTIL
+        labels = self.store.table(self.spec).labels(prefix)
+        return max((int(label.removeprefix(prefix)) for label in labels), default=None)
 
     def _require_finished(self) -> None:
         """Fail if ids that this load's ledger hands out are still waiting for their rows."""
-        due, last_id = self.ledger().selectExpr("count(row_id)", "max(row_id)").collect()[0]
-        if self.loaded().count() < due and last_id >= self.store.next_id(self.spec):
+        last_id = self.ledger().selectExpr("max(row_id)").collect()[0][0]
+        if last_id != self._last_written_id() and last_id >= self.store.next_id(self.spec):
             raise RuntimeError(f"Load {self.label} into {self.spec.name} must be finished first.")
 
     def _append(
@@ -117,34 +126,28 @@ class Load:
         ledger = self.ledger()
         outcomes = [f"count_if(outcome = '{outcome}')" for outcome in ("bad", "skipped", "loaded")]
         counts = LoadCounts(*ledger.selectExpr("count(*)", *outcomes, "min(row_id)").collect()[0])
-        done = self.loaded().count() if is_resumed else 0
-        if done == counts.loaded_rows:
+        written = self._last_written_id() if is_resumed else None
+        if written == counts.last_id:
             return counts
 
-        next_id = counts.first_id + done
+        next_id = counts.first_id if written is None else written + 1
         if is_resumed and self.store.next_id(self.spec) != next_id:
             raise RuntimeError(f"{self.spec.name} has changed since load {self.label} was stopped.")
         pending = ledger.where(f"row_id >= {next_id}").select("seq", "row_id")
-        for first_id, in_part in _parts(pending, next_id, counts, commits)[:stop_after]:
+        for last_id, in_part in _parts(pending, counts, commits)[:stop_after]:
             rows = with_verdicts(offered.where(in_part), pending.where(in_part))
             values = map(stored_value, self.spec.value_columns)
             rows = rows.selectExpr(f"row_id AS {self.spec.key}", *values)
-            self.store.table(self.spec).append(rows, f"{self.label}{NEW_IDS_FROM}{first_id}")
+            self.store.table(self.spec).append(rows, f"{self.label}{NEW_IDS_UNTIL}{last_id}")
         return counts
 
     def _keep_rejected(self, offered: DataFrame, on_error: OnError) -> None:
         lost = self.ledger().where("row_id IS NULL")
         rows = with_verdicts(offered, lost.select("seq", "outcome", "reason"))
-        self._rejects().append(rows, self.label)
+        _rejects(self.store, self.spec).append(rows, self.label)
         if on_error is OnError.REFUSE_BATCH:
-            self._refusals().append(per_batch(lost).select(*_REFUSAL_SCHEMA.names), self.label)
-
-    def _refusals(self) -> Table:
-        return self.store.table(self.spec).side_table("refused_batches", _REFUSAL_SCHEMA)
-
-    def _rejects(self) -> Table:
-        schema = self.spec.delivery_schema.add("outcome", StringType()).add("reason", StringType())
-        return self.store.table(self.spec).side_table("rejected", schema)
+            refused = per_batch(lost).select(*_REFUSAL_SCHEMA.names)
+            _refusals(self.store, self.spec).append(refused, self.label)
 
 
 def ledger_table(store: Store, spec: TableSpec) -> Table:
@@ -152,6 +155,11 @@ def ledger_table(store: Store, spec: TableSpec) -> Table:
     return store.table(spec).side_table("ledger", LEDGER_SCHEMA)
 
 
+def record_tables(store: Store, spec: TableSpec) -> list[Table]:
+    """All the tables in which loads keep their records."""
+    return [table(store, spec) for table in (ledger_table, _rejects, _refusals)]
+
+
 def load_store(
     store: Store, incoming: str, now: datetime | None = EXPORT_TIME, delivery: str | None = None
 ) -> dict[TableSpec, LoadCounts]:
@@ -174,12 +182,19 @@ def load_store(
     return counts
 
 
-def _parts(
-    pending: DataFrame, next_id: int, counts: LoadCounts, commits: int
-) -> list[tuple[int, str]]:
-    """Each outstanding commit's first id, and a range of ``seq`` by which the scans can skip."""
+def _refusals(store: Store, spec: TableSpec) -> Table:
+    return store.table(spec).side_table("refused_batches", _REFUSAL_SCHEMA)
+
+
+def _rejects(store: Store, spec: TableSpec) -> Table:
+    schema = spec.delivery_schema.add("outcome", StringType()).add("reason", StringType())
+    return store.table(spec).side_table("rejected", schema)
+
+
+def _parts(pending: DataFrame, counts: LoadCounts, commits: int) -> list[tuple[int, str]]:
+    """Each outstanding commit's last id, and a range of ``seq`` by which the scans can skip."""
     if commits == 1:
-        return [(next_id, "true")]
+        return [(counts.last_id, "true")]
     part = f"(row_id - {counts.first_id}) * {commits} DIV {counts.loaded_rows}"
-    bounds = summarize(pending, [part], "min(row_id)", "min(seq)", "max(seq)").collect()
-    return [(first, f"seq BETWEEN {low} AND {high}") for _, first, low, high in sorted(bounds)]
+    bounds = summarize(pending, [part], "max(row_id)", "min(seq)", "max(seq)").collect()
+    return [(last, f"seq BETWEEN {low} AND {high}") for _, last, low, high in sorted(bounds)]

@@ -8,8 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gablework.functions.clock import EXPORT_TIME
 from gablework.plans.reports import standard
-from gablework.schema import INQUIRIES
-from gablework.sources.store import read_table
 from gablework.sources.table import output_folder, publish
 
 
@@ -39,7 +37,7 @@ def all_recent_inquiries(
     days: int = standard.RECENT_DAYS,
 ) -> DataFrame:
     """Publish every inquiry of the last ``days`` on listings on offer: who, where and what."""
-    recent = standard.since(read_table(spark, data_dir, INQUIRIES), now, days)
+    recent = standard.inquiries_since(spark, data_dir, now, days)
     rows = standard.with_parents(recent, *standard.inquiry_parents(spark, data_dir)).select(
         "inquiry_id", "username", "property_id", "address", "message", "inquiry_at"
     )

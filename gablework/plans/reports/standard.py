@@ -11,26 +11,28 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gablework.functions.clock import EXPORT_TIME, instant
+from gablework.functions.clock import EXPORT_TIME
 from gablework.functions.text import fold, literal
 from gablework.operators.frames import summarize
 from gablework.operators.ranking import shortlist, top_k, top_k_of_join
 from gablework.operators.skew import lookup
 from gablework.schema import FAVORITES, IMAGES, INQUIRIES, LISTINGS, USERS
+from gablework.sources.division import OneOf, Since
 from gablework.sources.store import read_table
 
 POPULAR_ABOVE = 1000
 RECENT_DAYS = 30
 NEWEST_FIRST = ("inquiry_at DESC", "inquiry_id")
+INQUIRY_COLUMNS = ("inquiry_id", "user_id", "property_id", "message", "inquiry_at")
 # A listing whose status was never recorded is taken to be still on offer.
-ON_OFFER = "status = 'active' OR status IS NULL"
+ON_OFFER = OneOf("status", ("active", None))
 
 
 def cheapest_listings(
     spark: SparkSession, data_dir: str, k: int | None = 10, status: str = "active"
 ) -> DataFrame:
     """The cheapest listings with the given status."""
-    listings = read_table(spark, data_dir, LISTINGS).where(f"status = {literal(status)}")
+    listings = read_table(spark, data_dir, LISTINGS, OneOf("status", (status,)))
     shown = ["property_id", "address", "city", "price", "property_type"]
     return top_k(listings.select(*shown), ["price", "property_id"], k).select("row_no", *shown)
 
@@ -84,7 +86,7 @@ def recent_inquiries(
     days: int = RECENT_DAYS,
 ) -> DataFrame:
     """The newest inquiries of the last ``days`` on listings on offer, with inquirer and address."""
-    recent = since(read_table(spark, data_dir, INQUIRIES), now, days)
+    recent = inquiries_since(spark, data_dir, now, days)
     users, listings = inquiry_parents(spark, data_dir)
 
     def beginning() -> DataFrame:
@@ -115,10 +117,14 @@ def rank_favorites(spark: SparkSession, data_dir: str, k: int | None) -> DataFra
     )
 
 
-def since(inquiries: DataFrame, now: datetime, days: int) -> DataFrame:
+def last_days(now: datetime, days: int) -> Since:
     """The inquiries from exactly ``days`` before ``now`` onwards. There is no upper bound."""
-    recent = inquiries.where(f"inquiry_at >= {instant(now - timedelta(days=days))}")
-    return recent.select("inquiry_id", "user_id", "property_id", "message", "inquiry_at")
+    return Since("inquiry_at", now - timedelta(days=days))
+
+
+def inquiries_since(spark: SparkSession, data_dir: str, now: datetime, days: int) -> DataFrame:
+    """What the inquiry reports need of the inquiries of the ``last_days``."""
+    return read_table(spark, data_dir, INQUIRIES, last_days(now, days)).select(*INQUIRY_COLUMNS)
 
 
 def inquiry_parents(
@@ -126,7 +132,7 @@ def inquiry_parents(
 ) -> tuple[DataFrame, DataFrame]:
     """What the inquiry reports need of the users, and of the listings on offer."""
     users = read_table(spark, data_dir, USERS).select("user_id", "username")
-    listings = read_table(spark, data_dir, LISTINGS).where(ON_OFFER)
+    listings = read_table(spark, data_dir, LISTINGS, ON_OFFER)
     return users, listings.select("property_id", *listing_columns)
 
 

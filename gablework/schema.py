@@ -117,6 +117,11 @@ class TableSpec:
     def key(self) -> str:
         return self.columns[0].name
 
+    @property
+    def time(self) -> str | None:
+        """The column that says when a row came about. Images have none."""
+        return next((column.name for column in self.columns if column.is_time), None)
+
     @property
     def names(self) -> list[str]:
         return [column.name for column in self.columns]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -25,3 +27,28 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that a glob pattern matches."""
     system, location = locate(spark, pattern)
     return [status.getPath().toString() for status in system.globStatus(location) or []]
+
+
+def names_in(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The sorted names in a folder that a glob pattern matches."""
+    return sorted(path.split("/")[-1] for path in matching(spark, f"{folder}/{pattern}"))
+
+
+def data_size(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The number of data files at or below a path, and their bytes. Markers don't count."""
+    system, location = locate(spark, path)
+    summary = system.getContentSummary(location)
+    return summary.getFileCount() - len(matching(spark, f"{path}/_*")), summary.getLength()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file."""
+    system, location = locate(spark, path)
+    with closing(system.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    system, location = locate(spark, path)
+    with closing(system.open(location)) as stream:
+        return stream.readAllBytes().decode()

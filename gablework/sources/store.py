@@ -7,16 +7,18 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from gablework.functions.clock import utc_now
 from gablework.operators.frames import records_frame, union_all
 from gablework.operators.id_set import IdSet
 from gablework.schema import TABLES, ForeignKey, TableSpec
 from gablework.session import for_each
+from gablework.sources.division import Condition
 from gablework.sources.table import Table, output_folder
 
-# Marks the label of a commit whose ids go on from the table's largest; the first of them follows.
-NEW_IDS_FROM = ".from-"
+# Marks the label of a commit whose ids go on from the table's largest; the last of them follows.
+NEW_IDS_UNTIL = ".until-"
 
 
 @dataclass(frozen=True)
@@ -34,20 +36,30 @@ class Store:
     def table(self, spec: TableSpec) -> Table:
         return Table(self.spark, f"{self.root}/{spec.name}", spec.schema)
 
-    def read(self, spec: TableSpec) -> DataFrame:
+    def read(self, spec: TableSpec, only: Condition | None = None) -> DataFrame:
         table = self.table(spec)
         if not table.exists():
             raise FileNotFoundError(f"There is no table {spec.name} in {self.root}.")
-        return table.read()
+        return table.read(only)
 
     def next_id(self, spec: TableSpec) -> int:
-        """The id that the next loaded row gets: one above the largest, or 1 in an empty table.
+        """The id that the next loaded row gets: one above the largest stored or retired, or else 1.
 
-        If the latest commit is a load's, it holds the largest id and nothing else is read.
+        If the latest commit is a load's, its label tells, and nothing is read.
         """
-        label = self.table(spec).last_label()
-        rows = self.table(spec).read_commit(label) if NEW_IDS_FROM in label else self.read(spec)
-        return rows.selectExpr(f"coalesce(max({spec.key}), 0) + 1").collect()[0][0]
+        _, is_a_loads, last_id = self.table(spec).last_label().rpartition(NEW_IDS_UNTIL)
+        if is_a_loads:
+            return int(last_id) + 1
+        ids = self.read(spec).select(spec.key).union(self.retired_ids(spec).read())
+        return ids.selectExpr(f"coalesce(max({spec.key}), 0) + 1").collect()[0][0]
+
+    def retire_ids(self, spec: TableSpec, label: str) -> None:
+        """See that no id up to the table's largest is given out again, even if its row goes."""
+        largest = records_frame(self.spark, [[self.next_id(spec) - 1]], **{spec.key: "bigint"})
+        self.retired_ids(spec).replace(largest, label)
+
+    def retired_ids(self, spec: TableSpec) -> Table:
+        return self.table(spec).side_table("retired_ids", StructType([spec.schema[spec.key]]))
 
     def parent_ids(self, keys: Iterable[ForeignKey]) -> dict[TableSpec, IdSet]:
         """The ids of each table that one of the foreign ``keys`` refers to."""
@@ -108,6 +120,8 @@ class Store:
 
     def columns_on_file(self, spec: TableSpec) -> list[str]:
         """The columns that a table's files really have; a typed read fills others with nulls."""
+        if self.table(spec).division():
+            return spec.names
         return Table(self.spark, self.table(spec).path).read().columns
 
     def register_views(self) -> None:
@@ -119,9 +133,11 @@ class Store:
                 rows.createOrReplaceTempView(spec.alias)
 
 
-def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
-    """One table of the export or store in ``data_dir``."""
-    return Store(spark, data_dir).read(spec)
+def read_table(
+    spark: SparkSession, data_dir: str, spec: TableSpec, only: Condition | None = None
+) -> DataFrame:
+    """One table of the export or store in ``data_dir``, or ``only`` some of its rows."""
+    return Store(spark, data_dir).read(spec, only)
 
 
 def working_copy(

@@ -2,99 +2,127 @@
 
 Every write is an ordinary Spark job into a new, numbered subfolder, and counts from the moment
 Spark marks that folder as complete. So readers never see half a write, and a stopped job leaves
-the previous content in place. Nothing is overwritten or deleted. A table has one writer at a time.
+the previous content in place. Nothing is overwritten. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
+import posixpath
 import re
-import uuid
-from collections.abc import Callable, Collection
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import dataclass, field
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from gablework.operators.frames import empty_frame
+from gablework.functions.text import literal
+from gablework.operators.frames import empty_frame, union_all
 from gablework.sources import files
+from gablework.sources.commits import APPEND, COMPACT, REPLACE, RESET, Commit, Folder, History
+from gablework.sources.division import FILED_UNDER, Condition, Division
 from gablework.sources.scratch import new_folder
 
-APPEND, REPLACE, RESET = "append", "replace", "reset"
-_FILED_UNDER = "filed_under"
+# In compacted files, the hidden column with the label under which a row was first written.
+WRITTEN_AS = "written_as"
 
-
-@dataclass(frozen=True)
-class Commit:
-    """A finished write. Its ``label`` lets a restarted job see that the work is done."""
-
-    number: int
-    kind: str
-    label: str
-    path: str
-
-
-def _since_last(commits: list[Commit], *kinds: str) -> list[Commit]:
-    start = max((at for at, commit in enumerate(commits) if commit.kind in kinds), default=0)
-    return commits[start:]
+_LABEL_IN_PATH = literal(rf"/\d{{8,}}-[\w.]+-[0-9a-f]+-?([^/]*)/(?:{FILED_UNDER}=[^/]*/)?[^/]+$")
+# The folders that this very process has written. No other is ever removed.
+_written_here: set[str] = set()
 
 
 @dataclass(frozen=True)
 class Table:
     """The table at ``path``. A plain export at ``path``.parquet serves as its first content.
 
-    With ``filed_by``, an integer expression, each commit has a folder for every value of it.
+    Every commit is divided into partitions like the one before it, and the very first by
+    ``first_division``. ``file_options`` are handed to the Parquet writer.
     """
 
     spark: SparkSession
     path: str
     schema: StructType | None = None
-    filed_by: str | None = None
+    first_division: Division | None = None
+    file_options: Mapping[str, object] = field(default_factory=dict)
+
+    def history(self) -> History:
+        return History.of(self.spark, self.path)
 
     def exists(self) -> bool:
-        return bool(self._history())
+        return bool(self.history().commits)
 
     def is_empty(self) -> bool:
         """Whether there are no rows, which includes that nothing was ever written."""
-        history = self._history()
-        return not history or history[-1].kind == RESET or self.read().isEmpty()
+        last = self.history().last
+        return not last or last.kind == RESET or self.read().isEmpty()
 
     def was_ever_filled(self) -> bool:
         """Whether rows were ever written to it, even if it has been reset since."""
-        return any(commit.kind != RESET for commit in self._history())
+        return any(commit.kind != RESET for commit in self.history().commits)
 
     def last_label(self) -> str:
         """The label of the latest commit, or an empty one."""
-        return next((commit.label for commit in reversed(self._history())), "")
+        return last.label if (last := self.history().last) else ""
 
     def version(self) -> int:
-        """The number of the latest commit, or 0 if there is none."""
-        return max((commit.number for commit in self._history()), default=0)
-
-    def read(self) -> DataFrame:
-        """The committed rows as of now; later writes don't change the returned frame."""
-        return self._scan(_since_last(self._history(), REPLACE, RESET))
-
-    def read_labelled(self, wanted: Callable[[str], bool]) -> DataFrame:
-        """The rows written since the last reset under a label that ``wanted`` accepts."""
-        return self._scan([c for c in _since_last(self._history(), RESET) if wanted(c.label)])
-
-    def read_filed(self, values: Collection[int], except_label: str | None = None) -> DataFrame:
-        """The rows whose ``filed_by`` has one of the ``values``. No other file is opened."""
-        commits = _since_last(self._history(), REPLACE, RESET)
-        names = {commit.path.split("/")[-1] for commit in commits if commit.label != except_label}
-        wanted = {f"{_FILED_UNDER}={value}" for value in values}
-        folders = files.matching(self.spark, f"{self.path}/*/{_FILED_UNDER}=*")
-        return self._read(
-            [path for path in folders if (at := path.split("/"))[-2] in names and at[-1] in wanted]
-        )
+        """The number of the latest commit, or 0 if there is none. Compactions don't count."""
+        return last.number if (last := self.history().last) else 0
+
+    def division(self) -> Division | None:
+        return last.division if (last := self.history().last) else self.first_division
+
+    def read(self, only: Condition | None = None) -> DataFrame:
+        """The committed rows as of now; later writes don't change the returned frame.
+
+        If the table is divided by the column that ``only`` limits, no other partition is opened.
+        """
+        commits = self.history().current
+        if only is None:
+            return self._scan(commits)
+        division = commits[-1].division if commits else None
+        filled = [folder.path for c in commits if c.kind != RESET for folder in c.folders]
+        if not (filled and division and division.column == only.column):
+            return self._scan(commits).where(only.on_rows)
+        reader = self.spark.read.schema(_with(self.schema, FILED_UNDER, division.key_type))
+        # Every commit has its own partition folders, which Spark would take for a mistake.
+        rows = reader.option("ignoreInvalidPartitionPaths", True).option("basePath", self.path)
+        rows = rows.parquet(*filled).where(only.on_partitions(division))
+        return rows.where(only.on_rows).drop(FILED_UNDER)
+
+    def read_after(self, version: int) -> DataFrame | None:
+        """The rows appended since that ``version``, or None if they can't be told from the rest."""
+        later = [commit for commit in self.history().commits if commit.number > version]
+        return self._scan(later) if all(commit.kind == APPEND for commit in later) else None
 
     def read_commit(self, label: str) -> DataFrame:
         """The rows written under this label, if any."""
-        return self.read_labelled(lambda other: other == label)
+        return self._read_labelled(lambda own: own == label, f"{WRITTEN_AS} = {literal(label)}")
+
+    def read_labelled(self, prefix: str, except_label: str | None = None) -> DataFrame:
+        """The rows written under the labels that begin with ``prefix``.
+
+        A reset ends them, and so does a compaction once they have been replaced.
+        """
+        return self._read_labelled(
+            lambda own: own.startswith(prefix) and own != except_label,
+            f"startswith({WRITTEN_AS}, {literal(prefix)}) AND {_is_not(except_label)}",
+        )
+
+    def read_filed(self, keys: Collection[int], except_label: str | None = None) -> DataFrame:
+        """The rows of the partitions with these ``keys``. No other's files are even listed."""
+        names = set(map(str, keys))
+        wanted = [folder for folder in self.folders() if folder.partition in names]
+        if except_label is None:
+            return self._read(wanted, self.schema)
+        return self.read_with_labels(wanted).where(_is_not(except_label)).drop(WRITTEN_AS)
+
+    def labels(self, prefix: str) -> list[str]:
+        """The labels with this beginning of the writes that have finished since the last reset."""
+        return self._labels(self.history(), prefix)
 
     def has_commit(self, label: str) -> bool:
         """Whether a write with this label has finished since the last reset."""
-        return any(commit.label == label for commit in _since_last(self._history(), RESET))
+        return label in self.labels(label)
 
     def append(self, rows: DataFrame, label: str = "") -> None:
         """Add rows, unless a write with this label has already finished."""
@@ -104,62 +132,152 @@ class Table:
         """Make ``rows``, which may be computed from this table, its whole content."""
         self._commit(REPLACE, rows, label)
 
+    def replace_divided(self, rows: DataFrame, division: Division | None) -> None:
+        """Like ``replace``, and from now on the table has this ``division``, or none."""
+        self._write_commit(self.history(), REPLACE, rows, "", division)
+
     def reset(self) -> None:
-        """Start afresh: no rows, no labels and no side tables, but still the schema."""
+        """Start afresh: no rows, no labels and no side tables, but still schema and division."""
         self._commit(RESET, empty_frame(self.spark, self.schema), "")
 
-    def side_table(self, name: str, schema: StructType) -> Table:
+    def side_table(self, name: str, schema: StructType, **file_options: object) -> Table:
         """A table of records about this one, which lies in its folder and ends with a reset."""
-        return Table(self.spark, f"{self._side_folders()[-1]}/{name}", schema)
+        path = f"{self.path}/_since-{self.history().last_reset}/{name}"
+        return Table(self.spark, path, schema, file_options=file_options)
+
+    def folders(self) -> list[Folder]:
+        """Where the current rows lie: a folder per write, and if divided, per partition of it."""
+        found = []
+        for commit in self.history().current:
+            for folder in commit.folders:
+                if commit.division and folder.partition is None:
+                    names = files.names_in(self.spark, folder.path, f"{FILED_UNDER}=*")
+                    found += [Folder(f"{folder.path}/{name}", folder.label) for name in names]
+                else:
+                    found.append(folder)
+        return found
+
+    def read_with_labels(self, folders: Sequence[Folder]) -> DataFrame:
+        """The rows of some of the ``folders``, each with its label as ``written_as``."""
+        rows = self._read(folders, _with(self.schema, WRITTEN_AS, StringType()))
+        if not folders:
+            return rows
+        named = f"regexp_extract(_metadata.file_path, {_LABEL_IN_PATH}, 1)"
+        label = f"coalesce({WRITTEN_AS}, {named}) AS {WRITTEN_AS}"
+        return rows.selectExpr(*self.schema.names, label)
+
+    def rewrite(self, folders: Collection[Folder], rows: DataFrame) -> None:
+        """In one step, put new files in the place of some ``folders``: a compaction.
+
+        ``rows`` are theirs from ``read_with_labels``, arranged so that each task makes one file.
+        """
+        history, gone = self.history(), set(folders)
+        home = history.begin_compaction(self.spark, (f for f in self.folders() if f not in gone))
+        own = [c.label for c in history.remembered if c.label and c.kind != COMPACT]
+        labels = [self.spark.createDataFrame(pa.table({"label": pa.array(own, pa.string())}))]
+        labels += [self._labels_before(c) for c in history.remembered if c.kind == COMPACT]
+        union_all(labels).orderBy("label").write.parquet(f"{home}/labels")
+        self._write(rows, f"{home}/rows", history.last.division)
 
     def superseded_paths(self) -> list[str]:
         """Data that new readers no longer need, for a retention policy to remove."""
-        history = self._history()
-        outdated = history[: len(history) - len(_since_last(history, REPLACE, RESET))]
-        records = [path for path in self._side_folders()[:-1] if files.exists(self.spark, path)]
-        return [commit.path for commit in outdated] + records
-
-    def _side_folders(self) -> list[str]:
-        resets = [commit.number for commit in self._history() if commit.kind == RESET]
-        return [f"{self.path}/_since-{number}" for number in (0, *resets)]
-
-    def _history(self) -> list[Commit]:
-        export = f"{self.path}.parquet"
-        history = [Commit(0, REPLACE, "", export)] if files.exists(self.spark, export) else []
-        for name in files.finished_outputs(self.spark, self.path):
-            if parts := re.fullmatch(r"(\d+)-(append|replace|reset)-[0-9a-f]+-?(.*)", name):
-                history.append(Commit(int(parts[1]), parts[2], parts[3], f"{self.path}/{name}"))
-        return history
-
-    def _scan(self, commits: list[Commit]) -> DataFrame:
-        return self._read([commit.path for commit in commits])
-
-    def _read(self, paths: list[str]) -> DataFrame:
-        if paths:
-            reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
-            return reader.parquet(*paths, recursiveFileLookup=bool(self.filed_by) or None)
-        if self.schema is None:
+        spark, history = self.spark, self.history()
+        needed = {folder.path for commit in history.current for folder in commit.folders}
+        needed.add(f"{self.path}/_since-{history.last_reset}")
+        if history.compaction:
+            needed |= {f"{history.compaction.path}/{name}" for name in ("labels", "rows/_SUCCESS")}
+
+        homes = [f"_compacted/{name}/" for name in files.names_in(spark, f"{self.path}/_compacted")]
+        found = [f"{self.path}.parquet"] * files.exists(spark, f"{self.path}.parquet")
+        for home in (f"{self.path}/{home}" for home in ("", *homes)):
+            found += [home + name for name in files.finished_outputs(spark, home)]
+        found += [f"{self.path}/{name}" for name in files.names_in(spark, self.path, "_since-*")]
+        for parent in sorted(set(found) & set(map(posixpath.dirname, needed)) - needed):
+            found.remove(parent)
+            found += [f"{parent}/{name}" for name in files.names_in(spark, parent, "[a-z]*")]
+        return [path for path in found if path not in needed]
+
+    def free_own_superseded(self) -> None:
+        """Remove the superseded commits that this process wrote; frames read from them expire."""
+        for path in _written_here.intersection(self.superseded_paths()):
+            system, location = files.locate(self.spark, path)
+            system.delete(location, True)
+            _written_here.remove(path)
+
+    def _labels(self, history: History, prefix: str) -> list[str]:
+        found = []
+        for commit in history.remembered:
+            if commit.kind == COMPACT:
+                earlier = self._labels_before(commit).where(f"startswith(label, {literal(prefix)})")
+                found += [row.label for row in earlier.collect()]
+            elif commit.label.startswith(prefix):
+                found.append(commit.label)
+        return found
+
+    def _labels_before(self, compaction: Commit) -> DataFrame:
+        return self.spark.read.schema("label string").parquet(f"{compaction.path}/labels")
+
+    def _read_labelled(self, is_wanted: Callable[[str], bool], on_rows: str) -> DataFrame:
+        commits = self.history().remembered
+        folders, nested = [f for c in commits for f in c.folders], any(c.division for c in commits)
+        named = [f for f in folders if f.label is not None and is_wanted(f.label)]
+        rows = self._read(named, self.schema, nested)
+        if mixed := [folder for folder in folders if folder.label is None]:
+            merged = self._read(mixed, _with(self.schema, WRITTEN_AS, StringType()), nested)
+            return rows.unionByName(merged.where(on_rows).drop(WRITTEN_AS))
+        return rows
+
+    def _scan(self, commits: Sequence[Commit]) -> DataFrame:
+        folders = [folder for commit in commits for folder in commit.folders]
+        rows = self._read(folders, self.schema, any(commit.division for commit in commits))
+        return rows if self.schema else rows.drop(WRITTEN_AS)
+
+    def _read(
+        self, folders: Sequence[Folder], schema: StructType | None, nested: bool = False
+    ) -> DataFrame:
+        if folders:
+            reader = self.spark.read.schema(schema) if schema else self.spark.read
+            return reader.parquet(*(f.path for f in folders), recursiveFileLookup=nested or None)
+        if schema is None:
             raise FileNotFoundError(f"No table has been written to {self.path}.")
-        return empty_frame(self.spark, self.schema)
+        return empty_frame(self.spark, schema)
 
     def _commit(self, kind: str, rows: DataFrame, label: str) -> None:
         if not re.fullmatch(r"[A-Za-z0-9_.-]*", label):
             raise ValueError(f"A label may hold letters, digits, '_', '.' and '-', not {label!r}.")
+        history = self.history()
+        if not (label and label in self._labels(history, label)):
+            division = history.last.division if history.last else self.first_division
+            self._write_commit(history, kind, rows, label, division)
+
+    def _write_commit(
+        self, history: History, kind: str, rows: DataFrame, label: str, division: Division | None
+    ) -> None:
         if self.schema and rows.schema.simpleString() != self.schema.simpleString():
             raise ValueError(
                 f"{self.path} holds {self.schema.simpleString()}, not {rows.schema.simpleString()}."
             )
-        history = self._history()
-        if label and any(commit.label == label for commit in _since_last(history, RESET)):
-            return
-        number = history[-1].number + 1 if history else 1
-        name = "-".join(filter(None, [f"{number:08d}", kind, uuid.uuid4().hex[:8], label]))
+        # A reset has no partition, and its one empty file keeps the schema on record.
+        folder = history.next_commit(kind, label, division)
+        self._write(rows, folder, None if kind == RESET else division, gather=True)
+
+    def _write(
+        self, rows: DataFrame, folder: str, division: Division | None, gather: bool = False
+    ) -> None:
+        """With ``gather``, times are brought together first, or each task would write every month.
+
+        Spark splits a large partition over several tasks as it does so.
+        """
         writer = rows.write
-        if self.filed_by:
-            filed = rows.selectExpr("*", f"{self.filed_by} AS {_FILED_UNDER}")
-            writer = filed.hint("rebalance", _FILED_UNDER).write.partitionBy(_FILED_UNDER)
+        if division:
+            filed = rows.selectExpr("*", f"{division.key_of(division.column)} AS {FILED_UNDER}")
+            if gather and division.is_by_time:
+                filed = filed.hint("rebalance", FILED_UNDER)
+            ordered = filed.sortWithinPartitions(FILED_UNDER, rows.columns[0])
+            writer = ordered.write.partitionBy(FILED_UNDER)
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{name}")
+        writer.options(**self.file_options).parquet(folder)
+        _written_here.add(folder)
 
 
 def output_folder(spark: SparkSession, output: str | None, purpose: str) -> str:
@@ -172,3 +290,11 @@ def publish(rows: DataFrame, path: str) -> DataFrame:
     table = Table(rows.sparkSession, path, rows.schema)
     table.replace(rows)
     return table.read()
+
+
+def _with(schema: StructType, name: str, data_type) -> StructType:
+    return StructType([*schema, StructField(name, data_type)])
+
+
+def _is_not(label: str | None) -> str:
+    return f"{WRITTEN_AS} IS DISTINCT FROM {literal(label)}"

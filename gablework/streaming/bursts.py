@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from gablework.functions.clock import DAY_SECONDS, add_seconds, time_slot
+from gablework.functions.clock import DAY_SECONDS, add_seconds
 from gablework.operators.frames import summarize, union_all
 from gablework.operators.sessions import sessions
 from gablework.operators.skew import lookup
 from gablework.schema import INQUIRIES
 from gablework.session import together
+from gablework.sources.compaction import compact_when_due
+from gablework.sources.division import Division
 from gablework.sources.scratch import materialize
 from gablework.sources.store import read_table
 from gablework.sources.table import Table, output_folder
@@ -21,31 +25,56 @@ from gablework.streaming.runtime import batch_writer, catch_up, replay
 BURST_GAP_SECONDS = 30 * 60
 BURST_MIN_INQUIRIES = 3
 
+_WEEK = "7days"
 _BURST_COLUMNS = (
     "user_id bigint, first_at timestamp_ntz, last_at timestamp_ntz, "
     "inquiry_count bigint, listing_count bigint"
 )
 
 
-def track_bursts(inquiries: DataFrame, output: str) -> tuple[DataStreamWriter, KeyedTable]:
+class Bursts:
+    """The bursts found so far, each filed under every week that it reaches into."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        schema = StructType.fromDDL(f"{_BURST_COLUMNS}, during timestamp_ntz")
+        keys, by_week = ["user_id", "first_at", "during"], Division("during", _WEEK)
+        self._filed = KeyedTable(spark, path, schema, keys, division=by_week)
+        self._columns = schema.names[:-1]
+
+    def read(self) -> DataFrame:
+        return self._filed.read().where("during = first_at").drop("during")
+
+    def during(self, weeks: Collection[int], users: DataFrame) -> DataFrame:
+        """The bursts of some users, once for each ``week`` among these that they reach into."""
+        found = self._filed.read(among=users, partitions=weeks)
+        return found.selectExpr(*self._columns, f"{_week('during')} AS week")
+
+    def merge(self, found: DataFrame, replaced: DataFrame) -> None:
+        def per_week(bursts: DataFrame) -> DataFrame:
+            later = f"(week - {_week('first_at')}) * {7 * DAY_SECONDS}"
+            weekly = _in_each_week(bursts.toDF(*self._columns), "first_at", "last_at")
+            return weekly.selectExpr(*self._columns, f"{add_seconds('first_at', later)} AS during")
+
+        self._filed.merge(per_week(found), per_week(replaced))
+
+
+def track_bursts(inquiries: DataFrame, output: str) -> tuple[DataStreamWriter, Bursts]:
     """Keep a table of bursts: three or more inquiries by one user, at most 30 minutes apart.
 
     Arrivals are logged in ``output``/events, week by week. Each batch recomputes only the stretches
-    of time that it can have changed for its own users, and reads only their weeks, so a late row
-    extends a burst or unites two without costing more than any other.
+    of time that it can have changed for its own users, and reads only their weeks of the log and of
+    the result, so a late row extends a burst or unites two without costing more than any other.
     """
     spark = inquiries.sparkSession
     arrivals = inquiries.select("inquiry_id", "user_id", "property_id", "inquiry_at")
-    events = Table(spark, f"{output}/events", arrivals.schema, filed_by=_week("inquiry_at"))
-    schema = StructType.fromDDL(_BURST_COLUMNS)
-    bursts = KeyedTable(spark, f"{output}/result", schema, ["user_id", "first_at"])
+    events = Table(spark, f"{output}/events", arrivals.schema, Division("inquiry_at", _WEEK))
+    bursts = Bursts(spark, f"{output}/result")
 
     def update(batch: DataFrame, label: str) -> None:
         _, (stale, stretches) = together(
             spark, lambda: events.append(batch, label), lambda: _affected(batch, bursts)
         )
-        weeks = [row.week for row in stretches.select("week").distinct().collect()]
-        if not weeks:
+        if not (weeks := _weeks_of(stretches)):
             return
         nearby = events.read_filed(weeks).selectExpr("*", f"{_week('inquiry_at')} AS week")
         each_span = "collect_list(struct(start, end)) AS spans"
@@ -61,7 +90,8 @@ def track_bursts(inquiries: DataFrame, output: str) -> tuple[DataStreamWriter, K
             BURST_GAP_SECONDS,
             BURST_MIN_INQUIRIES,
         )
-        bursts.merge(found.toDF(*schema.names), replaced=stale)
+        bursts.merge(found, replaced=stale)
+        compact_when_due(events)
 
     return batch_writer(arrivals, f"{output}/checkpoint", update), bursts
 
@@ -78,14 +108,18 @@ def stream_inquiry_bursts(
 
 
 def _week(time: str) -> str:
-    return time_slot(time, 7 * DAY_SECONDS)
+    return Division(time, _WEEK).key_of(time)
+
+
+def _weeks_of(spans: DataFrame) -> list[int]:
+    return [row.week for row in spans.select("week").distinct().collect()]
 
 
 def _in_each_week(spans: DataFrame, start: str, end: str) -> DataFrame:
     return spans.selectExpr("*", f"explode(sequence({_week(start)}, {_week(end)})) AS week")
 
 
-def _affected(arrived: DataFrame, bursts: KeyedTable) -> tuple[DataFrame, DataFrame]:
+def _affected(arrived: DataFrame, bursts: Bursts) -> tuple[DataFrame, DataFrame]:
     """The known bursts that new rows may change, and the stretches to recompute, by user and week.
 
     A run too short to be a burst lies within ``reach`` of any row that joins it. A known burst can
@@ -99,8 +133,8 @@ def _affected(arrived: DataFrame, bursts: KeyedTable) -> tuple[DataFrame, DataFr
         f"{add_seconds('max(inquiry_at)', reach)} AS end",
     )
     around = materialize(_in_each_week(around, "start", "end"))
-    known = bursts.read(among=around.select("user_id"))
-    touched = _in_each_week(known, "first_at", "last_at").join(around, ["user_id", "week"])
+    known = bursts.during(_weeks_of(around), around.select("user_id"))
+    touched = known.join(around, ["user_id", "week"])
     touched = materialize(touched.where("first_at <= end AND last_at >= start"))
     covered = touched.selectExpr("user_id", "stretch", "first_at AS start", "last_at AS end")
     stretches = summarize(
@@ -110,4 +144,4 @@ def _affected(arrived: DataFrame, bursts: KeyedTable) -> tuple[DataFrame, DataFr
         "max(end) AS end",
     )
     stretches = materialize(_in_each_week(stretches, "start", "end"))
-    return touched.select(*known.columns).distinct(), stretches
+    return touched.select(*known.columns).drop("week").distinct(), stretches

@@ -16,6 +16,8 @@ from gablework.operators.skew import join_many
 from gablework.plans.analytics.demand import CONVERSION_DAYS, PAIR
 from gablework.schema import FAVORITES, INQUIRIES
 from gablework.session import for_each
+from gablework.sources.compaction import compact_when_due
+from gablework.sources.division import Division
 from gablework.sources.scratch import materialize
 from gablework.sources.store import read_table
 from gablework.sources.table import Table, output_folder
@@ -35,8 +37,9 @@ def track_follow_ups(
             inquiries.selectExpr("inquiry_id", *PAIR, "inquiry_at AS at"),
         ]
     )
-    period = time_slot("at", days * DAY_SECONDS)
-    log = Table(arrivals.sparkSession, f"{output}/arrivals", arrivals.schema, filed_by=period)
+    by_period = Division("at", f"{days}days")
+    period = by_period.key_of("at")
+    log = Table(arrivals.sparkSession, f"{output}/arrivals", arrivals.schema, by_period)
     result = Table(arrivals.sparkSession, f"{output}/result")
 
     def update(batch: DataFrame, label: str) -> None:
@@ -46,6 +49,7 @@ def track_follow_ups(
         old = log.read_filed([row[0] for row in in_reach.collect()], except_label=label)
         matches = [_matches(new, old.unionByName(new), days), _matches(old, new, days)]
         result.append(union_all(matches), label)
+        compact_when_due(log)
 
     return batch_writer(arrivals, f"{output}/checkpoint", update), result
 

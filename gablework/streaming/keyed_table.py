@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BooleanType, LongType, StructType
@@ -10,17 +10,17 @@ from pyspark.sql.types import BooleanType, LongType, StructType
 from gablework.operators.frames import union_all
 from gablework.operators.ranking import first_per_group
 from gablework.operators.skew import lookup
+from gablework.sources.compaction import COMPACT_EVERY
+from gablework.sources.division import Division
 from gablework.sources.table import Table
 
-COMPACT_EVERY = 50
-
 
 class KeyedTable:
     """One current row per key.
 
     A merge appends only the changed rows, and readers take each key's newest. Every
     ``compact_every`` merges, the table is rewritten without its outdated rows. Merging the same
-    changes twice does no harm.
+    changes twice does no harm. A ``division`` must be by one of the keys.
     """
 
     def __init__(
@@ -30,18 +30,22 @@ class KeyedTable:
         schema: StructType,
         keys: Sequence[str],
         compact_every: int = COMPACT_EVERY,
+        division: Division | None = None,
     ) -> None:
         versioned = StructType(list(schema)).add("_version", LongType()).add("_gone", BooleanType())
-        self._table = Table(spark, path, versioned)
+        self._table = Table(spark, path, versioned, division)
         self._keys = list(keys)
         self._compact_every = compact_every
 
-    def read(self, among: DataFrame | None = None) -> DataFrame:
+    def read(
+        self, among: DataFrame | None = None, partitions: Collection[int] | None = None
+    ) -> DataFrame:
         """The current rows, or those that match ``among`` on its columns, all of which are keys.
 
-        Other rows are then dropped in the scan, before any versions are compared.
+        Other rows are then dropped in the scan, before any versions are compared. If ``partitions``
+        are named, no other is opened.
         """
-        versions = self._table.read()
+        versions = self._table.read() if partitions is None else self._table.read_filed(partitions)
         if among is not None:
             versions = lookup(versions, among, among.columns, "left_semi").select(versions.columns)
         return self._current(versions).drop("_version", "_gone")

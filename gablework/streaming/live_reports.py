@@ -70,7 +70,8 @@ def track_recent_inquiries(
         newest = top_k_per_group(rows, ["city_key"], standard.NEWEST_FIRST, k)
         result.replace(newest.select("city_key", "row_no", *_SHOWN), label)
 
-    recent = standard.since(inquiries, now, standard.RECENT_DAYS)
+    is_recent = standard.last_days(now, standard.RECENT_DAYS).on_rows
+    recent = inquiries.where(is_recent).select(*standard.INQUIRY_COLUMNS)
     return batch_writer(recent, f"{output}/checkpoint", update), result
 
 

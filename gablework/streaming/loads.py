@@ -11,8 +11,11 @@ from gablework.operators.id_set import IdSet
 from gablework.operators.validation import validate
 from gablework.plans.loading.ledger import OnError
 from gablework.plans.loading.load import Load, ledger_table
+from gablework.plans.loading.stored_keys import StoredKeys
+from gablework.plans.maintenance.layout import compact_with_records
 from gablework.schema import FAVORITES, INQUIRIES, USERS, TableSpec
-from gablework.session import together
+from gablework.session import for_each, together
+from gablework.sources.compaction import COMPACT_EVERY, compact_when_due
 from gablework.sources.deliveries import read_delivery
 from gablework.sources.scratch import materialize
 from gablework.sources.store import Store, working_copy
@@ -44,17 +47,27 @@ _SIGN_UP_OUTCOME = """
 
 
 def continuous_load(
-    offered: DataFrame, store: Store, spec: TableSpec, parents: Store | None = None
+    offered: DataFrame,
+    store: Store,
+    spec: TableSpec,
+    parents: Store | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> DataStreamWriter:
     """Append a stream of offered rows to a table, skipping bad rows and unique keys already taken.
 
     Each micro-batch is a load of its own, so the table's ledger records every row's outcome. A
-    ``seq`` that arrives again is ignored. The checkpoint lies in the store.
+    ``seq`` that arrives again is ignored. The checkpoint lies in the store. Each commit's keys are
+    added to the sorted copy in which later batches look theirs up, and after every
+    ``compact_every`` batches the small files are merged.
     """
 
     def load(batch: DataFrame, label: str) -> None:
-        fresh = first_arrivals(batch, label, ledger_table(store, spec))
+        ledgers = ledger_table(store, spec)
+        fresh = first_arrivals(batch, label, ledgers)
         Load(store, spec, label).run(fresh, OnError.SKIP_ROW, parents)
+        for_each(store.spark, lambda key: StoredKeys(store, spec, key).refresh(), spec.unique_keys)
+        if ledgers.version() % compact_every == 0:
+            compact_with_records(store, spec)
 
     return batch_writer(offered, f"{store.root}/_checkpoints/{spec.name}", load)
 
@@ -78,6 +91,7 @@ def screen_inquiries(offered: DataFrame, parents: Store, output: str) -> DataStr
             lambda: accepted.append(assessed.where("outcome = 'accepted'"), label),
             lambda: quarantine.append(assessed.where("outcome <> 'accepted'"), label),
         )
+        for_each(parents.spark, compact_when_due, (accepted, quarantine))
 
     return batch_writer(offered, f"{output}/checkpoint", screen)
 
@@ -102,7 +116,7 @@ def stream_load_favorites(
     offered = read_delivery(spark, data_dir, FAVORITES)
     stream = replay(offered, f"{store.root}/_landing/{FAVORITES.name}")
     catch_up(continuous_load(stream, store, FAVORITES))
-    return store.table(FAVORITES).read_labelled(lambda label: label.startswith("stream-"))
+    return store.table(FAVORITES).read_labelled("stream-")
 
 
 def stream_load_inquiries(

@@ -48,10 +48,7 @@ def first_arrivals(batch: DataFrame, label: str, *outputs: Table) -> DataFrame:
     """
     stream = label.rpartition(".")[0]
     low, high = batch.selectExpr("coalesce(min(seq), 0)", "coalesce(max(seq), 0)").collect()[0]
-    earlier = union_all(
-        table.read_labelled(lambda other: other.startswith(stream) and other != label)
-        for table in outputs
-    )
+    earlier = union_all(table.read_labelled(stream, except_label=label) for table in outputs)
     seen = earlier.where(f"seq BETWEEN {low} AND {high}").select("seq")
     return materialize(with_verdicts(batch, seen, "left_anti"))
 

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pytest
 
+from gablework.plans.loading.load import ledger_table
 from gablework.schema import FAVORITES, INQUIRIES, LISTINGS, USERS
 from gablework.sources.store import Store
 from gablework.sources.table import Table
@@ -29,6 +30,7 @@ from tests.support import (
     load_one_by_one,
     offer,
     published,
+    stopping_after_write,
     tuples,
     user,
     write_rows,
@@ -55,20 +57,12 @@ def inquiries(spark, tmp_path):
 
 
 @pytest.fixture
-def crash_and_restart(monkeypatch):
+def crash_and_restart():
     """Runs a writer that stops just after its first write to the table ``name``, then reruns it."""
-    commit = Table._commit
 
     def run(writer, name: str) -> None:
-        def commit_then_stop(table: Table, *arguments) -> None:
-            commit(table, *arguments)
-            if table.path.endswith(f"/{name}"):
-                raise OSError("power cut")
-
-        with monkeypatch.context() as broken:
-            broken.setattr(Table, "_commit", commit_then_stop)
-            with pytest.raises(Exception, match="power cut"):
-                catch_up(writer)
+        with stopping_after_write(name):
+            catch_up(writer)
         catch_up(writer)
 
     return run
@@ -189,7 +183,44 @@ def test_a_very_late_row_reads_only_its_own_weeks(spark, inquiries, tmp_path, mo
     times = [NOW, NOW - timedelta(weeks=52), datetime(9999, 12, 31, 23, 59)]
     inquiries.send(*[inquiry(99, inquiry_at=time) for time in times])
     catch_up(writer)
-    assert {n for rows in opened for (n,) in tuples(rows.select("inquiry_id"))} - {99} == {0, 52}
+    logs = [rows for rows in opened if "inquiry_id" in rows.columns]
+    assert {n for rows in logs for (n,) in tuples(rows.select("inquiry_id"))} - {99} == {0, 52}
+
+
+def test_a_batch_opens_only_its_own_weeks_of_the_bursts(inquiries, tmp_path, monkeypatch):
+    writer, bursts = track_bursts(inquiries.stream, str(tmp_path / "out"))
+    week = 7 * 24 * 60
+    short = [-week * back + minute for back in (10, 20, 30) for minute in range(3)]
+    long = list(range(0, 3 * week, 30))
+    inquiries.send(*[inquiry(n, inquiry_at=at(minute)) for n, minute in enumerate(short + long)])
+    catch_up(writer)
+    read_filed, opened = Table.read_filed, []
+
+    def recording(table, *arguments, **options):
+        rows = read_filed(table, *arguments, **options)
+        opened.extend(rows.inputFiles() if table.path.endswith("result") else [])
+        return rows
+
+    monkeypatch.setattr(Table, "read_filed", recording)
+    inquiries.send(inquiry(-1, inquiry_at=at(3 * week)))
+    catch_up(writer)
+    assert len(opened) == 1
+    earlier = [(1, at(first), at(first + 2), 3, 1) for first in sorted(short[::3])]
+    assert sorted(tuples(bursts.read())) == [*earlier, (1, at(0), at(3 * week), len(long) + 1, 1)]
+
+
+def test_a_stream_that_compacts_its_files_forgets_nothing(spark, tmp_path, as_if_large):
+    store = Store(spark, write_tables(tmp_path / "store", favorites=[favorite(7, 1, 1)]))
+    feed = Feed(spark, tmp_path / "feed", FAVORITES.delivery, FAVORITES.delivery_schema)
+    writer = continuous_load(feed.stream, store, FAVORITES, compact_every=2)
+    for batch in ([(1, 1), (2, 2)], [(3, 2), (4, 3)], [(2, 2), (5, 3), (6, 4)]):
+        feed.send(*[offer(favorite(seq, 1, home)) for seq, home in batch])
+        catch_up(writer)
+    saved = store.read(FAVORITES)
+    assert sorted(tuples(saved, "favorite_id", "property_id")) == [(7, 1), (8, 2), (9, 3), (10, 4)]
+    assert len(saved.inputFiles()) == 2
+    ledger = ledger_table(store, FAVORITES).read()
+    assert sorted(tuples(ledger, "seq")) == [(n,) for n in range(1, 7)]
 
 
 def test_sign_ups_are_not_doubled_by_a_restart(spark, tmp_path, crash_and_restart):
