@@ -117,15 +117,24 @@ def generate_images(
 
 
 def generate_favorites(
-    spark: SparkSession, count: int, users: KeyPool, listings: KeyPool, seed: int, now: datetime
+    spark: SparkSession,
+    count: int,
+    users: KeyPool,
+    listings: KeyPool,
+    seed: int,
+    now: datetime,
+    first_draw: int = 0,
 ) -> DataFrame:
-    """Exactly ``count`` different pairs of a user and a listing, all saved at ``now``."""
-    if count > users.size * listings.size:
+    """Exactly ``count`` different pairs of a user and a listing, all saved at ``now``.
+
+    They also differ from those of all draws before ``first_draw``.
+    """
+    if first_draw + count > users.size * listings.size:
         raise ValueError(
             f"{users.size} users and {listings.size} listings don't make {count} different pairs."
         )
     pairs = draw_distinct_pairs(
-        _draw_numbers(spark, count),
+        _draw_numbers(spark, count, first_draw),
         Draws(seed, FAVORITES.name, "draw"),
         ("user_id", users),
         ("property_id", listings),
@@ -181,7 +190,7 @@ def table_rows(rows: DataFrame, spec: TableSpec, **values: str) -> DataFrame:
     )
 
 
-def _draw_numbers(spark: SparkSession, count: int) -> DataFrame:
+def _draw_numbers(spark: SparkSession, count: int, first: int = 0) -> DataFrame:
     busy = min(spark.sparkContext.defaultParallelism, count // _MIN_ROWS_PER_TASK)
     tasks = max(1, busy, math.ceil(count / _MAX_ROWS_PER_TASK))
-    return spark.range(0, count, 1, tasks).toDF("draw")
+    return spark.range(first, first + count, 1, tasks).toDF("draw")

@@ -3,21 +3,23 @@
 from __future__ import annotations
 
 import logging
+import math
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gablework.functions.clock import EXPORT_TIME
+from gablework.functions.clock import EXPORT_TIME, instant
 from gablework.functions.draws import DEFAULT_SEED
 from gablework.functions.rules import comparison_keys
 from gablework.operators.frames import aliased, union_all
 from gablework.operators.key_pool import KeyPool
 from gablework.operators.numbering import number_rows
 from gablework.operators.unique_keys import keep_first
+from gablework.plans.loading.stored_keys import StoredKeys
 from gablework.plans.seeding import generators
 from gablework.plans.seeding.database import Sizes
 from gablework.plans.seeding.single_tables import generate, id_pool, recipe_digest
-from gablework.schema import FAVORITES, IMAGES, LEVELS, LISTINGS, TABLES, USERS, TableSpec
+from gablework.schema import FAVORITES, LEVELS, LISTINGS, TABLES, USERS, TableSpec
 from gablework.session import for_each
 from gablework.sources.scratch import materialize, scratch_scope
 from gablework.sources.store import Store, read_table, working_copy
@@ -26,6 +28,8 @@ from gablework.sources.table import publish
 log = logging.getLogger(__name__)
 
 _SHOWN = ("user_id", "property_id", "agent_id", "img_order", "username", "email")
+# Stored favorites may be repeats or orphans, so their number overstates the pairs that are taken.
+_LEAST_FREE_SHARE = 0.05
 
 
 def grow_store(
@@ -44,7 +48,9 @@ def grow_store(
         first_id = store.next_id(spec)
         # The seed that filled the store mustn't offer it the very same rows again.
         own_seed = int(recipe_digest((seed, first_id))[:15], 16)
-        if spec.unique_keys:
+        if spec is FAVORITES:
+            rows = _free_pairs(store, sizes.favorites, pools[USERS], pools[LISTINGS], own_seed, now)
+        elif spec.unique_keys:
             rows = _without_taken_keys(store, spec, sizes.of(spec), pools, own_seed, now)
         else:
             rows = generate(store.spark, spec, sizes.of(spec), pools, own_seed, now)
@@ -103,29 +109,49 @@ def _without_taken_keys(
     now: datetime,
 ) -> DataFrame:
     """Generated rows, numbered from 1, whose unique keys no stored or earlier accepted row has."""
-    spark, draws = store.spark, count
-    while True:
-        if spec is USERS:
-            offered = generators.generate_users(spark, draws, seed, now, skip_repeats=False)
-        elif spec is IMAGES:
-            offered = generators.generate_images(spark, draws, pools[LISTINGS], seed, False)
-        else:
-            offered = generate(spark, spec, draws, pools, seed, now)
-        offered = materialize(offered)
-        accepted = materialize(_with_free_keys(offered, store.read(spec), spec))
-        if spec is not FAVORITES or (missing := count - accepted.count()) <= 0:
-            break
-        if draws == (pairs := pools[USERS].size * pools[LISTINGS].size):
-            raise ValueError(f"Only {count - missing} pairs of a user and a listing are left.")
-        draws = min(pairs, 2 * draws - count + 2 * missing + 10)
-    numbered = number_rows(accepted, [spec.key], "place").where(f"place <= {count}")
+    if spec is USERS:
+        offered = generators.generate_users(store.spark, count, seed, now, skip_repeats=False)
+    else:
+        offered = generators.generate_images(store.spark, count, pools[LISTINGS], seed, False)
+    offered, columns = materialize(offered), [key.columns for key in spec.unique_keys]
+    accepted = keep_first(materialize(_unstored_keys(store, spec, offered)), columns, spec.key)
+    numbered = number_rows(materialize(accepted.select(spec.key)), [spec.key], "place")
     return generators.table_rows(offered.join(numbered, spec.key), spec, **{spec.key: "place"})
 
 
-def _with_free_keys(offered: DataFrame, stored: DataFrame, spec: TableSpec) -> DataFrame:
+def _free_pairs(
+    store: Store, count: int, users: KeyPool, listings: KeyPool, seed: int, now: datetime
+) -> DataFrame:
+    """The first ``count`` drawn favorites whose pair isn't stored, numbered from 1.
+
+    No two draws give the same pair, so a shortfall is topped up from the next draw on, and no draw
+    is made or checked twice. Each turn draws enough more for the share of pairs that is taken, so
+    there is seldom a second one. The result doesn't depend on where the turns end.
+    """
+    spark = store.spark
+    n_pairs, n_stored = users.size * listings.size, store.read(FAVORITES).count()
+    free, drawn, missing = [], 0, count
+    while missing > 0:
+        if drawn == n_pairs:
+            raise ValueError(f"Only {count - missing} pairs of a user and a listing are left.")
+        more = _draws_for(missing, n_pairs - drawn, n_stored - (drawn - count + missing))
+        offered = generators.generate_favorites(spark, more, users, listings, seed, now, drawn)
+        free.append(materialize(_unstored_keys(store, FAVORITES, materialize(offered))))
+        drawn, missing = drawn + more, missing - free[-1].count()
+    numbered = number_rows(union_all(free), ["favorite_id"], "place").where(f"place <= {count}")
+    return generators.table_rows(numbered, FAVORITES, favorite_id="place", created_at=instant(now))
+
+
+def _draws_for(missing: int, n_left: int, n_taken: int) -> int:
+    """Draws that very likely find the ``missing`` pairs, if ``n_taken`` of those left fail."""
+    free_share = max(1 - n_taken / n_left, _LEAST_FREE_SHARE)
+    return min(n_left, math.ceil((missing + 6 * math.sqrt(missing)) / free_share))
+
+
+def _unstored_keys(store: Store, spec: TableSpec, offered: DataFrame) -> DataFrame:
+    """The id and unique keys of the offered rows that share none of them with a stored row."""
     keys = offered.selectExpr(spec.key, *aliased(comparison_keys(spec, spec.unique_keys)))
     for key in spec.unique_keys:
-        taken = stored.selectExpr(*aliased(comparison_keys(spec, [key]))).distinct()
+        taken = StoredKeys(store, spec, key).among(offered)
         keys = keys.join(taken, list(key.columns), "left_anti")
-    columns = [key.columns for key in spec.unique_keys]
-    return keep_first(materialize(keys), columns, spec.key).select(spec.key)
+    return keys
