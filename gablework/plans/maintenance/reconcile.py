@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from gablework.operators.frames import union_all
+from gablework.operators.frames import row_digest, union_all
+from gablework.operators.matching import anti_join, semi_join
 from gablework.schema import LEVELS, TABLES, TableSpec
 from gablework.session import for_each
+from gablework.sources.scratch import materialize, scratch_scope
 from gablework.sources.store import Store
 from gablework.sources.table import Table, publish
 
@@ -18,22 +20,34 @@ def reconcile(old: Store, new: Store, changes: str) -> DataFrame:
     return found
 
 
+def differing_ids(old: Store, new: Store, spec: TableSpec) -> DataFrame:
+    """The ids whose rows differ or are in one store only. Just ids and digests are shuffled."""
+    before, after = (
+        store.read(spec).selectExpr(spec.key, f"{row_digest(spec.names[1:])} AS {side}")
+        for side, store in (("old", old), ("new", new))
+    )
+    return before.join(after, spec.key, "full").where("old IS DISTINCT FROM new").select(spec.key)
+
+
 def write_changes(old: Store, new: Store, changes: str) -> DataFrame:
     """Publish in ``changes``/<table> every row that differs, with its ``old`` and ``new`` values.
 
     Rows are matched by id and compared exactly; null equals only null. The result lists each
-    ``change``, an insert, update or delete, and for an update its ``changed_columns``.
+    ``change``, an insert, update or delete, and for an update its ``changed_columns``. Rows that
+    are the same in both stores never leave their scans.
     """
 
     def compare(spec: TableSpec) -> DataFrame:
+        ids = materialize(differing_ids(old, new, spec))
         before, after = (
-            store.read(spec).selectExpr(f"{spec.key} AS row_id", f"struct(*) AS {side}")
+            semi_join(store.read(spec), ids, [spec.key]).selectExpr(
+                f"{spec.key} AS row_id", f"struct(*) AS {side}"
+            )
             for side, store in (("old", old), ("new", new))
         )
         differing = ", ".join(f"IF(old.{c} <=> new.{c}, NULL, '{c}')" for c in spec.names)
         change = "IF(old IS NULL, 'insert', IF(new IS NULL, 'delete', 'update'))"
-        rows = before.join(after, "row_id", "full").where("old IS DISTINCT FROM new")
-        rows = rows.selectExpr(
+        rows = before.join(after, "row_id", "full").selectExpr(
             "*",
             f"{change} AS change",
             f"IF(change = 'update', concat_ws(',', {differing}), NULL) AS changed_columns",
@@ -42,20 +56,30 @@ def write_changes(old: Store, new: Store, changes: str) -> DataFrame:
             f"'{spec.name}' AS table_name", "row_id", "change", "changed_columns"
         )
 
-    return union_all(for_each(old.spark, compare, TABLES))
+    with scratch_scope(old.spark):
+        return union_all(for_each(old.spark, compare, TABLES))
 
 
 def apply_changes(store: Store, changes: str) -> None:
-    """Give every changed id its new row or none. Doing so again, or after a stop, does no harm."""
+    """Give every changed id its new row or none. Doing so again, or after a stop, does no harm.
+
+    Parents gain their new rows before the children change, and lose their old ones afterwards. So
+    no stop leaves a row an orphan that is none in either copy.
+    """
 
-    def apply(spec: TableSpec) -> None:
-        changed = Table(store.spark, f"{changes}/{spec.name}").read()
+    def apply(spec: TableSpec, which: str) -> None:
+        changed = Table(store.spark, f"{changes}/{spec.name}").read().where(which)
         if changed.isEmpty():
             return
         ids = changed.selectExpr(f"row_id AS {spec.key}")
-        untouched = store.read(spec).join(ids, spec.key, "left_anti")
+        untouched = anti_join(store.read(spec), ids, [spec.key])
         current = changed.where("change <> 'delete'").select("new.*")
         store.table(spec).replace(untouched.unionByName(current))
 
-    for level in LEVELS:
-        for_each(store.spark, apply, level)
+    parents = [spec for level in LEVELS[:-1] for spec in level]
+    with scratch_scope(store.spark):
+        for spec in parents:
+            apply(spec, "change <> 'delete'")
+        for_each(store.spark, lambda spec: apply(spec, "true"), LEVELS[-1])
+        for spec in reversed(parents):
+            apply(spec, "change = 'delete'")

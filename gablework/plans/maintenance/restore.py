@@ -12,7 +12,7 @@ from gablework.plans.maintenance.transfer import dump_store
 from gablework.schema import LEVELS, TABLES, TableSpec
 from gablework.session import for_each
 from gablework.sources.scratch import materialize, scratch_scope
-from gablework.sources.sql_dump import import_inserts, unknown_schema_statements
+from gablework.sources.sql_dump import Contents, import_inserts
 from gablework.sources.store import Store
 from gablework.sources.table import Table, output_folder, publish
 
@@ -28,12 +28,13 @@ def restore_store(dump: str, store: Store) -> None:
 
     Ids are kept. A row that is ``invalid``, an ``orphan`` among the restored rows or a
     ``duplicate`` of one goes to ``not_restored``. If any statement can't be read, all such are
-    listed in the store's folder ``_unreadable`` and nothing is restored.
+    listed in the store's folder ``_unreadable`` and nothing is restored. Nor is anything restored
+    from a dump that has lost or gained a part.
     """
     spark = store.spark
 
     def restore(spec: TableSpec) -> None:
-        rows = found[spec][0]
+        rows = found[spec]
         offered = rows.selectExpr(f"{spec.key} AS seq", "0L AS batch_id", *spec.names[1:])
         lost = decide(offered, spec, store, store, OnError.SKIP_ROW).where("row_id IS NULL")
         lost = materialize(lost.selectExpr(f"seq AS {spec.key}", _OUTCOME, "reason"))
@@ -42,14 +43,7 @@ def restore_store(dump: str, store: Store) -> None:
         store.table(spec).replace(kept.selectExpr(*map(stored_value, spec.columns)))
 
     with scratch_scope(spark):
-        found = dict(zip(TABLES, for_each(spark, lambda s: import_inserts(spark, s, dump), TABLES)))
-        unreadable = [statements for _, statements in found.values()]
-        faults = union_all([unknown_schema_statements(spark, dump), *unreadable])
-        if fault := faults.first():
-            count = publish(faults, f"{store.root}/_unreadable").count()
-            raise ValueError(f"{count} statements can't be read, one of them in {fault.file}.")
-        if not all(for_each(spark, lambda spec: has_sound_ids(found[spec][0], spec.key), TABLES)):
-            raise ValueError(f"The dump in {dump} has a missing or repeated id.")
+        found = _read_whole_dump(dump, store)
         store.truncate_tables()
         for level in LEVELS:
             for_each(spark, restore, level)
@@ -75,14 +69,35 @@ def dump_and_restore_database(
     return union_all(_outcomes(store, spec) for spec in TABLES)
 
 
+def _read_whole_dump(dump: str, store: Store) -> dict[TableSpec, DataFrame]:
+    """Each table's rows, once every statement and every row of the dump is accounted for."""
+    spark, contents = store.spark, Contents.of(store.spark, dump)
+    read = for_each(spark, lambda spec: import_inserts(spark, spec, contents.files[spec]), TABLES)
+    found = {spec: rows for spec, (rows, _) in zip(TABLES, read)}
+    faults = union_all([contents.unknown, *(unreadable for _, unreadable in read)])
+    if fault := faults.first():
+        count = publish(faults, f"{store.root}/_unreadable").count()
+        raise ValueError(f"{count} statements can't be read, one of them in {fault.file}.")
+    if not contents.has_schema or None in contents.stated_rows.values():
+        raise ValueError(f"The dump in {dump} lacks some of its schema or of its row counts.")
+
+    def verify(spec: TableSpec) -> None:
+        if (count := found[spec].count()) != (stated := contents.stated_rows[spec]):
+            raise ValueError(f"The dump in {dump} has {count} of its {stated} rows of {spec.name}.")
+        if not has_sound_ids(found[spec], spec.key):
+            raise ValueError(f"The dump in {dump} has a missing or repeated id in {spec.name}.")
+
+    for_each(spark, verify, TABLES)
+    return found
+
+
 def _outcomes(store: Store, spec: TableSpec) -> DataFrame:
     row = [f"'{spec.name}' AS table_name", f"{spec.key} AS row_id"]
-    time = next((column.name for column in spec.columns if column.is_time), "NULL")
     values = [f"coalesce(string({c.name}), '<null>')" for c in spec.value_columns if not c.is_time]
     restored = store.read(spec).selectExpr(
         *row,
         "'restored' AS outcome",
-        f"CAST({time} AS TIMESTAMP_NTZ) AS row_time",
+        f"CAST({spec.time or 'NULL'} AS TIMESTAMP_NTZ) AS row_time",
         f"concat_ws('|', {', '.join(values)}) AS row_text",
     )
     return union_all([restored, not_restored(store, spec).read().selectExpr(*row, "outcome")])

@@ -1,12 +1,16 @@
 """A database as SQL text for the MySQL family, one statement per line, and its rows read back.
 
 A dump is a folder whose files replay in the order of their paths. The first creates the tables with
-all their constraints and empties them, children first. The others fill them, parents first and in
-order of id.
+all their constraints and empties them, children first. The next fill them, parents first and in
+order of id. The last says in comments how many rows each table has, so that a loss shows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gablework.functions.rules import broken_rule_names, row_rules
@@ -24,7 +28,8 @@ TABLE_OPTIONS = "DEFAULT CHARSET=utf8mb4 COLLATE=utf8mb4_general_ci"
 # INSERT IGNORE would bend an invalid value to fit, so such rows are written as comments.
 INVALID_MARK = "-- invalid: "
 
-_SCHEMA_FOLDER = "0-schema"
+_SCHEMA_FOLDER, _COUNTS_FOLDER = "0-schema", "9-counts"
+_COUNT = r"^-- (\w+): (\d{1,18}) rows$"
 _VALUE = rf"NULL|-?+\d++|(?:'(?:[^'\\\t]++|\\[\{''.join(ESCAPES.values())}])*+')++"
 
 
@@ -43,6 +48,11 @@ def export_schema(spark: SparkSession, dump: str) -> None:
     statements.write.text(f"{dump}/{_SCHEMA_FOLDER}")
 
 
+def export_counts(spark: SparkSession, dump: str, counts: Mapping[TableSpec, int]) -> None:
+    lines = [[f"-- {spec.database_name}: {count} rows"] for spec, count in counts.items()]
+    records_frame(spark, lines, value="string").write.text(f"{dump}/{_COUNTS_FOLDER}")
+
+
 def export_inserts(
     rows: DataFrame,
     spec: TableSpec,
@@ -76,14 +86,54 @@ def export_inserts(
     lines.write.text(folder)
 
 
-def import_inserts(spark: SparkSession, spec: TableSpec, dump: str) -> tuple[DataFrame, DataFrame]:
-    """A table's rows in a dump, and the ``file`` and ``statement`` of what can't be read."""
+@dataclass(frozen=True)
+class Contents:
+    """What the statements of a dump are, by how they begin and whichever file they lie in.
+
+    ``files`` says where each table has inserts, and ``stated_rows`` how many rows the dump claims
+    for it, if it does so just once. ``unknown`` has the ``file`` and ``statement`` of all else.
+    Names that begin with ``_`` or ``.`` are markers and checksums, not parts of a dump.
+    """
+
+    files: dict[TableSpec, list[str]]
+    stated_rows: dict[TableSpec, int | None]
+    has_schema: bool
+    unknown: DataFrame
+
+    @classmethod
+    def of(cls, spark: SparkSession, dump: str) -> Contents:
+        """Scan the whole folder once. Only a few figures per file are collected."""
+        cases = {_is_insert(spec): literal(spec.name) for spec in TABLES}
+        in_schema = f"file RLIKE '/{_SCHEMA_FOLDER}/[^/]+$'"
+        cases[f"{in_schema} AND statement IN ({literals(schema_statements())})"] = "statement"
+        counted, count = (f"regexp_extract(statement, {literal(_COUNT)}, {at})" for at in (1, 2))
+        cases[f"{counted} IN ({literals(s.database_name for s in TABLES)})"] = f"'#' || {counted}"
+        kind = " ".join(f"WHEN {test} THEN {name}" for test, name in cases.items())
+        lines = _statements(spark, [dump]).selectExpr("*", f"CASE {kind} END AS kind")
+        measures = ["count(*) AS n", f"max(try_cast({count} AS BIGINT)) AS n_rows"]
+        found = summarize(lines, ["kind", "file"], *measures).collect()
+
+        def files_of(kind: str | None) -> list[str]:
+            return [unquote(row.file) for row in found if row.kind == kind]
+
+        def stated_rows(spec: TableSpec) -> int | None:
+            claims = [row for row in found if row.kind == f"#{spec.database_name}"]
+            return claims[0].n_rows if sum(claim.n for claim in claims) == 1 else None
+
+        return cls(
+            {spec: files_of(spec.name) for spec in TABLES},
+            {spec: stated_rows(spec) for spec in TABLES},
+            all(map(files_of, schema_statements())),
+            lines.where(f"{bool(files_of(None))} AND kind IS NULL").drop("kind"),
+        )
+
+
+def import_inserts(
+    spark: SparkSession, spec: TableSpec, files: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """A table's rows in some files, and the ``file`` and ``statement`` of unreadable inserts."""
     row = rf"\((?:{_VALUE})(?:,(?:{_VALUE})){{{len(spec.columns) - 1}}}\)"
-    heads = [_insert_head(spec, False), _insert_head(spec, True)]
-    whole = [
-        f"concat('{head}', array_join(tuples, ','), ';')"
-        for head in (*heads, INVALID_MARK + heads[1])
-    ]
+    whole = [f"concat('{head}', array_join(tuples, ','), ';')" for head in _insert_heads(spec)]
     unquoted = r"replace(substring(v, 2, length(v) - 2), '\'\'', '\'')"
     cells = rf"""
         transform(regexp_extract_all(statement, {literal(_VALUE)}, 0),
@@ -92,7 +142,8 @@ def import_inserts(spark: SparkSession, spec: TableSpec, dump: str) -> tuple[Dat
     malformed = " OR ".join(is_malformed(c, field) for c, field in fields if not c.is_text)
     # Exploding one value keeps the optimizer from working it out again for every use.
     found = materialize(
-        _statements(spark, table_folder(dump, spec))
+        _statements(spark, files)
+        .where(_is_insert(spec))
         .selectExpr("*", f"regexp_extract_all(statement, {literal(row)}, 0) AS tuples")
         .selectExpr("*", f"size(tuples) > 0 AND statement IN ({', '.join(whole)}) AS is_whole")
         .selectExpr("file", "is_whole", "explode(IF(is_whole, tuples, array(statement))) statement")
@@ -106,15 +157,19 @@ def import_inserts(spark: SparkSession, spec: TableSpec, dump: str) -> tuple[Dat
     return rows, found.where("unreadable IS NOT NULL").select("unreadable.*")
 
 
-def unknown_schema_statements(spark: SparkSession, dump: str) -> DataFrame:
-    """The ``file`` and ``statement`` of anything unexpected that comes before a dump's rows."""
-    statements = _statements(spark, f"{dump}/{_SCHEMA_FOLDER}")
-    return statements.where(f"statement NOT IN ({literals(schema_statements())})")
+def _statements(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    lines = spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True)
+    placed = lines.selectExpr("_metadata.file_path AS file", "value AS statement")
+    return placed.where("statement <> ''")
+
+
+def _is_insert(spec: TableSpec) -> str:
+    return " OR ".join(f"startswith(statement, '{head}')" for head in _insert_heads(spec))
 
 
-def _statements(spark: SparkSession, folder: str) -> DataFrame:
-    lines = spark.read.text(folder, lineSep="\n").where("value <> ''")
-    return lines.selectExpr("_metadata.file_path AS file", "value AS statement")
+def _insert_heads(spec: TableSpec) -> list[str]:
+    strict, skipping = _insert_head(spec, False), _insert_head(spec, True)
+    return [strict, skipping, INVALID_MARK + skipping]
 
 
 def _insert_head(spec: TableSpec, skip_duplicates: bool) -> str:

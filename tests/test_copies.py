@@ -10,7 +10,7 @@ from pathlib import Path
 import pytest
 
 from gablework.plans.maintenance.masking import mask_database
-from gablework.plans.maintenance.reconcile import apply_changes, write_changes
+from gablework.plans.maintenance.reconcile import apply_changes, differing_ids, write_changes
 from gablework.plans.maintenance.restore import restore_store
 from gablework.plans.maintenance.transfer import dump_store
 from gablework.plans.quality.distributions import CATEGORIES, compare_distributions
@@ -29,6 +29,8 @@ from tests.support import (
     is_valid,
     listing,
     published,
+    shuffles,
+    stopping_after_write,
     stored,
     tuples,
     user,
@@ -70,7 +72,8 @@ def test_stopped_growth_goes_on_and_finds_the_last_free_pairs(spark, tmp_path, m
         "listings": [listing(n) for n in (1, 2, 3)],
         "favorites": [favorite(n, *pair) for n, pair in enumerate(pairs[:9], 1)],
     }
-    store, sizes = Store(spark, write_tables(tmp_path, **rows)), Sizes(1, 1, 1, 3, 2)
+    store, unbroken = (Store(spark, write_tables(tmp_path / name, **rows)) for name in "ab")
+    grow_store(unbroken, sizes := Sizes(1, 1, 1, 3, 2))
     with monkeypatch.context() as broken:
         broken.setattr(generators, "image_url", lambda *_: "raise_error('stop')")
         with pytest.raises(Exception, match="stop"):
@@ -78,6 +81,7 @@ def test_stopped_growth_goes_on_and_finds_the_last_free_pairs(spark, tmp_path, m
     grow_store(store, sizes)
     assert [len(stored(spark, store.root, spec)) for spec in TABLES] == [3, 4, 1, 12, 2]
     assert sorted(tuples(store.read(FAVORITES), "user_id", "property_id")) == pairs
+    assert all(stored(spark, store.root, s) == stored(spark, unbroken.root, s) for s in TABLES)
 
 
 @pytest.mark.runs("dump_and_restore_database")
@@ -118,6 +122,62 @@ def test_unreadable_statements_are_reported_and_nothing_is_restored(spark, tmp_p
     assert not store.table(FAVORITES).exists()
 
 
+def test_a_stray_file_and_a_lost_part_are_both_reported(spark, tmp_path):
+    dump, store = tmp_path / "a dump", Store(spark, str(tmp_path / "store"))
+    dump_store(Store(spark, write_tables(tmp_path, favorites=[favorite(1)])), str(dump))
+    (part,) = [file for file in dump.glob("4-*/part-*") if file.stat().st_size]
+    good, stray = part.read_text(), dump / "6-more" / "part-0.txt"
+    stray.parent.mkdir()
+    # Deliberate damage to the dump, made up for the test.
+    stray.write_text(good.replace("VALUES (1,", "VALUES (2,") + "THIS IS NOT SQL;\n")
+    with pytest.raises(ValueError, match="1 statements can't be read, one of them in .*6-more"):
+        restore_store(str(dump), store)
+    stray.write_text(good.replace("VALUES (1,", "VALUES (2,"))
+    with pytest.raises(ValueError, match="has 2 of its 1 rows of favorites"):
+        restore_store(str(dump), store)
+    stray.write_text("")
+    part.unlink()
+    with pytest.raises(ValueError, match="has 0 of its 1 rows of favorites"):
+        restore_store(str(dump), store)
+    assert not store.table(FAVORITES).exists()
+    stray.write_text(good)
+    restore_store(str(dump), store)
+    assert stored(spark, store.root, FAVORITES) == [favorite(1)]
+    next(dump.glob("9-*/part-*")).unlink()
+    with pytest.raises(ValueError, match="lacks some of its schema or of its row counts"):
+        restore_store(str(dump), store)
+
+
+def test_another_seed_masks_differently(spark, tmp_path):
+    folder = write_tables(tmp_path, users=[user(1)], listings=[listing(1)], inquiries=[inquiry(1)])
+    first, other = (set(tuples(mask_database(spark, folder, seed=seed))) for seed in (1, 2))
+    assert len(first) == len(other) and {row[-1] for row in first & other} == {None}
+
+
+def test_comparing_two_stores_shuffles_no_text(spark, tmp_path, as_if_large):
+    homes = [listing(n, description="Roomy. " * 50) for n in range(100)]
+    changed = [homes[1] | {"description": None, "zipcode": homes[1]["description"]}, *homes[2:]]
+    old = Store(spark, write_tables(tmp_path / "old", listings=homes))
+    new = Store(spark, write_tables(tmp_path / "new", listings=changed))
+    ids = differing_ids(old, new, LISTINGS)
+    assert all(columns <= {"property_id", "old", "new"} for columns, _ in shuffles(ids))
+    assert sorted(tuples(ids)) == [(0,), (1,)]
+
+
+@pytest.mark.parametrize("stop_after", ["users", "listings"])
+def test_a_stopped_reconciliation_leaves_no_orphan(spark, tmp_path, stop_after):
+    old, new = (
+        Store(spark, write_tables(tmp_path / str(n), users=[user(n)], listings=[listing(1, n)]))
+        for n in (1, 2)
+    )
+    write_changes(old, new, changes := str(tmp_path / "changes"))
+    with stopping_after_write(stop_after):
+        apply_changes(old, changes)
+    assert tuples(old.read(LISTINGS), "owner_id")[0] in tuples(old.read(USERS), "user_id")
+    apply_changes(old, changes)
+    assert all(stored(spark, old.root, s) == stored(spark, new.root, s) for s in (USERS, LISTINGS))
+
+
 def assert_hides(original: str | None, masked: str | None) -> None:
     if original is None or not fold(original):
         assert masked == original

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 import re
+from contextlib import suppress
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -10,6 +12,8 @@ from pathlib import Path
 import duckdb
 import pytest
 
+from gablework.functions.text import ACCENTED, PLAIN
+from gablework.plans.maintenance.restore import restore_store
 from gablework.plans.maintenance.transfer import dump_store, table_checksums, text_file_round_trip
 from gablework.schema import FAVORITES, IMAGES, INQUIRIES, TABLES, USERS
 from gablework.sources.delimited import import_text
@@ -17,7 +21,7 @@ from gablework.sources.jdbc import Database, embedded_database
 from gablework.sources.sql_dump import INVALID_MARK, TABLE_OPTIONS, export_inserts, table_folder
 from gablework.sources.store import Store, read_table
 from tests.odd_rows import ODD_ROWS
-from tests.support import by_id, dicts, inquiry, tuples, write_tables
+from tests.support import by_id, dicts, inquiry, read_rows, tuples, write_tables
 
 OTHER_TABLES = pytest.mark.parametrize("spec", [USERS, IMAGES, FAVORITES, INQUIRIES], ids=str)
 
@@ -32,6 +36,12 @@ def lines_in(folder: Path) -> list[str]:
     return [line.decode() for file in files for line in file.read_bytes().split(b"\n") if line]
 
 
+def script_in(dump: Path) -> list[str]:
+    """A dump's statements for DuckDB, which has neither character sets nor automatic ids."""
+    _, *script = [line for part in sorted(dump.iterdir()) for line in lines_in(part)]
+    return [line.replace(TABLE_OPTIONS, "").replace("AUTO_INCREMENT", "") for line in script]
+
+
 @OTHER_TABLES
 def test_text_files_keep_every_value_on_one_line_per_row(spark, oddities, tmp_path, spec):
     back = text_file_round_trip(spark, oddities, spec, str(tmp_path / "text"))
@@ -111,11 +121,8 @@ def test_running_a_dump_restores_every_row(run, tables):
 def test_a_dump_creates_tables_with_their_constraints_and_replays_twice(spark, run, tmp_path):
     done = run("seed_database")
     dump_store(Store(spark, done.output), str(tmp_path / "dump"), skip_duplicates=False)
-    _, *script = [line for part in sorted((tmp_path / "dump").iterdir()) for line in lines_in(part)]
-    # DuckDB has neither character sets nor automatic ids.
-    script = [line.replace(TABLE_OPTIONS, "").replace("AUTO_INCREMENT", "") for line in script]
     with duckdb.connect() as database:
-        for statement in script * 2:
+        for statement in script_in(tmp_path / "dump") * 2:
             database.execute(statement)
         found = {spec.name: len(database.table(spec.database_name)) for spec in TABLES}
         assert found == {row["table_name"]: row["stored_rows"] for row in done.rows}
@@ -125,6 +132,31 @@ def test_a_dump_creates_tables_with_their_constraints_and_replays_twice(spark, r
                 database.execute(f"INSERT INTO property_images {copy}")
 
 
+def test_a_dirty_dump_replayed_under_constraints_equals_its_restore(spark, tmp_path):
+    export = Path(os.environ["TEST_DATA_DIR"], "sf0.001")
+    rows = {spec.name: read_rows(export, spec.name) + ODD_ROWS[spec.name] for spec in TABLES}
+    dump, store = tmp_path / "dump", Store(spark, str(tmp_path / "store"))
+    dump_store(Store(spark, write_tables(tmp_path, **rows)), str(dump))
+    restore_store(str(dump), store)
+
+    with duckdb.connect() as database:
+        script = script_in(dump)
+        database.execute("\n".join(line for line in script if not line.startswith("INSERT")))
+        # DuckDB also lacks the collation, and INSERT IGNORE, which passes over what it can't store.
+        folded = f"translate(upper(replace(rtrim({{}}, ' '), 'ß', 's')), '{ACCENTED}', '{PLAIN}')"
+        for spec, key in ((spec, key) for spec in TABLES for key in spec.unique_keys):
+            compared = [folded.format(c) if spec.column(c).is_text else c for c in key.columns]
+            database.sql(f"CREATE UNIQUE INDEX {key.name} ON {spec.name} ({', '.join(compared)})")
+        for parts in filter(None, (re.match(r"INSERT IGNORE (.*?\)) (.*)", s) for s in script)):
+            for row in database.sql(parts[2]).fetchall():
+                with suppress(duckdb.ConstraintException):
+                    database.execute(f"INSERT {parts[1]} VALUES ({', '.join('?' * len(row))})", row)
+        for spec in TABLES:
+            ids = database.sql(f"SELECT {spec.key} FROM {spec.database_name} ORDER BY 1").fetchall()
+            assert ids == sorted(tuples(store.read(spec), spec.key))
+            assert 0 < len(ids) < len(rows[spec.name])
+
+
 def test_statements_stay_near_their_size_limit(spark, marketplace, tmp_path):
     favorites = read_table(spark, marketplace, FAVORITES)
     export_inserts(favorites, FAVORITES, str(tmp_path / "out"), statement_bytes=5000)
