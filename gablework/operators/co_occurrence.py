@@ -3,26 +3,23 @@
 A basket of n items implies n * n pairs. Small baskets are paired up as rows, but the pairs of a
 giant are never written or shuffled. Items that lie in just the same giants are interchangeable as
 far as those go, so one of each such class asks for partners, and only the lowest few of a class can
-be chosen. Tasks count these meetings tile by tile in memory, and give out only the best of them.
+be chosen. ``overlaps`` finds the best of these meetings, and rules most of them out beforehand.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from gablework.operators.frames import summarize, union_all
+from gablework.operators.overlaps import best_overlaps
 from gablework.operators.ranking import top_k_per_group
-from gablework.operators.sizing import MEGABYTE, shuffle_partitions, tasks_for
+from gablework.operators.sizing import MEGABYTE, tasks_for
 from gablework.operators.skew import join_many, lookup
 from gablework.sources.scratch import materialize
 
 MIN_SHARED = 2
 # A basket with more items than this is a giant.
 GIANT_ABOVE = 500
-# A tile of the giants' work has about this many memberships that ask, and this many to choose from.
-TILE_ASKING, TILE_OFFERED = 20_000, 1_000_000
 _TILE_ITEMS = 100
 
 
@@ -89,56 +86,13 @@ def _plus_giants(counts: DataFrame, items: DataFrame, in_giants: DataFrame) -> D
 def _by_giants_alone(items: DataFrame, in_giants: DataFrame, k: int) -> DataFrame:
     """Every pair that could be among an item's best ``k`` without sharing a small basket."""
     lowest = materialize(top_k_per_group(items, ["class"], ["item"], k + 1))
-    offered = materialize(lookup(in_giants, lowest.select("item", "row_no"), ["item"]))
-    best = _best_in_tiles(offered.where("row_no = 1"), offered.drop("row_no"), k + 1)
-    best = top_k_per_group(best, ["item"], ["shared DESC", "other"], k + 1).drop("row_no")
+    offered = lookup(in_giants, lowest.selectExpr("item", "row_no = 1 AS asks"), ["item"])
+    offered = materialize(summarize(offered, ["item", "asks"], "collect_list(basket) AS baskets"))
+    best = best_overlaps(offered, k + 1, MIN_SHARED)
     per_class = materialize(best.join(lowest, "item").select("class", "other", "shared"))
     pairs = lookup(items, per_class, ["class"])
     return pairs.where("item <> other").select("item", "other", "shared")
 
 
-def _best_in_tiles(asking: DataFrame, offered: DataFrame, keep: int) -> DataFrame:
-    """For each asking ``item``, from each tile, the ``keep`` offered ones in most of its baskets.
-
-    Asking items are dealt to bands, and a band meets only the members of the baskets that it
-    touches, cut into as many tiles as their number calls for.
-    """
-
-    def choose(questions: pa.Table, members: pa.Table) -> pa.Table:
-        ids, slots = np.unique(members["item"], return_inverse=True)
-        in_basket = lists_by(members["basket"].to_numpy(), slots)
-        found = [np.empty((3, 0), np.int64)]
-        baskets_of = lists_by(questions["item"].to_numpy(), questions["basket"].to_numpy())
-        for item, baskets in baskets_of.items():
-            met = np.concatenate([in_basket.get(basket, slots[:0]) for basket in baskets])
-            others, shared = np.unique(met.astype(np.int32), return_counts=True)
-            best = np.argpartition(others - shared * len(ids), min(keep, len(others) - 1))[:keep]
-            found.append(np.stack([np.full(len(best), item), ids[others[best]], shared[best]]))
-        return pa.table(list(np.hstack(found)), ["item", "other", "shared"])
-
-    def lists_by(keys: np.ndarray, values: np.ndarray) -> dict:
-        order = np.argsort(keys)
-        names, starts = np.unique(keys[order], return_index=True)
-        return dict(zip(names.tolist(), np.split(values[order], starts[1:])))
-
-    bands = asking.count() // TILE_ASKING + 1
-    asking = asking.selectExpr("item", "basket", f"pmod(xxhash64(item), {bands}) AS band")
-    touched = asking.select("band", "basket").distinct()
-    sized = lookup(touched, materialize(offered.groupBy("basket").count()), ["basket"])
-    tiles = materialize(summarize(sized, ["band"], f"sum(count) DIV {TILE_OFFERED} + 1 AS tiles"))
-    questions = lookup(asking, tiles, ["band"]).selectExpr(
-        "band", "explode(sequence(0L, tiles - 1)) AS tile", "item", "basket"
-    )
-    members = join_many(offered, materialize(lookup(touched, tiles, ["band"])), ["basket"])
-    members = members.selectExpr("band", "pmod(xxhash64(item, 1), tiles) AS tile", "item", "basket")
-    tasks = min(shuffle_partitions(asking), tiles.selectExpr("sum(tiles)").collect()[0][0] or 1)
-    left, right = (
-        rows.toDF(*rows.columns).repartition(tasks, "band", "tile").groupBy("band", "tile")
-        for rows in (questions, members)
-    )
-    best = left.cogroup(right).applyInArrow(choose, "item bigint, other bigint, shared bigint")
-    return best.where(f"shared >= {MIN_SHARED}")
-
-
 def _both_ways(counts: DataFrame) -> DataFrame:
     return counts.selectExpr("stack(2, item, other, other, item) AS (item, other)", "shared")

@@ -7,14 +7,14 @@ from collections import Counter, defaultdict
 from datetime import timedelta
 from itertools import accumulate, permutations
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from gablework.functions.draws import Draws
-from gablework.operators import co_occurrence, unique_keys
-from gablework.operators.bloom import possible_matches
+from gablework.operators import co_occurrence, overlaps, unique_keys
 from gablework.operators.co_occurrence import top_partners
 from gablework.operators.components import connected_components
 from gablework.operators.id_set import IdSet
@@ -27,7 +27,7 @@ from gablework.operators.sessions import sessions
 from gablework.operators.skew import HotKeys, join_many, lookup, repeat_rows
 from gablework.operators.unique_keys import keep_first
 from gablework.sources.scratch import materialize
-from tests.support import NOW, tuples
+from tests.support import NOW, counting_rows, tuples
 
 
 def frame(spark, rows, *columns):
@@ -139,11 +139,6 @@ def test_many_short_chains_are_settled_side_by_side_in_one_pass(spark, monkeypat
     assert len(passes) == 1
 
 
-def test_a_bloom_filter_passes_all_wanted_keys_and_few_others(spark):
-    found = tuples(possible_matches(spark.range(90_000), spark.range(0, 90_000, 3), ["id"]))
-    assert {(n,) for n in range(0, 90_000, 3)} <= set(found) and len(found) < 30_100
-
-
 def test_components_of_long_chains_and_stars(spark, as_if_large, rng):
     shuffled = rng.sample(range(1000, 1060), 60)
     groups = [list(range(60)), shuffled, [-5, 2**62], list(range(200, 260))]
@@ -188,8 +183,8 @@ def test_nearest_equals_comparing_every_pair(spark, as_if_large, rng):
 
 
 def test_partners_are_exact_although_giant_baskets_are_never_paired(spark, rng, monkeypatch):
-    monkeypatch.setattr(co_occurrence, "TILE_ASKING", 20)
-    monkeypatch.setattr(co_occurrence, "TILE_OFFERED", 90)
+    monkeypatch.setattr(overlaps, "FIRST_TURN", 40)
+    monkeypatch.setattr(overlaps, "TILE_MEMBERSHIPS", 90)
     sizes = [110, 90, 70, 30, 20, 12] + [rng.randint(1, 8) for _ in range(90)]
     baskets = [rng.sample(range(120), size) for size in sizes]
     shared = Counter(pair for items in baskets for pair in permutations(items, 2))
@@ -207,6 +202,32 @@ def test_partners_are_exact_although_giant_baskets_are_never_paired(spark, rng,
     assert sorted(tuples(found, "item", "row_no", "other", "shared")) == expected
 
 
+def test_overlaps_in_dense_and_sparse_baskets_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(overlaps, "FIRST_TURN", 2_000)
+    shares = np.array([0.05] * 80 + [0.005] * 600)
+    inside = (np.random.default_rng(5).random((1500, len(shares))) < shares).astype(int)
+    baskets = [np.flatnonzero(own).tolist() for own in inside]
+    items = pa.table({"item": range(1500), "baskets": baskets, "asks": np.arange(1500) % 2 == 0})
+    expected = {
+        (2 * at, other, shared[other])
+        for at, shared in enumerate(inside[::2] @ inside.T)
+        for other in np.argsort(-shared, kind="stable")[:5]
+        if shared[other] >= 2
+    }
+    found = tuples(overlaps.best_overlaps(spark.createDataFrame(items), keep=5, at_least=2))
+    assert len(found) == len(expected) and set(found) == expected
+
+
+def test_twice_the_heavy_saves_shuffle_about_twice_the_rows(spark):
+    def shuffled(n_saves: int) -> int:
+        grid = spark.range(2 * n_saves).selectExpr("id % 20 AS basket", "id DIV 20 AS item")
+        with counting_rows(spark) as rows:
+            top_partners(grid.where("xxhash64(basket, item) < 0"), k=10).count()
+        return rows["shuffled"]
+
+    assert shuffled(400_000) < 2.3 * shuffled(200_000)
+
+
 def test_what_is_written_for_heavy_savers_follows_their_saves(spark, rng, monkeypatch):
     rows = [(basket, item) for basket in range(20) for item in rng.sample(range(2400), 600)]
     written = []
