@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from gablework.plans.analytics import activity, demand, market, similarity
+from gablework.plans.analytics import activity, demand, market, similarity, trends
 from gablework.plans.loading import appends, upsert
 from gablework.plans.maintenance import (
     accounts,
+    archive,
+    layout,
     lifecycle,
     masking,
     orphans,
@@ -18,6 +20,7 @@ from gablework.plans.maintenance import (
 from gablework.plans.models import price, recommend, segments, sold
 from gablework.plans.quality import (
     audit,
+    dependencies,
     distributions,
     keys,
     plausibility,
@@ -79,6 +82,7 @@ _ALL = (
     profile.approx_column_profile,
     profile.approx_hot_keys,
     distributions.compare_distributions,
+    dependencies.discover_column_dependencies,
     quarantine.quarantine_invalid_rows,
     values.check_not_null,
     values.check_user_identity,
@@ -101,6 +105,8 @@ _ALL = (
     transfer.table_checksums,
     restore.dump_and_restore_database,
     masking.mask_database,
+    layout.partition_store,
+    archive.archive_old_rows,
     activity.user_activity,
     activity.listing_overview,
     activity.agent_workload,
@@ -114,6 +120,8 @@ _ALL = (
     similarity.duplicate_listings,
     similarity.listings_saved_together,
     similarity.comparable_listings,
+    trends.monthly_price_index,
+    trends.signup_cohort_retention,
     price.estimate_listing_price,
     recommend.recommend_listings,
     segments.segment_listings,

@@ -15,6 +15,14 @@ from gablework.catalog import JOBS
 from gablework.functions.clock import utc_now
 from gablework.functions.draws import DEFAULT_SEED
 from gablework.plans.loading.load import load_store
+from gablework.plans.maintenance.archive import archive_store, archiving_outcomes
+from gablework.plans.maintenance.layout import (
+    compact_tables,
+    compaction_report,
+    describe_partitions,
+    divide_tables,
+    measure_tables,
+)
 from gablework.plans.maintenance.lifecycle import clear_store
 from gablework.plans.maintenance.reconcile import reconcile
 from gablework.plans.maintenance.restore import restore_store
@@ -25,8 +33,9 @@ from gablework.plans.reports.batch import publish_reports
 from gablework.plans.seeding.database import FULL_SIZE, Sizes, seed_store
 from gablework.plans.seeding.growth import grow_store
 from gablework.plans.seeding.single_tables import recipe_digest
-from gablework.schema import USERS
+from gablework.schema import TABLES, USERS
 from gablework.session import build_session
+from gablework.sources.compaction import TARGET_FILE_BYTES
 from gablework.sources.jdbc import Database
 from gablework.sources.store import Store
 from gablework.sources.table import output_folder, publish
@@ -113,6 +122,34 @@ def _reconcile(store: Store, options: argparse.Namespace) -> None:
     _show(found.groupBy("table_name", "change").count().orderBy("table_name", "change"))
 
 
+def _partition(store: Store, options: argparse.Namespace) -> None:
+    """Divide the tables by status and month. Whatever is written later is divided likewise."""
+    divide_tables(Store(store.spark, options.source or store.root), store)
+    _show(describe_partitions(store).orderBy("table_name", "partition_name"))
+
+
+def _compact(store: Store, options: argparse.Namespace) -> None:
+    """Merge the small files that loads have left. The same command finishes a stopped run."""
+    before = measure_tables(store)
+    compact_tables(store, options.file_bytes)
+    _show(compaction_report(before, store).orderBy("table_name"))
+
+
+def _superseded(store: Store, options: argparse.Namespace) -> None:
+    """List the paths that new readers no longer need, for a retention policy to remove."""
+    for spec in TABLES:
+        for path in store.table(spec).superseded_paths():
+            print(path)
+
+
+def _archive(store: Store, options: argparse.Namespace) -> None:
+    """Move rows from before a cutoff to an archive, unless a remaining row refers to them."""
+    archive = Store(store.spark, options.archive)
+    archive_store(store, archive, options.cutoff)
+    outcomes = archiving_outcomes(store, archive, options.cutoff)
+    _show(outcomes.groupBy("table_name", "outcome").count().orderBy("table_name", "outcome"))
+
+
 def _audit(store: Store, options: argparse.Namespace) -> int:
     """Check every constraint; the exit status is 1 if any is broken."""
     audit = audit_store(store, output_folder(store.spark, options.output, "audit"))
@@ -164,6 +201,9 @@ def _parser() -> argparse.ArgumentParser:
         "--delivery": {"help": "a name that tells this delivery from an earlier, equal one"},
         "dump": {"help": "the folder of a SQL dump"},
         "newer": {"help": "the store to catch up with"},
+        "archive": {"help": "the store that receives the old rows"},
+        "cutoff": {"type": datetime.fromisoformat, "help": "a UTC time"},
+        "--file-bytes": {"type": int, "default": TARGET_FILE_BYTES, "help": "default: %(default)s"},
         "url": {"help": "a JDBC URL; the login is taken from $JDBC_USER and $JDBC_PASSWORD"},
         "--connections": {"type": int, "default": 8, "help": "default: %(default)s"},
         "statement": {"help": "a Spark SQL statement"},
@@ -189,6 +229,10 @@ def _parser() -> argparse.ArgumentParser:
         "dump": (_dump, ("dump",)),
         "restore": (_restore, ("dump",)),
         "reconcile": (_reconcile, ("newer", "--output")),
+        "partition": (_partition, ("--source",)),
+        "compact": (_compact, ("--file-bytes",)),
+        "superseded": (_superseded, ()),
+        "archive": (_archive, ("archive", "cutoff")),
         "audit": (_audit, ("--output",)),
         "report": (_report, ("--output", "--now")),
         "sql": (_sql, ("statement", "--save")),

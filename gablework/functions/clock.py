@@ -36,3 +36,13 @@ def add_seconds(time: str, seconds: str | int) -> str:
 def time_slot(time: str, slot_seconds: int) -> str:
     """The number of the slot of ``slot_seconds`` in which ``time`` falls."""
     return f"floor({seconds_between(instant(datetime(1970, 1, 1)), time)} / {slot_seconds})"
+
+
+def month_number(time: str) -> str:
+    """The calendar month in which ``time`` falls, counted from January of the year 0."""
+    return f"(year({time}) * 12 + month({time}) - 1)"
+
+
+def first_day_of(month: str) -> str:
+    """The date on which the month with this ``month_number`` begins."""
+    return f"make_date(int(floor({month} / 12)), pmod({month}, 12) + 1, 1)"

@@ -4,8 +4,8 @@ What is broadcast here is a table of blocks of 512 bits, built by one aggregate:
 
 - In a *Bloom filter*, a key picks a block and sets one bit in each of its eight words (Putze,
   Sanders and Singler, WEA 2007). It is sized from the number of keys, and passes a few others.
-- In *row bitmaps*, a bit stands for one row of one file. They are exact and have no limit: only keys
-  and row numbers are joined, and the files are then read in as many turns as their bitmaps need.
+- In *row bitmaps*, a bit stands for one row of one file. They are exact and have no limit: only
+  keys and row numbers are joined, and the files are read in as many turns as their bitmaps need.
 
 The keys of both sides must agree in name and type. As in a join, a null key matches nothing.
 """
@@ -82,7 +82,8 @@ def _matcher(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> Callable
     def read(files: str, matching: bool) -> DataFrame:
         own = placed.where(files).selectExpr("*", block)
         marked = own.join(F.broadcast(bitmaps.where(files)), ["_file", "_block"], "left")
-        return marked.where(f"coalesce({_has_bits(bits)}, false) = {matching}").select(*rows.columns)
+        is_marked = f"coalesce({_has_bits(bits)}, false)"
+        return marked.where(f"{is_marked} = {matching}").select(*rows.columns)
 
     def by_bitmaps(matching: bool) -> DataFrame:
         parts = [read(files, matching) for files in turns]

@@ -5,8 +5,9 @@ from __future__ import annotations
 import pytest
 
 from gablework import cli
-from gablework.schema import TABLES
+from gablework.schema import INQUIRIES, TABLES
 from gablework.sources.jdbc import embedded_database
+from gablework.sources.store import Store
 from tests.odd_rows import ODD_ROWS
 from tests.support import listing, published, stored, write_tables
 
@@ -40,3 +41,20 @@ def test_a_store_is_pushed_to_a_database_and_pulled_back(spark, tmp_path):
         assert cli.main(["pull", copy, database.url, "--connections", "2"]) == 0
     for spec in TABLES:
         assert stored(spark, copy, spec) == ODD_ROWS[spec.name]
+
+
+def test_a_store_is_seeded_in_partitions_then_archived_and_compacted(spark, tmp_path, capsys):
+    store, archive = str(tmp_path / "store"), str(tmp_path / "archive")
+    for command, *arguments in (
+        ["create"],
+        ["partition"],
+        ["seed", "--listings", "200", "--now", "2024-01-01"],
+        ["archive", archive, "2023-10-01"],
+        ["superseded"],
+        ["compact"],
+    ):
+        assert cli.main([command, store, *arguments]) == 0
+    assert "/inquiries/00000003-append.inquiry_at.month-" in capsys.readouterr().out
+    months = {folder.partition for folder in Store(spark, store).table(INQUIRIES).folders()}
+    assert months == {"202310", "202311", "202312"}
+    assert len(stored(spark, store, INQUIRIES) + stored(spark, archive, INQUIRIES)) == 200

@@ -25,8 +25,11 @@ def test_job_returns_what_its_sql_states(run, marketplace, job):
 @pytest.mark.parametrize(
     "job",
     [
+        "archive_old_rows",
         "audit_database",
         "check_primary_keys",
+        "check_unique_columns",
+        "check_unique_composites",
         "load_favorites_skip_duplicates",
         "repair_image_slots",
     ],
