@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gablework.operators.frames import summarize
-from gablework.operators.skew import lookup
+from gablework.operators.frames import row_hash, summarize
+from gablework.operators.id_set import has_sound_ids
+from gablework.operators.matching import split_rows
+from gablework.operators.skew import lookup, repeat_rows
 from gablework.sources.scratch import materialize
 
 # A missing text counts as an empty one.
@@ -30,6 +32,21 @@ def text_bytes(docs: DataFrame, per_row: int = 0) -> int:
     return docs.selectExpr(f"sum(octet_length({TEXT}) + {per_row}L)").collect()[0][0] or 0
 
 
+def numbered_copies(rows: DataFrame, id_column: str = "doc_id") -> list[DataFrame]:
+    """All ``rows``, in one part or two, each with its ``copy`` number among its equals, from 1.
+
+    That tells repeated rows apart, so that they can be dealt to different tasks. They are counted
+    and then made anew, and the others aren't shuffled. If no id repeats, nothing else is read.
+    """
+    if has_sound_ids(rows, id_column):
+        return [rows.selectExpr("*", "1L AS copy")]
+    hashed = rows.selectExpr("*", f"{row_hash(rows.columns)} AS row_hash")
+    repeated = hashed.groupBy("row_hash").count().where("count > 1")
+    copies, singles = split_rows(hashed, repeated, ["row_hash"])
+    copies = repeat_rows(summarize(copies, rows.columns, "count(*) AS copies"), "copies", "copy")
+    return [singles.selectExpr(*rows.columns, "1L AS copy"), copies.drop("copies")]
+
+
 def keep_one_of_each(docs: DataFrame, members: DataFrame) -> DataFrame:
     """``docs`` with all their columns, and with one row left of every group.
 
