@@ -1,4 +1,4 @@
-"""The operators at their production settings, on the ``documents`` table of a folder.
+"""The operators at their production settings, on the tables of a folder.
 
 Each job runs an operator over the whole table and condenses its real output (texts, ids or files)
 into counts and digests, by which two runs or two implementations can be compared. Where SQL can
@@ -9,18 +9,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gablework.functions.clock import EXPORT_TIME
+from gablework.llm.chat_format import expand_replies, read_back
 from gablework.llm.chunked_bpe import encode_documents
 from gablework.llm.corpus import TEXT, read_corpus
 from gablework.llm.encoder import ID_TYPE, tokenizer_file
 from gablework.llm.exact_dedup import mark_exact_copies
 from gablework.llm.jaccard_join import near_duplicate_groups
 from gablework.llm.line_dedup import drop_repeated_lines
+from gablework.llm.merkle import write_manifest
 from gablework.llm.packing import pack_documents, unpack_pieces
 from gablework.llm.quality_rules import assess_quality
 from gablework.llm.sharding import write_shards
+from gablework.llm.spelling import group_variants, word_occurrences
 from gablework.llm.token_files import read_token_documents, write_token_files
 from gablework.llm.toxicity import ToxicityModel, score_toxicity
 from gablework.llm.toxicity_training import train_toxicity
+from gablework.llm.warc import read_records, resolve_revisits, write_archive
 from gablework.sources.table import output_folder
 
 BYTE_TOKENIZER, WORD_TOKENIZER = "byte_bpe_50k.json", "word_bpe_49k.json"
@@ -147,6 +152,42 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Digests of each conversation's turns and trainable text, read back from its examples."""
+    whole = r"concat_ws('', transform(turns, t -> concat(t.role, '\n', t.text, '\n')))"
+    return read_back(expand_replies(turns, keep_unanswered=True)).selectExpr(
+        "conv_id",
+        "bigint(size(turns)) AS n_turns",
+        f"sha2({whole}, 256) AS turns_sha256",
+        "bigint(length(trained)) AS loss_chars",
+        "sha2(trained, 256) AS loss_sha256",
+        "formatted_chars",
+    )
+
+
+CHAT_DIGESTS_SQL = r"""
+WITH turns AS (
+    SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text
+    FROM conversations),
+sized AS (
+    SELECT *, row_number() OVER so_far AS place, count(*) OVER (PARTITION BY conv_id) AS last,
+           sum(24 + length(url_encode(role)) + length(text)
+               + len(regexp_extract_all(text, '<\\*\|'))) OVER so_far AS chars
+    FROM turns
+    WINDOW so_far AS (PARTITION BY conv_id ORDER BY turn NULLS LAST, role, text
+                      ROWS UNBOUNDED PRECEDING)),
+joined AS (
+    SELECT conv_id, count(*) AS n_turns,
+           string_agg(role || chr(10) || text || chr(10), '' ORDER BY place) AS whole,
+           coalesce(string_agg(text, '' ORDER BY place) FILTER (role = 'assistant'), '') AS loss,
+           sum(chars) FILTER (role = 'assistant' OR place = last) AS chars
+    FROM sized GROUP BY conv_id)
+SELECT conv_id, n_turns, sha256(whole) AS turns_sha256, length(loss) AS loss_chars,
+       sha256(loss) AS loss_sha256, chars::BIGINT AS formatted_chars
+FROM joined
+"""
+
+
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     """A model trained on the folder's documents whose ``labels`` aren't held out."""
     labels = read_corpus(spark, data_dir, "labels").where(f"NOT ({HELD_OUT})")
@@ -162,3 +203,60 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "int(is_toxic) AS predicted",
         "to_json(spans) AS spans",
     )
+
+
+def archived_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write ``pages`` as a web archive, and list each record as it is read back from there."""
+    folder = output_folder(spark, output, "warc")
+    write_archive(read_corpus(spark, data_dir, "pages"), folder, EXPORT_TIME)
+    sizes = ["* EXCEPT (url, payload)", "bigint(length(payload)) AS payload_bytes"]
+    return resolve_revisits(read_records(spark, folder).selectExpr(*sizes)).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
+
+
+def verified_copy(docs: DataFrame, copy: DataFrame, output: str | None = None) -> DataFrame:
+    """Write the manifest of ``docs``, and show which of their rows in ``copy`` fold to its root."""
+    manifest = write_manifest(docs, output_folder(docs.sparkSession, output, "manifest"))
+    siblings = "concat_ws('', transform(proof, step -> concat(step.before, step.after)))"
+    return manifest.verify(copy).selectExpr(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        f"sha2({siblings}, 256) AS proof_sha256",
+        "folded_root",
+        "verified",
+    )
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every word from five letters and three uses on, with the commoner form it may stand for."""
+    return group_variants(word_occurrences(read_corpus(spark, data_dir)))
+
+
+SPELLING_VARIANTS_SQL = """
+WITH RECURSIVE words AS (
+    SELECT translate(run, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS word,
+           count(*) AS n
+    FROM (SELECT unnest(regexp_extract_all(text, '[A-Za-zÀ-ÿ]+')) AS run FROM documents)
+    GROUP BY word HAVING length(word) >= 5 AND n >= 3),
+cuts AS (SELECT *, unnest(generate_series(1, length(word))) AS place FROM words),
+rests AS (SELECT *, left(word, place - 1) || substring(word, place + 1) AS rest FROM cuts),
+shorter AS (SELECT a.word, b.word AS near FROM rests a JOIN words b ON a.rest = b.word),
+pairs AS (
+    SELECT a.word, b.word AS near FROM rests a JOIN rests b USING (place, rest)
+    WHERE a.word <> b.word
+    UNION FROM shorter UNION SELECT near, word FROM shorter),
+best AS (
+    SELECT pairs.word, count(*) AS n_near, max(n) AS near_n, first(near ORDER BY -n, near) AS near
+    FROM pairs JOIN words ON near = words.word GROUP BY pairs.word),
+judged AS (
+    SELECT word, IF(near_n >= 2 * n, near, NULL) AS form, n, coalesce(n_near, 0) AS n_near,
+           IF(near_n >= 2 * n, near_n, NULL) AS form_n
+    FROM words LEFT JOIN best USING (word)),
+roots AS (
+    SELECT word, word AS root FROM judged WHERE form IS NULL
+    UNION ALL SELECT judged.word, root FROM judged JOIN roots ON form = roots.word)
+SELECT word, form, root, n, n_near, form_n FROM judged JOIN roots USING (word)
+"""
