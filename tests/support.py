@@ -293,7 +293,7 @@ def counting_rows(spark) -> Iterator[Counter]:
 
 @contextmanager
 def stopping_after_write(path: str) -> Iterator[None]:
-    """Expects the block to commit to the table whose path ends so, and stops it right after that."""
+    """Expects the block to commit to the table whose path ends so, and stops it right after."""
     commit = Table._commit
 
     def commit_then_stop(table: Table, *arguments) -> None:
