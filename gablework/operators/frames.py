@@ -48,8 +48,8 @@ def sort_keys(order: Sequence[str]) -> list[Column]:
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, with the given columns."""
-    columns = [f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in schema]
-    return spark.range(0).selectExpr(*columns).limit(0)
+    nulls = ", ".join(f"CAST(NULL AS {field.dataType.simpleString()})" for field in schema)
+    return spark.sql(f"SELECT * FROM VALUES ({nulls}) AS nulls({', '.join(schema.names)}) LIMIT 0")
 
 
 def records_frame(spark: SparkSession, records: Sequence[Sequence], **types: str) -> DataFrame:
