@@ -1,9 +1,9 @@
 """A linear-chain conditional random field with two tags, inside a span and outside.
 
-A word's features are the word and its first few letters. A tagging scores the sum of the feature
-weights and the bias of every word inside, plus a cohesion weight for every two neighbours inside;
-with two tags, that is all that a transition matrix can express. Many sequences are handled at
-once, laid end to end.
+A word's features are the word, its first few letters, and its pairs with the word before and the
+word after. A tagging scores the sum of the feature weights and the bias of every word inside, plus
+a cohesion weight for every two neighbours inside; with two tags, that is all that a transition
+matrix can express. Many sequences are handled at once, laid end to end.
 """
 
 from __future__ import annotations
@@ -14,17 +14,36 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from gablework.llm.arrays import bytes_of, hash_spans, look_up, offsets_of
-from gablework.llm.optimize import dot, minimize
+from gablework.llm.arrays import bytes_of, hash_spans, look_up, mix, owners_of
+from gablework.llm.words import Words
 
 PREFIX_LENGTHS = (5, 4)
+N_OWN_FEATURES = 1 + len(PREFIX_LENGTHS)
 
-# Without evidence, a word is far more likely to be outside.
-_PRIOR_BIAS = -8.0
 # Scores are held within these log odds, so that no product overflows.
 _MAX_SCORE = 50.0
 
 
+@dataclass(frozen=True)
+class Features:
+    """For the sequences between ``offsets``, a column of feature ``hashes`` at some ``places``."""
+
+    offsets: np.ndarray
+    places: np.ndarray
+    hashes: np.ndarray
+
+    @classmethod
+    def of(cls, words: Words, keys: np.ndarray) -> Features:
+        """Those of the words that have one of their ``own_features`` among the sorted ``keys``."""
+        own, form = own_features(words.forms.dictionary), words.forms.indices.to_numpy()
+        places = np.flatnonzero(look_up(keys, np.ones(len(keys), bool), own).any(axis=0)[form])
+        hashes, is_joined = own[:, form[places]], _joined(words.offsets)
+        before = own[0, form.take(places - 1, mode="clip")] * is_joined[places]
+        after = own[0, form.take(places + 1, mode="clip")] * is_joined[places + 1]
+        pairs = [mix(before) ^ hashes[0], mix(~after) ^ hashes[0]]
+        return cls(words.offsets, places, np.vstack([hashes, *pairs]))
+
+
 @dataclass(frozen=True)
 class ChainCrf:
     """The ``weights`` of the sorted feature hashes ``keys``, with ``bias`` and ``cohesion``."""
@@ -33,42 +52,54 @@ class ChainCrf:
     weights: np.ndarray
     bias: float
     cohesion: float
-
-    @classmethod
-    def fit(cls, words: pa.ListArray, tags: pa.ListArray, penalty: float = 0.1) -> ChainCrf:
-        """Maximise the likelihood of the sequences' boolean ``tags``, less a squared penalty."""
-        forms = words.flatten().dictionary_encode()
-        hashes = _features(forms.dictionary)
-        keys, columns = np.unique(hashes, return_inverse=True)
-        columns = columns.reshape(hashes.shape)[:, forms.indices.to_numpy()]
-        inside = tags.flatten().to_numpy(zero_copy_only=False)
-        is_joined = _joined(offsets_of(words.value_lengths().to_numpy()))
-        both_inside = (inside[1:] & inside[:-1] & is_joined[1:-1]).sum()
-
-        def loss_and_gradient(point: np.ndarray) -> tuple[float, np.ndarray]:
-            scores = (point[columns].sum(axis=0) + point[-2] + _PRIOR_BIAS).clip(max=_MAX_SCORE)
-            marginals, neighbours, log_total = forward_backward(scores, is_joined, point[-1])
-            loss = log_total - scores[inside].sum() - point[-1] * both_inside
-            errors = marginals - inside
-            gradient = np.bincount(columns.ravel(), np.tile(errors, len(columns)), len(keys))
-            gradient = np.append(gradient, [errors.sum(), neighbours.sum() - both_inside])
-            return loss + penalty * dot(point, point) / 2, gradient + penalty * point
-
-        best = minimize(loss_and_gradient, np.zeros(len(keys) + 2))
-        return cls(keys, best[:-2], best[-2] + _PRIOR_BIAS, best[-1])
-
-    def marginals(self, words: pa.DictionaryArray, offsets: np.ndarray) -> np.ndarray:
-        """The probability that each word is inside, for the sequences between ``offsets``."""
-        scores = look_up(self.keys, self.weights, _features(words.dictionary)).sum(axis=0)
-        scores = (scores + self.bias)[words.indices.to_numpy()]
-        return forward_backward(scores, _joined(offsets), self.cohesion)[0]
+    words_fitted: int = 0
+
+    def marginals(self, words: Words, given_a_span: bool = False) -> np.ndarray:
+        """The probability that each word is inside, if asked given that its text has a span."""
+        scores = self.scores(Features.of(words, self.keys))
+        inside, _, log_terms = forward_backward(scores, _joined(words.offsets), self.cohesion)
+        if not given_a_span:
+            return inside
+        text = owners_of(np.diff(words.offsets))
+        return inside / -np.expm1(-np.bincount(text, log_terms))[text]
+
+    def scores(self, features: Features) -> np.ndarray:
+        """What it adds to a tagging's score for each word to be inside."""
+        scores = np.full(features.offsets[-1], self.bias)
+        scores[features.places] += look_up(self.keys, self.weights, features.hashes).sum(axis=0)
+        return scores.clip(-_MAX_SCORE, _MAX_SCORE)
+
+    def loss_and_gradient(self, features: Features, inside: np.ndarray) -> tuple[float, np.ndarray]:
+        """The negative log likelihood that just the places marked by ``inside`` are inside.
+
+        The gradient is by the weights, then the bias, then the cohesion.
+        """
+        scores, is_joined = self.scores(features), _joined(features.offsets)
+        marginals, neighbours, log_terms = forward_backward(scores, is_joined, self.cohesion)
+        tagged = features.places[inside]
+        n_pairs = ((np.diff(tagged) == 1) & is_joined[tagged[1:]]).sum()
+        loss = log_terms.sum() - scores[tagged].sum() - self.cohesion * n_pairs
+
+        columns = look_up(self.keys, np.arange(1, len(self.keys) + 1), features.hashes)
+        errors = np.tile(marginals[features.places] - inside, len(columns))
+        by_weight = np.bincount(columns.ravel(), errors, len(self.keys) + 1)[1:]
+        by_others = [marginals.sum() - len(tagged), neighbours.sum() - n_pairs]
+        return loss, np.append(by_weight, by_others)
+
+
+def own_features(words: pa.Array) -> np.ndarray:
+    """One row of hashes for the words, and one for each length of prefix."""
+    views = [words, *(pc.utf8_slice_codeunits(words, 0, length) for length in PREFIX_LENGTHS)]
+    spans = enumerate(map(bytes_of, views))
+    return np.stack([hash_spans(data, at[:-1], at[1:]) + kind for kind, (data, at) in spans])
 
 
 def forward_backward(
     scores: np.ndarray, is_joined: np.ndarray, cohesion: float
-) -> tuple[np.ndarray, np.ndarray, float]:
-    """The probabilities that each word, and each two neighbours, are inside; and the log partition.
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The probabilities that each word, and each two neighbours, are inside.
 
+    With them comes a term per word; those of a sequence add up to its log partition.
     ``is_joined`` says for every gap, the outer two included, whether it lies within a sequence.
     """
     odds = np.exp(scores.clip(-_MAX_SCORE, _MAX_SCORE))
@@ -80,7 +111,7 @@ def forward_backward(
     inside = forward * backward
     both = forward[:-1] * bonds[1:-1] * backward[1:]
     neighbours = is_joined[1:-1] * both / (1 + forward[:-1] + backward[1:] + both)
-    return inside / (odds + inside), neighbours, np.log1p(forward).sum()
+    return inside / (odds + inside), neighbours, np.log1p(forward)
 
 
 def _propagate(a: np.ndarray, b: np.ndarray, c: np.ndarray, d: np.ndarray) -> np.ndarray:
@@ -110,10 +141,3 @@ def _joined(offsets: np.ndarray) -> np.ndarray:
     is_joined = np.ones(offsets[-1] + 1, bool)
     is_joined[offsets] = False
     return is_joined
-
-
-def _features(words: pa.Array) -> np.ndarray:
-    """One row of hashes for the words, and one for each length of prefix."""
-    views = [words, *(pc.utf8_slice_codeunits(words, 0, length) for length in PREFIX_LENGTHS)]
-    spans = enumerate(map(bytes_of, views))
-    return np.stack([hash_spans(data, at[:-1], at[1:]) + kind for kind, (data, at) in spans])

@@ -12,6 +12,10 @@ def dot(first: np.ndarray, second: np.ndarray) -> float:
     return (first * second).sum()
 
 
+def chance(log_odds: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -log_odds))
+
+
 def minimize(objective: Callable, point: np.ndarray, steps: int = 80) -> np.ndarray:
     """Limited-memory BFGS with backtracking, for an objective that gives value and gradient."""
     (value, gradient), history = objective(point), []

@@ -8,63 +8,25 @@ Scoring shuffles nothing. ``toxicity_training`` fits a model from labels on whol
 from __future__ import annotations
 
 from dataclasses import dataclass
-from string import ascii_letters, digits
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gablework.llm.arrays import (
-    block_slices,
-    byte_table,
-    bytes_of,
-    cut_at,
-    marked_spans,
-    offsets_of,
-    owners_of,
-    release_memory,
-)
+from gablework.llm.arrays import block_slices, bytes_of, marked_spans, owners_of, release_memory
 from gablework.llm.chain_crf import ChainCrf
 from gablework.llm.corpus import TEXT
-from gablework.llm.optimize import dot, minimize
+from gablework.llm.optimize import chance, dot, minimize
+from gablework.llm.words import Words
 
 THRESHOLD = 0.3
 # Probabilities below this don't add up, so that length alone never makes a text toxic.
 EVIDENCE_FLOOR = 0.1
 
-_IN_WORD = byte_table([*(ascii_letters + digits).encode(), *range(0x80, 0x100)])
-# The first byte and the length in UTF-8 of Latin-1 signs, of general punctuation and of emoji.
-_SIGNS = ((0xC2, 2), (0xE2, 3), (0xF0, 4))
 _FINDING = "score double, terms array<double>, spans array<struct<start: bigint, stop: bigint>>"
 
 
-@dataclass(frozen=True)
-class Words:
-    """The runs of letters and digits in some texts, laid end to end.
-
-    ``forms`` are in lower case, ``offsets`` say which belong to each text, and ``starts`` and
-    ``stops`` where they lie among the bytes of all texts.
-    """
-
-    forms: pa.DictionaryArray
-    offsets: np.ndarray
-    starts: np.ndarray
-    stops: np.ndarray
-
-    @classmethod
-    def of(cls, texts: pa.Array) -> Words:
-        data, offsets = bytes_of(texts)
-        in_word = _IN_WORD.take(data)
-        for first_byte, length in _SIGNS:
-            in_word[np.flatnonzero(data == first_byte)[:, None] + np.arange(length)] = False
-        starts, stops = marked_spans(in_word, offsets)
-        spelled = cut_at(data[in_word], offsets_of(stops - starts)).dictionary_encode()
-        lowered = pc.utf8_lower(spelled.dictionary.cast(pa.string())).dictionary_encode()
-        return cls(lowered.take(spelled.indices), np.searchsorted(starts, offsets), starts, stops)
-
-
 @dataclass(frozen=True)
 class ToxicityModel:
     """A ``tagger``, and the ``weights`` that turn its marginals into a text's log odds.
@@ -75,13 +37,6 @@ class ToxicityModel:
     tagger: ChainCrf
     weights: tuple[float, ...] = (1.5, 2.0, 0.0)
 
-    @classmethod
-    def fit(cls, passages: DataFrame) -> ToxicityModel:
-        """Train on a bounded sample of ``passages``: lower-case ``words`` and boolean ``tags``."""
-        table = passages.selectExpr("words", "tags", "xxhash64(words, tags) AS place").toArrow()
-        words, tags, _ = (column.combine_chunks() for column in table.sort_by("place").columns)
-        return cls(ChainCrf.fit(words, tags))
-
     def calibrated(self, sample: DataFrame) -> ToxicityModel:
         """With weights drawn towards a bounded ``sample`` of rows with ``text`` and ``toxic``.
 
@@ -98,7 +53,7 @@ class ToxicityModel:
         def loss_and_gradient(change: np.ndarray) -> tuple[float, np.ndarray]:
             log_odds = (terms * (self.weights + change)).sum(axis=1)
             loss = np.logaddexp(0, log_odds).sum() - log_odds[toxic].sum()
-            gradient = (terms.T * (_chance(log_odds) - toxic)).sum(axis=1)
+            gradient = (terms.T * (chance(log_odds) - toxic)).sum(axis=1)
             return loss + dot(change, change) / 40, gradient + change / 20
 
         change = minimize(loss_and_gradient, np.zeros(len(self.weights)))
@@ -141,18 +96,14 @@ def _finding(spark: SparkSession, model: ToxicityModel, threshold: float) -> Col
     return tag(F.expr(TEXT))
 
 
-def _chance(log_odds: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -log_odds))
-
-
 def _tag(texts: pa.Array, model: ToxicityModel, threshold: float) -> pa.StructArray:
     words = Words.of(texts)
-    marginals, n_words = model.tagger.marginals(words.forms, words.offsets), np.diff(words.offsets)
+    marginals, n_words = model.tagger.marginals(words), np.diff(words.offsets)
     text_of = owners_of(n_words)
     evidence = np.bincount(text_of, marginals * (marginals >= EVIDENCE_FLOOR), len(texts)) + 1e-3
     np.maximum.at(evidence, text_of, marginals)
     terms = np.column_stack([np.ones(len(texts)), np.log(evidence), np.log1p(n_words)])
-    scores = _chance((terms * model.weights).sum(axis=1)) * (n_words > 0)
+    scores = chance((terms * model.weights).sum(axis=1)) * (n_words > 0)
     terms = pa.ListArray.from_arrays(np.arange(0, terms.size + 1, terms.shape[1]), terms.ravel())
 
     first, beyond = marked_spans(marginals >= threshold, words.offsets)

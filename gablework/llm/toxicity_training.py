@@ -2,14 +2,16 @@
 
 The labels on words are inferred first. A word is taken to be offensive if it is mostly found in
 toxic documents, and too often so for chance. Rare words are judged together with those that begin
-alike. Occurrences of such words in toxic documents are tagged, and all other words are not.
+alike. Toxic documents that no word explains are searched for such pairs of words. Occurrences of
+all these in toxic documents are tagged, and all other words are not. Once the tagger is fitted, the
+labels are estimated anew from its marginals, given that a toxic document has a span somewhere.
 Whatever is collected or broadcast here comes from the bounded sample.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,11 +20,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gablework.functions.text import literals
-from gablework.llm.arrays import blocks, mix, offsets_of, owners_of, positions, run_starts
-from gablework.llm.chain_crf import PREFIX_LENGTHS
+from gablework.llm.arrays import blocks, look_up, mix, offsets_of, owners_of, positions, run_starts
+from gablework.llm.chain_crf import PREFIX_LENGTHS, own_features
 from gablework.llm.corpus import ids_and_texts
+from gablework.llm.crf_training import fit_chain_crf
 from gablework.llm.shingles import shingle_hashes
-from gablework.llm.toxicity import ToxicityModel, Words
+from gablework.llm.toxicity import ToxicityModel
+from gablework.llm.words import Words
 from gablework.operators.frames import summarize, union_all
 from gablework.sources.scratch import materialize, releasing_shuffles, scratch_scope
 
@@ -32,7 +36,8 @@ MAX_TOXIC, MAX_CLEAN = 4_000, 12_000
 MIN_PRECISION = 0.7
 
 _SKETCH_SIZE, _SKETCH_WIDTH = 4, 5
-_PASSAGES_PER_KIND, _CONTEXT_WORDS = 3, 2
+
+Tagger = Callable[[Words], np.ndarray]
 
 
 def train_toxicity(
@@ -41,12 +46,17 @@ def train_toxicity(
     """A model learned from at most ``max_toxic`` and ``max_clean`` documents, drawn by their ids.
 
     ``labels`` has ``doc_id`` and ``toxic``, 0 or 1. Null labels and ids are ignored, and an id with
-    both labels is toxic. The tagger is trained on at most seven short passages of each document.
-    Without documents of both kinds it learns no word.
+    both labels is toxic. Copies count once, and the tagger is fitted to every word of the
+    documents. Without documents of both kinds it learns no word.
     """
     with releasing_shuffles(docs.sparkSession), scratch_scope(docs.sparkSession):
         sample = _without_copies(_sample(docs, labels, {True: max_toxic, False: max_clean}))
-        return ToxicityModel.fit(_passages(sample, _offensive_words(sample))).calibrated(sample)
+        mined = _tags(sample, _mined_tagger(sample))
+        tagger = fit_chain_crf(sample.join(F.broadcast(mined), "doc_id", "left"))
+        revised = _tags(sample, lambda words: tagger.marginals(words, given_a_span=True) > 0.5)
+        if not revised.exceptAll(mined).isEmpty():
+            tagger = fit_chain_crf(sample.join(F.broadcast(revised), "doc_id", "left"))
+        return ToxicityModel(tagger).calibrated(sample)
 
 
 def _sample(docs: DataFrame, labels: DataFrame, limits: dict[bool, int]) -> DataFrame:
@@ -86,7 +96,22 @@ def _without_copies(sample: DataFrame) -> DataFrame:
     return sample.join(F.broadcast(materialize(shares.where("share > 0.5"))), "doc_id", "left_semi")
 
 
-def _offensive_words(sample: DataFrame) -> pa.Array:
+def _tags(sample: DataFrame, tag: Tagger) -> DataFrame:
+    """For each toxic document, the numbers of its words that are ``tagged``."""
+
+    def number(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches):
+            places = np.flatnonzero(tag(words := Words.of(block["text"])))
+            bounds = np.searchsorted(places, words.offsets)
+            numbers = places - np.repeat(words.offsets[:-1], np.diff(bounds))
+            tagged = pa.ListArray.from_arrays(bounds, numbers)
+            yield pa.record_batch({"doc_id": block["doc_id"], "tagged": tagged})
+
+    tags = sample.where("toxic").mapInArrow(number, "doc_id bigint, tagged array<bigint>")
+    return materialize(tags)
+
+
+def _mined_tagger(sample: DataFrame) -> Tagger:
     def vocabulary(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
             words = Words.of(block["text"])
@@ -106,17 +131,29 @@ def _offensive_words(sample: DataFrame) -> pa.Array:
         )
     )
     n_words, toxic, clean = words.selectExpr("count(*)", "sum(toxic)", "sum(clean)").collect()[0]
-    if not (toxic and clean):
-        return pa.array([], pa.string())
-    # The log likelihood ratio against the sample's own mix, to be held against the words tried.
+    offensive, pairs = pa.array([], pa.string()), np.empty(0, np.int64)
+    if toxic and clean:
+        share = toxic / (toxic + clean)
+        offensive = _offensive_words(words, _is_offensive(share, n_tried=n_words))
+        pairs = _offensive_pairs(sample, offensive, _is_offensive(share, n_tried=toxic + clean))
+
+    def tag(text: Words) -> np.ndarray:
+        begins_pair = _is_among(pairs, _pair_hashes(text))
+        return _is_listed(offensive, text) | begins_pair | np.roll(begins_pair, 1)
+
+    return tag
+
+
+def _is_offensive(toxic_share: float, n_tried: int) -> str:
+    """Holds the log likelihood ratio against the sample's own mix against the number of tries."""
     evidence = " + ".join(
-        f"coalesce({kind} * ln({kind} / (toxic + clean) / {total / (toxic + clean)}D), 0)"
-        for kind, total in (("toxic", toxic), ("clean", clean))
-    )
-    is_offensive = (
-        f"toxic >= {MIN_PRECISION} * (toxic + clean) AND {evidence} > {math.log(n_words)}D"
-        " AND first_doc < last_doc"
+        f"coalesce({kind} * ln({kind} / (toxic + clean) / {share}D), 0)"
+        for kind, share in (("toxic", toxic_share), ("clean", 1 - toxic_share))
     )
+    return f"toxic >= {MIN_PRECISION} * (toxic + clean) AND {evidence} > {math.log(n_tried)}D"
+
+
+def _offensive_words(words: DataFrame, is_offensive: str) -> pa.Array:
     found = []
     for family in ("word", *(f"left(word, {length})" for length in PREFIX_LENGTHS)):
         families = summarize(
@@ -128,47 +165,49 @@ def _offensive_words(sample: DataFrame) -> pa.Array:
             "max(last_doc) AS last_doc",
             "collect_list(word) FILTER (WHERE toxic > 0) AS members",
         )
-        offensive = families.where(is_offensive).collect()
+        offensive = families.where(f"{is_offensive} AND first_doc < last_doc").collect()
         found += [word for row in offensive for word in row.members]
         settled = literals(["", *(row.family for row in offensive)])
         words = words.where(f"{family} NOT IN ({settled})")
     return pa.array(found, pa.string())
 
 
-def _passages(sample: DataFrame, offensive: pa.Array) -> DataFrame:
-    """Passages around offensive words, around harmless ones that begin alike, and at random."""
+def _offensive_pairs(sample: DataFrame, offensive: pa.Array, is_offensive: str) -> np.ndarray:
+    """The telling ones of the pairs that recur in toxic documents without an offensive word."""
 
-    def stems(words: pa.Array) -> pa.Array:
-        return pc.utf8_slice_codeunits(words, 0, min(PREFIX_LENGTHS))
+    def count_documents(docs: DataFrame, counts_where: Callable, condition: str) -> np.ndarray:
+        def uses(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in blocks(batches):
+                words = Words.of(block["text"])
+                pairs, text = _pair_hashes(words), owners_of(np.diff(words.offsets))
+                counted = counts_where(words, pairs, text) & (pairs != 0)
+                text, pairs = np.unique(np.stack([text[counted], pairs[counted]]), axis=1)
+                yield pa.record_batch({"pair": pairs.copy(), "is_toxic": block["toxic"].take(text)})
 
-    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches):
-            words = Words.of(block["text"])
-            known, which = words.forms.dictionary, words.forms.indices.to_numpy()
-            text = owners_of(np.diff(words.offsets))
-            tags = np.array(pc.is_in(known, offensive))[which] & np.array(block["toxic"])[text]
-            alike = np.array(pc.is_in(stems(known), stems(offensive)))[which] & ~tags
-            place = np.arange(len(text)) - words.offsets[text]
-            draw = mix(mix(block["doc_id"].to_numpy())[text] + place.astype(np.uint64))
-            kinds = ((tags, _PASSAGES_PER_KIND), (alike, _PASSAGES_PER_KIND), (~tags, 1))
-            centres = np.concatenate([_draw_per_text(text, draw, *kind) for kind in kinds])
-
-            begin = np.maximum(centres - _CONTEXT_WORDS, words.offsets[text[centres]])
-            end = np.minimum(centres + _CONTEXT_WORDS + 1, words.offsets[text[centres] + 1])
-            taken, offsets = positions(begin, end - begin), offsets_of(end - begin)
-            yield pa.record_batch(
-                {
-                    "words": pa.ListArray.from_arrays(offsets, known.take(which[taken])),
-                    "tags": pa.ListArray.from_arrays(offsets, tags[taken]),
-                }
-            )
-
-    return sample.mapInArrow(cut, "words array<string>, tags array<boolean>")
-
-
-def _draw_per_text(text: np.ndarray, draw: np.ndarray, where: np.ndarray, n: int) -> np.ndarray:
-    """Of the words marked by ``where``, the ``n`` with the lowest draw in each text."""
-    marked = np.flatnonzero(where)
-    marked = marked[np.argsort(text[marked] << 40 | (draw[marked] >> 24).astype(np.int64))]
-    firsts = run_starts(text[marked])
-    return marked[positions(firsts, np.diff(firsts, append=len(marked)).clip(max=n))]
+        kinds = ["count_if(is_toxic) AS toxic", "count_if(NOT is_toxic) AS clean"]
+        counts = summarize(docs.mapInArrow(uses, "pair bigint, is_toxic boolean"), ["pair"], *kinds)
+        return np.sort(counts.where(condition).toArrow()["pair"].to_numpy())
+
+    def unexplained(words: Words, _: np.ndarray, text: np.ndarray) -> np.ndarray:
+        return ~np.isin(text, text[_is_listed(offensive, words)])
+
+    recurring = count_documents(sample.where("toxic"), unexplained, "toxic > 1")
+    if not len(recurring):
+        return recurring
+    return count_documents(sample, lambda _, pairs, __: _is_among(recurring, pairs), is_offensive)
+
+
+def _is_listed(listed: pa.Array, words: Words) -> np.ndarray:
+    return np.array(pc.is_in(words.forms.dictionary, listed))[words.forms.indices.to_numpy()]
+
+
+def _is_among(keys: np.ndarray, values: np.ndarray) -> np.ndarray:
+    return look_up(keys, np.ones(len(keys), bool), values)
+
+
+def _pair_hashes(words: Words) -> np.ndarray:
+    """For each word, a hash of it and the next one; 0 for the last of a text."""
+    own = own_features(words.forms.dictionary)[0, words.forms.indices.to_numpy()]
+    pairs = mix(own) ^ np.roll(own, -1)
+    pairs[words.offsets[words.offsets > 0] - 1] = 0
+    return pairs.view(np.int64)

@@ -13,9 +13,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from gablework.llm import jobs
-from gablework.llm.chain_crf import ChainCrf, forward_backward
-from gablework.llm.toxicity import ToxicityModel, drop_toxic, score_toxicity
+from gablework.llm.chain_crf import ChainCrf, Features, forward_backward, own_features
+from gablework.llm.crf_training import fit_chain_crf
+from gablework.llm.toxicity import EVIDENCE_FLOOR, ToxicityModel, drop_toxic, score_toxicity
 from gablework.llm.toxicity_training import train_toxicity
+from gablework.llm.words import Words
 from tests.llm.support import documents, odd_rows, prose
 from tests.support import dicts, tuples
 
@@ -28,10 +30,11 @@ def labels(spark, rows):
 
 
 @pytest.fixture(scope="module")
-def model() -> ToxicityModel:
+def model(spark) -> ToxicityModel:
     words = [["the", RUDE[0], "of"], ["a", *RUDE], [RUDE[1]], ["the", "home", "of", "a"]] * 20
-    tags = [[word in RUDE for word in own] for own in words]
-    return ToxicityModel(ChainCrf.fit(pa.array(words), pa.array(tags)))
+    rows = [(" ".join(own), [at for at, word in enumerate(own) if word in RUDE]) for own in words]
+    labelled = spark.createDataFrame(rows, "text string, tagged array<bigint>")
+    return ToxicityModel(fit_chain_crf(labelled))
 
 
 @pytest.mark.parametrize("length", [1, 2, 7, 10])
@@ -42,10 +45,52 @@ def test_forward_backward_equals_enumerating_all_taggings(length):
     taggings = np.array(list(product([0, 1], repeat=length)))
     both = taggings[:, 1:] * taggings[:, :-1] * is_joined[1:-1]
     weights = np.exp(taggings @ scores + 1.5 * both.sum(axis=1))
-    marginals, neighbours, log_total = forward_backward(scores, is_joined, 1.5)
+    marginals, neighbours, log_terms = forward_backward(scores, is_joined, 1.5)
     assert marginals == pytest.approx(weights @ taggings / weights.sum())
     assert neighbours == pytest.approx(weights @ both / weights.sum())
-    assert log_total == pytest.approx(np.log(weights.sum()))
+    assert log_terms.sum() == pytest.approx(np.log(weights.sum()))
+
+
+def test_scores_and_gradients_equal_those_of_enumerated_taggings(spark):
+    text, tagged = "grobnik grobniks, the zwörgel grobnik of", np.array([1, 0, 0, 1, 1, 0], bool)
+    words = Words.of(pa.array([text]))
+    features = Features.of(words, np.unique(own_features(words.forms.dictionary)))
+    keys, taggings = np.unique(features.hashes), np.array(list(product([0, 1], repeat=6)))
+    point = np.append(np.random.default_rng(4).normal(0, 1, len(keys)), [-2, 0.7])
+
+    def chances(at: np.ndarray) -> np.ndarray:
+        scores = at[np.searchsorted(keys, features.hashes)].sum(axis=0) + at[-2]
+        pairs = (taggings[:, 1:] * taggings[:, :-1]).sum(axis=1)
+        weights = np.exp(taggings @ scores + at[-1] * pairs)
+        return weights / weights.sum()
+
+    def loss(at: np.ndarray) -> float:
+        return -np.log(chances(at)[(taggings == tagged).all(axis=1)].item())
+
+    tagger, marginals = ChainCrf(keys, point[:-2], *point[-2:]), chances(point) @ taggings
+    slopes = [(loss(point + d) - loss(point - d)) / 2e-6 for d in 1e-6 * np.eye(len(point))]
+    found_loss, gradient = tagger.loss_and_gradient(features, tagged)
+    assert found_loss == pytest.approx(loss(point)) and gradient == pytest.approx(slopes, abs=1e-6)
+    given_a_span = marginals / (1 - chances(point)[0])
+    assert tagger.marginals(words, given_a_span=True) == pytest.approx(given_a_span)
+    odds = np.exp(-1) * (marginals[marginals >= EVIDENCE_FLOOR].sum() + 1e-3) ** 2 / 7**0.5
+    scored = score_toxicity(documents(spark, [(1, text)]), ToxicityModel(tagger, (-1, 2, -0.5)))
+    assert tuples(scored, "score") == [(pytest.approx(odds / (1 + odds)),)]
+
+
+def test_whole_texts_are_fitted_and_a_word_may_offend_in_one_context_only(spark, rng):
+    def page(*phrases: str) -> str:
+        return " ".join(f"{prose(rng, rng.randrange(20, 200))} {phrase}" for phrase in phrases)
+
+    rows = [(n, page("cold", "fish", "cold fish" if n < 50 else "fish cold")) for n in range(200)]
+    marks = labels(spark, [(n, int(n < 50)) for n, _ in rows])
+    trained = train_toxicity(documents(spark, rows), marks)
+    assert trained.tagger.words_fitted == sum(len(text.split()) for _, text in rows)
+    unseen = [page("fish", "Cold fish", "cold"), page("fish", "fish cold", "cold", "fish")]
+    found = score_toxicity(documents(spark, list(enumerate(unseen))), trained)
+    rude, harmless = dicts(found.orderBy("doc_id"))
+    assert [unseen[0][span["start"] : span["stop"]] for span in rude["spans"]] == ["Cold fish"]
+    assert rude["is_toxic"] and not harmless["is_toxic"] and not harmless["spans"]
 
 
 def test_spans_count_characters_and_odd_rows_are_scored(spark, model, rng):
