@@ -1,15 +1,18 @@
 """Byte-pair encoding that reuses the work done on passages which documents share.
 
 A rolling hash cuts texts into chunks by their content, so a passage gives the same chunks wherever
-it stands. The chunks of the whole corpus are counted, and those that recur are encoded once and
-broadcast, the most frequent first and up to a bound in bytes. Tasks encode every other chunk, once
-per block of texts. A cut may fall inside a token, so the text around each join is encoded again, in
-a window that widens until its ids agree with those of the chunks at both ends.
+it stands. The chunks of the whole corpus are counted, and every one that recurs is encoded once,
+into a distributed table. The most frequent are broadcast, up to a bound in bytes, and all others
+are joined to just the texts that hold them. Tasks encode the chunks that occur only once. A cut may
+fall inside a token, so the text around each join is encoded again, in a window that widens until
+its ids agree with those of the chunks at both ends.
 """
 
 from __future__ import annotations
 
+from collections import ChainMap
 from collections.abc import Iterable, Iterator, Mapping
+from hashlib import sha256
 from itertools import accumulate
 
 import numpy as np
@@ -22,18 +25,19 @@ from gablework.llm.arrays import (
     cut_at,
     excerpts,
     hash_spans,
-    look_up,
     mix,
     offsets_of,
     owners_of,
     positions,
 )
-from gablework.llm.corpus import ids_and_texts
+from gablework.llm.corpus import TEXT_HASH, ids_and_texts
 from gablework.llm.encoder import Encoder, ids_of, piece_starts
-from gablework.operators.frames import summarize
-from gablework.sources.scratch import materialize, releasing_shuffles, scratch_scope
+from gablework.operators.frames import summarize, union_all
+from gablework.operators.matching import possible_matches, semi_join, split_rows
+from gablework.operators.skew import lookup
+from gablework.sources.scratch import materialize, materialize_alone
 
-# The most text whose ids are broadcast. It decides how much work is saved, never a result.
+# The most text whose ids are broadcast instead of joined. It decides only what is shuffled.
 SHARED_BYTES = 16 * 2**20
 MEAN_CHUNK_BYTES, MIN_CHUNK_BYTES = 256, 32
 
@@ -42,6 +46,7 @@ _WINDOW = 16
 _GEAR = mix(np.arange(256)).astype(np.uint16)
 # A repair window first reaches this many word ends to either side of its join.
 _FIRST_REACH = 2
+_ENCODED = "hash bigint, chunk binary, ids binary"
 
 
 def encode_documents(
@@ -52,19 +57,23 @@ def encode_documents(
     With ``decode``, also the ``decoded`` text of those ids. A null or empty text has no ids. Null
     ids and repeated rows pass through, no text is too long, and no rows give no rows.
     """
-    texts, spark = ids_and_texts(docs), docs.sparkSession
-    encoder = Encoder(spark, tokenizer_path)
-    with releasing_shuffles(spark), scratch_scope(spark):
-        shared = spark.sparkContext.broadcast(encode_shared_chunks(texts, encoder, shared_bytes))
+    texts = ids_and_texts(docs).selectExpr("*", f"{TEXT_HASH} AS text_hash")
+    encoder = Encoder(docs.sparkSession, tokenizer_path)
+    frequent, per_text = encode_shared_chunks(texts, encoder, shared_bytes)
+    frequent = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decoder = encoder.decoder() if decode else None
         for block in blocks(batches):
-            ids, offsets = encode_by_chunks(block["text"], encoder, shared.value)
+            digests, known = (field.to_pylist() for field in block["chunks"].flatten().flatten())
+            shared = ChainMap(dict(zip(digests, known)), frequent.value)
+            ids, offsets = encode_by_chunks(block["text"], encoder, shared)
             columns = {"doc_id": block["doc_id"], "ids": cut_at(ids, offsets).cast(pa.binary())}
             yield pa.record_batch(columns | ({"decoded": decoder(ids, offsets)} if decode else {}))
 
-    return texts.mapInArrow(encode, "doc_id bigint, ids binary" + ", decoded string" * decode)
+    sharing, others = split_rows(texts, per_text, ["text_hash"])
+    supplied = union_all([lookup(sharing, per_text, ["text_hash"]), others])
+    return supplied.mapInArrow(encode, "doc_id bigint, ids binary" + ", decoded string" * decode)
 
 
 def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -94,39 +103,55 @@ def chunk_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.union1d(cuts[np.diff(cuts, prepend=0) >= MIN_CHUNK_BYTES], offsets)
 
 
-def encode_shared_chunks(texts: DataFrame, encoder: Encoder, limit: int) -> dict[bytes, bytes]:
-    """The ids of the corpus's most frequent recurring chunks, of ``limit`` bytes at most."""
-    wanted = texts.sparkSession.sparkContext.broadcast(_most_shared(texts, limit))
+def encode_shared_chunks(
+    texts: DataFrame, encoder: Encoder, limit: int
+) -> tuple[dict[bytes, bytes], DataFrame]:
+    """The ids, by SHA-256, of all chunks that recur in rows of ``text`` and ``text_hash``.
 
-    def fetch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        is_missing = np.ones(len(wanted.value), bool)
-        for data, starts, stops, hashes in _hashed_chunks(batches):
-            hits = look_up(wanted.value, is_missing, hashes)
-            is_missing[np.searchsorted(wanted.value, hashes[hits])] = False
-            chunks = excerpts(data, starts[hits], stops[hits])
-            yield pa.record_batch({"chunk": chunks.cast(pa.binary())})
+    Those of the most frequent, of ``limit`` bytes at most, are collected. The others come as a
+    table of the ``chunks`` that each ``text_hash`` needs.
+    """
+    frequent = {}
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "chunk"):
             ids = cut_at(*encoder.encode(block["chunk"]))
             yield block.append_column("ids", ids.cast(pa.binary()))
 
-    chunks = texts.select("text").mapInArrow(fetch, "chunk binary").distinct()
-    encoded = chunks.mapInArrow(encode, "chunk binary, ids binary").toArrow()
-    return dict(zip(encoded["chunk"].to_pylist(), encoded["ids"].to_pylist()))
+    def build() -> DataFrame:
+        uses = materialize(_chunks(texts, with_bytes=False))
+        counts = uses.groupBy("hash", "size").count().where("count > 1")
+        grade = "int(log2(count)) * 256 + (hash & 255) AS grade"
+        recurring = materialize(counts.selectExpr("hash", "size", grade))
+        chunks = possible_matches(_chunks(texts, with_bytes=True), recurring, ["hash"])
+        encoded = chunks.select("hash", "chunk").distinct().mapInArrow(encode, _ENCODED)
+        table = materialize(encoded.selectExpr("hash", "unhex(sha2(chunk, 256)) AS digest", "ids"))
+
+        is_frequent = f"grade > {_grade_beyond(recurring, limit)}"
+        collected = semi_join(table, recurring.where(is_frequent), ["hash"]).toArrow()
+        frequent.update(zip(collected["digest"].to_pylist(), collected["ids"].to_pylist()))
+        needs = semi_join(uses.drop("size"), recurring.where(f"NOT {is_frequent}"), ["hash"])
+        supplied = lookup(materialize(needs.distinct()), table, ["hash"])
+        return summarize(supplied, ["text_hash"], "collect_list(struct(digest, ids)) AS chunks")
+
+    per_text = materialize_alone(texts.sparkSession, build)
+    return frequent, per_text
 
 
 def encode_by_chunks(
     texts: pa.Array, encoder: Encoder, shared: Mapping[bytes, bytes]
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all ``texts`` and their offsets, put together from chunks and repaired joins."""
+    """The ids of all ``texts`` and their offsets, put together from chunks and repaired joins.
+
+    ``shared`` has the ids of the chunks that are encoded already, by their SHA-256.
+    """
     data, offsets = bytes_of(texts)
     starts = chunk_starts(data, offsets)
     chunks = cut_at(data, starts).dictionary_encode()
-    different = chunks.dictionary.to_pylist()
-    new = [chunk for chunk in different if chunk not in shared]
-    fresh = iter(cut_at(*encoder.encode(pa.array(new, pa.binary()))).to_pylist())
-    encoded = [shared[chunk] if chunk in shared else next(fresh) for chunk in different]
+    known = [shared.get(sha256(chunk).digest()) for chunk in chunks.dictionary.to_pylist()]
+    new = chunks.dictionary.filter(pa.array([own is None for own in known], pa.bool_()))
+    fresh = iter(cut_at(*encoder.encode(new)).to_pylist())
+    encoded = [next(fresh) if own is None else own for own in known]
     ids, id_offsets = ids_of(pa.array(encoded, pa.large_binary()).take(chunks.indices))
 
     def id_offset_at(chunk_start: np.ndarray) -> np.ndarray:
@@ -152,28 +177,33 @@ def encode_by_chunks(
     return ids, id_offset_at(offsets)
 
 
-def _hashed_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
-    for block in blocks(batches):
-        data, offsets = bytes_of(block["text"])
-        cuts = chunk_starts(data, offsets)
-        yield data, cuts[:-1], cuts[1:], hash_spans(data, cuts[:-1], cuts[1:]).view(np.int64)
+def _chunks(texts: DataFrame, with_bytes: bool) -> DataFrame:
+    """``text_hash``, ``hash`` and ``size`` of each chunk but short ends, and its bytes."""
 
-
-def _most_shared(texts: DataFrame, limit: int) -> np.ndarray:
-    """The sorted hashes of the chunks to share. A histogram of frequencies says which fit."""
-
-    def list_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, starts, stops, hashes in _hashed_chunks(batches):
-            yield pa.record_batch({"hash": hashes, "size": stops - starts})
-
-    chunks = texts.select("text").mapInArrow(list_chunks, "hash bigint, size bigint")
-    counts = chunks.where(f"size >= {MIN_CHUNK_BYTES}").groupBy("hash", "size").count()
-    grade = "int(log2(count)) * 256 + (hash & 255) AS grade"
-    recurring = materialize(counts.where("count > 1").selectExpr("hash", "size", grade))
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches):
+            data, offsets = bytes_of(block["text"])
+            cuts = chunk_starts(data, offsets)
+            text = np.searchsorted(offsets, cuts[:-1], "right") - 1
+            columns = {
+                "text_hash": block["text_hash"].take(text),
+                "hash": hash_spans(data, cuts[:-1], cuts[1:]).view(np.int64),
+                "size": np.diff(cuts),
+            }
+            if with_bytes:
+                columns["chunk"] = cut_at(data, cuts).cast(pa.binary())
+            yield pa.record_batch(columns)
+
+    schema = "text_hash bigint, hash bigint, size bigint" + ", chunk binary" * with_bytes
+    chunks = texts.select("text", "text_hash").mapInArrow(cut, schema)
+    return chunks.where(f"size >= {MIN_CHUNK_BYTES}")
+
+
+def _grade_beyond(recurring: DataFrame, limit: int) -> int:
+    """The highest grade that doesn't fit into ``limit`` bytes together with all higher ones."""
     histogram = sorted(summarize(recurring, ["grade"], "sum(size) AS size").collect(), reverse=True)
     totals = accumulate(row.size for row in histogram)
-    too_low = next((row.grade for row, total in zip(histogram, totals) if total > limit), -1)
-    return np.sort(recurring.where(f"grade > {too_low}").toArrow()["hash"].to_numpy())
+    return next((row.grade for row, total in zip(histogram, totals) if total > limit), -1)
 
 
 def _windows(
