@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gablework.operators.frames import row_hash, summarize
 from gablework.operators.id_set import has_sound_ids
-from gablework.operators.matching import split_rows
-from gablework.operators.skew import lookup, repeat_rows
+from gablework.operators.matching import anti_join, semi_join, split_rows
+from gablework.operators.skew import repeat_rows
 from gablework.sources.scratch import materialize
 
 # A missing text counts as an empty one.
@@ -33,10 +33,11 @@ def text_bytes(docs: DataFrame, per_row: int = 0) -> int:
 
 
 def numbered_copies(rows: DataFrame, id_column: str = "doc_id") -> list[DataFrame]:
-    """All ``rows``, in one part or two, each with its ``copy`` number among its equals, from 1.
+    """All ``rows``, in parts, each row with its ``copy`` number among its equals, from 1.
 
     That tells repeated rows apart, so that they can be dealt to different tasks. They are counted
-    and then made anew, and the others aren't shuffled. If no id repeats, nothing else is read.
+    and then made anew, and the others aren't shuffled. If no id is null or repeated, only the
+    ids are read, and there is just one part.
     """
     if has_sound_ids(rows, id_column):
         return [rows.selectExpr("*", "1L AS copy")]
@@ -51,12 +52,12 @@ def keep_one_of_each(docs: DataFrame, members: DataFrame) -> DataFrame:
     """``docs`` with all their columns, and with one row left of every group.
 
     ``members`` has ``doc_id``, ``text_hash`` and ``kept`` for the rows in groups of two or more.
-    Of a kept row that is itself repeated, one copy stays.
+    Of a kept row that is itself repeated, one copy stays. Only the kept ones are shuffled.
     """
     key = ["has_id", "id", "text_hash"]
     id_key = ["doc_id IS NOT NULL AS has_id", "coalesce(bigint(doc_id), 0L) AS id"]
     verdicts = materialize(summarize(members, [*id_key, "text_hash"], "bool_or(kept) AS kept"))
     rows = docs.selectExpr(*id_key, f"{TEXT_HASH} AS text_hash", "struct(*) AS document")
-    alone = lookup(rows, verdicts.select(*key), key, "left_anti")
-    keepers = lookup(rows, verdicts.where("kept").select(*key), key, "left_semi")
+    alone = anti_join(rows, verdicts, key)
+    keepers = semi_join(rows, verdicts.where("kept"), key)
     return alone.unionByName(keepers.dropDuplicates(key)).select("document.*")

@@ -14,8 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from gablework.llm.arrays import cut_at, offsets_of, owners_of, positions
-from gablework.llm.corpus import ids_and_texts, text_bytes
+from gablework.llm.corpus import ids_and_texts, numbered_copies, text_bytes
 from gablework.llm.encoder import ID_TYPE, Encoder
+from gablework.operators.frames import union_all
 
 GROUP_BYTES = 3 * 2**20
 
@@ -41,8 +42,9 @@ def pack_documents(
     ``doc_id``, its ``start`` among the ``doc_tokens`` there, its ``length`` and its ``offset`` in
     the sequence. Sequences are padded to ``capacity`` unless their length is a power of two.
 
-    Every row is packed, whether its id is null or repeated, and no rows give no sequences. Pieces
-    of equal length go in order of id and text, so the result depends on rows and settings only.
+    Every row is packed, whether its id is null or repeated, and no rows give no sequences. Repeated
+    rows are dealt by their copy numbers, so they spread like any others. Pieces of equal length go
+    in order of id and text, so the result depends on rows and settings only.
     """
     if capacity < 1:
         raise ValueError(f"A sequence must hold at least one token, not {capacity}.")
@@ -77,8 +79,8 @@ def pack_documents(
         )
 
     groups = text_bytes(docs, per_row=64) // group_bytes + 1
-    group = f"pmod(xxhash64({seed}L, doc_id, text), {groups}) AS group"
-    dealt = ids_and_texts(docs).selectExpr("*", group)
+    group = f"pmod(xxhash64({seed}L, doc_id, text, copy), {groups}) AS group"
+    dealt = union_all(numbered_copies(ids_and_texts(docs))).selectExpr("doc_id", "text", group)
     return dealt.groupBy("group").applyInArrow(pack, _SEQUENCES)
 
 

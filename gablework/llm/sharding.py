@@ -102,7 +102,8 @@ def _number(rows: DataFrame) -> tuple[DataFrame, int]:
 
     Only one bitmap per block of 64 ids is sorted, not the documents: a row's number is the count of
     ids in earlier blocks plus the bits below its own. The rows of blocks with a null or repeated id
-    do need a sort, and come last.
+    do need a sort, and come last. Identical rows are interchangeable, so any order among them will
+    do, and lets the sort spread them over its tasks.
     """
     block = f"{block_of('id')} AS block"
     bitmaps = summarize(rows, [block], f"{bitmap_of('id')} AS bits", "count(*) AS n")
@@ -117,7 +118,8 @@ def _number(rows: DataFrame) -> tuple[DataFrame, int]:
         "document", "before + bit_count(bits & ~shiftleft(-1L, int(id & 63))) AS row_no"
     )
     if n_sound < n_rows:
-        rest = ranked.where("before IS NULL").select("id", "document")
-        rest = number_rows(rest, ["id", "xxhash64(to_json(document))"], "row_no", start=n_sound)
-        numbered = numbered.unionByName(rest.drop("id"))
+        ties = ["xxhash64(to_json(document)) AS hash", "monotonically_increasing_id() AS serial"]
+        rest = materialize(ranked.where("before IS NULL").selectExpr("id", *ties, "document"))
+        rest = number_rows(rest, rest.columns[:-1], "row_no", start=n_sound)
+        numbered = numbered.unionByName(rest.select(*numbered.columns))
     return numbered, n_rows

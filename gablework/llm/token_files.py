@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 
 from gablework.functions.text import literals
 from gablework.llm.arrays import blocks, cut_at, offsets_of
-from gablework.llm.corpus import ids_and_texts
+from gablework.llm.corpus import ids_and_texts, numbered_copies
 from gablework.llm.encoder import Encoder
 from gablework.llm.grammar import Grammar
-from gablework.operators.frames import summarize
+from gablework.operators.frames import summarize, union_all
 from gablework.operators.numbering import running_total
 from gablework.operators.sizing import MEGABYTE, tasks_for
 
@@ -39,7 +39,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     """Write all documents to the new folder ``path``, in order of id, each followed by ``end_id``.
 
     A null or empty text is that id alone, and a long one is never split between shards. Every row
-    is written: null ids last, and equal ids in order of text. No rows give an empty stream.
+    is written: null ids last, and equal ids by their texts' SHA-256. No rows give an empty stream.
     """
     spark = docs.sparkSession
     encoder = Encoder(spark, tokenizer_path)
@@ -110,8 +110,14 @@ def read_token_range(spark: SparkSession, path: str, start: int, stop: int) -> D
 
 
 def _in_id_order(texts: DataFrame) -> DataFrame:
-    """Like ``orderBy``, but the ranges come from the ids alone, so the texts are read only once."""
+    """Like ``orderBy``, but the ranges come from the ids alone, so the texts are read only once.
+
+    If ids are null or repeat, digests and copy numbers refine the ranges, so that no id is hot.
+    """
     parts = tasks_for(texts, MEGABYTE)
+    if len(numbered := numbered_copies(texts)) > 1:
+        order = [F.asc_nulls_last("doc_id"), F.sha2("text", 256), F.col("copy")]
+        return union_all(numbered).repartitionByRange(parts, *order).sortWithinPartitions(*order)
     ids = texts.select("doc_id").dropna()
     share = min(1.0, _SAMPLED_IDS_PER_PART * parts / max(ids.count(), 1))
     sampled = np.sort(ids.sample(share, seed=0).toArrow()["doc_id"].to_numpy())

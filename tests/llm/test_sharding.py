@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from gablework.llm import jobs
+from gablework.llm import jobs, sharding
 from gablework.llm.sharding import Permutation, assign_shards, write_shards
 from tests.llm.support import documents, odd_rows
 from tests.support import assert_evenly_spread, tuples
@@ -22,6 +22,37 @@ def test_the_permutation_is_one_to_one_and_can_be_inverted(size):
     assert sorted(places) == list(numbers) == list(permutation.apply(places, inverse=True))
 
 
+def place_of(number: int, size: int, seed: int) -> int:
+    """The Feistel network and its cycle walking, one plain integer at a time."""
+
+    def mixed(value: int) -> int:
+        value = (value + 0x9E3779B97F4A7C15) % 2**64
+        value = (value ^ value >> 30) * 0xBF58476D1CE4E5B9 % 2**64
+        value = (value ^ value >> 27) * 0x94D049BB133111EB % 2**64
+        return value ^ value >> 31
+
+    side = next(2**bits for bits in range(1, 33) if 4**bits >= size)
+    while True:
+        left, right = divmod(number, side)
+        for step in range(6):
+            left, right = right, left ^ mixed(right ^ mixed(mixed(seed) + step)) % side
+        if (number := right * side + left) < size:
+            return number
+
+
+def test_identical_rows_are_numbered_by_several_tasks(spark, many_slices, monkeypatch):
+    slices, number_rows = [], sharding.number_rows
+
+    def recording(*arguments, **options):
+        slices.append(number_rows(*arguments, **options))
+        return slices[-1]
+
+    monkeypatch.setattr(sharding, "number_rows", recording)
+    placed = assign_shards(spark.range(30_000).selectExpr("bigint(NULL) doc_id", "'' AS text"), 3)
+    assert sorted(tuples(placed, "slot", "shard")) == [divmod(n, 3) for n in range(30_000)]
+    assert len(slices[0].inputFiles()) == 8
+
+
 def test_the_permutation_mixes_and_follows_its_seed():
     numbers = np.arange(20_000)
     places, others = (Permutation(len(numbers), seed).apply(numbers) for seed in (0, -1))
@@ -58,3 +89,5 @@ def test_the_job_lists_every_text(spark, corpus_dir, corpus):
     expected = [(n, len(text.encode()) + 1, zlib.crc32(text.encode())) for n, text in corpus]
     assert sorted(tuples(found, "doc_id", "size", "text_crc32")) == expected
     assert sorted(tuples(found, "slot", "shard")) == [divmod(n, 16) for n in range(len(corpus))]
+    places = [divmod(place_of(number, len(corpus), 0), 16) for number in range(len(corpus))]
+    assert [row[1:] for row in sorted(tuples(found, "doc_id", "slot", "shard"))] == places

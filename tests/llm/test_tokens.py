@@ -12,11 +12,12 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
-from gablework.llm import arrays, chunked_bpe, jobs
+from gablework.llm import arrays, chunked_bpe, jobs, token_files
 from gablework.llm.arrays import bytes_of
 from gablework.llm.chunked_bpe import (
     chunk_starts,
@@ -27,7 +28,7 @@ from gablework.llm.chunked_bpe import (
 )
 from gablework.llm.encoder import Encoder, tokenizer_file
 from gablework.llm.grammar import Grammar
-from gablework.llm.packing import first_fit, pack_documents
+from gablework.llm.packing import first_fit, pack_documents, unpack_pieces
 from gablework.llm.token_files import read_token_documents, read_token_range, write_token_files
 from tests.llm.support import documents, nulls_last, odd_rows, packed, prose, unpacked
 from tests.support import dicts, tuples
@@ -84,18 +85,36 @@ def test_windows_widen_for_a_tokenizer_that_merges_across_words(spark, rng, tmp_
     assert as_lists(*found) == [ids_of(text, path) for text in texts]
 
 
-def test_a_shared_passage_is_encoded_once_within_the_bound(spark, rng):
-    passage, encoder = prose(rng, 1500), Encoder(spark, WORDS)
-    rows = [(n, f"{prose(rng, 10 + n)} {passage} {prose(rng, 30)}") for n in range(6)]
-    shared = encode_shared_chunks(documents(spark, rows), encoder, limit=10**6)
-    assert 0.8 < sum(map(len, shared)) / len(passage.encode()) <= 1
-    assert all(unpacked(ids) == ids_of(chunk.decode(), WORDS) for chunk, ids in shared.items())
-    assert 0 < sum(map(len, encode_shared_chunks(documents(spark, rows), encoder, 4000))) <= 4000
+def test_a_recurring_chunk_is_encoded_once_even_beyond_the_broadcast(
+    spark, rng, tmp_path, monkeypatch
+):
+    passage, log, broadcast = prose(rng, 1500), tmp_path / "encoded", []
+    rows = [(n, f"{prose(rng, 10 + n)} {passage} {prose(rng, 30)}") for n in range(8)]
 
-    texts, encode, seen = pa.array([rows[0][1]]), encoder.encode, []
-    encoder.encode = lambda pieces: seen.extend(pieces.to_pylist()) or encode(pieces)
-    assert as_lists(*encode_by_chunks(texts, encoder, shared)) == [ids_of(rows[0][1], WORDS)]
-    assert len(chunk_starts(*bytes_of(texts))) > 20 and shared.keys().isdisjoint(seen)
+    class Recording(Encoder):
+        def encode(self, texts):
+            with log.open("ab", buffering=0) as lines:
+                for text in texts.cast(pa.binary()).to_pylist():
+                    lines.write(f"{sha256(text).hexdigest()}\n".encode())
+            return super().encode(texts)
+
+    def noting(*arguments):
+        frequent, per_text = encode_shared_chunks(*arguments)
+        broadcast.extend(frequent)
+        return frequent, per_text
+
+    monkeypatch.setattr(chunked_bpe, "Encoder", Recording)
+    monkeypatch.setattr(chunked_bpe, "encode_shared_chunks", noting)
+    found = encode_documents(documents(spark, rows, partitions=8), WORDS, shared_bytes=2000)
+    assert sorted(tuples(found)) == [(n, packed(ids_of(text, WORDS))) for n, text in rows]
+
+    data, offsets = bytes_of(pa.array([text for _, text in rows]))
+    chunks = Counter(arrays.cut_at(data, chunk_starts(data, offsets)).to_pylist())
+    recurring = {sha256(chunk).digest(): chunk for chunk, count in chunks.items() if count > 1}
+    assert 0.8 < sum(map(len, recurring.values())) / len(passage.encode()) <= 1
+    assert 0 < sum(len(recurring[digest]) for digest in broadcast) <= 2000
+    times_encoded = Counter(log.read_text().split())
+    assert len(recurring) > 20 and {times_encoded[digest.hex()] for digest in recurring} == {1}
 
 
 @BOTH_TOKENIZERS
@@ -107,14 +126,52 @@ def test_odd_documents_encode_and_decode_like_the_library(spark, path):
     assert Counter(tuples(decode_documents(encoded, path))) == Counter(row[::2] for row in expected)
 
 
+def bins_tried_in_turn(sizes: list[int], capacity: int) -> list[int]:
+    free, bins = [capacity] * len(sizes), []
+    for size in sizes:
+        bins.append(next(at for at, room in enumerate(free) if room >= size))
+        free[bins[-1]] -= size
+    return bins
+
+
 @EXAMPLES
 @given(st.lists(st.integers(1, 20), max_size=70))
 def test_the_tournament_tree_finds_the_first_bin_that_fits(sizes):
-    free, expected = [20] * len(sizes), []
-    for size in sizes:
-        expected.append(next(at for at, room in enumerate(free) if room >= size))
-        free[expected[-1]] -= size
-    assert first_fit(sizes, 20) == expected
+    assert first_fit(sizes, 20) == bins_tried_in_turn(sizes, 20)
+
+
+def test_a_group_is_laid_out_by_first_fit_decreasing(spark, rng):
+    rows = [(n, prose(rng, rng.randrange(60))) for n in range(200)]
+    totals = {n: len(ids_of(text, BYTES)) + 1 for n, text in rows}
+    pieces = [(n, at, min(100, totals[n] - at)) for n in totals for at in range(0, totals[n], 100)]
+    pieces.sort(key=lambda piece: -piece[2])
+    expected = defaultdict(list)
+    for piece, sequence in zip(pieces, bins_tried_in_turn([piece[2] for piece in pieces], 100)):
+        expected[sequence].append(piece)
+    sequences = pack_documents(documents(spark, rows), BYTES, end_id=1, capacity=100)
+    assert {
+        row["sequence_id"]: [(p["doc_id"], p["start"], p["length"]) for p in row["pieces"]]
+        for row in dicts(sequences)
+    } == expected
+
+
+def test_identical_rows_spread_over_all_packing_groups(spark):
+    docs = spark.range(100_000).selectExpr("IF(id < 9, id, NULL) AS doc_id", "'a home' AS text")
+    pieces = unpack_pieces(pack_documents(docs, BYTES, end_id=1, group_bytes=600_000))
+    found = tuples(pieces.groupBy("ids", F.expr("shiftright(sequence_id, 32)")).count())
+    assert {ids for ids, *_ in found} == {packed([*ids_of("a home", BYTES), 1])}
+    sizes = [count for *_, count in found]
+    assert len(sizes) == 12 and sum(sizes) == 100_000 and max(sizes) < 1.1 * min(sizes)
+
+
+def test_null_ids_spread_over_the_tasks_that_write_token_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(token_files, "tasks_for", lambda *_: 4)
+    docs = spark.range(20_000).selectExpr("bigint(NULL) doc_id", "IF(id < 99, 'a', 'b c') AS text")
+    write_token_files(docs, folder := str(tmp_path / "tokens"), WORDS, end_id=2)
+    parts = tuples(spark.read.parquet(f"{folder}/parts"))
+    assert len(parts) == 4 and all(stop - start < 25_000 for _, start, stop in parts)
+    found = Counter(ids for (ids,) in tuples(read_token_documents(spark, folder), "ids"))
+    assert found == {packed([*ids_of(t, WORDS), 2]): n for t, n in (("a", 99), ("b c", 19_901))}
 
 
 def test_sequences_hold_every_id_once_with_little_padding(spark, rng):
@@ -162,7 +219,8 @@ def test_token_files_hold_odd_documents_in_order(spark, rng, tmp_path, monkeypat
     monkeypatch.setattr(arrays, "BLOCK_BYTES", 3000)
     rows = odd_rows() + [(n, prose(rng, rng.randrange(90))) for n in range(300, 10, -1)]
     folder, stream, expected = str(tmp_path / "tokens"), [], []
-    for doc_id, text in sorted(rows, key=lambda row: (nulls_last(row[0]), row[1] or "")):
+    rows.sort(key=lambda row: sha256((row[1] or "").encode()).digest())
+    for doc_id, text in sorted(rows, key=lambda row: nulls_last(row[0])):
         ids = [*ids_of(text, WORDS), 2]
         expected.append((len(stream), doc_id, packed(ids)))
         stream += ids
