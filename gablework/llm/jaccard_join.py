@@ -6,9 +6,12 @@
 3. Candidates are verified on their real words, and the links are joined into components.
 
 Pairs inside a group are never listed. Each set first tries a pivot of its lists, which joins most
-of a group. Probes and postings that are then still in different components are all tried, in
-bounded tiles, so no link is missed that would change a group. Frequent keys are summed before they
-are shuffled, and joins on them are between written tables, which Spark splits when they are skewed.
+of a group. If long lists are still open then, as those of a common template are, the short lists
+are settled and the shingles counted again by component: near copies no longer vouch for each
+other, and most sets turn out unable to reach anyone else. Probes and postings that remain in
+different components are all tried, in bounded tiles, so no link is missed that would change a
+group. Frequent keys are summed before they are shuffled, and joins on them are between written
+tables, which Spark splits when they are skewed.
 """
 
 from __future__ import annotations
@@ -21,24 +24,27 @@ from itertools import count
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from gablework.llm.arrays import blocks
+from gablework.llm.arrays import blocks, owners_of
 from gablework.llm.corpus import TEXT_HASH, ids_and_texts, keep_one_of_each
 from gablework.llm.segment_index import Similarity, index_entries
 from gablework.llm.shingles import NOBODY, shingle_census, shingle_hashes
 from gablework.llm.verification import verified_links
-from gablework.operators.bloom import possible_matches
 from gablework.operators.components import connected_components
 from gablework.operators.frames import summarize, union_all
+from gablework.operators.matching import possible_matches
 from gablework.operators.skew import lookup
 from gablework.sources.scratch import materialize, materialize_alone
 
 # With more open pairs per index entry than this, more pivots are tried before all the rest.
 PAIRS_PER_ENTRY = 1000
+# Shingles are counted again if lists longer than this leave more open pairs per set than that.
+SHORT_LIST, PAIRS_PER_SET = 64, 100
 
 _PROFILES = (
     "doc_id bigint, text_hash bigint, n_shingles bigint, shared bigint, digest binary, text string"
 )
 _ROW = "struct(doc_id IS NULL AS is_null, doc_id, text_hash)"
+_ENTRY = ("list_id", "set_id", "size", "shared", "is_probe")
 _MEMBER = "struct(set_id, size, shared, component)"
 
 
@@ -117,7 +123,7 @@ def _profiles(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _components(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``component`` of every set (``node``) that is similar to another."""
-    entries = materialize(index_entries(sets, similarity))
+    entries = materialize(index_entries(sets, similarity).where(_is_needed(similarity)))
     entries = materialize(possible_matches(entries, entries.where("is_probe"), ["list_id"]))
     entries = entries.selectExpr("*", "set_id AS component")
     components = sets.selectExpr("set_id AS node", "set_id AS component").limit(0)
@@ -126,20 +132,30 @@ def _components(sets: DataFrame, similarity: Similarity) -> DataFrame:
         links = verified_links(meetings, sets, similarity).union(components)
         return materialize(connected_components(links).drop("size"))
 
+    def still_open(rows: DataFrame) -> tuple[DataFrame, float, int]:
+        labelled = materialize(_label(rows.select(*_ENTRY), components))
+        rows = materialize(_open_lists(labelled))
+        return rows, *rows.selectExpr("coalesce(sum(open_pairs), 0)", "count(*)").collect()[0]
+
     # The set with the fewest shingles of its own is the likeliest original of its group.
     pivot_order, open_before = "size - shared", math.inf
     for attempt in count(1):
         components = joined_by(_with_pivots(entries, pivot_order, similarity))
-        labelled = materialize(_label(entries.drop("largest", "open_pairs"), components))
-        entries = materialize(_open_lists(labelled))
-        open_pairs, n_entries = entries.selectExpr("sum(open_pairs)", "count(*)").collect()[0]
-        if not open_pairs:
-            return components
+        entries, open_pairs, n_entries = still_open(entries)
         if open_pairs <= PAIRS_PER_ENTRY * n_entries or 2 * open_pairs > open_before:
-            return joined_by(_with_outsiders(entries))
+            break
         # An outsider drawn at random most likely belongs to the largest group still to be joined.
         pivot_order, open_before = f"component = largest, xxhash64({attempt}, set_id)", open_pairs
 
+    in_long = entries.where(f"length > {SHORT_LIST}")
+    is_costly = f"sum(open_pairs) > {PAIRS_PER_SET} * approx_count_distinct(set_id)"
+    if in_long.selectExpr(is_costly).collect()[0][0]:
+        components = joined_by(_with_outsiders(entries.where(f"length <= {SHORT_LIST}")))
+        in_long = materialize(_label(in_long, components))
+        in_reach = _within_reach(_recounted(in_long, sets, similarity), similarity)
+        entries, open_pairs, _ = still_open(in_reach)
+    return joined_by(_with_outsiders(entries)) if open_pairs else components
+
 
 def _label(rows: DataFrame, components: DataFrame) -> DataFrame:
     labels = components.selectExpr("node AS set_id", "component AS label")
@@ -152,8 +168,7 @@ def _with_pivots(entries: DataFrame, order: str, similarity: Similarity) -> Data
     best = f"min(struct({order}, {_MEMBER} AS pivot)) AS best"
     pivots = materialize(summarize(entries.where("NOT is_probe"), ["list_id"], best))
     probes = entries.where("is_probe").join(pivots, "list_id").select("*", "best.pivot")
-    percent = similarity.percent
-    possible = f"{100 + percent} * least(shared, pivot.shared) >= {percent} * (size + pivot.size)"
+    possible = _is_enough("least(shared, pivot.shared)", "size + pivot.size", similarity)
     probes = probes.where(f"component <> pivot.component AND {possible}")
     return summarize(probes, [f"{_MEMBER} AS visitor"], "min(best).pivot AS pivot").selectExpr(
         "pivot.set_id AS tile",
@@ -165,7 +180,9 @@ def _with_pivots(entries: DataFrame, order: str, similarity: Similarity) -> Data
 def _open_lists(entries: DataFrame) -> DataFrame:
     """The entries of the lists in which a probe still faces a posting of another component.
 
-    Each gets the ``largest`` component of its list, and an even share of those ``open_pairs``.
+    Each gets the ``length`` and ``largest`` component of its list, and an even share of those
+    ``open_pairs``. Its ``tile`` is the list's smallest hash of a component, on which lists with
+    much the same members agree, so that two sets meet in few tiles.
     """
     counts = ["double(count_if(is_probe)) AS probes", "double(count_if(NOT is_probe)) AS postings"]
     crossing = "greatest(1, sum(probes) * sum(postings) - sum(probes * postings))"
@@ -173,17 +190,61 @@ def _open_lists(entries: DataFrame) -> DataFrame:
         summarize(entries, ["list_id", "component"], *counts),
         ["list_id"],
         "max_by(component, probes + postings) AS largest",
+        "min(xxhash64(component)) AS tile",
+        "sum(probes + postings) AS length",
         f"{crossing} / sum(probes + postings) AS open_pairs",
-        "count(*) > 1 AND sum(probes) > 0 AS is_open",
+        "count(*) > 1 AND sum(probes) > 0 AND sum(postings) > 0 AS is_open",
     )
     return entries.join(materialize(lists.where("is_open").drop("is_open")), "list_id")
 
 
+def _recounted(entries: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The entries with ``shared`` lowered to the shingles that another of their components has."""
+
+    def list_shingles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches):
+            hashes, sizes = shingle_hashes(block["text"], similarity.width)
+            owners = block.select(["set_id", "component"]).take(owners_of(sizes))
+            yield owners.append_column("shingle", pa.array(hashes.view("<i8")))
+
+    members = materialize(entries.select("set_id", "component").distinct())
+    texts = possible_matches(sets.select("set_id", "text"), members, ["set_id"])
+    texts = materialize(texts.join(members, "set_id"))
+    uses = texts.mapInArrow(list_shingles, "set_id bigint, component bigint, shingle bigint")
+    spread = summarize(uses, ["shingle"], "min(component) < max(component) AS is_crossing")
+    crossing = possible_matches(uses, materialize(spread.where("is_crossing")), ["shingle"])
+    counts = materialize(summarize(crossing, ["set_id"], "count(*) AS crossing"))
+    lowered = "least(shared, crossing) AS shared"
+    return entries.join(counts, "set_id").selectExpr("* EXCEPT (shared, crossing)", lowered)
+
+
+def _within_reach(entries: DataFrame, similarity: Similarity) -> DataFrame:
+    """The entries that share enough to be similar to the smallest set they face in their list."""
+    entries = materialize(entries.where(_is_needed(similarity)))
+    faced = summarize(entries, ["list_id", "NOT is_probe AS is_probe"], "min(size) AS smallest")
+    met = entries.join(materialize(faced), ["list_id", "is_probe"])
+    return met.where(_is_enough("shared", "size + smallest", similarity)).drop("smallest")
+
+
+def _is_needed(similarity: Similarity) -> str:
+    """The smaller of two similar sets is the one that is probed, and it shares enough for two."""
+    return f"is_probe OR {_is_enough('shared', '2 * size', similarity)}"
+
+
+def _is_enough(common: str, both_sizes: str, similarity: Similarity) -> str:
+    return f"{100 + similarity.percent} * {common} >= {similarity.percent} * ({both_sizes})"
+
+
 def _with_outsiders(entries: DataFrame) -> DataFrame:
-    """The meetings of all entries of each list with those outside its largest component."""
-    roles = "explode(IF(component = largest, array(false), array(false, true))) AS is_anchor"
-    return entries.selectExpr("*", roles).selectExpr(
-        "largest AS tile",
+    """Meetings in which those outside each list's largest component are the anchors.
+
+    In one tile their probes meet all postings, and in another their postings meet its probes.
+    """
+    roles = """
+        CASE WHEN component = largest THEN array(false) WHEN is_probe THEN array(true)
+             ELSE array(false, true) END"""
+    return entries.selectExpr("*", f"explode({roles}) AS is_anchor").selectExpr(
+        "xxhash64(tile, is_probe = is_anchor) AS tile",
         "xxhash64(list_id, is_probe = is_anchor) AS slot",
         "is_anchor",
         f"{_MEMBER} AS member",

@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame
 from gablework.llm.arrays import offsets_of, owners_of, positions, release_memory, run_starts
 from gablework.llm.segment_index import Similarity
 from gablework.llm.shingles import shingle_hashes, shingle_set
-from gablework.operators.bloom import possible_matches
 from gablework.operators.frames import summarize
+from gablework.operators.matching import possible_matches
 from gablework.sources.scratch import materialize
 
 # A tile with more shingles than this on either side is cut up, and smaller ones share a task.
@@ -43,7 +43,7 @@ def verified_links(meetings: DataFrame, sets: DataFrame, similarity: Similarity)
         f"anchored DIV {TILE_SHINGLES} + 1 AS down",
         f"visiting DIV {TILE_SHINGLES} + 1 AS across",
     )
-    tiles = materialize(tiles)
+    tiles = materialize(tiles.where("anchored > 0 AND visiting > 0"))
     work = tiles.selectExpr("sum(anchored * across + visiting * down)").collect()[0][0]
     if not work:
         return sets.selectExpr("set_id AS a", "set_id AS b").limit(0)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -115,6 +116,38 @@ def test_a_large_group_is_joined_in_tiles_by_few_links(spark, rng, monkeypatch):
     assert len(found) > 2 and sum(found) < len(list(all_links)) / 20
 
 
+def templated_pages(n_pages: int) -> list[tuple[int, str]]:
+    """Pages that share a template but don't link by it. Every other one has a near copy."""
+    rng = random.Random(2)
+    template = prose(rng, 244)
+    pages = [f"{template} {prose(rng, 60)}" for _ in range(n_pages)]
+    return list(enumerate(pages + [edited(rng, page, 3) for page in pages[::2]]))
+
+
+def test_pages_of_one_template_are_not_all_dealt_to_each_other(spark, monkeypatch):
+    rows, met = templated_pages(3000), []
+
+    def counting(meetings, *arguments):
+        members = meetings.select("tile", "is_anchor", "member").distinct()
+        met.append([count for _, count in tuples(members.groupBy("tile").count())])
+        return verification.verified_links(meetings, *arguments)
+
+    monkeypatch.setattr(jaccard_join, "verified_links", counting)
+    found = sorted(tuples(near_duplicate_groups(documents(spark, rows)), "doc_id", "component_id"))
+    assert found == [(n, n if n < 3000 else 2 * (n - 3000)) for n, _ in rows]
+    tile_sizes = sum(met, [])
+    assert sum(tile_sizes) < 4 * len(rows) and max(tile_sizes[len(met[0]) :]) < 50
+
+
+def test_links_through_a_template_equal_brute_force(spark, rng):
+    rows = templated_pages(200)
+    template = " ".join(rows[0][1].split()[:244])
+    rows += [(1000 + n, f"{template} {prose(rng, n)}") for n in range(25, 70, 3)]
+    expected = brute_force(rows)
+    assert max(size for *_, size in expected) == 11
+    assert groups_in(near_duplicate_groups(documents(spark, rows))) == expected
+
+
 def test_the_job_equals_brute_force(spark, corpus_dir, corpus):
     assert groups_in(jobs.near_copies(spark, corpus_dir)) == brute_force(corpus)
 
