@@ -13,6 +13,7 @@ The keys of both sides must agree in name and type. As in a join, a null key mat
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -61,12 +62,15 @@ def split_rows(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> list[D
 def _matcher(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> Callable[[bool], DataFrame]:
     """A function that gives the rows with a match, or those without."""
 
-    def by_join(matching: bool) -> DataFrame:
-        return lookup(rows, other, keys, "semi" if matching else "anti").select(*rows.columns)
+    def by_join(side: DataFrame, matching: bool) -> DataFrame:
+        return lookup(rows, side, keys, "semi" if matching else "anti").select(*rows.columns)
 
     other = measured(other.select(*keys).distinct())
-    if fits_broadcast(other) or set(rows.columns) == set(keys) or not _is_parquet_scan(rows):
-        return by_join
+    if fits_broadcast(other):
+        # Without the hint, Spark may weigh the keys again once unpacked, and shuffle all the rows.
+        return partial(by_join, F.broadcast(other))
+    if set(rows.columns) == set(keys) or not _is_parquet_scan(rows):
+        return partial(by_join, other)
 
     origin = rows.metadataColumn("_metadata")
     placed = rows.withColumns({"_file": F.xxhash64(origin.file_path), "_row": origin.row_index})
