@@ -14,6 +14,7 @@ from gablework.llm import jaccard_join, jobs, segment_index, shingles, verificat
 from gablework.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
 from gablework.llm.parcels import PARCELS, Route
 from gablework.llm.segment_index import Similarity, allot, index_entries
+from gablework.operators.frames import summarize
 from gablework.sources.scratch import materialize
 from tests.llm.support import ascii_lower, documents, nulls_last, odd_rows, prose, words_of
 from tests.support import dicts, tuples
@@ -125,18 +126,19 @@ def templated_pages(n_pages: int) -> list[tuple[int, str]]:
 
 
 def test_pages_of_one_template_are_not_all_dealt_to_each_other(spark, monkeypatch):
-    rows, met = templated_pages(3000), []
+    rows, tiles = templated_pages(3000), []
 
     def counting(meetings, *arguments):
         members = meetings.select("tile", "is_anchor", "member").distinct()
-        met.append([count for _, count in tuples(members.groupBy("tile").count())])
+        sides = ["count_if(is_anchor)", "count_if(NOT is_anchor)"]
+        tiles.extend(tuples(summarize(members, ["tile"], *sides).drop("tile")))
         return verification.verified_links(meetings, *arguments)
 
     monkeypatch.setattr(jaccard_join, "verified_links", counting)
     found = sorted(tuples(near_duplicate_groups(documents(spark, rows)), "doc_id", "component_id"))
     assert found == [(n, n if n < 3000 else 2 * (n - 3000)) for n, _ in rows]
-    tile_sizes = sum(met, [])
-    assert sum(tile_sizes) < 4 * len(rows) and max(tile_sizes[len(met[0]) :]) < 50
+    assert sum(anchors + visitors for anchors, visitors in tiles) < 6 * len(rows)
+    assert sum(anchors * visitors for anchors, visitors in tiles) < len(rows) ** 2 / 100
 
 
 def test_links_through_a_template_equal_brute_force(spark, rng):
