@@ -39,6 +39,8 @@ from gablework.sources.scratch import materialize, materialize_alone
 
 # The most text whose ids are broadcast instead of joined. It decides only what is shuffled.
 SHARED_BYTES = 16 * 2**20
+# A chunk with fewer uses is cheaper to send to its texts than to every worker, room or no room.
+BROADCAST_FROM_USES = 8
 MEAN_CHUNK_BYTES, MIN_CHUNK_BYTES = 256, 32
 
 # A gear hash of 16 bits: each byte adds a random number, which 16 shifts move out again.
@@ -121,7 +123,8 @@ def encode_shared_chunks(
     def build() -> DataFrame:
         uses = materialize(_chunks(texts, with_bytes=False))
         counts = uses.groupBy("hash", "size").count().where("count > 1")
-        grade = "int(log2(count)) * 256 + (hash & 255) AS grade"
+        by_frequency = "int(log2(count)) * 256 + (hash & 255)"
+        grade = f"IF(count < {BROADCAST_FROM_USES}, -1, {by_frequency}) AS grade"
         recurring = materialize(counts.selectExpr("hash", "size", grade))
         chunks = possible_matches(_chunks(texts, with_bytes=True), recurring, ["hash"])
         encoded = chunks.select("hash", "chunk").distinct().mapInArrow(encode, _ENCODED)
