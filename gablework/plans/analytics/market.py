@@ -9,12 +9,14 @@ from gablework.operators.frames import summarize, union_all
 from gablework.operators.medians import exact_medians
 from gablework.operators.ranking import top_k_per_group
 from gablework.schema import LISTINGS
+from gablework.sources.division import Condition, OneOf
 from gablework.sources.store import read_table
 
 MARKET = ("city_key", "property_type")
 # Zero and negative prices and areas are placeholders that say nothing about value.
 IS_PRICED = "price > 0 AND sqft > 0"
 
+_ACTIVE = OneOf("status", ("active",))
 _GRAIN = ("grain", *MARKET)
 _EVERY_GRAIN = (
     "stack(3, 'city_type', city_key, property_type, 'city', city_key, '*', 'all', '*', '*') "
@@ -22,14 +24,17 @@ _EVERY_GRAIN = (
 )
 
 
-def listings_with_city_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The listings, with their folded city as ``city_key``."""
-    return read_table(spark, data_dir, LISTINGS).selectExpr("*", f"{fold('city')} AS city_key")
+def listings_with_city_key(
+    spark: SparkSession, data_dir: str, only: Condition | None = None
+) -> DataFrame:
+    """The listings, or ``only`` some, with their folded city as ``city_key``."""
+    listings = read_table(spark, data_dir, LISTINGS, only)
+    return listings.selectExpr("*", f"{fold('city')} AS city_key")
 
 
 def cheapest_listings_per_city(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` cheapest active listings of each market, ties going to the lower id."""
-    active = listings_with_city_key(spark, data_dir).where("status = 'active'")
+    active = listings_with_city_key(spark, data_dir, _ACTIVE)
     cheapest = top_k_per_group(active, MARKET, ["price", "property_id"], k)
     return cheapest.select(*MARKET, "row_no", "property_id", "address", "price")
 
@@ -62,7 +67,7 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     Each is a price that occurs, within a thousandth of the market's size from the exact place.
     """
     markets = summarize(
-        listings_with_city_key(spark, data_dir).where("status = 'active'"),
+        listings_with_city_key(spark, data_dir, _ACTIVE),
         MARKET,
         "count(*) AS listing_count",
         "percentile_approx(bigint(price), array(0.1, 0.5, 0.9), 1000) AS prices",

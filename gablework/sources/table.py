@@ -14,7 +14,7 @@ from dataclasses import dataclass, field
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from gablework.functions.text import literal
 from gablework.operators.frames import empty_frame, union_all
@@ -177,7 +177,10 @@ class Table:
         labels = [self.spark.createDataFrame(pa.table({"label": pa.array(own, pa.string())}))]
         labels += [self._labels_before(c) for c in history.remembered if c.kind == COMPACT]
         union_all(labels).orderBy("label").write.parquet(f"{home}/labels")
-        self._write(rows, f"{home}/rows", history.last.division)
+        if folders:
+            self._write(rows, f"{home}/rows", history.last.division)
+        else:
+            files.write_text(self.spark, f"{home}/rows/_SUCCESS", "")
 
     def superseded_paths(self) -> list[str]:
         """Data that new readers no longer need, for a retention policy to remove."""
@@ -292,7 +295,7 @@ def publish(rows: DataFrame, path: str) -> DataFrame:
     return table.read()
 
 
-def _with(schema: StructType, name: str, data_type) -> StructType:
+def _with(schema: StructType, name: str, data_type: DataType) -> StructType:
     return StructType([*schema, StructField(name, data_type)])
 
 

@@ -149,7 +149,7 @@ def test_after_a_thousand_loads_a_read_lists_and_opens_little(spark, tmp_path, m
         commit = tmp_path / "favorites" / f"{n:08d}-append-0123abcd-load{n}.until-{n}"
         write_rows(commit / "part-0.parquet", "favorites", [favorite(n, 2, n)])
         (commit / "_SUCCESS").touch()
-    rows = stored(spark, store.root, FAVORITES)
+    rows = [favorite(n, 1 if n < 3 else 2, n) for n in range(1, 1003)]
     compact_tables(store)
 
     listed, matching = [], files.matching
@@ -161,7 +161,7 @@ def test_after_a_thousand_loads_a_read_lists_and_opens_little(spark, tmp_path, m
     with monkeypatch.context() as watched:
         watched.setattr(files, "matching", recording)
         assert len(store.table(FAVORITES).read().inputFiles()) == 1 and len(listed) <= 3
-    assert len(rows) == 1002 and stored(spark, store.root, FAVORITES) == rows
+    assert stored(spark, store.root, FAVORITES) == rows
     assert tuples(store.table(FAVORITES).read_commit("load77.until-77"), "favorite_id") == [(77,)]
     load(store, "monday", favorite(1, 1, 1), favorite(2, 1, 2), favorite(3, 1, 1))
     store.table(FAVORITES).append(store.read(FAVORITES), "load500.until-500")
@@ -233,6 +233,16 @@ def test_each_partition_gets_files_of_a_good_size_and_compact_ones_stay(log):
     assert sorted(tuples(log.read())) == rows and sorted(log.labels("")) == list("abcd")
 
 
+def test_an_undivided_table_is_cut_into_ranges_and_then_left_alone(log):
+    log.replace_divided(log.read().coalesce(1), None)
+    whole = paths_of(log.read())
+    compact(log)
+    assert paths_of(log.read()) == whole and len(log.history().commits) == 1
+    compact(log, target_bytes=200_000)
+    ids = [pq.ParquetFile(path).read()["id"].to_pylist() for path in paths_of(log.read())]
+    assert len(ids) > 2 and sum(sorted(ids), []) == list(range(12_000))
+
+
 def test_a_stopped_compaction_changes_nothing_and_a_restart_finishes_it(log, monkeypatch):
     before, write = paths_of(log.read()), Table._write
 
