@@ -1,6 +1,6 @@
 """Preparing text for language-model training: filtering, deduplication, tokens and shards.
 
-Operators take a DataFrame with an integer ``doc_id`` and a ``text``, and read no other column.
+Unless they name other columns, operators read just an integer ``doc_id`` and a ``text``.
 Nothing else in the library depends on this package.
 """
 
