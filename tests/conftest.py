@@ -19,8 +19,7 @@ from tests.support import read_rows, table_names, write_tables
 
 # A zone with daylight saving, so that any use of local time shows up as a wrong result.
 TIME_ZONE = "Europe/Tallinn"
-# Jobs this short end before the optimising compiler would pay off.
-JVM_OPTIONS = "-Xmx6g -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+JVM_OPTIONS = "-Xmx6g -XX:ReservedCodeCacheSize=512m"
 
 
 @pytest.fixture(scope="session")
