@@ -12,11 +12,13 @@ reader handle the files, on any file system, and a repeated task leaves nothing
 from __future__ import annotations
 
 import io
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from datetime import datetime, timezone
 from itertools import batched
+from typing import BinaryIO
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem, LocalFileSystem, SubTreeFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -28,6 +30,7 @@ from gablework.llm.warc_records import format_record, parse_record
 from gablework.operators.frames import row_digest, summarize, union_all
 from gablework.operators.matching import anti_join, semi_join
 from gablework.operators.skew import lookup
+from gablework.sources import files
 from gablework.sources.scratch import materialize, releasing_shuffles, scratch_scope
 
 # Fetching a record unpacks about so many bytes, and a task holds one bundle of this size at a time.
@@ -41,6 +44,7 @@ _RECORDS = (
     "record_id string, page_id bigint, url string, record_type string, payload_digest string,"
     " original_id string, payload binary"
 )
+_PAGE = ("page_id", "url", "string(payload) AS html")
 _ROWS_AT_ONCE = 256
 
 
@@ -93,21 +97,43 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     The columns are ``record_id``, ``page_id``, ``url``, ``record_type`` and ``payload_digest`` (the
     SHA-1 in base 32); a revisit has the ``original_id``, and a response the ``payload``.
     """
-    return _unpack(_bundles(spark, [f"{path}/bundles"]))
+    return _unpack(_bundles(spark, [f"{path}/bundles"]), _in_memory)
 
 
-def fetch_records(wanted: DataFrame, path: str) -> DataFrame:
+def fetch_records(wanted: DataFrame, path: str, direct: FileSystem | None = None) -> DataFrame:
     """Like ``read_records``, but only those whose ``record_id`` or ``page_id`` is ``wanted``.
 
     No other bundle is opened, and no other frame unpacked. Unknown and null ids find nothing.
+
+    Tasks seek to the footers and frames that they need, and read nothing else, if the archive lies
+    on a mounted disk or ``direct`` is given: a ``SubTreeFileSystem`` whose root is the archive.
+    Otherwise Spark's reader, which can't seek, hands them those bundles whole.
     """
     spark = wanted.sparkSession
     entries = semi_join(read_index(spark, path), wanted, wanted.columns)
     per_bundle = "collect_list(array(frame, offset, length)) AS places"
+    if direct := direct or _mounted(spark, path):
+        # A tiny entry stands for a whole frame, so Spark must not merge tasks by their bytes.
+        spread = entries.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "bundle")
+        places = summarize(spread, ["bundle"], per_bundle)
+        return _unpack(places, lambda row: direct.open_input_file(f"bundles/{row['bundle']}"))
+
     places = materialize(summarize(entries, ["bundle"], per_bundle))
     # One name per file, of which Spark itself keeps a list.
     needed = [f"{path}/bundles/{row.bundle}" for row in places.select("bundle").collect()]
-    return _unpack(_bundles(spark, needed).join(places, "bundle"))
+    return _unpack(_bundles(spark, needed).join(places, "bundle"), _in_memory)
+
+
+def fetch_pages(wanted: DataFrame, path: str, direct: FileSystem | None = None) -> DataFrame:
+    """Like ``read_pages``, for the records that ``fetch_records`` finds.
+
+    A response that they revisit is fetched once, however many of them do.
+    """
+    asked = materialize(fetch_records(wanted, path, direct))
+    revisited = asked.selectExpr("original_id AS record_id").dropna().distinct()
+    others = fetch_records(anti_join(revisited, asked, ["record_id"]), path, direct)
+    records = union_all([asked.selectExpr("*", "true AS is_asked"), others])
+    return resolve_revisits(records).where("is_asked").selectExpr(*_PAGE)
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
@@ -132,8 +158,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 
 def read_pages(spark: SparkSession, path: str) -> DataFrame:
     """The ``page_id``, ``url`` and ``html`` of every record, revisits included."""
-    pages = resolve_revisits(read_records(spark, path))
-    return pages.selectExpr("page_id", "url", "string(payload) AS html")
+    return resolve_revisits(read_records(spark, path)).selectExpr(*_PAGE)
 
 
 def _identified(rows: DataFrame, date: str) -> DataFrame:
@@ -163,27 +188,41 @@ def _bundles(spark: SparkSession, paths: list[str]) -> DataFrame:
     return found.selectExpr("substring_index(path, '/', -1) AS bundle", "content")
 
 
+def _mounted(spark: SparkSession, path: str) -> FileSystem | None:
+    """The archive as ordinary files, if that is what Spark takes it for."""
+    system, location = files.locate(spark, path)
+    uri = system.makeQualified(location).toUri()
+    if uri.getScheme() != "file":
+        return None
+    return SubTreeFileSystem(uri.getPath(), LocalFileSystem())
+
+
+def _in_memory(row: dict) -> BinaryIO:
+    return io.BytesIO(row["content"])
+
+
 def _directories(spark: SparkSession, path: str) -> DataFrame:
     schema = to_arrow_schema(StructType.fromDDL(_INDEX))
 
     def list_records(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for file in _rows(batches, at_once=1):
-            entries = Bundle(io.BytesIO(file["content"])).directory()
+            entries = Bundle(_in_memory(file)).directory()
             yield pa.record_batch([[file["bundle"]] * len(entries), *zip(*entries)], schema=schema)
 
     return _bundles(spark, [f"{path}/bundles"]).mapInArrow(list_records, _INDEX)
 
 
-def _unpack(bundles: DataFrame) -> DataFrame:
+def _unpack(bundles: DataFrame, open_bundle: Callable[[dict], BinaryIO]) -> DataFrame:
     """The records at each bundle's ``places``, or without that column all of them."""
     schema = to_arrow_schema(StructType.fromDDL(_RECORDS))
 
     def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for file in _rows(batches, at_once=1):
-            bundle = Bundle(io.BytesIO(file["content"]))
-            places = file.get("places") or [entry[-3:] for entry in bundle.directory()]
-            for some in batched(map(parse_record, bundle.records(places)), _ROWS_AT_ONCE):
-                yield pa.RecordBatch.from_pylist(list(some), schema)
+        for row in _rows(batches, at_once=1):
+            with open_bundle(row) as file:
+                bundle = Bundle(file)
+                places = row.get("places") or [entry[-3:] for entry in bundle.directory()]
+                for some in batched(map(parse_record, bundle.records(places)), _ROWS_AT_ONCE):
+                    yield pa.RecordBatch.from_pylist(list(some), schema)
 
     return bundles.mapInArrow(unpack, _RECORDS)
 

@@ -15,10 +15,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 import zstandard
+from pyarrow.fs import LocalFileSystem, SubTreeFileSystem
 
-from gablework.llm import jobs
+from gablework.llm import jobs, warc
 from gablework.llm.bundles import Bundle
 from gablework.llm.warc import (
+    fetch_pages,
     fetch_records,
     read_index,
     read_pages,
@@ -58,6 +60,20 @@ def archive(spark, tmp_path_factory) -> str:
     return path
 
 
+@pytest.fixture
+def as_if_remote(monkeypatch):
+    """Makes an archive count as one that only Spark can open."""
+    monkeypatch.setattr(warc, "_mounted", lambda spark, path: None)
+
+
+@pytest.fixture
+def no_whole_files(spark):
+    """Makes Spark refuse to read any bundle whole."""
+    spark.conf.set("spark.sql.sources.binaryFile.maxLength", "1")
+    yield
+    spark.conf.unset("spark.sql.sources.binaryFile.maxLength")
+
+
 def bundles_in(archive: str) -> list[Path]:
     return sorted(file for file in Path(archive).glob("bundles/part-*") if file.stat().st_size)
 
@@ -131,7 +147,7 @@ def test_the_index_and_the_seek_tables_lead_to_every_record(spark, archive):
         assert parse_record(record)["record_id"] == entry["record_id"]
 
 
-def test_a_record_is_fetched_from_its_own_frame_alone(spark, archive):
+def test_a_record_is_fetched_from_its_own_frame_alone(spark, archive, as_if_remote):
     wanted = spark.createDataFrame([(123,), (123,), (9999,), (None,)], "page_id bigint")
     fetched = fetch_records(wanted, archive)
     assert tuples(fetched, "page_id", "payload") == [(123, dict(PAGES)[123].encode())]
@@ -152,6 +168,24 @@ def test_a_record_is_fetched_from_its_own_frame_alone(spark, archive):
         assert file.n_bytes < 1500 < file.seek(0, io.SEEK_END)
 
 
+@pytest.mark.parametrize("ids", [(), (123, 123, 9999, None), (6, 8, 400, 401), (400, 599)])
+def test_pages_are_fetched_by_seeking_and_revisits_get_their_html(
+    spark, archive, no_whole_files, ids
+):
+    wanted = spark.createDataFrame([(n,) for n in ids], "page_id bigint")
+    expected = Counter((n, html or "") for n, html in PAGES if n is not None and n in ids)
+    assert Counter(tuples(fetch_pages(wanted, archive), "page_id", "html")) == expected
+
+
+def test_a_remote_archive_is_sought_in_through_the_given_file_system(
+    spark, archive, as_if_remote, no_whole_files
+):
+    wanted = spark.range(100, 400, 7).toDF("page_id")
+    fetched = fetch_records(wanted, archive, SubTreeFileSystem(archive, LocalFileSystem()))
+    expected = [(n, dict(PAGES)[n].encode()) for n in range(100, 400, 7)]
+    assert sorted(tuples(fetched, "page_id", "payload")) == expected
+
+
 def test_damage_never_passes_unnoticed(spark, archive):
     data = bundles_in(archive)[0].read_bytes()
     places = [entry[-3:] for entry in Bundle(io.BytesIO(data)).directory()]
