@@ -29,15 +29,17 @@ def expand_replies(
     and with nothing to train.
 
     A null role or text is empty. Null turn numbers come last, ties are ordered by role and text,
-    and a repeated row is another turn. Rows without ``conv_id`` form one conversation, and no rows
-    give no examples. Nothing is cut, so a conversation must fit in one value, as its last example
-    does. The turns are shuffled once, before they are multiplied.
+    and a repeated row is another turn. A row without ``conv_id`` is a conversation by itself, and
+    no rows give no examples. Nothing is cut, so a conversation must fit in one value, as its last
+    example does. The turns are shuffled once, before they are multiplied.
     """
     entry = (
         "struct(turn IS NULL AS is_null, turn,"
         " coalesce(role, '') AS role, coalesce(text, '') AS text)"
     )
-    ordered = summarize(turns, ["conv_id"], f"sort_array(collect_list({entry})) AS turns")
+    lone = turns.where("conv_id IS NULL").selectExpr("NULL AS conv_id", f"array({entry}) AS turns")
+    in_order = f"sort_array(collect_list({entry})) AS turns"
+    ordered = summarize(turns.where("conv_id IS NOT NULL"), ["conv_id"], in_order).union(lone)
     start, end, trained = literal(TURN_START), literal(TURN_END), literal(trained_role)
     written = rf"concat({start}, url_encode(t.role), '\n', {escape('t.text')}, {end})"
     ends_example = f"turns[n - 1].role = {trained} OR ({keep_unanswered} AND n = size(turns))"
@@ -67,7 +69,8 @@ def read_back(examples: DataFrame) -> DataFrame:
     """What the formatted examples of each conversation hold, taken from their text alone.
 
     Gives ``conv_id``, the ``turns`` (role and text) of its whole example or null without one, the
-    ``trained`` text of all its examples in order, and their ``formatted_chars`` together.
+    ``trained`` text of all its examples in order, and their ``formatted_chars`` together. Each
+    example without ``conv_id`` has a row of its own.
     """
     marked = f"slice(split(text, {literal(re.escape(TURN_START))}), 2, n_turns)"
     header = r"instr(t, '\n')"
@@ -80,13 +83,14 @@ def read_back(examples: DataFrame) -> DataFrame:
         f"{unescape('substring(text, loss_start + 1, loss_stop - loss_start)')} AS reply",
         "length(text) AS chars",
     )
+    lone = parsed.where("conv_id IS NULL").select("conv_id", "turns", "reply", "chars")
     return summarize(
-        parsed,
+        parsed.where("conv_id IS NOT NULL"),
         ["conv_id"],
         "any_value(turns, true) AS turns",
         "concat_ws('', sort_array(collect_list(struct(n_turns, reply))).reply) AS trained",
         "sum(chars) AS formatted_chars",
-    )
+    ).union(lone)
 
 
 def escape(text: str) -> str:

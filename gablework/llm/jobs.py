@@ -167,21 +167,22 @@ def chat_digests(turns: DataFrame) -> DataFrame:
 
 CHAT_DIGESTS_SQL = r"""
 WITH turns AS (
-    SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text
+    SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text,
+           CASE WHEN conv_id IS NULL THEN row_number() OVER () END AS lone
     FROM conversations),
 sized AS (
-    SELECT *, row_number() OVER so_far AS place, count(*) OVER (PARTITION BY conv_id) AS last,
+    SELECT *, row_number() OVER so_far AS place, count(*) OVER (PARTITION BY conv_id, lone) AS last,
            sum(24 + length(url_encode(role)) + length(text)
                + len(regexp_extract_all(text, '<\\*\|'))) OVER so_far AS chars
     FROM turns
-    WINDOW so_far AS (PARTITION BY conv_id ORDER BY turn NULLS LAST, role, text
+    WINDOW so_far AS (PARTITION BY conv_id, lone ORDER BY turn NULLS LAST, role, text
                       ROWS UNBOUNDED PRECEDING)),
 joined AS (
     SELECT conv_id, count(*) AS n_turns,
            string_agg(role || chr(10) || text || chr(10), '' ORDER BY place) AS whole,
            coalesce(string_agg(text, '' ORDER BY place) FILTER (role = 'assistant'), '') AS loss,
            sum(chars) FILTER (role = 'assistant' OR place = last) AS chars
-    FROM sized GROUP BY conv_id)
+    FROM sized GROUP BY conv_id, lone)
 SELECT conv_id, n_turns, sha256(whole) AS turns_sha256, length(loss) AS loss_chars,
        sha256(loss) AS loss_sha256, chars::BIGINT AS formatted_chars
 FROM joined

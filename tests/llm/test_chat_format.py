@@ -5,7 +5,7 @@ All chat turns here are made up for the tests.
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from hashlib import sha256
 
 import duckdb
@@ -14,7 +14,7 @@ import pyarrow.parquet as pq
 from gablework.llm import jobs
 from gablework.llm.chat_format import expand_replies, read_back
 from tests.llm.support import nulls_last
-from tests.support import assert_same_table, dicts, tuples
+from tests.support import assert_same_table, dicts, shuffles, tuples
 
 
 def conversations(spark, rows):
@@ -46,15 +46,35 @@ def test_odd_conversations_read_back_exactly(spark, rng):
     ]
     rows += [*rows[:40], (70, 0, "assistant", "long " * 100_000), (71, 0, "user", "unanswered")]
     grouped = defaultdict(list)
-    for conv_id, turn, role, words in rows:
-        grouped[conv_id].append((nulls_last(turn), role or "", words or ""))
+    for number, (conv_id, turn, role, words) in enumerate(rows):
+        lone = number if conv_id is None else None
+        grouped[conv_id, lone].append((nulls_last(turn), role or "", words or ""))
+    expected = Counter()
+    for (conv_id, _), own in grouped.items():
+        turns = tuple((role, words) for _, role, words in sorted(own))
+        trained = "".join(words for role, words in turns if role == "assistant")
+        expected[conv_id, turns, trained] += 1
     found = dicts(read_back(expand_replies(conversations(spark, rows), keep_unanswered=True)))
-    assert len(found) == len(grouped)
-    for row in found:
-        in_order = sorted(grouped[row["conv_id"]])
-        turns = [{"role": role, "text": words} for _, role, words in in_order]
-        assert row["turns"] == turns
-        assert row["trained"] == "".join(t["text"] for t in turns if t["role"] == "assistant")
+    assert expected == Counter(
+        (row["conv_id"], tuple((t["role"], t["text"]) for t in row["turns"]), row["trained"])
+        for row in found
+    )
+
+
+def test_rows_without_a_conversation_are_never_gathered(spark):
+    turns = spark.range(0, 30_000, 1, 4).selectExpr(
+        "IF(id < 10, id % 2, NULL) AS conv_id", "id AS turn", "'assistant' AS role", "'ok' AS text"
+    )
+    digests = jobs.chat_digests(turns)
+    assert Counter((row.conv_id, row.n_turns) for row in digests.collect()) == {
+        (0, 5): 1,
+        (1, 5): 1,
+        (None, 1): 29_990,
+    }
+    assert sum(n_rows for _, n_rows in shuffles(digests)) == 2
+    with duckdb.connect() as database:
+        database.register("conversations", turns.toArrow())
+        assert_same_table(digests.toArrow(), database.sql(jobs.CHAT_DIGESTS_SQL).to_arrow_table())
 
 
 def test_no_rows_give_no_rows(spark):
