@@ -15,6 +15,7 @@ from gablework.operators.validation import IS_CLEAN, validate, with_verdicts
 from gablework.schema import LISTINGS
 from gablework.session import together
 from gablework.sources.deliveries import read_insert
+from gablework.sources.revision import revise, selected
 from gablework.sources.scratch import materialize
 from gablework.sources.store import Store, working_copy
 
@@ -39,7 +40,7 @@ def merge_listings(store: Store, offered: DataFrame, parents: Store | None = Non
 
     Only the last valid offer of each home counts. Every stored listing of that home takes its price
     and status; a home that isn't stored yet is appended. Merging the same rows again changes
-    nothing.
+    nothing. Only changed listings are shuffled whole, and only their folders are rewritten.
     """
     stored = store.read(LISTINGS)
     latest, first_id = together(
@@ -55,10 +56,12 @@ def merge_listings(store: Store, offered: DataFrame, parents: Store | None = Non
         lambda: number_rows(unknown, ["seq"], "property_id", start=first_id),
     )
 
-    updated = stored.join(changes, "property_id", "left").withColumns(
+    ids = changes.select("property_id")
+    updated = selected(stored, ids).join(changes, "property_id")
+    updated = updated.withColumns(
         {name: F.coalesce(f"new_{name}", name) for name in ("price", "status")}
     )
-    store.table(LISTINGS).replace(union_all([updated, added]).select(*LISTINGS.names))
+    revise(store.table(LISTINGS), ids, union_all([updated, added]).select(*LISTINGS.names))
 
     outcome = (
         f"CASE WHEN property_id >= {first_id} THEN 'inserted' "

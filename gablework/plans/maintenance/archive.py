@@ -1,7 +1,8 @@
 """Moving old rows out of the live database, without leaving a remaining row an orphan.
 
 Tables take their turn children first. When a parent's turn comes, its children in the store are
-thus just those that stay, and they are what holds it back.
+thus just those that stay, and they are what holds it back. Only folders that lose a row are
+rewritten, so in a store divided by status and month, open listings and later months stay in place.
 """
 
 from __future__ import annotations
@@ -11,12 +12,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gablework.functions.clock import instant
 from gablework.operators.frames import summarize, union_all
 from gablework.operators.id_set import IdSet
-from gablework.operators.matching import anti_join, split_rows
 from gablework.schema import FAVORITES, IMAGES, INQUIRIES, LISTINGS, TABLES, USERS, TableSpec
 from gablework.session import for_each
+from gablework.sources.division import Before, OneOf
+from gablework.sources.revision import Selection, revise, selected
 from gablework.sources.scratch import materialize, scratch_scope
 from gablework.sources.store import Store, working_copy
 from gablework.sources.table import output_folder
@@ -49,23 +50,22 @@ def archive_store(store: Store, archive: Store, cutoff: datetime) -> None:
     if store.root.rstrip("/") == archive.root.rstrip("/"):
         raise ValueError(f"The store in {store.root} can't be its own archive.")
 
-    def move(spec: TableSpec, moving: DataFrame, staying: DataFrame) -> None:
+    def move(spec: TableSpec, moving: DataFrame, selection: Selection) -> None:
         if not moving.isEmpty():
             label = f"archived-{uuid.uuid4().hex}"
             store.retire_ids(spec, label)
             archive.table(spec).append(moving, label)
-            store.table(spec).replace(staying, label)
+            revise(store.table(spec), selection, label=label)
 
     def move_due(spec: TableSpec) -> None:
-        rows, is_due = store.read(spec), _is_due(spec, cutoff)
-        move(spec, rows.where(is_due), rows.where(f"NOT {is_due} OR {spec.time} IS NULL"))
+        move(spec, _due_rows(store, spec, cutoff), Before(spec.time, cutoff).on_rows)
 
     def move_unheld(parent: TableSpec, *attached: TableSpec) -> None:
-        due = store.read(parent).where(_is_due(parent, cutoff)).select(parent.key)
+        due = _due_rows(store, parent, cutoff).select(parent.key)
         marked = IdSet.of(_holds_on(store, parent), parent.key).mark(due, parent.key, "is_held")
         free = materialize(marked.where("NOT is_held").select(parent.key))
         for spec in (*attached, parent):
-            move(spec, *split_rows(store.read(spec), free, [parent.key]))
+            move(spec, selected(store.read(spec), free), free)
 
     archive.create_tables()
     with scratch_scope(store.spark):
@@ -86,14 +86,16 @@ def archiving_outcomes(store: Store, archive: Store, cutoff: datetime) -> DataFr
     outcomes = [show(archive.read(spec), spec, "archived", "0L") for spec in TABLES]
     for spec in (USERS, LISTINGS):
         holds = summarize(_holds_on(store, spec), [spec.key], "count(*) AS holders")
-        due = store.read(spec).where(_is_due(spec, cutoff))
+        due = _due_rows(store, spec, cutoff)
         outcomes.append(show(due.join(holds, spec.key), spec, "held", "holders"))
     return union_all(outcomes)
 
 
-def _is_due(spec: TableSpec, cutoff: datetime) -> str:
-    is_old = f"{spec.time} < {instant(cutoff)}"
-    return f"({is_old} AND status = 'sold')" if spec is LISTINGS else f"({is_old})"
+def _due_rows(store: Store, spec: TableSpec, cutoff: datetime) -> DataFrame:
+    is_old = Before(spec.time, cutoff)
+    if spec is LISTINGS:
+        return store.read(spec, OneOf("status", ("sold",))).where(is_old.on_rows)
+    return store.read(spec, is_old)
 
 
 def _holds_on(store: Store, parent: TableSpec) -> DataFrame:
@@ -111,4 +113,4 @@ def _finish_stopped_move(store: Store, archive: Store, spec: TableSpec) -> None:
     live, archived = store.table(spec), archive.table(spec)
     label = store.retired_ids(spec).last_label()
     if label and archived.has_commit(label) and not live.has_commit(label):
-        live.replace(anti_join(live.read(), archived.read_commit(label), [spec.key]), label)
+        revise(live, archived.read_commit(label).select(spec.key), label=label)

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from gablework.operators.frames import row_digest, union_all
-from gablework.operators.matching import anti_join, semi_join
+from gablework.operators.matching import semi_join
 from gablework.schema import LEVELS, TABLES, TableSpec
 from gablework.session import for_each
+from gablework.sources.revision import revise
 from gablework.sources.scratch import materialize, scratch_scope
 from gablework.sources.store import Store
 from gablework.sources.table import Table, publish
@@ -64,7 +65,7 @@ def apply_changes(store: Store, changes: str) -> None:
     """Give every changed id its new row or none. Doing so again, or after a stop, does no harm.
 
     Parents gain their new rows before the children change, and lose their old ones afterwards. So
-    no stop leaves a row an orphan that is none in either copy.
+    no stop leaves a row an orphan that is none in either copy. Folders without a changed id stay.
     """
 
     def apply(spec: TableSpec, which: str) -> None:
@@ -72,9 +73,7 @@ def apply_changes(store: Store, changes: str) -> None:
         if changed.isEmpty():
             return
         ids = changed.selectExpr(f"row_id AS {spec.key}")
-        untouched = anti_join(store.read(spec), ids, [spec.key])
-        current = changed.where("change <> 'delete'").select("new.*")
-        store.table(spec).replace(untouched.unionByName(current))
+        revise(store.table(spec), ids, changed.where("change <> 'delete'").select("new.*"))
 
     parents = [spec for level in LEVELS[:-1] for spec in level]
     with scratch_scope(store.spark):

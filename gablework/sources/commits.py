@@ -2,6 +2,7 @@
 
     users.parquet                        an export, which counts as commit 0
     users/00000001-append-<id>-<label>/  a commit; a divided one has ``append.<division>``
+    users/_kept/<commit>.json            the earlier folders that a ``revise`` commit leaves in use
     users/_compacted/<n>-<id>/           a compaction: ``state.json``, ``labels`` and ``rows``
     users/_compacted/<n>-<id>/00000009-append-<id>-<label>/
 
@@ -14,17 +15,17 @@ import json
 import posixpath
 import re
 import uuid
-from collections.abc import Iterable
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, replace
 
 from pyspark.sql import SparkSession
 
 from gablework.sources import files
 from gablework.sources.division import FILED_UNDER, Division
 
-APPEND, REPLACE, RESET, COMPACT = "append", "replace", "reset", "compact"
+APPEND, REPLACE, REVISE, RESET, COMPACT = "append", "replace", "revise", "reset", "compact"
 
-_COMMIT_NAME = re.compile(r"(\d+)-(append|replace|reset)\.?([\w.]*)-[0-9a-f]+-?(.*)")
+_COMMIT_NAME = re.compile(r"(\d+)-(append|replace|revise|reset)\.?([\w.]*)-[0-9a-f]+-?(.*)")
 
 
 @dataclass(frozen=True)
@@ -46,7 +47,8 @@ class Commit:
     """A finished write. Its ``label`` lets a restarted job see that the work is done.
 
     A compaction stands for all commits before it. It takes over the last one's number and label,
-    names the folders that it has ``kept`` as they were, and remembers the ``last_reset``.
+    names the folders that it has ``kept`` as they were, and remembers the ``last_reset``. A revision
+    replaces the table's content but for the folders that it has ``kept``.
     """
 
     number: int
@@ -61,7 +63,12 @@ class Commit:
     def folders(self) -> list[Folder]:
         if self.kind == COMPACT:
             return [*self.kept, Folder(f"{self.path}/rows", None)]
-        return [Folder(self.path, self.label)]
+        return [*self.kept, Folder(self.path, self.label)]
+
+    @property
+    def labelled_folders(self) -> list[Folder]:
+        """Its ``folders``, less those that an earlier commit of the history accounts for."""
+        return self.folders[len(self.kept) :] if self.kind == REVISE else self.folders
 
 
 @dataclass(frozen=True)
@@ -84,6 +91,9 @@ class History:
                 number, kind, division, label = parts.groups()
                 division = Division.parse(division)
                 commits.append(Commit(int(number), kind, label, f"{home}/{name}", division))
+        for at in [at for at, commit in enumerate(commits) if commit.kind == REVISE][-1:]:
+            kept = json.loads(files.read_text(spark, _list_of_kept(commits[at].path)))
+            commits[at] = replace(commits[at], kept=_absolute(path, kept))
         return cls(path, tuple(commits))
 
     @property
@@ -97,7 +107,7 @@ class History:
     @property
     def current(self) -> tuple[Commit, ...]:
         """The commits that make up the table's rows."""
-        return self._since_last(REPLACE, RESET)
+        return self._since_last(REPLACE, REVISE, RESET)
 
     @property
     def remembered(self) -> tuple[Commit, ...]:
@@ -115,6 +125,10 @@ class History:
         name = "-".join(filter(None, [f"{number:08d}", kind, uuid.uuid4().hex[:8], label]))
         return f"{self.compaction.path if self.compaction else self.path}/{name}"
 
+    def begin_revision(self, spark: SparkSession, commit: str, kept: Iterable[Folder]) -> None:
+        """Put on record what the revision that is about to be written to ``commit`` keeps."""
+        files.write_text(spark, _list_of_kept(commit), json.dumps(_relative(self.path, kept)))
+
     def begin_compaction(self, spark: SparkSession, kept: Iterable[Folder]) -> str:
         """Make the folder of a new compaction, which counts once its ``rows`` are complete."""
         before = posixpath.basename(self.compaction.path)[:8] if self.compaction else 0
@@ -123,7 +137,7 @@ class History:
             "number": self.last.number,
             "label": self.last.label,
             "division": str(self.last.division or ""),
-            "kept": {folder.path.removeprefix(self.path): folder.label for folder in kept},
+            "kept": _relative(self.path, kept),
             "last_reset": self.last_reset,
         }
         files.write_text(spark, f"{home}/state.json", json.dumps(state))
@@ -142,6 +156,20 @@ def _read_compaction(spark: SparkSession, table: str, home: str) -> Commit:
         state["label"],
         home,
         Division.parse(state["division"]),
-        tuple(Folder(table + place, label) for place, label in state["kept"].items()),
+        _absolute(table, state["kept"]),
         state["last_reset"],
     )
+
+
+def _list_of_kept(commit: str) -> str:
+    home, name = posixpath.split(commit)
+    return f"{home}/_kept/{name}.json"
+
+
+def _relative(table: str, folders: Iterable[Folder]) -> dict[str, str | None]:
+    """Folders as they are put on record, so that a table can be moved."""
+    return {folder.path.removeprefix(table): folder.label for folder in folders}
+
+
+def _absolute(table: str, places: Mapping[str, str | None]) -> tuple[Folder, ...]:
+    return tuple(Folder(table + place, label) for place, label in places.items())

@@ -108,4 +108,19 @@ class Since:
         return f"{FILED_UNDER} >= {division.key_of(instant(self.moment))}"
 
 
-Condition = OneOf | Since
+@dataclass(frozen=True)
+class Before:
+    """The rows whose time ``column`` is strictly before ``moment``."""
+
+    column: str
+    moment: datetime
+
+    @property
+    def on_rows(self) -> str:
+        return f"{self.column} < {instant(self.moment)}"
+
+    def on_partitions(self, division: Division) -> str:
+        return f"{FILED_UNDER} <= {division.key_of(instant(self.moment))}"
+
+
+Condition = OneOf | Since | Before

@@ -19,7 +19,16 @@ from pyspark.sql.types import DataType, StringType, StructField, StructType
 from gablework.functions.text import literal
 from gablework.operators.frames import empty_frame, union_all
 from gablework.sources import files
-from gablework.sources.commits import APPEND, COMPACT, REPLACE, RESET, Commit, Folder, History
+from gablework.sources.commits import (
+    APPEND,
+    COMPACT,
+    REPLACE,
+    RESET,
+    REVISE,
+    Commit,
+    Folder,
+    History,
+)
 from gablework.sources.division import FILED_UNDER, Condition, Division
 from gablework.sources.scratch import new_folder
 
@@ -157,6 +166,16 @@ class Table:
                     found.append(folder)
         return found
 
+    def read_folders(self, folders: Sequence[Folder]) -> DataFrame:
+        """The rows of some of the ``folders``."""
+        return self._read(folders, self.schema)
+
+    def replace_folders(self, folders: Collection[Folder], rows: DataFrame, label: str = "") -> None:
+        """Like ``replace``, but ``rows`` take the place of these ``folders`` only."""
+        gone = set(folders)
+        kept = [folder for folder in self.folders() if folder not in gone]
+        self._commit(REVISE if kept else REPLACE, rows, label, kept)
+
     def read_with_labels(self, folders: Sequence[Folder]) -> DataFrame:
         """The rows of some of the ``folders``, each with its label as ``written_as``."""
         rows = self._read(folders, _with(self.schema, WRITTEN_AS, StringType()))
@@ -222,7 +241,8 @@ class Table:
 
     def _read_labelled(self, is_wanted: Callable[[str], bool], on_rows: str) -> DataFrame:
         commits = self.history().remembered
-        folders, nested = [f for c in commits for f in c.folders], any(c.division for c in commits)
+        folders = [folder for commit in commits for folder in commit.labelled_folders]
+        nested = any(commit.division for commit in commits)
         named = [f for f in folders if f.label is not None and is_wanted(f.label)]
         rows = self._read(named, self.schema, nested)
         if mixed := [folder for folder in folders if folder.label is None]:
@@ -245,23 +265,31 @@ class Table:
             raise FileNotFoundError(f"No table has been written to {self.path}.")
         return empty_frame(self.spark, schema)
 
-    def _commit(self, kind: str, rows: DataFrame, label: str) -> None:
+    def _commit(self, kind: str, rows: DataFrame, label: str, kept: Sequence[Folder] = ()) -> None:
         if not re.fullmatch(r"[A-Za-z0-9_.-]*", label):
             raise ValueError(f"A label may hold letters, digits, '_', '.' and '-', not {label!r}.")
         history = self.history()
         if not (label and label in self._labels(history, label)):
             division = history.last.division if history.last else self.first_division
-            self._write_commit(history, kind, rows, label, division)
+            self._write_commit(history, kind, rows, label, division, kept)
 
     def _write_commit(
-        self, history: History, kind: str, rows: DataFrame, label: str, division: Division | None
+        self,
+        history: History,
+        kind: str,
+        rows: DataFrame,
+        label: str,
+        division: Division | None,
+        kept: Sequence[Folder] = (),
     ) -> None:
         if self.schema and rows.schema.simpleString() != self.schema.simpleString():
             raise ValueError(
                 f"{self.path} holds {self.schema.simpleString()}, not {rows.schema.simpleString()}."
             )
-        # A reset has no partition, and its one empty file keeps the schema on record.
         folder = history.next_commit(kind, label, division)
+        if kind == REVISE:
+            history.begin_revision(self.spark, folder, kept)
+        # A reset has no partition, and its one empty file keeps the schema on record.
         self._write(rows, folder, None if kind == RESET else division, gather=True)
 
     def _write(
