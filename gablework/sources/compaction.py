@@ -63,6 +63,11 @@ def compact_when_due(table: Table) -> None:
         compact(table)
 
 
+def shorten_history(table: Table) -> None:
+    """See that readers list none of the commits so far. No data file is rewritten."""
+    merge_folders(table, {})
+
+
 def merge_folders(
     table: Table, sizes: Mapping[Folder, Size], target_bytes: int = TARGET_FILE_BYTES
 ) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql.types import BooleanType, LongType, StructType
 from gablework.operators.frames import union_all
 from gablework.operators.ranking import first_per_group
 from gablework.operators.skew import lookup
-from gablework.sources.compaction import COMPACT_EVERY
+from gablework.sources.compaction import COMPACT_EVERY, shorten_history
 from gablework.sources.division import Division
 from gablework.sources.table import Table
 
@@ -19,8 +19,9 @@ class KeyedTable:
     """One current row per key.
 
     A merge appends only the changed rows, and readers take each key's newest. Every
-    ``compact_every`` merges, the table is rewritten without its outdated rows. Merging the same
-    changes twice does no harm. A ``division`` must be by one of the keys.
+    ``compact_every`` merges, the table is rewritten without its outdated rows, and readers no longer
+    list the commits before. Merging the same changes twice does no harm. A ``division`` must be by
+    one of the keys.
     """
 
     def __init__(
@@ -62,6 +63,7 @@ class KeyedTable:
         )
         if version % self._compact_every == 0:
             self._table.replace(self._current(self._table.read()))
+            shorten_history(self._table)
 
     def _current(self, versions: DataFrame) -> DataFrame:
         newest = first_per_group(versions, self._keys, ["_version DESC", "_gone"])

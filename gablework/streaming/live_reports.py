@@ -15,6 +15,7 @@ from gablework.operators.sizing import fits_broadcast, measured
 from gablework.operators.skew import lookup
 from gablework.plans.reports import standard
 from gablework.schema import INQUIRIES, LISTINGS
+from gablework.sources.compaction import compact_when_due
 from gablework.sources.store import read_table
 from gablework.sources.table import Table, output_folder
 from gablework.streaming.keyed_table import KeyedTable
@@ -68,7 +69,9 @@ def track_recent_inquiries(
         if result.exists():
             rows = rows.unionByName(result.read().drop("row_no"))
         newest = top_k_per_group(rows, ["city_key"], standard.NEWEST_FIRST, k)
-        result.replace(newest.select("city_key", "row_no", *_SHOWN), label)
+        newest = newest.select("city_key", "row_no", *_SHOWN)
+        result.replace(newest, label)
+        compact_when_due(Table(spark, result.path, newest.schema))
 
     is_recent = standard.last_days(now, standard.RECENT_DAYS).on_rows
     recent = inquiries.where(is_recent).select(*standard.INQUIRY_COLUMNS)

@@ -10,6 +10,7 @@ import pytest
 
 from gablework.plans.loading.load import ledger_table
 from gablework.schema import FAVORITES, INQUIRIES, LISTINGS, USERS
+from gablework.sources import compaction
 from gablework.sources.store import Store
 from gablework.sources.table import Table
 from gablework.streaming.bursts import track_bursts
@@ -134,6 +135,17 @@ def test_newest_inquiries_are_not_doubled_by_a_restart(inquiries, tmp_path, cras
     assert sorted(tuples(newest.read(), "row_no", "inquiry_id")) == [(1, 3), (2, 2)]
 
 
+def test_the_newest_inquiries_keep_a_short_history(inquiries, tmp_path, monkeypatch):
+    monkeypatch.setattr(compaction, "COMPACT_EVERY", 2)
+    parents = write_tables(tmp_path / "db", users=[user(1)], listings=[listing(1)])
+    writer, newest = track_recent_inquiries(inquiries.stream, parents, str(tmp_path / "out"), k=2)
+    for n in (1, 2, 3):
+        inquiries.send(inquiry(n, inquiry_at=at(n)))
+        catch_up(writer)
+    assert sorted(tuples(newest.read(), "row_no", "inquiry_id")) == [(1, 3), (2, 2)]
+    assert [commit.number for commit in newest.history().commits] == [2, 3]
+
+
 def test_late_inquiries_unite_and_complete_bursts(inquiries, tmp_path, crash_and_restart):
     writer, bursts = track_bursts(inquiries.stream, str(tmp_path / "out"))
     minutes = {1: [0, 30, 60, 90, 120, 180, 200, 220, 900, 900, 901], 2: [0, 30]}
@@ -248,3 +260,6 @@ def test_compaction_keeps_only_the_current_rows(spark, tmp_path):
     table.merge(rows(2, 4, "new"), replaced=rows(1, 3, "old"))
     assert sorted(tuples(table.read())) == [(0, "old"), (2, "new"), (3, "new")]
     assert len(published(spark, str(tmp_path))) == 3
+    table.merge(rows(3, 4, "newer"))
+    assert sorted(tuples(table.read())) == [(0, "old"), (2, "new"), (3, "newer")]
+    assert [commit.number for commit in Table(spark, str(tmp_path)).history().commits] == [5]
