@@ -47,8 +47,8 @@ class Commit:
     """A finished write. Its ``label`` lets a restarted job see that the work is done.
 
     A compaction stands for all commits before it. It takes over the last one's number and label,
-    names the folders that it has ``kept`` as they were, and remembers the ``last_reset``. A revision
-    replaces the table's content but for the folders that it has ``kept``.
+    names the folders that it has ``kept`` as they were, and remembers the ``last_reset``. A
+    revision replaces the table's content but for the folders that it has ``kept``.
     """
 
     number: int

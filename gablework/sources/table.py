@@ -170,7 +170,9 @@ class Table:
         """The rows of some of the ``folders``."""
         return self._read(folders, self.schema)
 
-    def replace_folders(self, folders: Collection[Folder], rows: DataFrame, label: str = "") -> None:
+    def replace_folders(
+        self, folders: Collection[Folder], rows: DataFrame, label: str = ""
+    ) -> None:
         """Like ``replace``, but ``rows`` take the place of these ``folders`` only."""
         gone = set(folders)
         kept = [folder for folder in self.folders() if folder not in gone]

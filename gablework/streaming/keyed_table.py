@@ -19,9 +19,9 @@ class KeyedTable:
     """One current row per key.
 
     A merge appends only the changed rows, and readers take each key's newest. Every
-    ``compact_every`` merges, the table is rewritten without its outdated rows, and readers no longer
-    list the commits before. Merging the same changes twice does no harm. A ``division`` must be by
-    one of the keys.
+    ``compact_every`` merges, the table is rewritten without its outdated rows, and readers no
+    longer list the commits before. Merging the same changes twice does no harm. A ``division``
+    must be by one of the keys.
     """
 
     def __init__(

@@ -95,7 +95,7 @@ def test_a_failed_revision_changes_nothing(spark, tmp_path):
 
 
 @pytest.mark.runs("archive_old_rows")
-def test_archiving_leaves_later_months_and_open_listings_in_place(spark, run, marketplace, tmp_path):
+def test_archiving_leaves_later_months_and_open_listings_alone(spark, run, marketplace, tmp_path):
     live, old = Store(spark, str(tmp_path / "live")), Store(spark, str(tmp_path / "old"))
     divide_tables(Store(spark, marketplace), live)
     before = {spec: set(live.read(spec).inputFiles()) for spec in (LISTINGS, FAVORITES, INQUIRIES)}
