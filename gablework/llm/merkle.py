@@ -15,9 +15,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gablework.functions.text import literal
 from gablework.operators.frames import summarize, union_all
+from gablework.operators.matching import semi_join
 from gablework.operators.numbering import number_rows
 from gablework.operators.skew import lookup
 from gablework.sources import files
@@ -28,6 +30,7 @@ LEAF_COLUMNS = ("doc_id", "source", "lang", "n_chars", "text")
 # A node knows its tree, its position on its level, and how wide that level of the tree is.
 _NODE = "tree bigint, position bigint, width bigint, digest string"
 _NO_PROOF = "CAST(array() AS array<struct<before: string, after: string>>)"
+_DIGESTS = literal(r"\A(?:[0-9a-f]{64})*+\z")
 
 
 @dataclass(frozen=True)
@@ -59,6 +62,19 @@ class Manifest:
         """
         return self._with_proofs(self._bottom("leaves"))
 
+    def prove(self, docs: DataFrame) -> DataFrame:
+        """An extract of the dataset with a ``proof`` beside each row, ready for ``check_proofs``.
+
+        Every row stays, with all its columns but an earlier ``proof``. One that isn't listed gets
+        null, and repeated rows get the proof of the first. Only these rows' ancestors are shuffled.
+        """
+        rows = docs.drop("proof").selectExpr(f"{_leaf(self.columns)} AS digest", "struct(*) AS row")
+        listed = semi_join(self._bottom("leaves"), rows, ["digest"])
+        firsts = summarize(listed, ["digest"], "min(struct(tree, position, width)) AS place")
+        proofs = self._with_proofs(materialize(firsts.select("digest", "place.*")), is_extract=True)
+        proofs = materialize(proofs.selectExpr("leaf AS digest", "proof"))
+        return lookup(rows, proofs, ["digest"], "left").select("row.*", "proof")
+
     def verify(self, docs: DataFrame) -> DataFrame:
         """The ``proofs``, with the ``folded_root`` that ``docs`` lead to and if it is ``verified``.
 
@@ -72,10 +88,9 @@ class Manifest:
         listed = self._bottom("leaves").selectExpr("*", "struct(doc_id) AS id")
         met = lookup(lookup(listed, same, ["digest"], "left"), by_id, ["id"], "left", listed)
         met = met.selectExpr("* EXCEPT (id, same, namesake)", "coalesce(same, namesake) AS offered")
-        step = "(node, siblings) -> sha2(concat(siblings.before, node, siblings.after), 256)"
         return self._with_proofs(met).selectExpr(
             "* EXCEPT (offered)",
-            f"aggregate(proof, offered, {step}) AS folded_root",
+            f"{_folded('offered')} AS folded_root",
             "folded_root <=> root AS verified",
         )
 
@@ -91,13 +106,13 @@ class Manifest:
     def _bottom(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.path}/{name}/0")
 
-    def _with_proofs(self, leaves: DataFrame) -> DataFrame:
+    def _with_proofs(self, leaves: DataFrame, is_extract: bool = False) -> DataFrame:
         summit = self.spark.range(1).selectExpr(
             "id AS tree", f"{self.levels['sources']} AS height", f"{_NO_PROOF} AS proof"
         )
         sources = self._descend("sources", self._bottom("sources"), summit)
         tops = sources.selectExpr("position AS tree", "height", "digest AS subroot", "proof")
-        return self._descend("leaves", leaves, materialize(tops)).selectExpr(
+        return self._descend("leaves", leaves, materialize(tops), is_extract).selectExpr(
             "* EXCEPT (tree, position, width, digest, subroot, proof)",
             "digest AS leaf",
             "subroot",
@@ -105,10 +120,13 @@ class Manifest:
             "proof",
         )
 
-    def _descend(self, name: str, bottom: DataFrame, tops: DataFrame) -> DataFrame:
+    def _descend(
+        self, name: str, bottom: DataFrame, tops: DataFrame, is_extract: bool = False
+    ) -> DataFrame:
         """Hand the columns of each tree's top down to its ``bottom``, and lengthen its ``proof``.
 
         A node takes them from its parent, so the longest proofs are shuffled once per parent only.
+        If the bottom is only an extract, each level is cut down to its ancestors as it is read.
         """
         slots, handed = _slots(self.fanout), tops.drop("tree", "height").columns
 
@@ -121,6 +139,9 @@ class Manifest:
         found, folder = None, f"{self.path}/{name}"
         for height in reversed(range(self.levels[name] + 1)):
             level = _level(self.spark, folder, height, self.fanout) if height else bottom
+            if is_extract and height:
+                ancestor = ["tree", f"position DIV {self.fanout**height}L AS position"]
+                level = semi_join(level, bottom.selectExpr(*ancestor), ["tree", "position"])
             own_tops = tops.where(f"height = {height}").drop("height")
             parts = [level.where("width = 1").join(own_tops, "tree")]
             if found is not None:
@@ -168,6 +189,25 @@ def write_manifest(
     return Manifest(spark, path, **description)
 
 
+def check_proofs(
+    docs: DataFrame, root: str | None, columns: Sequence[str] = LEAF_COLUMNS
+) -> DataFrame:
+    """``docs`` with ``verified``: whether a row's ``proof`` shows it to lie under a trusted root.
+
+    It takes one scan, and no manifest. A null proof or root verifies nothing, and an earlier
+    ``verified`` is replaced. Siblings must be whole digests: otherwise a listed text that quotes
+    the leaf of some other row could pass for that row's parent.
+    """
+    is_whole = f"step -> step.before RLIKE {_DIGESTS} AND step.after RLIKE {_DIGESTS}"
+    holds = f"forall(proof, {is_whole}) AND {_folded(_leaf(columns))} = {literal(root)}"
+    return docs.withColumn("verified", F.expr(f"coalesce({holds}, false)"))
+
+
+def _folded(leaf: str) -> str:
+    step = "(node, siblings) -> sha2(concat(siblings.before, node, siblings.after), 256)"
+    return f"aggregate(proof, {leaf}, {step})"
+
+
 def _leaf(columns: Sequence[str]) -> str:
     values = (f"string(`{name}`)" for name in columns)
     fields = (f"coalesce(concat(octet_length({value}), ':', {value}), '-')" for value in values)

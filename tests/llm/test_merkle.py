@@ -11,7 +11,7 @@ import pytest
 
 from gablework.llm import jobs
 from gablework.llm.corpus import read_corpus
-from gablework.llm.merkle import LEAF_COLUMNS, Manifest, write_manifest
+from gablework.llm.merkle import LEAF_COLUMNS, Manifest, check_proofs, write_manifest
 from tests.llm.support import documents, odd_rows
 from tests.support import dicts, tuples
 
@@ -117,11 +117,40 @@ def test_odd_rows_are_listed_proved_and_verified(spark, odd_docs, tmp_path, as_i
     assert sorted(tuples(manifest.unlisted(copy), "doc_id")) == [(1,), (6,), (8,)]
 
 
+def test_an_extract_carries_proofs_that_need_only_the_root(odd_docs, tmp_path):
+    manifest = write_manifest(odd_docs, str(tmp_path / "manifest"))
+    first_proofs = {leaf_of(row): proof for row, *_, proof in manifest_of(dicts(odd_docs))[::-1]}
+    # The language of id 120 is deliberately corrupted for the test.
+    extract = odd_docs.where("doc_id IS NULL OR doc_id IN (1, 2, 4, 6, 100, 120, 132)").selectExpr(
+        "* EXCEPT (lang)", "IF(doc_id = 120, 'xx', lang) AS lang", "'x' AS verified", "'x' AS row"
+    )
+    found = dicts(check_proofs(manifest.prove(extract), manifest.root))
+    assert Counter(map(leaf_of, found)) == Counter(map(leaf_of, dicts(extract)))
+    assert set(found[0]) == set(extract.columns)
+    for row in found:
+        steps = row["proof"] and [(step["before"], step["after"]) for step in row["proof"]]
+        assert steps == first_proofs.get(leaf_of(row))
+        assert row["verified"] == (row["doc_id"] != 120)
+
+
+def test_a_text_that_quotes_a_leaf_is_not_taken_for_its_parent(spark):
+    # The forgery is made up for the test. Its proof does fold to the root.
+    forged_leaf, head = sha256("6:forged"), f"{len('see ') + 64}:see "
+    root = sha256(head, forged_leaf)
+    rows = [(f"see {forged_leaf}", []), ("forged", [(head, "")]), ("forged", [(None, "")])]
+    schema = "text string, proof array<struct<before: string, after: string>>"
+    offered = spark.createDataFrame([*rows, (None, None)], schema)
+    verified = check_proofs(offered, root, ["text"]).where("verified")
+    assert tuples(verified, "text") == [(f"see {forged_leaf}",)]
+    assert set(tuples(check_proofs(offered, None, ["text"]), "verified")) == {(False,)}
+
+
 def test_one_row_is_its_own_root_and_no_rows_have_none(spark, tmp_path):
     docs = with_sources(documents(spark, [(None, None)]), "string(NULL)")
     manifest, leaf = write_manifest(docs, str(tmp_path / "one")), sha256("--1:---")
     assert tuples(manifest.proofs()) == [(None, leaf, leaf, leaf, [])]
     empty = write_manifest(docs.limit(0), str(tmp_path / "none"))
     assert empty.root is None and tuples(empty.verify(docs)) == []
+    assert tuples(empty.prove(docs), "proof") == [(None,)]
     with pytest.raises(ValueError, match="at least two"):
         write_manifest(docs, str(tmp_path / "never"), fanout=1)
