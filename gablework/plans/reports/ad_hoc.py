@@ -45,7 +45,8 @@ def ad_hoc_sql(
     """Run a Spark SQL statement in which the five tables go by their names.
 
     ``parameters`` fill its ``:name`` markers. Plain ``=`` compares text exactly; ``fold(text)``
-    compares, groups and sorts it the way the marketplace's collation does.
+    compares, groups and sorts it the way the marketplace's collation does. Table functions such as
+    ``inquiries_between(since, before)`` give a period's rows, and open no other month's files.
     """
     Store(spark, data_dir).register_views()
     spark.sql(

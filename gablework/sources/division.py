@@ -17,6 +17,11 @@ from gablework.functions.text import literal
 
 FILED_UNDER = "filed_under"
 
+_NULL_KEY, _HASHED_KEY = "no-value", "sha256-"
+# In a table divided by value: whether a partition's key spells its value out, and if so, the value.
+KEY_TELLS_VALUE = f"NOT startswith({FILED_UNDER}, '{_HASHED_KEY}')"
+VALUE_OF_KEY = f"IF({FILED_UNDER} = '{_NULL_KEY}', NULL, {FILED_UNDER})"
+
 _PLAIN_VALUE = literal(r"\A[a-z]{1,32}\z")
 
 
@@ -62,8 +67,8 @@ class Division:
         if self.is_by_time:
             return time_slot(value, int(self.unit.removesuffix("days")) * DAY_SECONDS)
         return (
-            f"CASE WHEN {value} IS NULL THEN 'no-value' WHEN {value} RLIKE {_PLAIN_VALUE} "
-            f"THEN {value} ELSE concat('sha256-', sha2({value}, 256)) END"
+            f"CASE WHEN {value} IS NULL THEN '{_NULL_KEY}' WHEN {value} RLIKE {_PLAIN_VALUE} "
+            f"THEN {value} ELSE concat('{_HASHED_KEY}', sha2({value}, 256)) END"
         )
 
     def name_of(self, value: str) -> str:

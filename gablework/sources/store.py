@@ -16,6 +16,7 @@ from gablework.schema import TABLES, ForeignKey, TableSpec
 from gablework.session import for_each
 from gablework.sources.division import Condition
 from gablework.sources.table import Table, output_folder
+from gablework.sources.views import register_table
 
 # Marks the label of a commit whose ids go on from the table's largest; the last of them follows.
 NEW_IDS_UNTIL = ".until-"
@@ -37,10 +38,7 @@ class Store:
         return Table(self.spark, f"{self.root}/{spec.name}", spec.schema)
 
     def read(self, spec: TableSpec, only: Condition | None = None) -> DataFrame:
-        table = self.table(spec)
-        if not table.exists():
-            raise FileNotFoundError(f"There is no table {spec.name} in {self.root}.")
-        return table.read(only)
+        return self._existing(spec).read(only)
 
     def next_id(self, spec: TableSpec) -> int:
         """The id that the next loaded row gets: one above the largest stored or retired, or else 1.
@@ -127,10 +125,13 @@ class Store:
     def register_views(self) -> None:
         """Name the tables for ``spark.sql``; listings also goes by ``properties``."""
         for spec in TABLES:
-            rows = self.read(spec).select(*spec.names)
-            rows.createOrReplaceTempView(spec.name)
-            if spec.alias:
-                rows.createOrReplaceTempView(spec.alias)
+            register_table(self._existing(spec), spec)
+
+    def _existing(self, spec: TableSpec) -> Table:
+        table = self.table(spec)
+        if not table.exists():
+            raise FileNotFoundError(f"There is no table {spec.name} in {self.root}.")
+        return table
 
 
 def read_table(

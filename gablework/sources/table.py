@@ -88,16 +88,18 @@ class Table:
         commits = self.history().current
         if only is None:
             return self._scan(commits)
-        division = commits[-1].division if commits else None
-        filled = [folder.path for c in commits if c.kind != RESET for folder in c.folders]
-        if not (filled and division and division.column == only.column):
+        division = _division_of_rows(commits)
+        if not division or division.column != only.column:
             return self._scan(commits).where(only.on_rows)
-        reader = self.spark.read.schema(_with(self.schema, FILED_UNDER, division.key_type))
-        # Every commit has its own partition folders, which Spark would take for a mistake.
-        rows = reader.option("ignoreInvalidPartitionPaths", True).option("basePath", self.path)
-        rows = rows.parquet(*filled).where(only.on_partitions(division))
+        rows = self._scan_with_keys(commits, division).where(only.on_partitions(division))
         return rows.where(only.on_rows).drop(FILED_UNDER)
 
+    def read_with_keys(self) -> DataFrame:
+        """The rows of ``read``, and if they lie in partitions, their keys as ``filed_under``."""
+        commits = self.history().current
+        division = _division_of_rows(commits)
+        return self._scan_with_keys(commits, division) if division else self._scan(commits)
+
     def read_after(self, version: int) -> DataFrame | None:
         """The rows appended since that ``version``, or None if they can't be told from the rest."""
         later = [commit for commit in self.history().commits if commit.number > version]
@@ -257,6 +259,13 @@ class Table:
         rows = self._read(folders, self.schema, any(commit.division for commit in commits))
         return rows if self.schema else rows.drop(WRITTEN_AS)
 
+    def _scan_with_keys(self, commits: Sequence[Commit], division: Division) -> DataFrame:
+        filled = [folder.path for c in commits if c.kind != RESET for folder in c.folders]
+        reader = self.spark.read.schema(_with(self.schema, FILED_UNDER, division.key_type))
+        # Every commit has its own partition folders, which Spark would take for a mistake.
+        reader = reader.option("ignoreInvalidPartitionPaths", True).option("basePath", self.path)
+        return reader.parquet(*filled)
+
     def _read(
         self, folders: Sequence[Folder], schema: StructType | None, nested: bool = False
     ) -> DataFrame:
@@ -325,6 +334,11 @@ def publish(rows: DataFrame, path: str) -> DataFrame:
     return table.read()
 
 
+def _division_of_rows(commits: Sequence[Commit]) -> Division | None:
+    """How the rows of these commits are divided. A reset has no partitions."""
+    return commits[-1].division if commits and commits[-1].kind != RESET else None
+
+
 def _with(schema: StructType, name: str, data_type: DataType) -> StructType:
     return StructType([*schema, StructField(name, data_type)])
 

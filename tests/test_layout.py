@@ -19,6 +19,7 @@ from gablework.plans.maintenance.layout import (
     divide_tables,
     measure_tables,
 )
+from gablework.plans.reports.ad_hoc import ad_hoc_sql
 from gablework.plans.reports.standard import cheapest_listings, recent_inquiries
 from gablework.schema import FAVORITES, INQUIRIES, LISTINGS, TABLES, USERS
 from gablework.sources import files
@@ -27,6 +28,7 @@ from gablework.sources.division import Division, OneOf, Since
 from gablework.sources.store import Store
 from gablework.sources.table import Table
 from tests.support import (
+    assert_same_table,
     by_id,
     dicts,
     favorite,
@@ -34,6 +36,7 @@ from tests.support import (
     metric,
     offer,
     plan_nodes,
+    run_sql,
     stored,
     tuples,
     write_rows,
@@ -97,6 +100,57 @@ def test_a_report_opens_only_the_partitions_it_needs(spark, run, report, spec, c
     assert metric(nodes, scan, "filesSize") == sum(path.stat().st_size for path in needed)
 
 
+@pytest.mark.runs("partition_store")
+@pytest.mark.parametrize(
+    ("condition", "partitions"),
+    [
+        ("status = :wanted", {"sold"}),
+        ("status IS NULL OR status = 'active'", {"active", "no-value"}),
+        ("status NOT IN ('active', 'sold') AND price > 0", {"pending"}),
+        ("fold(status) = fold('Söld ')", {"sold"}),
+    ],
+)
+def test_sql_opens_only_the_statuses_it_asks_for(spark, run, marketplace, condition, partitions):
+    store = Store(spark, run("partition_store").output)
+    keys = [path.parent.name.split("=")[1] for path in paths_of(store.read(LISTINGS))]
+    needed = [key for key in keys if key in partitions or key.startswith("sha256-")]
+    statement = f"SELECT property_id, status FROM properties WHERE {condition} ORDER BY 1"
+    found = ad_hoc_sql(spark, store.root, statement, {"wanted": "sold"})
+    assert metric(plan_nodes(found), "FileScan", "numFiles") == len(needed) < len(keys)
+    assert tuples(found) == tuples(ad_hoc_sql(spark, marketplace, statement, {"wanted": "sold"}))
+
+
+@pytest.mark.runs("partition_store")
+@pytest.mark.parametrize(
+    ("since", "before"),
+    [
+        (datetime(2023, 12, 1), datetime(2024, 1, 1)),
+        (datetime(2024, 1, 16, 12), None),
+        (None, datetime(2023, 6, 10, 3, 30)),
+    ],
+)
+def test_sql_opens_only_the_months_of_a_period(spark, run, marketplace, tables, since, before):
+    store, ends = Store(spark, run("partition_store").output), (since, before)
+    first, beyond = since or datetime.min, before or datetime.max
+    wanted = by_id(row for row in tables["inquiries"] if first <= row["inquiry_at"] < beyond)
+    months = {f"filed_under={row['inquiry_at']:%Y%m}" for row in wanted}
+    needed = [path for path in paths_of(store.read(INQUIRIES)) if path.parent.name in months]
+    period = ", ".join(f"TIMESTAMP_NTZ '{end}'" if end else "NULL" for end in ends)
+    statement = f"SELECT * FROM inquiries_between({period})"
+    found = ad_hoc_sql(spark, store.root, statement)
+    assert metric(plan_nodes(found), "FileScan", "numFiles") == len(needed)
+    assert by_id(dicts(found)) == by_id(dicts(ad_hoc_sql(spark, marketplace, statement))) == wanted
+
+
+@pytest.mark.runs("partition_store")
+def test_a_period_can_be_joined_like_a_table(spark, run, marketplace):
+    joined = "SELECT inquiry_id FROM {} JOIN listings USING (property_id) WHERE status = 'active'"
+    statement = joined.format("inquiries_between(DATE '2024-01-01', NULL)")
+    found = ad_hoc_sql(spark, run("partition_store").output, statement).toArrow()
+    plain = joined.format("inquiries") + " AND inquiry_at >= DATE '2024-01-01'"
+    assert_same_table(found, run_sql(marketplace, plain))
+
+
 def test_every_spelling_of_a_status_has_its_own_partition(spark, tmp_path):
     statuses = [None, "", " ", "sold", "Sold", "sold ", "sold\n", "no-value", "a/b=%", "x" * 999]
     homes = [listing(n, status=status) for n, status in enumerate(statuses)]
@@ -110,6 +164,10 @@ def test_every_spelling_of_a_status_has_its_own_partition(spark, tmp_path):
     for n, status in enumerate(statuses):
         assert tuples(store.read(LISTINGS, OneOf("status", (status,))), "property_id") == [(n,)]
     assert recent_inquiries(spark, store.root).isEmpty()
+    assert dicts(ad_hoc_sql(spark, store.root, "SELECT * FROM listings ORDER BY 1")) == homes
+    store.truncate_tables()
+    assert ad_hoc_sql(spark, store.root, "SELECT * FROM listings WHERE status = 'sold'").isEmpty()
+    assert ad_hoc_sql(spark, store.root, "SELECT * FROM favorites_between(NULL, NULL)").isEmpty()
 
 
 def test_later_loads_and_clearing_keep_the_division(spark, tmp_path):
