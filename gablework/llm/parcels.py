@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, GroupedData
 
-from gablework.llm.arrays import mix, run_starts
+from gablework.llm.arrays import blocks, run_starts
 
 PARCELS = "address bigint, payload binary"
 
@@ -21,6 +21,7 @@ class Route:
     A parcel holds its records byte by byte, all first bytes and then all second ones, so that
     the shuffle's compression removes the bytes that hardly vary. No sender splits its records into
     more than ``fan_out`` parcels; with more buckets they are relayed, and so parcels stay large.
+    A record's way depends on its bucket alone, and a relay holds one block of parcels at a time.
     """
 
     fields: dict[str, str]
@@ -44,7 +45,7 @@ class Route:
             parcels = self._relay(parcels, span)
         return parcels.groupBy("address")
 
-    def unpack(self, parcels: pa.Table) -> np.ndarray:
+    def unpack(self, parcels: pa.Table | pa.RecordBatch) -> np.ndarray:
         width = self._layout.itemsize
         payloads = [b"", *(payload.as_buffer() for payload in parcels["payload"])]
         planes = np.hstack([np.frombuffer(p, np.uint8).reshape(width, -1) for p in payloads])
@@ -57,24 +58,25 @@ class Route:
     @property
     def _spans(self) -> list[int]:
         """For each hop, how many buckets still travel together."""
-        spans = [1]
-        while spans[0] * self.fan_out < self.buckets:
-            spans.insert(0, spans[0] * self.fan_out)
+        spans = [-(-self.buckets // self.fan_out)]
+        while spans[-1] > 1:
+            spans.append(-(-spans[-1] // self.fan_out))
         return spans
 
     def _relay(self, parcels: DataFrame, span: int) -> DataFrame:
-        def forward(arrived: pa.Table) -> pa.Table:
-            return self._split(self.unpack(arrived), span)
+        def forward(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in blocks(batches, "payload"):
+                yield from self._split(self.unpack(block), span).to_batches()
 
-        return parcels.groupBy("address").applyInArrow(forward, PARCELS)
+        arrived = parcels.repartition("address").sortWithinPartitions("address")
+        return arrived.mapInArrow(forward, PARCELS)
 
     def _split(self, records: np.ndarray, span: int) -> pa.Table:
-        """Buckets that travel together have as many relays; a task always uses the same one."""
-        digit = (records["bucket"] // span % self.fan_out).astype(np.uint16)
-        order = np.argsort(digit, kind="stable")
-        records, starts = records.take(order), run_starts(digit[order])
-        relay = int(mix(np.array([TaskContext.get().partitionId()]))[0]) % span
-        addresses = records["bucket"][starts].astype(np.int64) // span * span + relay
+        """One parcel for every ``span`` consecutive buckets."""
+        address = (records["bucket"] // span).astype(np.min_scalar_type(self.buckets // span))
+        order = np.argsort(address, kind="stable")
+        records, starts = records.take(order), run_starts(address[order])
+        addresses = address[order[starts]].astype(np.int64)
         rows = records.view(np.uint8).reshape(-1, records.itemsize)
         payloads = [part.T.tobytes() for part in np.split(rows, starts)[1:]]
         return pa.table({"address": addresses, "payload": pa.array(payloads, pa.binary())})

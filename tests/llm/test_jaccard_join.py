@@ -196,3 +196,16 @@ def test_relayed_parcels_reach_their_buckets(spark):
     delivered = route.deliver(spark.range(0, 500, 1, 4).mapInArrow(send, PARCELS))
     found = tuples(delivered.applyInArrow(receive, "number bigint, bucket bigint"))
     assert sorted(found) == [(n, n % 23) for n in range(500)]
+
+
+def test_one_sender_spreads_its_records_over_all_relays(spark):
+    route = Route({"number": "<i8"}, buckets=24, fan_out=16)
+
+    def send(batches):
+        for batch in batches:
+            numbers = batch["id"].to_numpy()
+            yield from route.pack(numbers % 24, number=numbers).to_batches()
+
+    parcels = spark.range(0, 2400, 1, 1).mapInArrow(send, PARCELS)
+    loads = tuples(summarize(parcels, ["address"], "sum(length(payload)) DIV 12 AS n"), "n")
+    assert loads == [(200,)] * 12
