@@ -11,7 +11,7 @@ from gablework.operators.co_occurrence import top_partners
 from gablework.operators.frames import summarize, union_all
 from gablework.operators.numbering import number_within
 from gablework.operators.ranking import top_k, top_k_per_group
-from gablework.operators.sizing import measured
+from gablework.operators.sizing import fits_broadcast, measured
 from gablework.operators.skew import lookup, repeat_rows
 from gablework.plans.analytics.demand import PAIR, known_pairs
 from gablework.plans.analytics.market import MARKET, listings_with_city_key
@@ -90,7 +90,10 @@ def _from_own_markets(saves: DataFrame, listings: DataFrame, k: int) -> DataFram
     totals = measured(summarize(listings, MARKET, "sum(savers) AS total"))
     ranked = lookup(number_within(listings, MARKET, _MOST_SAVED_FIRST, "place"), totals, MARKET)
     wanted = repeat_rows(tastes, f"saved + {k}", "place")
-    offers = lookup(wanted, measured(ranked), [*MARKET, "place"])
+    # Spark takes the repeated rows for as few as the tastes, so it mustn't pick the side to send.
+    ranked = measured(ranked)
+    ranked = ranked.hint("broadcast" if fits_broadcast(ranked) else "merge")
+    offers = lookup(wanted, ranked, [*MARKET, "place"])
     return offers.selectExpr(*PAIR, _votes(f"saved * savers / (total + {_MARKET_PRIOR})"))
 
 
@@ -144,9 +147,11 @@ def _saves_with_holdout(store: Store) -> DataFrame:
 
 
 def _quality(held_out: DataFrame, recommended: DataFrame, popular: DataFrame) -> DataFrame:
+    """Offers are never broadcast: they repeat so much that small files hold millions of them."""
     assessed = held_out
     for name, offered in (("hit", recommended), ("baseline_hit", popular)):
-        assessed = assessed.join(offered.selectExpr(*PAIR, f"true AS {name}"), list(PAIR), "left")
+        marked = offered.selectExpr(*PAIR, f"true AS {name}").hint("merge")
+        assessed = assessed.join(marked, list(PAIR), "left")
     return assessed.selectExpr(
         "count(*) AS held_out_saves", "count(hit) AS hits", "count(baseline_hit) AS baseline_hits"
     )

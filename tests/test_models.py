@@ -12,11 +12,12 @@ import pytest
 from gablework.plans.analytics.market import IS_PRICED, MARKET, listings_with_city_key
 from gablework.plans.models.linear import LinearScore
 from gablework.plans.models.price import PriceModel, estimate_listing_price
-from gablework.plans.models.recommend import recommend, recommend_listings
+from gablework.plans.models.recommend import _quality, recommend, recommend_listings
 from gablework.plans.models.sold import SaleModel, predict_listing_sold
 from gablework.schema import FAVORITES
+from gablework.sources.scratch import materialize
 from gablework.sources.store import read_table
-from tests.support import NOW, favorite, listing, published, tuples, user, write_tables
+from tests.support import NOW, favorite, listing, plan_nodes, published, tuples, user, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -187,3 +188,12 @@ def test_recommendations_beat_a_dominant_listing_and_ignore_held_out_saves(spark
     assert recommended("real", lambda own: own[2]) == recommended("spoiled", lambda own: 10)
     (quality,) = published(spark, f"{tmp_path}/real/out/quality")
     assert quality["hits"] >= 1.5 * quality["baseline_hits"] > 0
+
+
+def test_offers_are_not_broadcast_however_small_their_files(spark):
+    offers = spark.range(200_000).selectExpr("id DIV 10 AS user_id", "id % 10 AS property_id")
+    offers = materialize(offers)
+    held_out = spark.range(20_000).selectExpr("id AS user_id", "id % 20 AS property_id")
+    quality = _quality(held_out, offers, offers)
+    assert not [node for node in plan_nodes(quality) if "Broadcast" in node.nodeName()]
+    assert tuples(quality) == [(20_000, 10_000, 10_000)]
