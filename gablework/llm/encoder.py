@@ -35,7 +35,9 @@ from gablework.llm.corpus import WHITE_SPACE
 ID_TYPE = np.dtype("<u4")
 
 # A worker process remembers the ids of up to two to the power of this many short pieces.
-_MEMORY_BITS = 21
+_MEMORY_BITS = 19
+# Looking pieces up takes some 200 bytes for each, so only this many are looked up at once.
+_PIECES_AT_ONCE = 2**16
 
 # The signs below "A" that no special token is made of.
 _PUNCTUATION = "!\"#$%&'()*+,-.:;=?@"
@@ -117,6 +119,14 @@ class _Memory:
 
     def encode(self, data: np.ndarray, cuts: np.ndarray, encode_new: Callable) -> tuple:
         """The ids and offsets of the pieces between ``cuts``; ``encode_new`` gives unknown ones."""
+        parts = []
+        for first in range(0, max(len(cuts) - 1, 1), _PIECES_AT_ONCE):
+            own = cuts[first : first + _PIECES_AT_ONCE + 1]
+            parts.append(self._encode_part(data[own[0] : own[-1]], own - own[0], encode_new))
+        ids, counts = map(np.concatenate, zip(*parts))
+        return ids.astype(ID_TYPE), offsets_of(counts)
+
+    def _encode_part(self, data: np.ndarray, cuts: np.ndarray, encode_new: Callable) -> tuple:
         starts, sizes = cuts[:-1], np.diff(cuts)
         front, back = leading_bytes(data, starts, sizes), sizes.clip(max=16).view(np.uint64) << 56
         longer = np.flatnonzero(sizes > 8)
@@ -140,7 +150,7 @@ class _Memory:
         self._keys[taken] = np.column_stack([front[unknown[kept]], back[unknown[kept]]])
         self._rows[taken] = np.append(new_ids, [0] * 8)[new_offsets[kept, None] + np.arange(8)]
         self._rows[taken, -1] = new_counts[kept]
-        return ids.astype(ID_TYPE), offsets_of(counts)
+        return ids, counts
 
 
 class Encoder:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 from functools import cache
@@ -265,3 +266,16 @@ def test_the_jobs_give_the_digests_of_the_library(spark, corpus_dir, corpus):
         covered[doc_id] += length
         assert crc == zlib.crc32(packed(encoded[doc_id][start : start + length]))
     assert covered == {doc_id: len(ids) for doc_id, ids in encoded.items()}
+
+
+def test_encoding_a_block_takes_little_memory(spark):
+    encoder = Encoder(spark, tokenizer_file("byte_bpe_50k.json"))
+    texts = pa.array(["a dry room on the top floor " * 100] * 1000)
+    tracemalloc.start()
+    try:
+        ids, offsets = encoder.encode(texts, 1)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert (ids.reshape(1000, -1) == ids[: offsets[1]]).all()
+    assert peak < 64 * 2**20
