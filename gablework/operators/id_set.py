@@ -1,4 +1,4 @@
-"""Testing whether ids exist in a parent table."""
+"""Testing whether ids exist in a parent table, and finding their places in it."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from gablework.operators.frames import summarize
 from gablework.operators.sizing import measured
 from gablework.operators.skew import lookup
+from gablework.sources.scratch import materialize
 
 
 def block_of(id_value: str) -> str:
@@ -55,3 +56,35 @@ class IdSet:
     def keep(self, rows: DataFrame, column: str, skewed_like: DataFrame | None = None) -> DataFrame:
         """The rows whose id in ``column`` the set holds."""
         return self.mark(rows, column, "_exists", skewed_like).where("_exists").drop("_exists")
+
+
+@dataclass(frozen=True)
+class IdRanks:
+    """The numbers of ``size`` rows that are numbered consecutively in order of id.
+
+    Like an ``IdSet``, it has a bitmap per block of ids, and with it the number of the block's first
+    row. A bitmap can't hold a repeated id, so if there is one, every row is a block of its own.
+    """
+
+    blocks: DataFrame
+    width: int
+    size: int
+
+    @classmethod
+    def of(cls, numbered: DataFrame, key: str, number: str) -> IdRanks:
+        if not has_sound_ids(numbered, key):
+            blocks = numbered.selectExpr(f"{key} AS _block", "1L AS _bits", f"{number} AS _first")
+            return cls(blocks, 1, numbered.count())
+        measures = [f"{bitmap_of(key)} AS _bits", f"min({number}) AS _first"]
+        blocks = summarize(numbered, [f"{block_of(key)} AS _block"], *measures)
+        return cls(materialize(blocks), 64, numbered.count())
+
+    def attach(self, rows: DataFrame, column: str, name: str, skewed_like: DataFrame) -> DataFrame:
+        """Add the column ``name``, as a left join would: the number of the id in ``column``."""
+        block = f"{column} & {-self.width} AS _block"
+        probed = skewed_like.selectExpr(block)
+        found = lookup(rows.selectExpr("*", block), self.blocks, ["_block"], "left", probed)
+        bit = f"shiftleft(1L, int({column} & {self.width - 1}))"
+        lower = f"~shiftleft(-1L, int({column} & {self.width - 1}))"
+        number = f"IF((_bits & {bit}) <> 0, _first + bit_count(_bits & {lower}), NULL)"
+        return found.selectExpr("* EXCEPT (_block, _bits, _first)", f"{number} AS {name}")

@@ -19,6 +19,7 @@ from gablework.functions.clock import DAY_SECONDS, add_seconds, time_slot
 from gablework.functions.draws import DEFAULT_SEED, Draws
 from gablework.functions.rules import broken_rule_names, row_rules
 from gablework.operators.frames import summarize, union_all
+from gablework.operators.id_set import IdRanks
 from gablework.operators.numbering import number_rows, number_within
 from gablework.operators.ranking import first_per_group
 from gablework.operators.skew import lookup
@@ -42,6 +43,7 @@ from gablework.sources.store import Store
 # The columns whose texts are redrawn, and those that are invented without regard to the pattern.
 _TEXTS = {LISTINGS: "description", IMAGES: "alt_text", INQUIRIES: "message"}
 _INVENTED = ("username", "email", "password_hash", "address", "img_url")
+_PARENTS = {key.parent for spec in TABLES for key in spec.foreign_keys}
 # New users and listings date from up to this long before their patterns.
 _EARLIER_SECONDS = 3 * DAY_SECONDS
 
@@ -60,6 +62,12 @@ def seed_lookalike_database(
     """
     source, target = Store(spark, data_dir), Store.for_output(spark, output)
     patterns: dict[TableSpec, DataFrame] = {}
+    ranks: dict[TableSpec, IdRanks] = {}
+
+    def learn(spec: TableSpec) -> None:
+        patterns[spec] = _patterns(source, spec, ranks)
+        if spec in _PARENTS:
+            ranks[spec] = IdRanks.of(patterns[spec], spec.key, "pattern")
 
     def grow(spec: TableSpec) -> None:
         imitation = _Imitation(spec, patterns[spec], factor, seed)
@@ -67,8 +75,7 @@ def seed_lookalike_database(
 
     with scratch_scope(spark):
         for level in LEVELS:
-            found = for_each(spark, lambda spec: _patterns(source, spec, patterns), level)
-            patterns.update(zip(level, found))
+            for_each(spark, learn, level)
         for_each(spark, grow, TABLES)
     return _compare(source, target)
 
@@ -77,7 +84,7 @@ def _sound_rows(source: Store, spec: TableSpec) -> DataFrame:
     return source.read(spec).where(f"{broken_rule_names(row_rules(spec))} = ''")
 
 
-def _patterns(source: Store, spec: TableSpec, parents: dict[TableSpec, DataFrame]) -> DataFrame:
+def _patterns(source: Store, spec: TableSpec, parents: dict[TableSpec, IdRanks]) -> DataFrame:
     """A table's sound rows, numbered from 0 as ``pattern``; foreign keys hold such numbers too.
 
     Texts are left behind, so only narrow rows are joined and sorted.
@@ -89,12 +96,12 @@ def _patterns(source: Store, spec: TableSpec, parents: dict[TableSpec, DataFrame
     if spec is IMAGES:
         rows = number_within(rows, ["property_id"], ["img_order", spec.key], "slot")
     for key in spec.foreign_keys:
-        parent = parents[key.parent].selectExpr(f"{key.parent.key} AS {key.column}", "pattern")
+        parent = parents[key.parent]
         adopted = f"xxhash64({key.column}) & {2**62 - 1}"
-        n_parents = 0 if spec.unique_keys else parent.count()
+        n_parents = 0 if spec.unique_keys else parent.size
         found = f"coalesce(pattern, try_mod({adopted}, {n_parents}))"
         number = f"IF({key.column} IS NULL, NULL, {found})"
-        rows = lookup(rows, parent, [key.column], "left", skewed_like=table)
+        rows = parent.attach(rows, key.column, "pattern", skewed_like=table)
         rows = rows.selectExpr(f"* EXCEPT ({key.column}, pattern)", f"{number} AS {key.column}")
         if spec.column(key.column).required:
             rows = rows.where(f"{key.column} IS NOT NULL")
@@ -112,10 +119,13 @@ class _Imitation:
 
     def rows(self, real: DataFrame) -> DataFrame:
         key, copy = self.spec.key, f"explode(sequence(0L, {self.factor - 1})) AS copy"
-        copies = self._with_pulls().selectExpr("*", copy)
+        patterns = self._with_pulls()
         if text := _TEXTS.get(self.spec):
             texts = redraw_texts(real.select(key, text), self.factor, self.seed)
-            copies = copies.join(texts, [key, "copy"], "left")
+            copies = patterns.join(texts.hint("merge"), key, "left").selectExpr("*", copy)
+            copies = copies.selectExpr(f"* EXCEPT ({text})", f"{text}[int(copy)] AS {text}")
+        else:
+            copies = patterns.selectExpr("*", copy)
         values = {
             USERS: self._user,
             LISTINGS: self._listing,

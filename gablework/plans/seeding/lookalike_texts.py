@@ -9,24 +9,28 @@ never has to be cut.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gablework.functions.draws import Draws
 from gablework.operators.frames import summarize
 from gablework.operators.numbering import running_total
+from gablework.operators.sizing import fits_broadcast
 from gablework.operators.skew import lookup, repeat_rows
 from gablework.sources.scratch import materialize
 
 _SENTENCE_END = r"'(?<=[.?!]\\s|\\n)'"
 _ENDING = r"regexp_extract(right(sentence, 1), '\\s', 0)"
 _SHAPE = f"xxhash64(octet_length(sentence), length(sentence), {_ENDING}, trim(sentence) = '')"
-# All uses of all sentences are numbered, and a draw finds its number in a block of this many.
-_BLOCK = 16
+# A task puts about this many drawn sentences together.
+_DRAWS_PER_TASK = 500_000
 
 
 def redraw_texts(texts: DataFrame, copies: int, seed: int) -> DataFrame:
-    """For rows of a unique id and a text: the id, each ``copy`` from 0 and a new text for it.
+    """For rows of a unique id and a text: the id, and an array of ``copies`` new texts for it.
 
-    Null texts give no row. Only numbers travel until a draw has found its sentence.
+    Null texts give no row. All uses of all sentences are numbered, and a draw finds its number in
+    a block; a shape has no more blocks than sentences. Only numbers travel until a draw has found
+    its sentence, and if the vocabulary can be broadcast, no sentence travels after that either.
     """
     key, text = texts.columns
     parts = f"posexplode(split({text}, {_SENTENCE_END})) AS (place, sentence)"
@@ -34,18 +38,36 @@ def redraw_texts(texts: DataFrame, copies: int, seed: int) -> DataFrame:
     vocabulary = materialize(summarize(sentences, ["shape", "sentence"], "count(*) AS uses"))
     vocabulary = running_total(vocabulary, ["shape", "sentence"], "uses", "stop")
     vocabulary = materialize(vocabulary.selectExpr("*", "stop - uses AS start"))
-    shapes = summarize(vocabulary, ["shape"], "min(start) AS first_use", "sum(uses) AS all_uses")
-    spanned = repeat_rows(vocabulary, f"(stop - 1) DIV {_BLOCK} - start DIV {_BLOCK} + 1", "nth")
-    block = f"start DIV {_BLOCK} + nth - 1 AS block"
-    blocks = spanned.selectExpr(block, "start", "stop", "sentence")
+    measures = ["min(start) AS first_use", "sum(uses) AS all_uses", "ceil(avg(uses)) AS width"]
+    shapes = materialize(summarize(vocabulary, ["shape"], *measures))
+    first, last = _block_of("start"), _block_of("stop - 1")
+    spanned = repeat_rows(lookup(vocabulary, shapes, ["shape"]), f"{last} - {first} + 1", "nth")
+    block = f"first_use + {first} + nth - 1 AS block"
+    blocks = materialize(spanned.selectExpr(block, "start", "stop", "sentence"))
 
-    draws = Draws(seed, f"lookalike {text}", f"{key}, copy, place")
+    places = sentences.drop("sentence")
+    if fits_broadcast(blocks):
+        draws = copies * (shapes.selectExpr("sum(all_uses)").collect()[0][0] or 0)
+        places = places.repartition(draws // _DRAWS_PER_TASK + 2, key)
+        shapes, blocks = F.broadcast(shapes), F.broadcast(blocks)
+    else:
+        # Spark takes the draws for as few as the texts, and might broadcast them.
+        blocks = blocks.hint("merge")
+    use = Draws(seed, f"lookalike {text}", f"{key}, copy, place").below("use", "all_uses")
     drawn = (
-        lookup(sentences.drop("sentence"), materialize(shapes), ["shape"])
+        lookup(places, shapes, ["shape"])
         .selectExpr("*", f"explode(sequence(0L, {copies - 1})) AS copy")
-        .selectExpr(key, "copy", "place", f"first_use + {draws.below('use', 'all_uses')} AS use")
-        .selectExpr("*", f"use DIV {_BLOCK} AS block")
+        .selectExpr("*", f"first_use + {use} AS use")
+        .selectExpr(key, "copy", "place", "use", f"first_use + {_block_of('use')} AS block")
     )
-    found = drawn.join(materialize(blocks), "block").where("start <= use AND use < stop")
-    in_order = "sort_array(collect_list(struct(place, sentence))).sentence"
-    return summarize(found, [key, "copy"], f"array_join({in_order}, '') AS {text}")
+    found = lookup(drawn, blocks, ["block"]).where("start <= use AND use < stop")
+    in_order = "sort_array(collect_list(struct(copy, place, sentence))).sentence AS drawn"
+    each = f"int(size(drawn) DIV {copies})"
+    joined = f"copy -> array_join(slice(drawn, copy * {each} + 1, {each}), '')"
+    new_texts = f"transform(sequence(0, {copies - 1}), {joined}) AS {text}"
+    return summarize(found, [key], in_order).selectExpr(key, new_texts)
+
+
+def _block_of(use: str) -> str:
+    """The block of a use among those of its shape, from 0."""
+    return f"({use} - first_use) DIV width"

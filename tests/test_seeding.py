@@ -9,9 +9,11 @@ from collections import Counter
 import pandas as pd
 import pytest
 
+from gablework.operators.id_set import IdRanks
 from gablework.operators.key_pool import KeyPool
 from gablework.plans.seeding import generators, single_tables
 from gablework.plans.seeding.database import Sizes, seed_store
+from gablework.plans.seeding.lookalike_texts import redraw_texts
 from gablework.schema import FAVORITES, INQUIRIES, LISTINGS, TABLES, USERS
 from gablework.sources.store import Store
 from tests.support import (
@@ -23,6 +25,7 @@ from tests.support import (
     is_valid,
     listing,
     published,
+    shuffles,
     stored,
     tuples,
     write_tables,
@@ -257,3 +260,24 @@ def test_a_lookalike_keeps_whole_texts_their_vocabulary_and_middling_parents(spa
     homes = pd.DataFrame(stored(spark, output, LISTINGS))
     assert homes.description.str.encode("utf-8").str.len().max() > 55_000
     assert homes.listing_at.isin([row["listing_at"] for row in tables["listings"]]).mean() < 0.01
+
+
+def test_drawn_sentences_of_a_small_vocabulary_are_not_shuffled(spark, request):
+    text = "concat('Room ', id % 13, '. Floor ', id % 7, '.') AS text"
+    texts = spark.range(500).selectExpr("id", text)
+    redrawn = redraw_texts(texts, 2, seed=1)
+    assert shuffles(redrawn) == [({"id", "place", "shape"}, 1000)]
+    found = sorted(tuples(redrawn))
+    assert [list(map(len, new)) for _, new in found] == [[len(t)] * 2 for _, t in tuples(texts)]
+    request.getfixturevalue("as_if_large")
+    assert sorted(tuples(redraw_texts(texts, 2, seed=1))) == found
+
+
+@pytest.mark.parametrize("repeated", [[], [63]])
+def test_ranks_from_bitmaps_equal_those_of_a_join(spark, repeated):
+    ids = sorted([-65, -64, -1, 0, 5, 62, 63, 64, 127, *repeated])
+    numbered = spark.createDataFrame(list(enumerate(ids)), "place bigint, id bigint")
+    rows = spark.range(-70, 200)
+    found = tuples(IdRanks.of(numbered, "id", "place").attach(rows, "id", "place", rows))
+    assert len(found) == 270 + len(repeated)
+    assert sorted((place, n) for n, place in found if place is not None) == list(enumerate(ids))
