@@ -21,17 +21,19 @@ def validate(
     spec: TableSpec,
     parent_ids: Mapping[TableSpec, IdSet],
     carry: Mapping[str, str] | None = None,
+    has_copies: bool = True,
 ) -> DataFrame:
     """One row per ``seq`` with ``broken_rules``, such as ``length:city,reference:owner_id``.
 
     The names follow the declarations, row rules first, and a clean row has none. Besides ``seq``,
     ``batch_id`` and the foreign keys, only the expressions named in ``carry`` are kept, so long
-    texts are checked during the scan and never shuffled.
+    texts are checked during the scan and never shuffled. Unless ``has_copies``, no ``seq`` repeats.
     """
     kept = {name: name for name in ("seq", "batch_id", *(k.column for k in spec.enforced_keys))}
     kept |= carry or {}
     broken = f"{broken_rule_names(row_rules(spec))} AS broken_rules"
-    rows = offered.selectExpr(*aliased(kept), broken).distinct()
+    rows = offered.selectExpr(*aliased(kept), broken)
+    rows = rows.distinct() if has_copies else rows
     return with_broken_references(rows, spec.enforced_keys, parent_ids, skewed_like=offered)
 
 

@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StringType, StructType
 
 from gablework.functions.rules import comparison_keys
-from gablework.operators.frames import summarize
+from gablework.operators.frames import summarize, union_all
 from gablework.operators.numbering import number_rows
 from gablework.operators.sizing import measured
 from gablework.operators.skew import lookup
-from gablework.operators.unique_keys import keep_first
+from gablework.operators.unique_keys import keep_first, possible_repeats
 from gablework.operators.validation import IS_CLEAN, validate
 from gablework.plans.loading.stored_keys import StoredKeys
 from gablework.schema import TableSpec
@@ -50,18 +50,31 @@ class LoadRefused(ValueError):
 
 
 def decide(
-    offered: DataFrame, spec: TableSpec, store: Store, parents: Store, on_error: OnError
+    offered: DataFrame,
+    spec: TableSpec,
+    store: Store,
+    parents: Store,
+    on_error: OnError,
+    seq_is_id: bool = False,
 ) -> DataFrame:
-    """The ledger of appending ``offered`` to a table, as if row by row in ``seq`` order."""
+    """The ledger of appending ``offered`` to a table, as if row by row in ``seq`` order.
+
+    With ``seq_is_id``, the rows bring their own unique ids as ``seq``, and keep them as ``row_id``.
+    """
     if on_error is OnError.REFUSE_BATCH and spec.unique_keys:
         raise ValueError(f"{spec.name} has unique keys, so its batches depend on one another.")
+    if seq_is_id and on_error is not OnError.SKIP_ROW:
+        raise ValueError("Rows that keep their ids can only be skipped one by one.")
 
     def assess() -> DataFrame:
         parent_ids = parents.parent_ids(spec.enforced_keys)
-        rows = validate(offered, spec, parent_ids, comparison_keys(spec, spec.unique_keys))
+        keys = comparison_keys(spec, spec.unique_keys)
+        rows = validate(offered, spec, parent_ids, keys, has_copies=not seq_is_id)
         return materialize(_mark_stored_keys(rows, offered, spec, store))
 
     assessed, first_id = together(store.spark, assess, lambda: store.next_id(spec))
+    if seq_is_id:
+        return _with_own_ids(assessed, spec)
     if on_error is OnError.REFUSE_BATCH:
         accepted, skip_reason = _in_clean_batches(assessed), "'batch_refused'"
     elif spec.unique_keys:
@@ -114,8 +127,7 @@ def _in_clean_batches(assessed: DataFrame) -> DataFrame:
 
 def _with_free_keys(assessed: DataFrame, spec: TableSpec) -> tuple[DataFrame, DataFrame, str]:
     """The accepted rows; and all rows with an expression that names the first key that is taken."""
-    is_new = " AND ".join(f"stored_{key.name} IS NULL" for key in spec.unique_keys)
-    candidates = assessed.where(f"{IS_CLEAN} AND {is_new}")
+    candidates = assessed.where(f"{IS_CLEAN} AND {_is_new(spec)}")
     accepted = keep_first(candidates, [key.columns for key in spec.unique_keys], "seq")
 
     *earlier_keys, last_key = spec.unique_keys
@@ -126,3 +138,29 @@ def _with_free_keys(assessed: DataFrame, spec: TableSpec) -> tuple[DataFrame, Da
         is_taken = f"stored_{key.name} OR holder_{key.name} < seq"
         reason = f"IF({is_taken}, 'unique:{key.name}', {reason})"
     return accepted, explained, reason
+
+
+def _with_own_ids(assessed: DataFrame, spec: TableSpec) -> DataFrame:
+    """The ledger of rows that need no numbering. Only those that compete for a key are joined."""
+    rows = assessed.selectExpr("seq", "batch_id", "broken_rules")
+    if spec.unique_keys:
+        clean, keys = assessed.where(IS_CLEAN), [key.columns for key in spec.unique_keys]
+        repeats = possible_repeats(clean.where(_is_new(spec)), keys)
+        rivals = materialize(union_all([repeats, clean.where(f"NOT ({_is_new(spec)})")]))
+        accepted, explained, reason = _with_free_keys(rivals, spec)
+        skipped = explained.join(accepted.select("seq"), "seq", "left_anti")
+        skipped = materialize(skipped.selectExpr("seq", f"{reason} AS taken"))
+        rows = rows.join(skipped, "seq", "left")
+    else:
+        rows = rows.selectExpr("*", "string(NULL) AS taken")
+    return rows.selectExpr(
+        "seq",
+        "batch_id",
+        f"IF({IS_CLEAN}, IF(taken IS NULL, 'loaded', 'skipped'), 'bad') AS outcome",
+        f"IF({IS_CLEAN}, taken, broken_rules) AS reason",
+        f"IF({IS_CLEAN} AND taken IS NULL, seq, NULL) AS row_id",
+    )
+
+
+def _is_new(spec: TableSpec) -> str:
+    return " AND ".join(f"stored_{key.name} IS NULL" for key in spec.unique_keys)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gablework.functions.rules import stored_value
 from gablework.operators.frames import union_all
 from gablework.operators.id_set import has_sound_ids
+from gablework.operators.matching import split_rows
 from gablework.plans.loading.ledger import OnError, decide
 from gablework.plans.maintenance.transfer import dump_store
 from gablework.schema import LEVELS, TABLES, TableSpec
@@ -36,10 +37,11 @@ def restore_store(dump: str, store: Store) -> None:
     def restore(spec: TableSpec) -> None:
         rows = found[spec]
         offered = rows.selectExpr(f"{spec.key} AS seq", "0L AS batch_id", *spec.names[1:])
-        lost = decide(offered, spec, store, store, OnError.SKIP_ROW).where("row_id IS NULL")
+        ledger = decide(offered, spec, store, store, OnError.SKIP_ROW, seq_is_id=True)
+        lost = ledger.where("row_id IS NULL")
         lost = materialize(lost.selectExpr(f"seq AS {spec.key}", _OUTCOME, "reason"))
-        not_restored(store, spec).replace(rows.join(lost, spec.key))
-        kept = rows.join(lost, spec.key, "left_anti")
+        left_out, kept = split_rows(rows, lost, [spec.key])
+        not_restored(store, spec).replace(left_out.join(lost, spec.key))
         store.table(spec).replace(kept.selectExpr(*map(stored_value, spec.columns)))
 
     with scratch_scope(spark):
@@ -55,16 +57,16 @@ def not_restored(store: Store, spec: TableSpec) -> Table:
 
 
 def dump_and_restore_database(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, compression: str | None = "gzip"
 ) -> DataFrame:
     """Dump the database as SQL, rebuild it from that text alone, and show what became of each row.
 
     ``output`` receives the folders dump and store. A restored row is shown as read back, by its
-    time and by its other values joined with ``|``.
+    time and by its other values joined with ``|``. ``compression`` is that of ``dump_store``.
     """
     output = output_folder(spark, output, "restore")
     store = Store(spark, f"{output}/store")
-    dump_store(Store(spark, data_dir), f"{output}/dump")
+    dump_store(Store(spark, data_dir), f"{output}/dump", compression=compression)
     restore_store(f"{output}/dump", store)
     return union_all(_outcomes(store, spec) for spec in TABLES)
 

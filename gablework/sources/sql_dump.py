@@ -59,12 +59,13 @@ def export_inserts(
     folder: str,
     skip_duplicates: bool = False,
     statement_bytes: int = STATEMENT_BYTES,
+    compression: str | None = None,
 ) -> None:
     """Write a table to a folder that doesn't exist yet.
 
     A statement holds rows of neighbouring ids in order: at most a batch, and at most one row more
     than fits into ``statement_bytes``. With ``skip_duplicates`` a replay passes over the rows that
-    break a constraint; otherwise it stops at the first.
+    break a constraint; otherwise it stops at the first. ``compression`` is the files' codec.
     """
     values = f"concat('(', concat_ws(',', {', '.join(map(_sql_value, spec.columns))}), ')')"
     batch_rows = USER_BATCH_ROWS if spec is USERS else BATCH_ROWS
@@ -83,7 +84,7 @@ def export_inserts(
     )
     head = f"IF(is_withheld, '{INVALID_MARK}', ''), '{_insert_head(spec, skip_duplicates)}'"
     lines = statements.sortWithinPartitions(*order).selectExpr(f"concat({head}, tuples, ';')")
-    lines.write.text(folder)
+    lines.write.text(folder, compression)
 
 
 @dataclass(frozen=True)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import os
 import re
 from contextlib import suppress
@@ -13,6 +14,7 @@ import duckdb
 import pytest
 
 from gablework.functions.text import ACCENTED, PLAIN
+from gablework.plans.loading.ledger import OnError, decide
 from gablework.plans.maintenance.restore import restore_store
 from gablework.plans.maintenance.transfer import dump_store, table_checksums, text_file_round_trip
 from gablework.schema import FAVORITES, IMAGES, INQUIRIES, TABLES, USERS
@@ -21,7 +23,16 @@ from gablework.sources.jdbc import Database, embedded_database
 from gablework.sources.sql_dump import INVALID_MARK, TABLE_OPTIONS, export_inserts, table_folder
 from gablework.sources.store import Store, read_table
 from tests.odd_rows import ODD_ROWS
-from tests.support import by_id, dicts, inquiry, read_rows, tuples, write_tables
+from tests.support import (
+    by_id,
+    counting_rows,
+    dicts,
+    favorite,
+    inquiry,
+    read_rows,
+    tuples,
+    write_tables,
+)
 
 OTHER_TABLES = pytest.mark.parametrize("spec", [USERS, IMAGES, FAVORITES, INQUIRIES], ids=str)
 
@@ -175,3 +186,29 @@ def test_checksums_ignore_order_and_pin_down_a_change(spark, run, tables, tmp_pa
     (block,) = [row for row in after if row not in before]
     assert len(after) == len(before) and block["table_name"] == "inquiries"
     assert 0 <= last["inquiry_id"] - block["block_start"] < 100_000
+
+
+def test_a_packed_dump_holds_the_same_statements(spark, tmp_path):
+    folder = write_tables(tmp_path / "in", favorites=[favorite(n, n, n) for n in range(500)])
+    rows = read_table(spark, folder, FAVORITES)
+    export_inserts(rows, FAVORITES, str(tmp_path / "plain"))
+    export_inserts(rows, FAVORITES, str(tmp_path / "packed"), compression="gzip")
+    packed = b"".join(file.read_bytes() for file in sorted(tmp_path.glob("packed/part-*")))
+    assert gzip.decompress(packed).decode().splitlines() == lines_in(tmp_path / "plain")
+
+
+def test_rows_that_keep_their_ids_are_shuffled_as_one_hash_each(spark, tmp_path):
+    offered = spark.range(5000).selectExpr(
+        "id AS seq",
+        "0L AS batch_id",
+        "id % 4998 AS user_id",
+        "id % 4998 AS property_id",
+        "TIMESTAMP_NTZ '2024-01-01 00:00:00' AS created_at",
+    )
+    store = Store(spark, write_tables(tmp_path))
+    with counting_rows(spark) as counts:
+        ledger = decide(offered, FAVORITES, store, store, OnError.SKIP_ROW, seq_is_id=True)
+        found = sorted(tuples(ledger, "seq", "outcome", "row_id"))
+    assert found[:4998] == [(n, "loaded", n) for n in range(4998)]
+    assert found[4998:] == [(4998, "skipped", None), (4999, "skipped", None)]
+    assert counts["shuffled"] < 5500
