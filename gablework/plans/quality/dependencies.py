@@ -3,16 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import combinations, permutations
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gablework.functions.text import fold, literals
 from gablework.operators.frames import records_frame, summarize, union_all
+from gablework.operators.skew import HotKeys
 from gablework.schema import TABLES, TableSpec
+from gablework.session import for_each
 from gablework.sources.store import read_table
 
-_DIGEST_BYTES = 32
+_DIGEST_CHARS = 44
+_SEPARATOR, _NULL = r"'\u0000'", r"'\u0001'"
+# A task counts about this many pairs of values, so that its counts stay in memory.
+_PAIRS_PER_TASK = 1_000_000
 
 
 def discover_column_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,49 +31,75 @@ def discover_column_dependencies(spark: SparkSession, data_dir: str) -> DataFram
         rows = read_table(spark, data_dir, spec).selectExpr(*compared)
         return dependencies(rows, spec.names[1:]).selectExpr(f"'{spec.name}' AS table_name", "*")
 
-    return union_all(map(of_table, TABLES))
+    return union_all(for_each(spark, of_table, TABLES))
 
 
 def dependencies(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per ``determinant`` and ``dependent`` among two or more ``columns``, from one scan.
+    """One row per ``determinant`` and ``dependent`` among two or more ``columns``.
 
     Of the ``compared_rows``, whose determinant isn't null and has ``group_count`` values, at least
     ``violating_rows`` must go for the dependency to hold (Kivinen and Mannila, 1995). A null
     dependent is a value of its own. ``strength`` is the share of the repeats of a determinant that
     agree, and null if there are none.
 
-    Pairs of values are counted once for both directions, within each task first, so a frequent
-    value costs no more than any other. Long values travel as their SHA-256.
+    Pairs of values are counted once for both directions. A group keeps one row in any case, so only
+    pairs that recur go any further. Long values travel as their SHA-256.
     """
+    # The earlier a column, the less often its values travel, so long and varied ones go first.
+    bulk = "coalesce(avg(octet_length(string({0}))) * sqrt(approx_count_distinct({0}, 0.2)), 0)"
+    measures = [f"struct({bulk.format(name)}, count({name}))" for name in columns]
+    n_rows, *figures = rows.selectExpr("count(*)", *measures).collect()[0]
+    figures, columns = zip(*sorted(zip(figures, columns), reverse=True))
     places = range(len(columns))
-    values = rows.selectExpr(*(f"binary(string({columns[at]})) AS v{at}" for at in places))
-    values = values.selectExpr(*(f"{_shortened(f'v{at}')} AS v{at}" for at in places))
-    pairs = [f"{a}, {b}, v{a}, v{b}" for a, b in combinations(places, 2)]
-    paired = values.selectExpr(f"stack({len(pairs)}, {', '.join(pairs)}) AS (a, b, in_a, in_b)")
-    counts = paired.groupBy(*paired.columns).count()
+    values = rows.selectExpr(*(f"string({columns[at]}) AS v{at}" for at in places))
+    values = values.selectExpr(f"array({', '.join(_shortened(f'v{at}') for at in places)}) AS row")
+    counts = _pair_counts(values, n_rows * sum(places, len(columns))).where("count > 1")
     directed = counts.selectExpr("stack(2, a, b, in_a, b, a, in_b) AS (a, b, value)", "count")
     groups = summarize(
-        directed.where("value IS NOT NULL"),
-        ["a", "b", "value"],
-        "sum(count) AS size",
-        "max(count) AS agreeing",
+        directed.where(f"value <> {_NULL}"), ["a", "b", "value"], "max(count) - 1 AS agreeing"
     )
-    every_pair = records_frame(rows.sparkSession, list(permutations(places, 2)), a="int", b="int")
+    every_pair = records_frame(rows.sparkSession, list(product(places, places)), a="int", b="int")
+    totals = summarize(
+        union_all([groups, every_pair]), ["a", "b"], "coalesce(sum(agreeing), 0) AS agreeing"
+    ).selectExpr("*", "max(IF(a = b, agreeing, 0)) OVER (PARTITION BY a) AS repeats")
     names = f"array({literals(columns)})"
-    return summarize(
-        union_all([groups, every_pair]),
-        ["a", "b"],
-        "coalesce(sum(size), 0) AS compared_rows",
-        "count(size) AS group_count",
-        "coalesce(sum(size - agreeing), 0) AS violating_rows",
-    ).selectExpr(
+    compared = f"array({literals(filled for _, filled in figures)})[a]"
+    return totals.where("a <> b").selectExpr(
         f"{names}[a] AS determinant",
         f"{names}[b] AS dependent",
-        "* EXCEPT (a, b)",
-        "try_divide(compared_rows - group_count - violating_rows, compared_rows - group_count)"
-        " AS strength",
+        f"{compared} AS compared_rows",
+        f"{compared} - repeats AS group_count",
+        "repeats - agreeing AS violating_rows",
+        "try_divide(agreeing, repeats) AS strength",
     )
 
 
+def _pair_counts(values: DataFrame, n_pairs: int) -> DataFrame:
+    """How often a ``row`` has ``in_a`` at place ``a`` and ``in_b`` at a later place ``b``.
+
+    Where ``b`` is ``a`` itself, ``in_b`` is ``_NULL`` and the ``count`` is that of ``in_a`` alone.
+    A value travels once, with the rest of its row, and is paired up where its equals arrive. The
+    pairs of a hot value are counted within each task first, so it costs no more than any other.
+    """
+
+    def counted(tails: DataFrame) -> DataFrame:
+        pairs = tails.selectExpr(*key, f"posexplode(split(rest, {_SEPARATOR})) AS (step, in_b)")
+        return summarize(pairs, [*key, "a + step AS b", "in_b"], "count(*) AS count")
+
+    key = ["a", "in_a"]
+    rest = f"concat_ws({_SEPARATOR}, {_NULL}, slice(row, a + 2, size(row))) AS rest"
+    tails = values.selectExpr("row", "posexplode_outer(row) AS (a, in_a)").selectExpr(*key, rest)
+    tasks = n_pairs // _PAIRS_PER_TASK + 2
+    if not (hot := HotKeys.of(tails, key)):
+        return counted(tails.repartition(tasks, *key))
+    ordinary = tails.where(f"NOT {hot.is_hot}").repartition(tasks, *key)
+    return union_all(map(counted, [ordinary, tails.where(hot.is_hot)]))
+
+
 def _shortened(value: str) -> str:
-    return f"IF(length({value}) < {_DIGEST_BYTES}, {value}, unhex(sha2({value}, 256)))"
+    """A short text without a separator, which stands for this value and no other."""
+    is_plain = (
+        f"octet_length({value}) < {_DIGEST_CHARS} AND is_valid_utf8({value})"
+        f" AND NOT contains({value}, {_SEPARATOR}) AND {value} <> {_NULL}"
+    )
+    return f"coalesce(IF({is_plain}, {value}, base64(unhex(sha2({value}, 256)))), {_NULL})"

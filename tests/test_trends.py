@@ -3,14 +3,27 @@
 from __future__ import annotations
 
 import random
+from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
+from itertools import permutations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from gablework.plans.analytics.trends import monthly_price_index, signup_cohort_retention
-from gablework.plans.quality.dependencies import discover_column_dependencies
-from tests.support import NOW, dicts, favorite, inquiry, listing, tuples, user, write_tables
+from gablework.plans.quality.dependencies import dependencies, discover_column_dependencies
+from tests.support import (
+    NOW,
+    dicts,
+    favorite,
+    inquiry,
+    listing,
+    shuffles,
+    tuples,
+    user,
+    write_tables,
+)
 
 
 def homes(rows: list[tuple[str, int, int]]) -> list[dict]:
@@ -74,3 +87,27 @@ def test_dependencies_fold_whole_texts_and_take_null_as_a_dependent(spark, tmp_p
     assert found["listings", "zipcode", "city"] == (5, 2, 1, pytest.approx(2 / 3))
     assert found["listings", "zipcode", "description"] == (5, 2, 2, pytest.approx(1 / 3))
     assert found["listings", "description", "city"] == (4, 3, 0, 1)
+
+
+def test_dependencies_shuffle_a_row_per_column_and_not_per_pair(spark):
+    rows = spark.range(2000).selectExpr(*(f"xxhash64(id, {at}) AS c{at}" for at in range(8)))
+    assert sum(count for _, count in shuffles(dependencies(rows, rows.columns))) < 9 * 2000
+
+
+def test_dependencies_are_exact_with_hot_values_and_control_characters(spark, as_if_large):
+    rng = random.Random(5)
+    # The control characters are made up for the test.
+    values = [None, "", "\0", "\1", "a\0b", "b" * 44, *map(str, range(40))]
+    weights = [30, 30, *[3] * 4, *[1] * 40]
+    table = {name: rng.choices(values, weights, k=300) for name in "xyz"}
+    expected = []
+    for a, b in permutations(table, 2):
+        groups = defaultdict(Counter)
+        for value, other in zip(table[a], table[b]):
+            groups[value][other] += 1
+        del groups[None]
+        compared = sum(group.total() for group in groups.values())
+        agreeing = sum(max(group.values()) for group in groups.values())
+        expected.append((a, b, compared, len(groups), compared - agreeing))
+    found = tuples(dependencies(spark.createDataFrame(pa.table(table)), list(table)))
+    assert sorted(row[:5] for row in found) == expected
